@@ -4,6 +4,7 @@ A position is a point (x, y, z) in kilometres from the Earth's centre. In that f
 the 180th meridian are places like any other.
 """
 
+import itertools
 import math
 
 from pyspark.sql import Column
@@ -12,6 +13,9 @@ from pyspark.sql import functions as F
 EARTH_RADIUS_KM = 6371.0
 AXES = ("x", "y", "z")
 
+# How far apart the numbers of two cubes are that adjoin along each axis.
+_CUBE_STEPS = {"x": 1 << 42, "y": 1 << 21, "z": 1}
+
 
 def has_position() -> Column:
     """The row's `latitude` and `longitude` lie on the globe."""
@@ -47,5 +51,17 @@ def chord_km(arc_km: float) -> float:
 
 
 def cube_of(point: str, side_km: float) -> Column:
-    """Whole-number coordinates of the cube of space that holds a point."""
-    return F.expr(f"struct({', '.join(f'floor({point}.{axis} / {side_km}D) AS {axis}' for axis in AXES)})")
+    """The number of the cube of space that holds a point, for sides of ten metres or more."""
+    return F.expr(" + ".join(f"floor({point}.{axis} / {side_km}D) * {step}" for axis, step in _CUBE_STEPS.items()))
+
+
+def cube_centre(point: str, side_km: float) -> Column:
+    """The point in the middle of `cube_of`."""
+    coordinates = (f"(floor({point}.{axis} / {side_km}D) + 0.5D) * {side_km}D AS {axis}" for axis in AXES)
+    return F.expr(f"struct({', '.join(coordinates)})")
+
+
+def adjoining_cubes(cube: str) -> Column:
+    """The numbers of a cube and of the 26 around it."""
+    moves = itertools.product(*((-step, 0, step) for step in _CUBE_STEPS.values()))
+    return F.expr(f"array({', '.join(f'{cube} + {sum(move)}' for move in moves)})")

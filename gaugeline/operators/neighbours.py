@@ -1,12 +1,11 @@
 """Which stations lie within a distance of each other."""
 
-import itertools
 import math
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from gaugeline.functions.geo import AXES, chord_km, cube_of, has_position, straight_km, to_point
+from gaugeline.functions.geo import adjoining_cubes, chord_km, cube_centre, cube_of, has_position, straight_km, to_point
 from gaugeline.workspace import checkpoint
 
 # Stations are first gathered into cubes of this side, called patches.
@@ -18,13 +17,6 @@ def placed_stations(stations: DataFrame) -> DataFrame:
     return stations.where(has_position()).withColumn("point", to_point("latitude", "longitude"))
 
 
-def adjoining_cubes(cube: str) -> Column:
-    """A cube of `cube_of` and the 26 around it."""
-    steps = ", ".join(f"struct({x} AS x, {y} AS y, {z} AS z)" for x, y, z in itertools.product((-1, 0, 1), repeat=3))
-    moved = ", ".join(f"{cube}.{axis} + step.{axis} AS {axis}" for axis in AXES)
-    return F.expr(f"transform(array({steps}), step -> struct({moved}))")
-
-
 def pairs_within(places: DataFrame, reach_km: float) -> DataFrame:
     """Each place beside every place, itself included, whose `point` is within a straight distance.
 
@@ -40,8 +32,8 @@ def neighbourhoods(stations: DataFrame, radius_km: float) -> tuple[DataFrame, Da
     """The exact neighbour relation, without pairing up the stations of a crowded town.
 
     Stations that have the very same stations within the radius form one `site`. Returns the members
-    (`location`, `site`) and the links (`site`, `other_site`), every site's link to itself included:
-    two stations are neighbours exactly if their sites are linked.
+    (`location`, `site`, `site_size`) and the links (`site`, `other_site`), every site's link to itself
+    included: two stations are neighbours exactly if their sites are linked.
     """
     reach = chord_km(radius_km)
     patched = checkpoint(
@@ -49,8 +41,10 @@ def neighbourhoods(stations: DataFrame, radius_km: float) -> tuple[DataFrame, Da
     )
     alike = checkpoint(patched.join(_rim_signatures(patched, reach), "station", "left").fillna(0, ["rim_low", "rim_high"]))
     identity = ["patch", "rim_low", "rim_high"]
-    sites = alike.groupBy(*identity).agg(F.min("station").alias("site"), F.min_by("point", "station").alias("point"))
-    members = alike.join(sites.drop("point"), identity).select("location", "site")
+    sites = alike.groupBy(*identity).agg(
+        F.min("station").alias("site"), F.min_by("point", "station").alias("point"), F.count("*").alias("site_size")
+    )
+    members = alike.join(sites.drop("point"), identity).select("location", "site", "site_size")
     return members, pairs_within(sites.select("site", "point"), reach).select("site", "other_site")
 
 
@@ -59,8 +53,7 @@ def _rim_signatures(patched: DataFrame, reach: float) -> DataFrame:
 
     Any other patch is wholly in reach, or wholly out of it, for all stations of a patch alike.
     """
-    centre = F.expr(f"struct({', '.join(f'(patch.{axis} + 0.5D) * {_PATCH_KM}D AS {axis}' for axis in AXES)})")
-    patches = patched.select("patch").distinct().withColumn("point", centre)
+    patches = patched.select("patch", cube_centre("point", _PATCH_KM).alias("point")).distinct()
     diagonal = _PATCH_KM * math.sqrt(3)
     rim = pairs_within(patches, reach + diagonal).where(straight_km("point", "other_point") >= reach - diagonal)
     others = patched.selectExpr("patch AS other_patch", "point AS other_point", "station AS other_station")

@@ -39,9 +39,9 @@ def plausible_days(readings: DataFrame, metrics: Sequence[str] = METRICS) -> Dat
     return daily_series(readings, metrics).where(is_plausible(*metrics))
 
 
-def along_days(*extra_keys: str) -> WindowSpec:
+def along_days() -> WindowSpec:
     """A location's days in order."""
-    return Window.partitionBy("location", *extra_keys).orderBy("day")
+    return Window.partitionBy("location").orderBy("day")
 
 
 def over_days(aggregate: str, first: int | None, last: int) -> Column:
@@ -56,16 +56,18 @@ def days_later(column: str, days: int) -> Column:
     return over_days(f"max({column})", days, days)
 
 
-def trailing_mean(column: str, days: int) -> Column:
-    """The mean over the last `days` calendar days, this one included.
+def trailing_total(aggregate: str, days: int) -> Column:
+    """An SQL sum or count over the last `days` calendar days, this one included.
 
-    As a difference of running totals it costs the same for a year as for a week.
+    Spark works a sliding frame out afresh for every row. As a difference of two running totals, a year
+    costs no more than a week.
     """
-    total, count = (
-        over_days(aggregate, None, 0) - F.zeroifnull(over_days(aggregate, None, -days))
-        for aggregate in (f"sum({column})", f"count({column})")
-    )
-    return F.try_divide(total, count)
+    return over_days(aggregate, None, 0) - F.zeroifnull(over_days(aggregate, None, -days))
+
+
+def trailing_mean(column: str, days: int) -> Column:
+    """The mean over the last `days` calendar days, this one included."""
+    return F.try_divide(trailing_total(f"sum({column})", days), trailing_total(f"count({column})", days))
 
 
 def runs_of_days(days: DataFrame, at_least: int, *aggregates: Column) -> DataFrame:

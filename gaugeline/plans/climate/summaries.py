@@ -4,7 +4,7 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from gaugeline.functions.metrics import RAIN_DAY_MM
-from gaugeline.operators.series import over_days, plausible_days
+from gaugeline.operators.series import plausible_days, trailing_total
 from gaugeline.schemas import METRICS
 from gaugeline.sources.datasets import read_archive
 
@@ -76,9 +76,9 @@ def rank_locations(days: DataFrame, places: int = 10, min_days: int = FULL_YEAR_
 
 def smooth(days: DataFrame, window_days: int = 30) -> DataFrame:
     """Means over each day and the calendar days before it. Absent days are left out, not zero."""
-    aggregates = {"days": "count(*)", **{f"avg_{metric}": f"avg({metric})" for metric in METRICS}}
-    recent = [over_days(aggregate, 1 - window_days, 0).alias(name) for name, aggregate in aggregates.items()]
-    return days.select("location", "day", *recent)
+    count = trailing_total("count(*)", window_days)
+    means = [(trailing_total(f"sum({metric})", window_days) / count).alias(f"avg_{metric}") for metric in METRICS]
+    return days.select("location", "day", count.alias("days"), *means)
 
 
 def monthly_normals(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -37,7 +37,7 @@ def clip_and_average(readings: DataFrame, deviations: float = DEVIATIONS, max_cl
     groups = _measure(values.withColumns(dict.fromkeys(TEMPERATURES, unlimited)), deviations)
     for _ in range(max_clips):
         limits = groups.select(*_GROUP, F.explode("slices").alias(SLICE), *TEMPERATURES)
-        groups = _measure(values.join(limits.hint("shuffle_hash"), [*_GROUP, SLICE]), deviations)
+        groups = _measure(values.join(limits, [*_GROUP, SLICE]), deviations)
     return (
         one_row_per_metric(groups.drop("slices"), TEMPERATURES)
         .where("total > 0")

@@ -25,6 +25,9 @@ LOADED_FILES = Layout("file_key string, arrived_at timestamp, load bigint")
 
 _LOADS = "loads"
 
+# Turns a listing into the `line_text` of its files, each line with its file's `arrived_at`.
+LineReader = Callable[[DataFrame], DataFrame]
+
 
 class IncrementalMeans:
     """Running sums per year and location, and a ledger of the files that they include.
@@ -38,25 +41,24 @@ class IncrementalMeans:
         self.sums = Table(spark, f"{folder}/sums", RUNNING_SUMS)
         self.ledger = Table(spark, f"{folder}/loaded_files", LOADED_FILES)
 
-    def load(self, listing: DataFrame, lines_of: Callable[[DataFrame], DataFrame]) -> None:
-        """Add those files of `listing` (`file_key`, `arrived_at`) that are not loaded yet.
+    def load(self, listing: DataFrame, lines_of: LineReader) -> None:
+        """Add those files of `listing` (`file_key`, `arrived_at`) that are not loaded yet."""
+        self.complete_claim(lines_of)
+        batch = Batch(_LOADS, (self.ledger.last_batch(_LOADS) or 0) + 1)
+        self.ledger.append(self.not_loaded(listing).withColumn("load", F.lit(batch.number)), batch)
+        self.complete_claim(lines_of)
 
-        `lines_of` turns such a listing into its files' `line_text`, each with its `arrived_at`.
-        """
-        number = self.ledger.last_batch(_LOADS) or 0
-        if number:
-            self._add_claimed(Batch(_LOADS, number), lines_of)
-        batch = Batch(_LOADS, number + 1)
-        new_files = listing.join(self.ledger.read(), "file_key", "anti")
-        self.ledger.append(new_files.withColumn("load", F.lit(batch.number)), batch)
-        self._add_claimed(batch, lines_of)
+    def not_loaded(self, listing: DataFrame) -> DataFrame:
+        return listing.join(self.ledger.read(), "file_key", "anti")
 
     def read(self) -> DataFrame:
         """The means so far. `last_run` is the latest year of arrival that added to a group."""
         return self.sums.read().select("year", "location", "lines", *means_from_sums("lines"), "last_run")
 
-    def _add_claimed(self, batch: Batch, lines_of: Callable[[DataFrame], DataFrame]) -> None:
-        if self.sums.has(batch):
+    def complete_claim(self, lines_of: LineReader) -> None:
+        """Add the sums of the files that were claimed last, unless they are in already."""
+        batch = Batch(_LOADS, self.ledger.last_batch(_LOADS) or 0)
+        if not batch.number or self.sums.has(batch):
             return
         claimed = self.ledger.read().where(F.col("load") == batch.number)
         sums = (
@@ -83,25 +85,26 @@ def load_year_by_year(listing: DataFrame, lines: DataFrame, target: str) -> Incr
     The lines are first sorted into a folder per year, so that no run reads those of another.
     """
     spark = lines.sparkSession
-    files = listing.select(
-        "file_id", F.col("file_id").cast("string").alias("file_key"), "arrived_at", F.year(utc_day("arrived_at")).alias("arrival_year")
-    )
-    years = sorted(row.arrival_year for row in files.select("arrival_year").distinct().collect())
-    listed_lines = lines.join(files, "file_id").select("file_key", "arrived_at", "line_text", "arrival_year")
+    files = listing.withColumns({"file_key": F.expr("string(file_id)"), "arrival_year": F.year(utc_day("arrived_at"))})
     means = IncrementalMeans(spark, target)
-    with temporary_folder(spark) as folder:
-        listed_lines.write.parquet(f"{folder}/lines", partitionBy="arrival_year")
-        by_year = spark.read.schema(listed_lines.schema).parquet(f"{folder}/lines")
-
-        def lines_of(claimed: DataFrame) -> DataFrame:
-            claimed_years = claimed.agg(F.collect_set(F.year(utc_day("arrived_at")))).first()[0]
-            return by_year.where(F.col("arrival_year").isin(claimed_years)).join(claimed, "file_key", "semi")
+    means.complete_claim(_reader_of(lines.join(files, "file_id")))
 
+    new_files = means.not_loaded(files)
+    years = sorted(row.arrival_year for row in new_files.select("arrival_year").distinct().collect())
+    new_lines = lines.join(new_files, "file_id").select("file_key", "arrived_at", "line_text", "arrival_year")
+    with temporary_folder(spark) as folder:
+        new_lines.write.parquet(f"{folder}/lines", partitionBy="arrival_year")
+        by_year = spark.read.schema(new_lines.schema).parquet(f"{folder}/lines")
         for year in years:
-            means.load(files.where(F.col("arrival_year") == year), lines_of)
+            in_year = F.col("arrival_year") == year
+            means.load(files.where(in_year), _reader_of(by_year.where(in_year)))
     return means
 
 
+def _reader_of(lines: DataFrame) -> LineReader:
+    return lambda claimed: lines.join(claimed, "file_key", "semi")
+
+
 def yearly_means_incremental(spark: SparkSession, data_dir: str) -> DataFrame:
     """Build the yearly means file by file as they arrived, counting each file exactly once."""
     listing, lines = read_dataset(spark, data_dir, "input_files"), read_dataset(spark, data_dir, "weather_lines")

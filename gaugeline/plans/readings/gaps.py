@@ -3,7 +3,7 @@
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from gaugeline.functions.metrics import if_plausible, is_complete
+from gaugeline.functions.metrics import if_plausible, is_complete, is_plausible
 from gaugeline.operators.series import along_days, daily_series, dated_readings
 from gaugeline.schemas import TEMPERATURES
 from gaugeline.sources.datasets import read_archive
@@ -34,17 +34,19 @@ def find_reporting_gaps(readings: DataFrame) -> DataFrame:
 
 def interpolate_gaps(readings: DataFrame, longest: int = LONGEST_FILLED_GAP) -> DataFrame:
     """A value on the straight line between two plausible days, for up to `longest` days in a row."""
-    known = (
-        daily_series(readings, TEMPERATURES)
-        .withColumns({metric: if_plausible(metric) for metric in TEMPERATURES})
-        .unpivot(["location", "day"], list(TEMPERATURES), "metric", "end_value")
-        .where("end_value IS NOT NULL")
-    )
-    spans = known.withColumns(
-        {"start_day": F.lag("day").over(along_days("metric")), "start_value": F.lag("end_value").over(along_days("metric"))}
-    ).withColumn("gap_days", F.datediff("day", "start_day") - 1)
+    earlier = along_days().rowsBetween(Window.unboundedPreceding, -1)
+    spans = [
+        F.struct(
+            F.max(F.when(is_plausible(metric), F.col("day"))).over(earlier).alias("start_day"),
+            F.last(if_plausible(metric), ignorenulls=True).over(earlier).alias("start_value"),
+            if_plausible(metric).alias("end_value"),
+        ).alias(metric)
+        for metric in TEMPERATURES
+    ]
     return (
-        spans.where(F.col("gap_days").between(1, longest))
+        one_row_per_metric(daily_series(readings, TEMPERATURES).select("location", "day", *spans), TEMPERATURES)
+        .withColumn("gap_days", F.datediff("day", "start_day") - 1)
+        .where(F.isnotnull("end_value") & F.col("gap_days").between(1, longest))
         .withColumn("step", F.expr("explode(sequence(1, gap_days))"))
         .selectExpr(
             "location",

@@ -15,9 +15,9 @@ from dataclasses import dataclass
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from gaugeline.functions.geo import cube_of
+from gaugeline.functions.geo import adjoining_cubes, cube_of
 from gaugeline.functions.metrics import if_plausible
-from gaugeline.operators.neighbours import adjoining_cubes, placed_stations
+from gaugeline.operators.neighbours import placed_stations
 from gaugeline.operators.regression import least_squares, yearly_wave
 from gaugeline.operators.series import daily_series
 from gaugeline.schemas import TEMPERATURES
@@ -49,8 +49,9 @@ class StepSearch:
 def find_steps(days: DataFrame, stations: DataFrame, search: StepSearch = StepSearch()) -> DataFrame:
     """`location`, `metric`, the first `month` at the new level, and the `shift` in degrees."""
     months = checkpoint(_monthly_anomalies(days, stations, search).withColumn("adjustment", F.lit(0.0)))
+    occupied = materialize(months.select("cube").distinct(), "cubes")
     for _ in range(search.max_sweeps):
-        candidates = checkpoint(_clearest_step_per_series(_against_region(months, search), search))
+        candidates = checkpoint(_clearest_step_per_series(_against_region(months, occupied, search), search))
         if candidates.isEmpty():
             break
         steps = _dominant_in_region(candidates).select(*_SERIES, "step_month", "shift")
@@ -103,7 +104,7 @@ def _monthly_anomalies(days: DataFrame, stations: DataFrame, search: StepSearch)
     )
 
 
-def _against_region(months: DataFrame, search: StepSearch) -> DataFrame:
+def _against_region(months: DataFrame, occupied: DataFrame, search: StepSearch) -> DataFrame:
     """Add `difference`: the adjusted anomaly less the mean of the region's other stations that month."""
     place_and_time = ["cube", "metric", "month"]
     adjusted = months.withColumn("value", F.expr("anomaly + adjustment"))
@@ -111,6 +112,7 @@ def _against_region(months: DataFrame, search: StepSearch) -> DataFrame:
         adjusted.groupBy(*place_and_time)
         .agg(F.sum("value").alias("total"), F.count("*").alias("stations"))
         .withColumn("cube", F.explode(adjoining_cubes("cube")))
+        .join(occupied, "cube", "semi")
         .groupBy(*place_and_time)
         .agg(F.sum("total").alias("total"), F.sum("stations").alias("stations"))
         .where(F.col("stations") > search.min_neighbours)

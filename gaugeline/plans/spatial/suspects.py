@@ -13,6 +13,8 @@ MIN_NEIGHBOURS = 2
 # Halfway between two tenths of a degree, so that rounding never decides a case.
 TOLERANCE = 6.05
 
+_STATIONS_PER_PARCEL = 256
+
 
 def find_suspect_changes(
     readings: DataFrame, stations: DataFrame, radius_km: float = RADIUS_KM, tolerance: float = TOLERANCE
@@ -39,18 +41,20 @@ def find_suspect_changes(
 def _middle_changes(changes: DataFrame, links: DataFrame) -> DataFrame:
     """Per site and day: the two changes in the middle of its neighbourhood, its own stations included.
 
-    The stations of a site share that neighbourhood, so it is ranked once, with equal changes counted
-    together.
+    The stations of a site share that neighbourhood, so it is ranked once for all of them.
     """
-    counted = changes.groupBy(F.col("site").alias("other_site"), "day", "change").count()
-    ascending = Window.partitionBy("day", "site").orderBy("change")
+    ascending = Window.partitionBy("site", "month", "day").orderBy("change")
     so_far = ascending.rowsBetween(Window.unboundedPreceding, Window.currentRow)
     everything = ascending.rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing)
     return (
-        counted.join(links, "other_site")
+        _parcels(changes)
+        .join(links, "other_site")
+        .repartition("site", "month")
+        .sortWithinPartitions("site", "month")
+        .select("site", "month", F.inline("parcel"))
         .withColumns({"so_far": F.sum("count").over(so_far), "total": F.sum("count").over(everything)})
         .where(f"total > {MIN_NEIGHBOURS} AND so_far >= total div 2")
-        .groupBy("day", "site")
+        .groupBy("site", "month", "day")
         .agg(
             F.expr("max(total) - 1 AS neighbours"),
             F.expr("min(change) AS lower"),
@@ -59,6 +63,20 @@ def _middle_changes(changes: DataFrame, links: DataFrame) -> DataFrame:
     )
 
 
+def _parcels(changes: DataFrame) -> DataFrame:
+    """A site's changes as they travel to its neighbours: equal ones counted, and a month to a row.
+
+    A crowded site's month is dealt out over several parcels, so that none grows with the site.
+    """
+    lot = F.pmod(F.xxhash64("change"), F.ceil(F.col("site_size") / _STATIONS_PER_PARCEL))
+    return (
+        changes.groupBy(F.col("site").alias("other_site"), lot.alias("lot"), "day", "change")
+        .count()
+        .groupBy("other_site", F.trunc("day", "month").alias("month"), "lot")
+        .agg(F.collect_list(F.struct("day", "change", "count")).alias("parcel"))
+    )
+
+
 def neighbour_check(spark: SparkSession, data_dir: str) -> DataFrame:
     """Suspect readings: days on which a location's maximum jumps unlike those within 50 km."""
     return find_suspect_changes(read_archive(spark, data_dir), read_dataset(spark, data_dir, "stations"))

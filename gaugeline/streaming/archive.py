@@ -8,7 +8,7 @@ from gaugeline.functions.days import utc_day
 from gaugeline.schemas import MESSAGE
 from gaugeline.sources.datasets import stream_dataset
 from gaugeline.streaming.runner import EVERY_TWO_SECONDS, UNTIL_CAUGHT_UP, Trigger, await_all
-from gaugeline.workspace import new_folder
+from gaugeline.workspace import new_folder, small_table
 
 
 class TextArchive:
@@ -45,8 +45,7 @@ class TextArchive:
 
     def read(self) -> DataFrame:
         """Lines, distinct lines and bytes per topic and year, counted in the written files."""
-        files = self.spark.read.schema("line string, topic string, year string").text(self.lines_folder)
-        summary = files.groupBy("topic", F.col("year").cast("int").alias("year")).agg(
+        summary = self._lines().groupBy("topic", F.col("year").cast("int").alias("year")).agg(
             F.count("*").alias("lines"), F.count_distinct("line").alias("distinct_lines"), F.sum(F.octet_length("line")).alias("bytes")
         )
         return summary.withColumn("topic", F.url_decode(F.coalesce("topic", F.lit(""))))
@@ -54,6 +53,13 @@ class TextArchive:
     def set_aside(self) -> DataFrame:
         return self.spark.read.schema(MESSAGE).parquet(f"{self.folder}/set_aside")
 
+    def _lines(self) -> DataFrame:
+        columns = "line string, topic string, year string"
+        # Spark knows the last two for folder names only once it has seen a file.
+        if not self.spark.read.text(self.lines_folder).inputFiles():
+            return small_table(self.spark, [], columns)
+        return self.spark.read.schema(columns).text(self.lines_folder)
+
 
 def stream_archive_to_folder(spark: SparkSession, data_dir: str) -> DataFrame:
     """Archive all topics as text files by topic and year, and summarise the folder."""

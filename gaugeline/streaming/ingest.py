@@ -4,7 +4,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
-from gaugeline.operators.parsing import records, rejected_messages
+from gaugeline.operators.parsing import is_record, parse_lines, rejection_reason
 from gaugeline.schemas import MESSAGE, MESSAGE_ID, MESSAGE_ID_COLUMNS, MESSAGE_ORDER, RECORD_COLUMNS, RECORD_FIELDS
 from gaugeline.sources.topics import RAW_FEED, FolderTopic, logged_topic
 from gaugeline.stores.table import Batch, Layout, Table
@@ -19,6 +19,12 @@ BY_DATE_AND_LOCATION = Layout(_STORED_COLUMNS, keys=["date", "location"], order=
 QUARANTINE = Layout(f"{MESSAGE}, reason string")
 
 
+def triage(messages: DataFrame) -> DataFrame:
+    """Parse messages and give the bad ones a `reason`. Only those keep their text."""
+    parsed = parse_lines(messages).withColumn("reason", rejection_reason())
+    return parsed.withColumn("msg_value", F.expr("if(reason IS NULL, NULL, msg_value)"))
+
+
 class Ingest:
     """Keeps `<folder>/weather`, and `<folder>/quarantine` for the messages that are malformed.
 
@@ -34,7 +40,7 @@ class Ingest:
     def resume(self, messages: DataFrame, trigger: Trigger = EVERY_TWO_SECONDS) -> StreamingQuery:
         """Go on from the saved position, keeping the tables."""
         checkpoint = f"{self.folder}/checkpoint-{self.table.generation()}"
-        return start_batches(messages, self.store_batch, checkpoint, trigger)
+        return start_batches(triage(messages), self._read_once, checkpoint, trigger)
 
     def replay(self, messages: DataFrame, trigger: Trigger = EVERY_TWO_SECONDS) -> StreamingQuery:
         """Reset the tables, which also sets the position aside, and read the topic from its beginning."""
@@ -45,14 +51,19 @@ class Ingest:
         self.quarantine.reset()
         self.table.reset()
 
-    def store_batch(self, messages: DataFrame, batch: Batch) -> None:
-        self.quarantine.append(rejected_messages(messages), batch)
-        self.table.upsert(self.writes(messages), batch)
+    def store_batch(self, triaged: DataFrame, batch: Batch) -> None:
+        self.quarantine.append(triaged.where("reason IS NOT NULL"), batch)
+        self.store_records(triaged, batch)
+
+    def store_records(self, triaged: DataFrame, batch: Batch) -> None:
+        self.table.upsert(triaged.where(is_record()).selectExpr("*", "date AS row_key", "1 AS writes"), batch)
 
-    @staticmethod
-    def writes(messages: DataFrame) -> DataFrame:
-        """One write to the table per record."""
-        return records(messages).withColumns({"row_key": F.col("date"), "writes": F.lit(1)})
+    def _read_once(self, triaged: DataFrame, batch: Batch) -> None:
+        triaged.persist()
+        try:
+            self.store_batch(triaged, batch)
+        finally:
+            triaged.unpersist()
 
 
 def stream_ingest_by_date(spark: SparkSession, data_dir: str, topic: str = RAW_FEED) -> DataFrame:

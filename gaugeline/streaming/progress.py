@@ -6,13 +6,13 @@ import time
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from gaugeline.operators.parsing import is_record, parse_lines, rejection_reason
+from gaugeline.operators.parsing import is_record
 from gaugeline.schemas import MESSAGE
 from gaugeline.sources.topics import RAW_FEED, FolderTopic, logged_topic
 from gaugeline.stores.table import Batch, Layout, Table
 from gaugeline.streaming.ingest import BY_DATE, Ingest
 from gaugeline.streaming.runner import UNTIL_CAUGHT_UP, deliver_in_parts
-from gaugeline.workspace import checkpoint, new_folder, temporary_folder
+from gaugeline.workspace import new_folder, small_table, temporary_folder
 
 _COUNTS = ("messages", "rows_written", "quarantined")
 
@@ -34,20 +34,16 @@ class MonitoredIngest(Ingest):
         self.progress.reset()
         super().reset()
 
-    def store_batch(self, messages: DataFrame, batch: Batch) -> None:
+    def store_batch(self, triaged: DataFrame, batch: Batch) -> None:
         started = time.monotonic()
-        super().store_batch(messages, batch)
+        super().store_batch(triaged, batch)
         facts = {"batch_id": F.lit(batch.number), "duration_ms": F.lit(round(1000 * (time.monotonic() - started)))}
-        read = (
-            parse_lines(messages)
-            .groupBy("msg_partition")
-            .agg(
-                F.min("msg_offset").alias("first_offset"),
-                F.max("msg_offset").alias("last_offset"),
-                F.count("*").alias("messages"),
-                F.count_if(is_record()).alias("rows_written"),
-                F.count(rejection_reason()).alias("quarantined"),
-            )
+        read = triaged.groupBy("msg_partition").agg(
+            F.min("msg_offset").alias("first_offset"),
+            F.max("msg_offset").alias("last_offset"),
+            F.count("*").alias("messages"),
+            F.count_if(is_record()).alias("rows_written"),
+            F.count("reason").alias("quarantined"),
         )
         partitions = read.join(self._topic_end.now(), "msg_partition", "right").fillna(0, _COUNTS)
         self.progress.append(partitions.withColumns(facts), batch)
@@ -64,20 +60,19 @@ class _TopicEnd:
     def __init__(self, topic: FolderTopic):
         self._topic = topic
         self._counted: set[str] = set()
-        self._ends = self._as_ends([])
+        self._ends: dict[int, tuple[int, int]] = {}
 
     def now(self) -> DataFrame:
+        spark = self._topic.spark
         new_files = set(self._topic.read().inputFiles()) - self._counted
         if new_files:
-            both = self._ends.union(self._as_ends(sorted(new_files))).groupBy("msg_partition")
-            self._ends = checkpoint(both.agg(F.max("end_offset").alias("end_offset"), F.sum("held_messages").alias("held_messages")))
+            messages = spark.read.schema(MESSAGE).parquet(*new_files).where(F.col("topic") == self._topic.name)
+            for partition, last, count in messages.groupBy("msg_partition").agg(F.max("msg_offset"), F.count("*")).collect():
+                end, held = self._ends.get(partition, (last, 0))
+                self._ends[partition] = (max(end, last + 1), held + count)
             self._counted |= new_files
-        return self._ends
-
-    def _as_ends(self, files: list[str]) -> DataFrame:
-        log = self._topic.spark.read.schema(MESSAGE).parquet(*files)
-        messages = log.where(F.col("topic") == self._topic.name)
-        return messages.selectExpr("msg_partition", "msg_offset + 1 AS end_offset", "1L AS held_messages")
+        rows = [(partition, *end) for partition, end in self._ends.items()]
+        return small_table(spark, rows, "msg_partition bigint, end_offset bigint, held_messages bigint")
 
 
 def stream_ingest_progress(spark: SparkSession, data_dir: str, topic: str = RAW_FEED, batches: int = 3) -> DataFrame:
