@@ -1,142 +1,112 @@
-"""Every query of `(spark, data_dir)`, by name."""
+"""Every query of `(spark, data_dir)`, by subject and by name."""
 
-from gaugeline.plans.climate.distributions import (
-    approx_coverage_counts,
-    approx_yearly_quantiles,
-    temperature_histogram,
-)
-from gaugeline.plans.climate.spells import dry_spells, heatwaves
-from gaugeline.plans.climate.summaries import (
-    monthly_normals,
-    rolling_means,
-    top_locations_by_year,
-    yearly_extremes,
-)
-from gaugeline.plans.means.archive import complete_case_bias, means_by_level, yearly_means
-from gaugeline.plans.means.clipped import clipped_yearly_means
-from gaugeline.plans.means.incremental import yearly_means_incremental
-from gaugeline.plans.means.publish import (
-    yearly_means_to_both_stores,
-    yearly_means_to_documents,
-    yearly_means_to_keyed_table,
-)
-from gaugeline.plans.means.restated import yearly_means_restated
-from gaugeline.plans.models.clusters import climate_clusters
-from gaugeline.plans.models.forecast import max_temp_forecast
-from gaugeline.plans.models.impute import impute_missing_min_temp
-from gaugeline.plans.models.network import network_yearly_series
-from gaugeline.plans.models.rain import rain_tomorrow_model
-from gaugeline.plans.models.seasons import seasonal_trend_fit
-from gaugeline.plans.readings.gaps import gap_interpolation, reporting_gaps
-from gaugeline.plans.readings.history import reading_version_history
-from gaugeline.plans.readings.merge import readings_merge
-from gaugeline.plans.readings.spelling import location_spelling_variants
-from gaugeline.plans.readings.validation import reading_validation
-from gaugeline.plans.spatial.districts import district_yearly_means
-from gaugeline.plans.spatial.homogenise import homogenise_series, instrument_moves
-from gaugeline.plans.spatial.map_grid import map_grid_documents
-from gaugeline.plans.spatial.suspects import neighbour_check
-from gaugeline.plans.text.extra_fields import extra_fields_by_header
-from gaugeline.plans.text.file_quality import file_quality_report
-from gaugeline.plans.text.scan import delimited_text_scan, text_to_year_partitions
-from gaugeline.plans.topics.contents import topic_message_counts, topic_offset_gaps, topic_read_from_beginning
-from gaugeline.plans.topics.messages import date_key_overwrite_loss, parse_messages, topic_arrival_delay
-from gaugeline.plans.topics.publish import (
-    files_to_topic_to_keyed_table,
-    publish_files_to_topic,
-    publish_keyed_by_location,
-)
-from gaugeline.plans.topics.reconcile import files_topic_reconcile, yearly_means_files_and_topic
-from gaugeline.plans.topics.repair import quarantine_repair
-from gaugeline.plans.upkeep.cells import (
-    records_to_store_cells,
-    store_cells_to_rows,
-    store_rekey_by_date_location,
-)
-from gaugeline.plans.upkeep.deduplicate import index_deduplicate
-from gaugeline.plans.upkeep.documents import index_upsert_by_id, orders_to_documents
-from gaugeline.streaming.archive import stream_archive_to_folder
-from gaugeline.streaming.conditions import stream_current_conditions, stream_record_alerts
-from gaugeline.streaming.ingest import stream_ingest_by_date, stream_ingest_resumable
-from gaugeline.streaming.means import stream_corrected_monthly_means, stream_yearly_means
-from gaugeline.streaming.monitoring import stream_daily_health, stream_reporting_sessions
-from gaugeline.streaming.progress import stream_ingest_progress
-from gaugeline.streaming.rain_windows import stream_district_rain_windows
-from gaugeline.streaming.repeats import stream_drop_repeats
-from gaugeline.streaming.strict import stream_ingest_strict
+from collections.abc import Callable
 
-QUERIES = {
-    query.__name__: query
-    for query in (
-        approx_coverage_counts,
-        approx_yearly_quantiles,
-        climate_clusters,
-        clipped_yearly_means,
-        complete_case_bias,
-        date_key_overwrite_loss,
-        delimited_text_scan,
-        district_yearly_means,
-        dry_spells,
-        extra_fields_by_header,
-        file_quality_report,
-        files_to_topic_to_keyed_table,
-        files_topic_reconcile,
-        gap_interpolation,
-        heatwaves,
-        homogenise_series,
-        impute_missing_min_temp,
-        index_deduplicate,
-        index_upsert_by_id,
-        instrument_moves,
-        location_spelling_variants,
-        map_grid_documents,
-        max_temp_forecast,
-        means_by_level,
-        monthly_normals,
-        neighbour_check,
-        network_yearly_series,
-        orders_to_documents,
-        parse_messages,
-        publish_files_to_topic,
-        publish_keyed_by_location,
-        quarantine_repair,
-        rain_tomorrow_model,
-        reading_validation,
-        reading_version_history,
-        readings_merge,
-        records_to_store_cells,
-        reporting_gaps,
-        rolling_means,
-        seasonal_trend_fit,
-        store_cells_to_rows,
-        store_rekey_by_date_location,
-        stream_archive_to_folder,
-        stream_corrected_monthly_means,
-        stream_current_conditions,
-        stream_daily_health,
-        stream_district_rain_windows,
-        stream_drop_repeats,
-        stream_ingest_by_date,
-        stream_ingest_progress,
-        stream_ingest_resumable,
-        stream_ingest_strict,
-        stream_record_alerts,
-        stream_reporting_sessions,
-        stream_yearly_means,
-        temperature_histogram,
-        text_to_year_partitions,
-        top_locations_by_year,
-        topic_arrival_delay,
-        topic_message_counts,
-        topic_offset_gaps,
-        topic_read_from_beginning,
-        yearly_extremes,
-        yearly_means,
-        yearly_means_files_and_topic,
-        yearly_means_incremental,
-        yearly_means_restated,
-        yearly_means_to_both_stores,
-        yearly_means_to_documents,
-        yearly_means_to_keyed_table,
-    )
+from pyspark.sql import DataFrame, SparkSession
+
+from gaugeline.plans.climate import distributions, spells, summaries
+from gaugeline.plans.means import archive as archive_means
+from gaugeline.plans.means import clipped, incremental, restated
+from gaugeline.plans.means import publish as publish_means
+from gaugeline.plans.models import clusters, forecast, impute, network, rain, seasons
+from gaugeline.plans.readings import gaps, history, merge, spelling, validation
+from gaugeline.plans.spatial import districts, homogenise, map_grid, suspects
+from gaugeline.plans.text import extra_fields, file_quality, scan
+from gaugeline.plans.topics import contents, messages, publish, reconcile, repair
+from gaugeline.plans.upkeep import cells, deduplicate, documents
+from gaugeline.streaming import archive, conditions, ingest, means, monitoring, progress, rain_windows, repeats, strict
+
+Query = Callable[[SparkSession, str], DataFrame]
+
+SUBJECTS: dict[str, tuple[Query, ...]] = {
+    "Yearly means": (
+        publish_means.yearly_means_to_keyed_table,
+        publish_means.yearly_means_to_documents,
+        publish_means.yearly_means_to_both_stores,
+        incremental.yearly_means_incremental,
+        archive_means.yearly_means,
+        archive_means.complete_case_bias,
+        archive_means.means_by_level,
+        restated.yearly_means_restated,
+        clipped.clipped_yearly_means,
+    ),
+    "Text folder": (
+        scan.delimited_text_scan,
+        scan.text_to_year_partitions,
+        extra_fields.extra_fields_by_header,
+        file_quality.file_quality_report,
+    ),
+    "Topics": (
+        publish.publish_files_to_topic,
+        publish.publish_keyed_by_location,
+        publish.files_to_topic_to_keyed_table,
+        contents.topic_read_from_beginning,
+        contents.topic_message_counts,
+        contents.topic_offset_gaps,
+        messages.parse_messages,
+        messages.topic_arrival_delay,
+        messages.date_key_overwrite_loss,
+        repair.quarantine_repair,
+        reconcile.files_topic_reconcile,
+        reconcile.yearly_means_files_and_topic,
+    ),
+    "Streams": (
+        ingest.stream_ingest_by_date,
+        ingest.stream_ingest_resumable,
+        strict.stream_ingest_strict,
+        progress.stream_ingest_progress,
+        archive.stream_archive_to_folder,
+        repeats.stream_drop_repeats,
+        means.stream_yearly_means,
+        means.stream_corrected_monthly_means,
+        conditions.stream_current_conditions,
+        conditions.stream_record_alerts,
+        monitoring.stream_daily_health,
+        monitoring.stream_reporting_sessions,
+        rain_windows.stream_district_rain_windows,
+    ),
+    "Stores and indexes": (
+        cells.records_to_store_cells,
+        cells.store_cells_to_rows,
+        cells.store_rekey_by_date_location,
+        documents.orders_to_documents,
+        documents.index_upsert_by_id,
+        deduplicate.index_deduplicate,
+    ),
+    "Care of the archive": (
+        validation.reading_validation,
+        merge.readings_merge,
+        history.reading_version_history,
+        spelling.location_spelling_variants,
+        gaps.reporting_gaps,
+        gaps.gap_interpolation,
+    ),
+    "Climate statistics": (
+        summaries.monthly_normals,
+        summaries.yearly_extremes,
+        summaries.top_locations_by_year,
+        summaries.rolling_means,
+        spells.dry_spells,
+        spells.heatwaves,
+        distributions.temperature_histogram,
+        distributions.approx_yearly_quantiles,
+        distributions.approx_coverage_counts,
+    ),
+    "Stations on the map": (
+        districts.district_yearly_means,
+        map_grid.map_grid_documents,
+        suspects.neighbour_check,
+        homogenise.homogenise_series,
+        homogenise.instrument_moves,
+    ),
+    "Models": (
+        seasons.seasonal_trend_fit,
+        network.network_yearly_series,
+        clusters.climate_clusters,
+        rain.rain_tomorrow_model,
+        forecast.max_temp_forecast,
+        impute.impute_missing_min_temp,
+    ),
 }
+
+QUERIES: dict[str, Query] = {query.__name__: query for queries in SUBJECTS.values() for query in queries}

@@ -20,4 +20,5 @@ def utc_day(instant: Column | str) -> Column:
 
 def periods_of(day: str) -> Column:
     """The three periods that a day belongs to: its month `yyyy-MM`, its year `yyyy`, and `all`."""
-    return F.expr(f"array(left(string({day}), 7), left(string({day}), 4), 'all')")
+    text = F.col(day).cast("string")
+    return F.array(F.substring(text, 1, 7), F.substring(text, 1, 4), F.lit("all"))

@@ -52,7 +52,8 @@ def chord_km(arc_km: float) -> float:
 
 def cube_of(point: str, side_km: float) -> Column:
     """The number of the cube of space that holds a point, for sides of ten metres or more."""
-    return F.expr(" + ".join(f"floor({point}.{axis} / {side_km}D) * {step}" for axis, step in _CUBE_STEPS.items()))
+    along_axes = (f"floor({point}.{axis} / {side_km}D) * {step}" for axis, step in _CUBE_STEPS.items())
+    return F.expr(" + ".join(along_axes))
 
 
 def cube_centre(point: str, side_km: float) -> Column:

@@ -2,7 +2,7 @@
 
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 
@@ -11,9 +11,13 @@ def latest_per_key(
 ) -> DataFrame:
     """One row per key: the greatest by `order`, with the `totals` columns summed over all its rows.
 
-    This is an aggregation and not a window, so each task reduces a hot key to one row before the
-    shuffle. Every other column is carried along, so select the needed ones first.
+    Each task reduces a hot key to one row before the shuffle. With totals that is a partial aggregation.
+    Without, it is the faster partial `WindowGroupLimit` that Spark plans for a filter on the first row.
     """
+    if not totals:
+        recency = F.row_number().over(Window.partitionBy(*keys).orderBy(*map(F.desc, order)))
+        return rows.withColumn("recency", recency).where("recency = 1").drop("recency")
+
     carried = [column for column in rows.columns if column not in (*keys, *order, *totals)]
     latest = F.max(F.struct(*order, *carried)).alias("latest")
     sums = [F.sum(column).alias(column) for column in totals]

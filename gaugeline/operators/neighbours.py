@@ -2,7 +2,7 @@
 
 import math
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from gaugeline.functions.geo import adjoining_cubes, chord_km, cube_centre, cube_of, has_position, straight_km, to_point
@@ -10,6 +10,7 @@ from gaugeline.workspace import checkpoint
 
 # Stations are first gathered into cubes of this side, called patches.
 _PATCH_KM = 2.0
+_SIGNATURE = ["rim_low", "rim_high"]
 
 
 def placed_stations(stations: DataFrame) -> DataFrame:
@@ -17,50 +18,54 @@ def placed_stations(stations: DataFrame) -> DataFrame:
     return stations.where(has_position()).withColumn("point", to_point("latitude", "longitude"))
 
 
-def pairs_within(places: DataFrame, reach_km: float) -> DataFrame:
-    """Each place beside every place, itself included, whose `point` is within a straight distance.
-
-    The second place's columns get the prefix `other_`. Only places in adjoining cubes are compared.
-    """
-    cubed = places.withColumn("cube", cube_of("point", reach_km))
-    others = cubed.select("cube", *(F.col(name).alias(f"other_{name}") for name in places.columns))
-    candidates = cubed.withColumn("cube", F.explode(adjoining_cubes("cube"))).join(others, "cube")
-    return candidates.where(straight_km("point", "other_point") <= reach_km).drop("cube")
-
-
 def neighbourhoods(stations: DataFrame, radius_km: float) -> tuple[DataFrame, DataFrame]:
-    """The exact neighbour relation, without pairing up the stations of a crowded town.
+    """The exact neighbour relation of `placed_stations`, without pairing up the stations of a crowded town.
 
-    Stations that have the very same stations within the radius form one `site`. Returns the members
-    (`location`, `site`, `site_size`) and the links (`site`, `other_site`), every site's link to itself
-    included: two stations are neighbours exactly if their sites are linked.
+    Stations of a patch that have the very same stations within the radius form one `site`. Returns the
+    members (`location`, `site`, `site_size`) and the links (`site`, `other_site`), every site's link to
+    itself included: two stations are neighbours exactly if their sites are linked.
     """
     reach = chord_km(radius_km)
-    patched = checkpoint(
-        stations.select("location", "point", cube_of("point", _PATCH_KM).alias("patch"), F.monotonically_increasing_id().alias("station"))
-    )
-    alike = checkpoint(patched.join(_rim_signatures(patched, reach), "station", "left").fillna(0, ["rim_low", "rim_high"]))
-    identity = ["patch", "rim_low", "rim_high"]
-    sites = alike.groupBy(*identity).agg(
+    patch = cube_of("point", _PATCH_KM).alias("patch")
+    numbered = checkpoint(stations.select("location", "point", patch, F.monotonically_increasing_id().alias("station")))
+    signed = checkpoint(numbered.join(_rim_signatures(numbered, reach), "station", "left").fillna(0, _SIGNATURE))
+
+    identity = ["patch", *_SIGNATURE]
+    sites = signed.groupBy(*identity).agg(
         F.min("station").alias("site"), F.min_by("point", "station").alias("point"), F.count("*").alias("site_size")
     )
-    members = alike.join(sites.drop("point"), identity).select("location", "site", "site_size")
-    return members, pairs_within(sites.select("site", "point"), reach).select("site", "other_site")
+    members = signed.join(sites.drop("point"), identity).select("location", "site", "site_size")
+    links = _within_reach(sites.select("site", "point"), reach).select("site", "other_site")
+    return members, links
 
 
-def _rim_signatures(patched: DataFrame, reach: float) -> DataFrame:
+def _within_reach(places: DataFrame, reach_km: float) -> DataFrame:
+    """Each patch or site beside those, itself included, whose `point` is within a straight distance.
+
+    The second one's columns get the prefix `other_`. Only places in adjoining cubes are compared.
+    """
+    cubed = places.withColumn("cube", cube_of("point", reach_km))
+    others = cubed.select("cube", *(F.col(name).alias(f"other_{name}") for name in places.columns))
+    candidates = cubed.withColumn("cube", F.explode(adjoining_cubes("cube"))).join(others, "cube")
+    return candidates.where(straight_km("point", "other_point") <= reach_km).drop("cube")
+
+
+def _rim_signatures(stations: DataFrame, reach_km: float) -> DataFrame:
     """A 128-bit checksum of each station's neighbours in those patches that the radius cuts through.
 
     Any other patch is wholly in reach, or wholly out of it, for all stations of a patch alike.
     """
-    patches = patched.select("patch", cube_centre("point", _PATCH_KM).alias("point")).distinct()
+    apart = straight_km("point", "other_point")
     diagonal = _PATCH_KM * math.sqrt(3)
-    rim = pairs_within(patches, reach + diagonal).where(straight_km("point", "other_point") >= reach - diagonal)
-    others = patched.selectExpr("patch AS other_patch", "point AS other_point", "station AS other_station")
+    patches = stations.select("patch", cube_centre("point", _PATCH_KM).alias("point")).distinct()
+    rim = _within_reach(patches, reach_km + diagonal).where(apart >= reach_km - diagonal)
+
+    others = stations.selectExpr("patch AS other_patch", "point AS other_point", "station AS other_station")
+    halves = [F.bit_xor(F.xxhash64(F.lit(name), "other_station")).alias(name) for name in _SIGNATURE]
     return (
-        patched.join(rim.select("patch", "other_patch"), "patch")
+        stations.join(rim.select("patch", "other_patch"), "patch")
         .join(others, "other_patch")
-        .where(straight_km("point", "other_point") <= reach)
+        .where(apart <= reach_km)
         .groupBy("station")
-        .agg(F.expr("bit_xor(xxhash64(0, other_station)) AS rim_low"), F.expr("bit_xor(xxhash64(1, other_station)) AS rim_high"))
+        .agg(*halves)
     )

@@ -1,8 +1,8 @@
-"""Least-squares fits, any number at once, in a single aggregation."""
+"""Least-squares fits in a single aggregation: one per key, or one for all rows."""
 
-import itertools
 import math
 from collections.abc import Sequence
+from itertools import combinations_with_replacement
 
 import numpy as np
 from pyspark.sql import Column, DataFrame
@@ -13,6 +13,7 @@ TIME_ORIGIN = "2020-01-01"
 
 
 def years_since_origin(day: Column | str) -> Column:
+    """A day as a time in years, negative before `TIME_ORIGIN`."""
     return F.datediff(day, F.lit(TIME_ORIGIN)) / DAYS_PER_YEAR
 
 
@@ -32,34 +33,49 @@ def least_squares(rows: DataFrame, keys: Sequence[str], target: str, features: S
     equations are then solved by Cramer's rule, which suits up to four features.
     """
     names = [*features, target]
-    covariance = {}
-    for first, second in itertools.combinations_with_replacement(names, 2):
-        covariance[first, second] = covariance[second, first] = f"covar_{first}_{second}"
     moments = rows.groupBy(*keys).agg(
         F.count("*").alias("count"),
         *(F.avg(name).alias(f"mean_{name}") for name in names),
-        *(F.covar_pop(*pair).alias(covariance[pair]) for pair in itertools.combinations_with_replacement(names, 2)),
+        *(F.covar_pop(*pair).alias(_covariance(*pair)) for pair in combinations_with_replacement(names, 2)),
     )
 
     def determinant(columns: Sequence[str]) -> str:
-        return _determinant([[covariance[row, column] for column in columns] for row in features])
+        return _determinant([[_covariance(row, column) for column in columns] for row in features])
+
+    coefficients = []
+    for feature in features:
+        with_target = [target if name == feature else name for name in features]
+        coefficients.append(f"try_divide({determinant(with_target)}, {determinant(features)}) AS {feature}")
 
-    coefficients = [
-        f"try_divide({determinant([target if name == feature else name for name in features])}, {determinant(features)}) AS {feature}"
-        for feature in features
-    ]
     at_means = " + ".join(f"{feature} * mean_{feature}" for feature in features)
-    explained = " + ".join(f"{feature} * {covariance[feature, target]}" for feature in features)
+    explained = " + ".join(f"{feature} * {_covariance(feature, target)}" for feature in features)
     return moments.selectExpr("*", *coefficients).selectExpr(
         *keys,
         "count",
         f"mean_{target} - ({at_means}) AS intercept",
         *features,
-        f"sqrt(abs({covariance[target, target]} - ({explained}))) AS rmse",
+        f"sqrt(abs({_covariance(target, target)} - ({explained}))) AS rmse",
         *(f"mean_{name}" for name in names),
     )
 
 
+def fitted_line(training: DataFrame, target: str, features: Sequence[str]) -> Column:
+    """One linear model of `target` for all rows, fitted in one pass, as an expression on the `features`.
+
+    Features that are constant or repeat others are harmless, and without training rows it predicts zero.
+    """
+    terms = [F.lit(1.0), *map(F.col, features)]
+    products = [F.array(*(F.sum(term * other) for other in (*terms, F.col(target)))) for term in terms]
+    equations = np.nan_to_num(np.array(training.agg(*products).first(), dtype=float))
+    weights = np.linalg.lstsq(equations[:, :-1], equations[:, -1], rcond=1e-12)[0]
+    return sum(weight * term for weight, term in zip(weights.tolist(), terms, strict=True))
+
+
+def _covariance(first: str, second: str) -> str:
+    """The name of the column that holds the covariance of two others."""
+    return "_".join(["covar", *sorted([first, second])])
+
+
 def _determinant(matrix: list[list[str]]) -> str:
     """The SQL for the determinant of a square matrix of column names."""
     top, *below = matrix
@@ -70,15 +86,3 @@ def _determinant(matrix: list[list[str]]) -> str:
         for at, name in enumerate(top)
     )
     return f"({' '.join(terms)})"
-
-
-def fitted_line(training: DataFrame, target: str, features: Sequence[str]) -> Column:
-    """One linear model of `target` for all rows, fitted in one pass, as an expression on the `features`.
-
-    Features that are constant or repeat others are harmless, and without training rows it predicts zero.
-    """
-    terms = ["1D", *features]
-    sums = [f"array({', '.join(f'zeroifnull(sum({term} * {other}))' for other in (*terms, target))})" for term in terms]
-    equations = np.array(training.selectExpr(*sums).first())
-    weights = np.linalg.lstsq(equations[:, :-1], equations[:, -1], rcond=1e-12)[0]
-    return F.expr(" + ".join(f"{weight}D * {term}" for weight, term in zip(weights.tolist(), terms, strict=True)))

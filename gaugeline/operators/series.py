@@ -28,7 +28,11 @@ def dated_readings(readings: DataFrame) -> DataFrame:
 
 
 def daily_series(readings: DataFrame, metrics: Sequence[str] = METRICS) -> DataFrame:
-    """The `metrics` of the latest reading per location and day, be they usable or not."""
+    """The `metrics` of the latest reading per location and day, be they usable or not.
+
+    The latest is the one received last, and among those the one with the greatest id. A correction
+    thus replaces a reading whole, even with nulls.
+    """
     dated = dated_readings(readings).select("day", "location", *READING_ORDER, *metrics)
     # Sorting on the day first spares most comparisons of location texts.
     return latest_per_key(dated, ["day", "location"], READING_ORDER).select("location", "day", *metrics)
@@ -46,8 +50,13 @@ def along_days() -> WindowSpec:
 
 def over_days(aggregate: str, first: int | None, last: int) -> Column:
     """An SQL aggregate over a span of calendar days, counted from the row's own; from the start if None."""
-    start = "UNBOUNDED PRECEDING" if first is None else f"{first} FOLLOWING"
-    frame = f"RANGE BETWEEN {start} AND {last} FOLLOWING"
+
+    def bound(days: int | None) -> str:
+        if days is None:
+            return "UNBOUNDED PRECEDING"
+        return f"{-days} PRECEDING" if days < 0 else f"{days} FOLLOWING"
+
+    frame = f"RANGE BETWEEN {bound(first)} AND {bound(last)}"
     return F.expr(f"{aggregate} OVER (PARTITION BY location ORDER BY day {frame})")
 
 

@@ -8,7 +8,7 @@ The cuts come from a sample of fixed size. They decide only how evenly the work
 result. The sample is drawn by hash, so a task that runs again finds the same cuts.
 """
 
-from collections.abc import Sequence
+from collections.abc import Callable, Sequence
 from dataclasses import dataclass
 
 from pyspark.sql import Column, DataFrame, SparkSession, Window, WindowSpec
@@ -46,16 +46,9 @@ class SlicedWindow:
         with_cuts = rows.withColumn("group_hash", F.xxhash64(*self.keys)).join(
             F.broadcast(self._cuts(rows, budget)), "group_hash", "left"
         )
-        # A binary search for the number of cuts below the row, unrolled to stay in generated code.
-        position = f"struct({', '.join(self.order)})"
-        search, found = [], "0"
-        for bit in reversed(range(budget.bit_length())):
-            probe = f"{found} + {1 << bit}"
-            search.append(f"if(try_element_at(cuts, {probe}) < {position}, {probe}, {found}) AS below_{bit}")
-            found = f"below_{bit}"
-        number = F.expr(f"if(cuts IS NULL, {WHOLE_GROUP}, {found})")
-        searched = with_computed_once(with_cuts.selectExpr("*", *search), **{SLICE: number})
-        return searched.select(*rows.columns, SLICE)
+        number = F.when(F.isnull("cuts"), WHOLE_GROUP).otherwise(F.col("cuts_below"))
+        numbered = with_computed_once(self._count_cuts_below(with_cuts, budget), **{SLICE: number})
+        return numbered.select(*rows.columns, SLICE)
 
     def row_number(self, sliced: DataFrame, name: str) -> DataFrame:
         """Add each row's place in its group, counted from 1."""
@@ -88,7 +81,20 @@ class SlicedWindow:
             .selectExpr("group_hash", f"transform({places}, place -> element_at(drawn, place)) AS cuts")
         )
 
-    def _adjacent(self, sliced: DataFrame, columns: Sequence[str], name: str, shift, edge) -> DataFrame:
+    def _count_cuts_below(self, with_cuts: DataFrame, budget: int) -> DataFrame:
+        """Add `cuts_below` by a binary search, unrolled so that it stays in generated code."""
+        position = f"struct({', '.join(self.order)})"
+        steps, found = [], "0"
+        for bit in reversed(range(budget.bit_length())):
+            probe = f"{found} + {1 << bit}"
+            steps.append(f"if(try_element_at(cuts, {probe}) < {position}, {probe}, {found}) AS below_{bit}")
+            found = f"below_{bit}"
+        return with_cuts.selectExpr("*", *steps, f"{found} AS cuts_below")
+
+    def _adjacent(
+        self, sliced: DataFrame, columns: Sequence[str], name: str, shift: Callable, edge: Callable
+    ) -> DataFrame:
+        """`shift` within a slice; at its end, the row that `edge` picks from the slice next to it."""
         value = F.struct(*columns)
         at_edge = edge(value, F.struct(*self.order))
         carried = self._carry(sliced, at_edge, shift("summary").over(self._across_slices()))
@@ -96,7 +102,10 @@ class SlicedWindow:
         return carried.withColumn(name, adjacent).drop("carried")
 
     def _carry(self, sliced: DataFrame, summary: Column, from_other_slices: Column) -> DataFrame:
-        """Give each row what the other slices pass to its own. There are at most two per cut."""
+        """Give each row what the other slices pass to its own.
+
+        Heavy groups have at most two slices per cut, so `slice_budget` bounds the broadcast.
+        """
         slices = (
             sliced.where(F.col(SLICE) != WHOLE_GROUP)
             .groupBy(SLICE, *self.keys)

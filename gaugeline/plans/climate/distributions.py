@@ -38,7 +38,7 @@ def bin_temperatures(readings: DataFrame) -> DataFrame:
 
 def estimate_quantiles(readings: DataFrame) -> DataFrame:
     """The median and tails of each metric's finite values per year and location, from mergeable sketches."""
-    finite = dated_readings(readings).withColumns({metric: F.when(is_finite(metric), F.col(metric)) for metric in METRICS})
+    finite = {metric: F.when(is_finite(metric), F.col(metric)) for metric in METRICS}
     sketches = [
         F.struct(
             F.count(metric).alias("readings"),
@@ -46,9 +46,11 @@ def estimate_quantiles(readings: DataFrame) -> DataFrame:
         ).alias(metric)
         for metric in METRICS
     ]
-    groups = finite.groupBy(F.year("day").alias("year"), "location").agg(*sketches)
-    quantiles = [f"quantiles[{index}] AS {name}" for index, name in enumerate(QUANTILES)]
-    return one_row_per_metric(groups, METRICS).where("readings > 0").selectExpr("year", "location", "metric", "readings", *quantiles)
+    values = dated_readings(readings).withColumns(finite)
+    groups = values.groupBy(F.year("day").alias("year"), "location").agg(*sketches)
+    quantiles = [F.col("quantiles")[index].alias(name) for index, name in enumerate(QUANTILES)]
+    with_values = one_row_per_metric(groups, METRICS).where("readings > 0")
+    return with_values.select("year", "location", "metric", "readings", *quantiles)
 
 
 def estimate_coverage(readings: DataFrame) -> DataFrame:
@@ -57,10 +59,11 @@ def estimate_coverage(readings: DataFrame) -> DataFrame:
     Only one pair of sketches per month is shuffled; years and the total are unions of those.
     """
     distinct = {"locations": F.xxhash64("location"), "location_days": F.xxhash64("location", "day")}
+    sketches = [F.hll_sketch_agg(value, _SKETCH_BITS).alias(name) for name, value in distinct.items()]
     months = (
         dated_readings(readings)
         .groupBy(F.trunc("day", "month").alias("month"))
-        .agg(F.count("*").alias("readings"), *(F.hll_sketch_agg(value, _SKETCH_BITS).alias(name) for name, value in distinct.items()))
+        .agg(F.count("*").alias("readings"), *sketches)
     )
     estimates = [F.hll_sketch_estimate(F.hll_union_agg(name)).alias(name) for name in distinct]
     periods = months.withColumn("period", F.explode(periods_of("month")))
@@ -68,15 +71,24 @@ def estimate_coverage(readings: DataFrame) -> DataFrame:
 
 
 def temperature_histogram(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The distribution of daily temperatures per year, in one-degree bins."""
+    """The distribution of daily temperatures per year, in one-degree bins.
+
+    A bin is named after its lower end. `cumulative_share` covers the bin and all colder ones.
+    """
     return bin_temperatures(read_archive(spark, data_dir))
 
 
 def approx_yearly_quantiles(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Approximate medians and tails per year and location, which outliers distort less than means."""
+    """Approximate medians and tails per year and location, which outliers distort less than means.
+
+    Each estimate is one of the group's values, at most 0.2% of the group away from the exact rank.
+    """
     return estimate_quantiles(read_archive(spark, data_dir))
 
 
 def approx_coverage_counts(spark: SparkSession, data_dir: str) -> DataFrame:
-    """About how many locations and location-days the archive covers in each period."""
+    """About how many locations and location-days the archive covers in each month, year and overall.
+
+    `readings` is exact. The two estimates have a standard error below 1%.
+    """
     return estimate_coverage(read_archive(spark, data_dir))

@@ -29,10 +29,16 @@ def find_heatwaves(readings: DataFrame, percentile: int = 90, min_days: int = 3)
 
 
 def dry_spells(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Each location's runs of ten or more days without rain."""
+    """Each location's runs of ten or more days with less than a millimetre of rain.
+
+    Where `ended_by_rain` is false the record broke off, and the drought may have lasted longer.
+    """
     return find_dry_spells(read_archive(spark, data_dir))
 
 
 def heatwaves(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Runs of three or more days that are among the hottest tenth at their location."""
+    """Runs of three or more days that are among the hottest tenth at their location.
+
+    Each location has its own `threshold`, so mountain stations have heatwaves too.
+    """
     return find_heatwaves(read_archive(spark, data_dir))

@@ -82,7 +82,10 @@ def smooth(days: DataFrame, window_days: int = 30) -> DataFrame:
 
 
 def monthly_normals(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Each location's monthly means against its long-term normal for that calendar month."""
+    """Each location's monthly means against its long-term normal for that calendar month.
+
+    Months with fewer than 20 plausible days are left out. `years` says how many months make the normal.
+    """
     return compare_with_normals(plausible_days(read_archive(spark, data_dir)))
 
 
@@ -92,10 +95,17 @@ def yearly_extremes(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def top_locations_by_year(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Each year's ten warmest, coldest and wettest locations."""
+    """Each year's ten warmest, coldest and wettest locations.
+
+    They are ranked by mean maximum, mean minimum and mean rainfall. A location needs 300 plausible days
+    in the year, or one that reported only in summer would win.
+    """
     return rank_locations(plausible_days(read_archive(spark, data_dir)))
 
 
 def rolling_means(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Each location's daily series, smoothed with trailing 30-day means."""
+    """Each location's daily series, smoothed with trailing 30-day means.
+
+    The window is 30 calendar days, not 30 rows; `days` says how many of them were plausible.
+    """
     return smooth(plausible_days(read_archive(spark, data_dir)))

@@ -1,4 +1,4 @@
-"""Rollups of the typed archive."""
+"""Rollups of the typed archive. Repeated and corrected readings all count."""
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -6,11 +6,11 @@ from pyspark.sql import functions as F
 from gaugeline.functions.days import periods_of
 from gaugeline.functions.metrics import all_finite, is_complete
 from gaugeline.functions.text import year_prefix
+from gaugeline.operators.columns import one_row_per_metric
 from gaugeline.operators.means import SUMS, mean_by_year_and_location, means_from_sums, metric_sums
 from gaugeline.operators.series import dated_readings
 from gaugeline.schemas import METRICS
 from gaugeline.sources.datasets import read_archive
-from gaugeline.operators.columns import one_row_per_metric
 
 
 def measure_complete_case_bias(readings: DataFrame) -> DataFrame:
@@ -21,7 +21,7 @@ def measure_complete_case_bias(readings: DataFrame) -> DataFrame:
             F.count(metric).alias("present"),
             F.count_if("whole").alias("complete"),
             F.avg(metric).alias("avg_present"),
-            F.expr(f"avg({metric}) FILTER (WHERE whole)").alias("avg_complete"),
+            F.avg(F.when(F.col("whole"), F.col(metric))).alias("avg_complete"),
         ).alias(metric)
         for metric in METRICS
     ]
@@ -54,15 +54,27 @@ def mean_at_every_level(readings: DataFrame) -> DataFrame:
 
 
 def yearly_means(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Means of the archive's complete readings per year and location."""
+    """Means of the archive's complete readings per year and location.
+
+    The year is the first four characters of `d`, which is not validated. Nothing is cleaned, so the
+    result can be set beside what the nightly job publishes from text.
+    """
     return mean_by_year_and_location(read_archive(spark, data_dir))
 
 
 def complete_case_bias(spark: SparkSession, data_dir: str) -> DataFrame:
-    """How much data the complete-rows rule discards, and how far that moves each yearly mean."""
+    """How much data the complete-rows rule discards, and how far that moves each yearly mean.
+
+    A location whose rain gauge was out all summer loses its summer temperatures too. That shows here as
+    a gap between `avg_present` and `avg_complete`.
+    """
     return measure_complete_case_bias(read_archive(spark, data_dir))
 
 
 def means_by_level(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Means for drill-down: by month, year and all time, per location and over all locations."""
+    """Means for drill-down: by month, year and all time, per location and over all locations.
+
+    `period` is `yyyy-MM`, `yyyy` or `all`, and a null location stands for all of them. Every level
+    averages readings, never the means of the level below.
+    """
     return mean_at_every_level(read_archive(spark, data_dir))

@@ -2,7 +2,7 @@
 
 import math
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from gaugeline.functions.metrics import is_finite
@@ -31,13 +31,13 @@ def clip_and_average(readings: DataFrame, deviations: float = DEVIATIONS, max_cl
     values = dated_readings(readings).select(F.year("day").alias("year"), "location", "reading_id", *finite)
     values = materialize(SlicedWindow(_GROUP, ["reading_id"]).slice(values).drop("reading_id"), "temperatures")
 
-    unlimited = F.struct(
-        F.lit(-math.inf).alias("low"), F.lit(math.inf).alias("high"), F.lit(None).cast("long").alias("kept"), F.lit(0).alias("clips")
-    )
-    groups = _measure(values.withColumns(dict.fromkeys(TEMPERATURES, unlimited)), deviations)
+    slices = F.sequence(F.min(SLICE), F.max(SLICE)).alias("slices")
+    states = [_next_state(metric, deviations).alias(metric) for metric in TEMPERATURES]
+    groups = values.withColumns(dict.fromkeys(TEMPERATURES, _first_state())).groupBy(*_GROUP).agg(slices, *states)
     for _ in range(max_clips):
         limits = groups.select(*_GROUP, F.explode("slices").alias(SLICE), *TEMPERATURES)
-        groups = _measure(values.join(limits, [*_GROUP, SLICE]), deviations)
+        groups = values.join(limits, [*_GROUP, SLICE]).groupBy(*_GROUP).agg(slices, *states)
+
     return (
         one_row_per_metric(groups.drop("slices"), TEMPERATURES)
         .where("total > 0")
@@ -45,24 +45,37 @@ def clip_and_average(readings: DataFrame, deviations: float = DEVIATIONS, max_cl
     )
 
 
-def _measure(limited: DataFrame, deviations: float) -> DataFrame:
-    """Per group and temperature: the values within the present limits, and the limits that follow."""
-    states = []
-    for metric in TEMPERATURES:
-        value = f"{metric}_value"
-        kept = f"if({value} >= {metric}.low AND {value} <= {metric}.high, {value}, NULL)"
-        reach = f"({deviations}D * stddev_pop({kept}) + {_SLACK}D)"
-        state = f"""struct(
-            greatest(first({metric}.low), nanvl(avg({kept}) - {reach}, NULL)) AS low,
-            least(first({metric}.high), avg({kept}) + {reach}) AS high,
-            count({kept}) AS kept,
-            first({metric}.clips) + if(count({kept}) < first({metric}.kept), 1, 0) AS clips,
-            count({value}) AS total,
-            avg({kept}) AS mean)"""
-        states.append(F.expr(state).alias(metric))
-    return limited.groupBy(*_GROUP).agg(F.sequence(F.min(SLICE), F.max(SLICE)).alias("slices"), *states)
+def _first_state() -> Column:
+    """A group before its first clip: without limits, and not yet counted."""
+    return F.struct(
+        F.lit(-math.inf).alias("low"),
+        F.lit(math.inf).alias("high"),
+        F.lit(None).cast("long").alias("kept"),
+        F.lit(0).alias("clips"),
+    )
+
+
+def _next_state(metric: str, deviations: float) -> Column:
+    """The aggregate that measures a group's values within its present limits, and narrows the limits."""
+    value, state = F.col(f"{metric}_value"), F.col(metric)
+    kept = F.when((value >= state["low"]) & (value <= state["high"]), value)
+    count, mean, reach = F.count(kept), F.avg(kept), deviations * F.stddev_pop(kept) + _SLACK
+    # Values near the largest double can overflow into a NaN limit, which must not exclude anything.
+    low, high = F.nanvl(mean - reach, F.lit(-math.inf)), F.nanvl(mean + reach, F.lit(math.inf))
+    return F.struct(
+        F.greatest(F.first(state["low"]), low).alias("low"),
+        F.least(F.first(state["high"]), high).alias("high"),
+        count.alias("kept"),
+        (F.first(state["clips"]) + F.when(count < F.first(state["kept"]), 1).otherwise(0)).alias("clips"),
+        F.count(value).alias("total"),
+        mean.alias("mean"),
+    )
 
 
 def clipped_yearly_means(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Yearly temperature means per location after up to five clips at three standard deviations."""
+    """Yearly temperature means per location after up to five clips at three standard deviations.
+
+    One value of -999 ruins a plain mean, and hides a Fahrenheit reading until it is gone; hence the
+    repeats. `rounds` counts the clips that removed something.
+    """
     return clip_and_average(read_archive(spark, data_dir))

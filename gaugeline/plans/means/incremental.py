@@ -1,19 +1,18 @@
 """Yearly means that take in new files without reading the old ones again."""
 
-from collections.abc import Callable
-
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from gaugeline.functions.days import utc_day
 from gaugeline.functions.metrics import is_complete
 from gaugeline.functions.text import year_prefix
+from gaugeline.operators.lookup import Lookup
 from gaugeline.operators.means import SUM_COLUMNS, SUMS, means_from_sums, metric_sums
 from gaugeline.operators.parsing import scan_lines
 from gaugeline.sources.datasets import read_dataset
 from gaugeline.sources.text_folder import list_files, read_listed_files
 from gaugeline.stores.table import Batch, Layout, Table
-from gaugeline.workspace import new_folder, temporary_folder
+from gaugeline.workspace import checkpoint, new_folder, temporary_folder
 
 RUNNING_SUMS = Layout(
     f"year string, location string, lines bigint, {SUM_COLUMNS}, last_run int",
@@ -21,91 +20,105 @@ RUNNING_SUMS = Layout(
     order=["last_run"],
     totals=["lines", *SUMS],
 )
-LOADED_FILES = Layout("file_key string, arrived_at timestamp, load bigint")
 
 _LOADS = "loads"
 
-# Turns a listing into the `line_text` of its files, each line with its file's `arrived_at`.
-LineReader = Callable[[DataFrame], DataFrame]
-
 
 class IncrementalMeans:
     """Running sums per year and location, and a ledger of the files that they include.
 
-    A load first claims its files in the ledger and then adds their sums, both under the load's number.
-    If it dies in between, the next load finds the ledger ahead and completes the claim, so every file
-    counts exactly once.
+    A load first claims its files in the ledger and then settles the claim by adding their sums, both
+    under the load's number. If it dies in between, the next load finds the claim open and settles it
+    first, so every file counts exactly once. Files are known by the column `key`.
     """
 
-    def __init__(self, spark: SparkSession, folder: str):
+    def __init__(self, spark: SparkSession, folder: str, key: str = "file_name", key_type: str = "string"):
+        self.key = key
         self.sums = Table(spark, f"{folder}/sums", RUNNING_SUMS)
-        self.ledger = Table(spark, f"{folder}/loaded_files", LOADED_FILES)
-
-    def load(self, listing: DataFrame, lines_of: LineReader) -> None:
-        """Add those files of `listing` (`file_key`, `arrived_at`) that are not loaded yet."""
-        self.complete_claim(lines_of)
-        batch = Batch(_LOADS, (self.ledger.last_batch(_LOADS) or 0) + 1)
-        self.ledger.append(self.not_loaded(listing).withColumn("load", F.lit(batch.number)), batch)
-        self.complete_claim(lines_of)
-
-    def not_loaded(self, listing: DataFrame) -> DataFrame:
-        return listing.join(self.ledger.read(), "file_key", "anti")
-
-    def read(self) -> DataFrame:
-        """The means so far. `last_run` is the latest year of arrival that added to a group."""
-        return self.sums.read().select("year", "location", "lines", *means_from_sums("lines"), "last_run")
-
-    def complete_claim(self, lines_of: LineReader) -> None:
-        """Add the sums of the files that were claimed last, unless they are in already."""
-        batch = Batch(_LOADS, self.ledger.last_batch(_LOADS) or 0)
-        if not batch.number or self.sums.has(batch):
-            return
-        claimed = self.ledger.read().where(F.col("load") == batch.number)
+        ledger_layout = Layout(f"{key} {key_type}, arrived_at timestamp, load bigint")
+        self.ledger = Table(spark, f"{folder}/loaded_files", ledger_layout)
+
+    def unclaimed(self, listing: DataFrame) -> DataFrame:
+        """The files of a listing that no load has taken."""
+        return listing.join(self.ledger.read(), self.key, "anti")
+
+    def claim(self, files: DataFrame) -> None:
+        """Begin a load of some `unclaimed` files."""
+        if self.has_open_claim():
+            raise RuntimeError("the last load must be settled before another begins")
+        load = Batch(_LOADS, self._last_load().number + 1)
+        self.ledger.append(files.withColumn("load", F.lit(load.number)), load)
+
+    def has_open_claim(self) -> bool:
+        load = self._last_load()
+        return load.number > 0 and not self.sums.has(load)
+
+    def claimed_files(self) -> DataFrame:
+        """The files of the last claim, with their `arrived_at`."""
+        return self.ledger.read().where(F.col("load") == self._last_load().number).drop("load")
+
+    def settle(self, lines: DataFrame) -> None:
+        """End the load by adding the claimed files' `line_text`, each line with its file's `arrived_at`."""
         sums = (
-            scan_lines(lines_of(claimed))
+            scan_lines(lines)
             .where(is_complete())
             .where("d IS NOT NULL AND location IS NOT NULL")
             .groupBy(year_prefix("d").alias("year"), "location")
             .agg(F.count("*").alias("lines"), *metric_sums(), F.year(utc_day(F.max("arrived_at"))).alias("last_run"))
         )
-        self.sums.append(sums, batch)
+        self.sums.append(sums, self._last_load())
+
+    def read(self) -> DataFrame:
+        """The means so far. `last_run` is the latest year of arrival that added to a group."""
+        return self.sums.read().select("year", "location", "lines", *means_from_sums("lines"), "last_run")
+
+    def _last_load(self) -> Batch:
+        return Batch(_LOADS, self.ledger.last_batch(_LOADS) or 0)
 
 
 def load_new_files(spark: SparkSession, input_folder: str, target: str) -> IncrementalMeans:
-    """One run over a text folder, whose files are known by their paths. Only new files are opened."""
+    """One run over a text folder, whose files are known by their paths. Earlier files are not opened."""
     means = IncrementalMeans(spark, target)
-    listing = list_files(spark, input_folder).withColumnRenamed("file_name", "file_key")
-    means.load(listing, lambda files: read_listed_files(input_folder, files.withColumnRenamed("file_key", "file_name")))
+    if means.has_open_claim():
+        means.settle(read_listed_files(input_folder, means.claimed_files()))
+    means.claim(means.unclaimed(list_files(spark, input_folder)))
+    means.settle(read_listed_files(input_folder, means.claimed_files()))
     return means
 
 
 def load_year_by_year(listing: DataFrame, lines: DataFrame, target: str) -> IncrementalMeans:
     """Catch up on a table of lines in one run per UTC year of arrival, oldest first.
 
-    The lines are first sorted into a folder per year, so that no run reads those of another.
+    The new files' lines are first sorted into a folder per year, so that no run reads those of another.
     """
     spark = lines.sparkSession
-    files = listing.withColumns({"file_key": F.expr("string(file_id)"), "arrival_year": F.year(utc_day("arrived_at"))})
-    means = IncrementalMeans(spark, target)
-    means.complete_claim(_reader_of(lines.join(files, "file_id")))
-
-    new_files = means.not_loaded(files)
-    years = sorted(row.arrival_year for row in new_files.select("arrival_year").distinct().collect())
-    new_lines = lines.join(new_files, "file_id").select("file_key", "arrived_at", "line_text", "arrival_year")
+    means = IncrementalMeans(spark, target, "file_id", "bigint")
+    if means.has_open_claim():
+        means.settle(_lines_of(means.claimed_files(), lines))
+
+    arrival_year = F.year(utc_day("arrived_at")).alias("arrival_year")
+    new_files = checkpoint(means.unclaimed(listing).select("file_id", "arrived_at", arrival_year))
+    years = sorted(year for (year,) in new_files.select("arrival_year").distinct().collect())
+    new_lines = _lines_of(new_files, lines).select("line_text", "arrived_at", "arrival_year")
     with temporary_folder(spark) as folder:
         new_lines.write.parquet(f"{folder}/lines", partitionBy="arrival_year")
-        by_year = spark.read.schema(new_lines.schema).parquet(f"{folder}/lines")
+        lines_by_year = spark.read.schema(new_lines.schema).parquet(f"{folder}/lines")
         for year in years:
             in_year = F.col("arrival_year") == year
-            means.load(files.where(in_year), _reader_of(by_year.where(in_year)))
+            means.claim(new_files.where(in_year))
+            means.settle(lines_by_year.where(in_year))
     return means
 
 
-def _reader_of(lines: DataFrame) -> LineReader:
-    return lambda claimed: lines.join(claimed, "file_key", "semi")
+def _lines_of(files: DataFrame, lines: DataFrame) -> DataFrame:
+    return Lookup(files, ["file_id"]).join(lines, spread_by=["line_no"])
 
 
 def yearly_means_incremental(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Build the yearly means file by file as they arrived, counting each file exactly once."""
+    """Build the yearly means file by file as they arrived, counting each file exactly once.
+
+    The result equals a single run over all listed files, also after a stop. A file that is sent again
+    has a new id and counts again.
+    """
     listing, lines = read_dataset(spark, data_dir, "input_files"), read_dataset(spark, data_dir, "weather_lines")
     return load_year_by_year(listing, lines, new_folder(spark, "incremental")).read()

@@ -32,9 +32,7 @@ def rebuild_keyed_table(spark: SparkSession, input_folder: str, target: str) ->
 
     Groups that have no key of their own go to `<target>_rejected` with the reason.
     """
-    groups = _keyed_groups(spark, input_folder)
-    _set_aside(groups.where("reason IS NOT NULL"), target)
-    return _store_rows(groups, target)
+    return _store_rows(_keyed_groups(spark, input_folder), target)
 
 
 def append_documents(spark: SparkSession, input_folder: str, index: Sink, rejected: Sink) -> None:
@@ -50,7 +48,6 @@ def publish_to_both(spark: SparkSession, input_folder: str, table_path: str, ind
     Each write replaces its store whole, so a job that stopped between them is simply run again.
     """
     groups = _keyed_groups(spark, input_folder)
-    _set_aside(groups.where("reason IS NOT NULL"), table_path)
     table = _store_rows(groups, table_path)
     index = Table(spark, index_path, MEAN_DOCUMENTS)
     index.replace(groups.where("row_key IS NOT NULL"))
@@ -85,8 +82,9 @@ def _keyed_groups(spark: SparkSession, input_folder: str) -> DataFrame:
     Year `20` at `0-X` reads the same as year `20-0` at `X`; the longer year keeps the key. A year has
     at most four characters, so only a handful of groups can ever meet in one window.
     """
-    joined = F.concat_ws("-", "year", "location")
-    longest_year = F.max(F.length("year")).over(Window.partitionBy(joined, F.isnull("row_key")))
+    # Groups without a key are kept apart by their year and location, or they would share one window.
+    rivals = Window.partitionBy(F.concat_ws("-", "year", "location"), F.isnull("row_key"))
+    longest_year = F.max(F.length("year")).over(rivals)
     return checkpoint(
         _folder_means(spark, input_folder)
         .withColumn("row_key", F.concat("year", F.lit("-"), "location"))
@@ -94,24 +92,30 @@ def _keyed_groups(spark: SparkSession, input_folder: str) -> DataFrame:
     )
 
 
-def _set_aside(groups: DataFrame, target: str) -> None:
-    rejected_groups(groups.sparkSession, target).replace(groups)
-
-
 def _store_rows(groups: DataFrame, target: str) -> Table:
-    table = Table(groups.sparkSession, target, STATS)
+    spark = groups.sparkSession
+    rejected_groups(spark, target).replace(groups.where("reason IS NOT NULL"))
+    table = Table(spark, target, STATS)
     table.replace(groups.where("reason IS NULL"))
     return table
 
 
 def yearly_means_to_keyed_table(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Average the text folder per year and location, and rebuild the keyed table from the result."""
+    """Average the text folder per year and location, and rebuild the keyed table from the result.
+
+    Only lines with three numbers count. A row's key is `<year>-<location>`; groups with a null part, or
+    whose key another group holds, are set aside with the reason.
+    """
     with as_text_folder(read_dataset(spark, data_dir, "weather_lines")) as folder:
         return rebuild_keyed_table(spark, folder, f"{new_folder(spark, 'tables')}/{STATS_TABLE}").read()
 
 
 def yearly_means_to_documents(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Average the text folder per year and location, and append the result to a document index."""
+    """Average the text folder per year and location, and append the result to a document index.
+
+    Each group becomes a JSON document of five fields, for dashboards to search. Groups with a null year
+    or location are set aside.
+    """
     index = Table(spark, f"{new_folder(spark, 'indexes')}/{MEANS_INDEX}", MEAN_DOCUMENTS)
     with as_text_folder(read_dataset(spark, data_dir, "weather_lines")) as folder:
         append_documents(spark, folder, index, rejected_groups(spark, index.path))
@@ -119,7 +123,10 @@ def yearly_means_to_documents(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def yearly_means_to_both_stores(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Publish one rollup of the text folder to the keyed table and the index, and check that they agree."""
+    """Publish one rollup of the text folder to the keyed table and the index, and check that they agree.
+
+    The folder is read once for both. `row_key` is null for a document whose key another group holds.
+    """
     stores = new_folder(spark, "stores")
     with as_text_folder(read_dataset(spark, data_dir, "weather_lines")) as folder:
         return publish_to_both(spark, folder, f"{stores}/{STATS_TABLE}", f"{stores}/{MEANS_INDEX}")

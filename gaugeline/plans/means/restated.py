@@ -43,5 +43,9 @@ def restate_closed_years(readings: DataFrame) -> DataFrame:
 
 
 def yearly_means_restated(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Published and final means of each closed year and location that late readings touch."""
+    """Published and final means of each closed year and location that late readings touch.
+
+    A year closes on 1 February of the next. Whoever relied on the means published then can see here
+    whether, and by how much, they have to be corrected.
+    """
     return restate_closed_years(read_archive(spark, data_dir))

@@ -46,5 +46,9 @@ def cluster_locations(means: DataFrame, types: int = CLIMATE_TYPES, seed: int =
 
 
 def climate_clusters(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Group the locations into five climate types by their three long-term means."""
+    """Group the locations into five climate types by their three long-term means.
+
+    The means are standardised first, so that millimetres weigh as much as degrees. A location needs 300
+    plausible readings. The numbers of the clusters mean nothing.
+    """
     return cluster_locations(long_term_means(read_archive(spark, data_dir)))

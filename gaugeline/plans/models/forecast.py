@@ -21,25 +21,32 @@ def forecast_maxima(readings: DataFrame, test_from: str = TEST_PERIOD_START, day
     """
     days = materialize(plausible_days(readings, ["max_temp"]), "maxima")
     first_test_day = F.lit(test_from).cast("date")
-    anomalies = with_cycle(days, days.where(F.col("day") < first_test_day), "max_temp").select(
-        *days.columns, (F.col("max_temp") - usual_on("day")).alias("anomaly"), usual_on(F.date_add("day", days_ahead)).alias("usual")
+    before_test = F.col("day") < first_test_day
+    anomalies = with_cycle(days, days.where(before_test), "max_temp").select(
+        *days.columns,
+        (F.col("max_temp") - usual_on("day")).alias("anomaly"),
+        usual_on(F.date_add("day", days_ahead)).alias("usual"),
     )
     memory = {f"anomaly_{length}": trailing_mean("anomaly", length) for length in _MEMORY_DAYS}
 
     def with_context(rows: DataFrame) -> DataFrame:
         return rows.withColumns({**memory, "actual": days_later("max_temp", days_ahead)})
 
-    training = with_context(anomalies.where(F.col("day") < first_test_day)).where("actual IS NOT NULL")
-    lasting = fitted_line(training.withColumn("later_anomaly", F.expr("actual - usual")), "later_anomaly", ["anomaly", *memory])
+    training = with_context(anomalies.where(before_test)).where("actual IS NOT NULL")
+    training = training.withColumn("later_anomaly", F.col("actual") - F.col("usual"))
+    lasting = fitted_line(training, "later_anomaly", ["anomaly", *memory])
 
     remembered = anomalies.where(F.col("day") > F.date_sub(first_test_day, max(_MEMORY_DAYS)))
     return (
         with_context(remembered)
-        .where(F.col("day") >= first_test_day)
+        .where(~before_test)
         .select("location", "day", "max_temp", (F.col("usual") + lasting).alias("forecast"), "actual")
     )
 
 
 def max_temp_forecast(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Each location's maximum temperature forecast a week ahead, beside what then happened."""
+    """Each location's maximum temperature forecast a week ahead, beside what then happened.
+
+    The model is fitted on the days before 2024 and scored from then on, so the errors are honest ones.
+    """
     return forecast_maxima(read_archive(spark, data_dir))

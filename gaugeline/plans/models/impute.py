@@ -1,6 +1,6 @@
 """Estimates of the minimum temperatures that were not measured."""
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from gaugeline.functions.metrics import if_plausible, is_plausible
@@ -19,31 +19,39 @@ def estimate_minima(readings: DataFrame, test_from: str = TEST_PERIOD_START) ->
     The model is of the day's range: the location's usual range for the season, narrowed by rain and
     widened by unusual warmth. It sees minima only while it is fitted, on the days before `test_from`.
     """
-    maximum, rainfall = F.col("max_temp"), if_plausible("rainfall")
-    weather = {
-        "above_recent": maximum - trailing_mean("max_temp", _RECENT_DAYS),
-        "above_yesterday": maximum - days_later("max_temp", -1),
-        "any_rain": F.signum(rainfall),
-        "much_rain": F.log1p(rainfall),
-        "rain_unknown": rainfall.isNull().cast("double"),
-    }
+    weather = _weather_features()
     days = (
         daily_series(readings)
         .where(is_plausible("max_temp"))
-        .select(
-            "location", "day", "max_temp", if_plausible("min_temp").alias("actual"),
-            *(F.zeroifnull(value).alias(name) for name, value in weather.items()),
-        )
+        .withColumns({"actual": if_plausible("min_temp"), **weather})
+        .select("location", "day", "max_temp", "actual", *weather)
     )
-    days = materialize(days, "ranges").withColumn("span", F.expr("max_temp - actual"))
+    days = materialize(days, "ranges").withColumn("span", F.col("max_temp") - F.col("actual"))
 
     for_training = F.col("actual").isNotNull() & (F.col("day") < F.lit(test_from).cast("date"))
     days = with_cycle(days, days.where(for_training), "span").withColumn("usual", usual_on("day"))
-    widening = fitted_line(days.where(for_training).withColumn("widening", F.expr("span - usual")), "widening", list(weather))
-    estimate = maximum - F.greatest(F.col("usual") + widening, F.lit(0.0))
-    return days.where(~for_training).select("location", "day", "max_temp", estimate.alias("estimate"), "actual")
+    training = days.where(for_training).withColumn("widening", F.col("span") - F.col("usual"))
+    span = F.greatest(F.col("usual") + fitted_line(training, "widening", list(weather)), F.lit(0.0))
+    estimate = (F.col("max_temp") - span).alias("estimate")
+    return days.where(~for_training).select("location", "day", "max_temp", estimate, "actual")
+
+
+def _weather_features() -> dict[str, Column]:
+    """What a day's other metrics say about its range. A feature that is unknown is zero."""
+    maximum, rainfall = F.col("max_temp"), if_plausible("rainfall")
+    features = {
+        "above_recent": maximum - trailing_mean("max_temp", _RECENT_DAYS),
+        "above_yesterday": maximum - days_later("max_temp", -1),
+        "any_rain": F.signum(rainfall),
+        "much_rain": F.log1p(rainfall),
+        "rain_unknown": rainfall.isNull().cast("double"),
+    }
+    return {name: F.zeroifnull(value) for name, value in features.items()}
 
 
 def impute_missing_min_temp(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Estimate the missing minimum temperatures, so that the means need not discard those days."""
+    """Estimate the missing minimum temperatures, so that the means need not discard those days.
+
+    The days from 2024 on are estimated even where the minimum is known, which shows the size of the error.
+    """
     return estimate_minima(read_archive(spark, data_dir))

@@ -1,13 +1,13 @@
 """One yearly temperature series for a network whose stations come and go."""
 
 import numpy as np
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, Row, SparkSession
 from pyspark.sql import functions as F
 
 from gaugeline.operators.series import plausible_days
 from gaugeline.plans.climate.summaries import FULL_YEAR_DAYS
 from gaugeline.sources.datasets import read_archive
-from gaugeline.workspace import checkpoint
+from gaugeline.workspace import checkpoint, small_table
 
 SWEEPS = 20
 
@@ -22,23 +22,27 @@ def adjust_for_turnover(cells: DataFrame, sweeps: int = SWEEPS) -> DataFrame:
     """
     cells = checkpoint(cells)
     years = cells.groupBy("year").agg(F.count("*").alias("locations"), F.avg("cell").alias("raw_mean"))
-    overlaps = (
+    raw = {row.year: row.raw_mean for row in years.collect()}
+    adjusted = _sweep(raw, _year_overlaps(cells).collect(), sweeps) if raw else {}
+    return years.join(small_table(cells.sparkSession, list(adjusted.items()), "year int, adjusted_mean double"), "year")
+
+
+def _year_overlaps(cells: DataFrame) -> DataFrame:
+    """For two years, sums over the locations that have both: of 1/k and of mean/k, k being their years."""
+    return (
         cells.groupBy("location")
         .agg(F.sort_array(F.collect_list("year")).alias("years"), F.avg("cell").alias("mean"))
         .groupBy("years")
         .agg(F.count("*").alias("locations"), F.sum("mean").alias("means"))
-        .selectExpr("explode(years) AS year", "years", "locations / size(years) AS share", "means / size(years) AS means")
+        .selectExpr("years", "locations / size(years) AS share", "means / size(years) AS means")
+        .withColumn("year", F.explode("years"))
         .withColumn("other_year", F.explode("years"))
         .groupBy("year", "other_year")
         .agg(F.sum("share").alias("share"), F.sum("means").alias("means"))
     )
-    raw = {row.year: row.raw_mean for row in years.collect()}
-    adjusted = _sweep(raw, overlaps.collect(), sweeps) if raw else {}
-    lookup = F.map_from_arrays(F.lit(list(adjusted)).cast("array<int>"), F.lit(list(adjusted.values())).cast("array<double>"))
-    return years.withColumn("adjusted_mean", lookup[F.col("year")])
 
 
-def _sweep(raw_means: dict[int, float], overlaps: list, sweeps: int) -> dict[int, float]:
+def _sweep(raw_means: dict[int, float], overlaps: list[Row], sweeps: int) -> dict[int, float]:
     """Each year's final effect plus the mean of all final levels."""
     index = {year: at for at, year in enumerate(raw_means)}
     shares, means = np.zeros((2, len(index), len(index)))
@@ -68,5 +72,8 @@ def yearly_cells(readings: DataFrame, min_days: int = FULL_YEAR_DAYS) -> DataFra
 
 
 def network_yearly_series(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The network's yearly mean maximum, corrected for warm or cold locations joining and leaving."""
+    """The network's yearly mean maximum, corrected for warm or cold locations joining and leaving.
+
+    A new desert station raises `raw_mean` as warming would. `adjusted_mean` moves only with the weather.
+    """
     return adjust_for_turnover(yearly_cells(read_archive(spark, data_dir)))

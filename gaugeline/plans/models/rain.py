@@ -37,10 +37,12 @@ def predict_rain(readings: DataFrame, test_from: str = TEST_PERIOD_START) -> Dat
     first_test_day = F.lit(test_from).cast("date")
     training = days.where(F.col("rained").isNotNull() & (F.col("day") < F.date_sub(first_test_day, 1)))
     probability = _fit(checkpoint(training.groupBy(*_CLASSES, "rained").count()))
-    return days.where(F.col("day") >= first_test_day).select("location", "day", probability.alias("probability"), "rained")
+    scored = days.where(F.col("day") >= first_test_day)
+    return scored.select("location", "day", probability.alias("probability"), "rained")
 
 
 def _describe_days(readings: DataFrame) -> DataFrame:
+    """Each plausible day's classes, which look only backwards, and whether it `rained` on the next."""
     gauged = daily_series(readings).where(is_plausible("rainfall"))
     return (
         gauged.withColumn("wet", (F.col("rainfall") >= RAIN_DAY_MM).cast("int"))
@@ -64,13 +66,19 @@ def _fit(counts: DataFrame) -> Column:
     wet, total = counts.selectExpr("zeroifnull(sum(if(rained, count, 0)))", "zeroifnull(sum(count))").first()
     if wet in (0, total):
         return F.lit((wet + 1) / (total + 2))
-    features = F.expr(f"array({', '.join(f'double({feature})' for feature in _FEATURES)})")
-    examples = counts.select(array_to_vector(features).alias("features"), F.expr("double(rained) AS label"), "count")
+    features = [F.expr(feature).cast("double") for feature in _FEATURES]
+    examples = counts.select(
+        array_to_vector(F.array(*features)).alias("features"), F.col("rained").cast("double").alias("label"), "count"
+    )
     model = LogisticRegression(weightCol="count", regParam=1e-5, tol=1e-4).fit(examples)
-    terms = (f"{weight}D * {feature}" for weight, feature in zip(model.coefficients.toArray().tolist(), _FEATURES, strict=True))
-    return F.expr(f"1 / (1 + exp(-({model.intercept}D + {' + '.join(terms)})))")
+    weights = model.coefficients.toArray().tolist()
+    log_odds = model.intercept + sum(weight * feature for weight, feature in zip(weights, features, strict=True))
+    return 1 / (1 + F.exp(-log_odds))
 
 
 def rain_tomorrow_model(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Learn the chance of rain on the next day, and score the days after the training period."""
+    """Learn the chance of rain on the next day, and score the days after the training period.
+
+    Rain means at least a millimetre. `rained` is null where the next day's rainfall is not known.
+    """
     return predict_rain(read_archive(spark, data_dir))

@@ -30,14 +30,16 @@ def with_cycle(days: DataFrame, training: DataFrame, value: str) -> DataFrame:
     A location with too few training days borrows the network's wave, and one with none its level too.
     """
     fits = checkpoint(least_squares(training.withColumns(yearly_wave()), ["location"], value, ["sine", "cosine"]))
-    fitted = f"count >= {MIN_DAYS_FOR_CYCLE} AND sine IS NOT NULL"
-    level, sine, cosine = fits.selectExpr(
-        f"zeroifnull(avg(mean_{value}))", *(f"zeroifnull(avg({wave}) FILTER (WHERE {fitted}))" for wave in ("sine", "cosine"))
-    ).first()
-    cycles = fits.withColumns(
-        {"sine": F.expr(f"if({fitted}, sine, {sine}D)"), "cosine": F.expr(f"if({fitted}, cosine, {cosine}D)")}
-    ).selectExpr("location", f"struct(mean_{value} - sine * mean_sine - cosine * mean_cosine AS level, sine, cosine) AS cycle")
-    of_network = F.expr(f"struct({level}D AS level, {sine}D AS sine, {cosine}D AS cosine)")
+    own_wave = {name: F.when(F.col("count") >= MIN_DAYS_FOR_CYCLE, F.col(name)) for name in ("sine", "cosine")}
+    own = {"level": F.col(f"mean_{value}"), **own_wave}
+    network = fits.agg(*(F.zeroifnull(F.avg(part)).alias(name) for name, part in own.items())).first().asDict()
+
+    cycles = (
+        fits.withColumns({name: F.coalesce(part, F.lit(network[name])) for name, part in own_wave.items()})
+        .withColumn("level", F.expr(f"mean_{value} - sine * mean_sine - cosine * mean_cosine"))
+        .select("location", F.struct(*network).alias("cycle"))
+    )
+    of_network = F.struct(*(F.lit(part).alias(name) for name, part in network.items()))
     return days.join(cycles, "location", "left").withColumn("cycle", F.coalesce("cycle", of_network))
 
 
@@ -48,5 +50,9 @@ def usual_on(day: Column | str) -> Column:
 
 
 def seasonal_trend_fit(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Each location's seasonal cycle and warming trend, one model per location."""
+    """Each location's seasonal cycle and warming trend, one model per location.
+
+    `level` is the maximum temperature at the start of 2020 apart from the season, and `trend` is in degrees
+    a year. A location needs two years of days, or season and trend could not be told apart.
+    """
     return fit_trends(read_archive(spark, data_dir))

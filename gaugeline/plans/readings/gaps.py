@@ -1,9 +1,10 @@
 """Holes in the daily series: listing them, and filling the short ones."""
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from gaugeline.functions.metrics import if_plausible, is_complete, is_plausible
+from gaugeline.operators.columns import one_row_per_metric
 from gaugeline.operators.series import along_days, daily_series, dated_readings
 from gaugeline.schemas import TEMPERATURES
 from gaugeline.sources.datasets import read_archive
@@ -59,10 +60,16 @@ def interpolate_gaps(readings: DataFrame, longest: int = LONGEST_FILLED_GAP) ->
 
 
 def reporting_gaps(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The periods in which a location contributed nothing to the means."""
+    """The periods in which a location contributed nothing to the means.
+
+    `incomplete_days` tells a broken instrument, which still sends readings, from a silent station.
+    """
     return find_reporting_gaps(read_archive(spark, data_dir))
 
 
 def gap_interpolation(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Interpolated temperatures for the holes of up to a week in each location's series."""
+    """Interpolated temperatures for the holes of up to a week in each location's series.
+
+    A day whose value is absent or implausible is a hole. Longer runs and the ends of a series stay open.
+    """
     return interpolate_gaps(read_archive(spark, data_dir))

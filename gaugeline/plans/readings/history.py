@@ -25,5 +25,9 @@ def version_history(readings: DataFrame) -> DataFrame:
 
 
 def reading_version_history(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Each version of a location's day, with the period in which it was current."""
+    """Each version of a location's day, with the period in which it was current.
+
+    A reading that repeats the values before it starts no version. The current one has a null `valid_to`.
+    This answers what was known at any past moment, which a keyed table forgets.
+    """
     return version_history(read_archive(spark, data_dir))

@@ -15,8 +15,13 @@ from gaugeline.workspace import new_folder
 _KEY = ["d", "location"]
 _MERGES = "merges"
 
-OBSERVATIONS = Layout(f"d string, location string, reading_id bigint, {METRIC_COLUMNS}, action string, merge int", keys=_KEY, order=["merge"])
+OBSERVATIONS = Layout(
+    f"d string, location string, reading_id bigint, {METRIC_COLUMNS}, action string, merge int",
+    keys=_KEY,
+    order=["merge"],
+)
 
+# Readings received before this moment make the stored table, and the others the batch to be merged.
 BATCH_STARTS_AT = datetime(2024, 1, 1, tzinfo=UTC)
 
 
@@ -32,7 +37,9 @@ class ObservationTable:
         usable = readings.where("d IS NOT NULL AND location IS NOT NULL").where(is_complete())
         stored = self.table.read().select(*_KEY, F.struct(*METRICS).alias("stored"))
         action = (
-            F.when(F.isnull("stored"), "inserted").when(F.col("stored") == F.struct(*METRICS), "confirmed").otherwise("updated")
+            F.when(F.isnull("stored"), "inserted")
+            .when(F.col("stored") == F.struct(*METRICS), "confirmed")
+            .otherwise("updated")
         )
         changes = latest_per_key(usable, _KEY, READING_ORDER).join(stored, _KEY, "left")
         self.table.append(changes.withColumns({"action": action, "merge": F.lit(number)}), Batch(_MERGES, number))
@@ -47,7 +54,10 @@ class ObservationTable:
 
 
 def readings_merge(spark: SparkSession, data_dir: str, batch_starts_at: datetime = BATCH_STARTS_AT) -> DataFrame:
-    """Store the earlier readings, merge the later ones in as a batch, and say what became of each row."""
+    """Store the earlier readings, merge the later ones in as a batch, and say what became of each row.
+
+    `action` is `kept`, `inserted`, `updated`, or `confirmed` if the batch brought the same metrics again.
+    """
     readings = read_archive(spark, data_dir)
     earlier = F.col("received_at") < batch_starts_at
     observations = ObservationTable(spark, new_folder(spark, "observations"))

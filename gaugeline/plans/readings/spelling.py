@@ -1,5 +1,7 @@
 """Spellings that split one location into several groups."""
 
+import unicodedata
+
 import pandas as pd
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -15,7 +17,7 @@ def fold_spelling(location: Column | str) -> Column:
     # Spark has no Unicode normalisation. As a local function this needs no install on the executors.
     @F.pandas_udf("string")
     def fold(names: pd.Series) -> pd.Series:
-        return names.str.normalize("NFC").str.lower()
+        return names.map(lambda name: unicodedata.normalize("NFC", name).lower(), na_action="ignore")
 
     return fold(trim_blanks(location))
 
@@ -25,14 +27,19 @@ def standardise_spellings(readings: DataFrame) -> DataFrame:
 
     Readings are counted first, so Python sees each distinct spelling only once.
     """
-    counted = readings.where("location IS NOT NULL").groupBy("location").agg(F.count_distinct("reading_id").alias("readings"))
+    located = readings.where("location IS NOT NULL")
+    counted = located.groupBy("location").agg(F.count_distinct("reading_id").alias("readings"))
     spellings = checkpoint(counted.withColumn("folded", fold_spelling("location"))).where("folded != ''")
     families = spellings.groupBy("folded").agg(
-        F.count("*").alias("variants"), F.expr("min_by(location, struct(-readings, location))").alias("standard_location")
+        F.count("*").alias("variants"),
+        F.min_by("location", F.struct(-F.col("readings"), "location")).alias("standard_location"),
     )
     return spellings.join(families.where("variants > 1"), "folded").select("location", "standard_location", "readings")
 
 
 def location_spelling_variants(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Spellings that differ only in padding, case or Unicode form, each with its standard spelling."""
+    """Spellings that differ only in padding, case or Unicode form, each with its standard spelling.
+
+    The rollups compare locations exactly, so every such variant takes readings away from its location.
+    """
     return standardise_spellings(read_archive(spark, data_dir))

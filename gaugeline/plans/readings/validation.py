@@ -5,6 +5,7 @@ from pyspark.sql import functions as F
 
 from gaugeline.functions.days import utc_day
 from gaugeline.functions.metrics import is_complete, is_plausible
+from gaugeline.operators.lookup import Lookup
 from gaugeline.operators.series import with_day
 from gaugeline.schemas import READING, TEMPERATURES
 from gaugeline.sources.datasets import read_archive, read_dataset
@@ -25,10 +26,9 @@ def check_readings(readings: DataFrame, stations: DataFrame) -> DataFrame:
         "min_above_max": is_plausible(*TEMPERATURES) & F.expr("min_temp > max_temp"),
     }
     names = F.concat_ws(",", *(F.when(broken, name) for name, broken in rules.items()))
-    register = stations.select("location", F.lit(True).alias("registered"))
-    # Joining first lets Spark split a hot location; dropping repeats then spreads the rows evenly again.
-    distinct = readings.join(register, "location", "left").distinct()
-    return with_day(distinct).select(*readings.columns, F.array_remove(F.split(names, ","), "").alias("broken_rules"))
+    register = Lookup(stations.select("location", F.lit(True).alias("registered")), ["location"])
+    matched = register.join(readings.distinct(), spread_by=["reading_id"], how="left")
+    return with_day(matched).select(*readings.columns, F.array_remove(F.split(names, ","), "").alias("broken_rules"))
 
 
 def validate(readings: DataFrame, stations: DataFrame, target: str) -> tuple[DataFrame, DataFrame]:
@@ -41,11 +41,17 @@ def validate(readings: DataFrame, stations: DataFrame, target: str) -> tuple[Dat
     table = Table(readings.sparkSession, target, VALIDATED)
     table.replace(check_readings(readings, stations).withColumn("outcome", outcome))
     stored = table.read()
-    return stored.where("outcome = 'clean'").drop("outcome", "broken_rules"), stored.where("outcome = 'quarantine'").drop("outcome")
+    clean = stored.where("outcome = 'clean'").drop("outcome", "broken_rules")
+    quarantined = stored.where("outcome = 'quarantine'").drop("outcome")
+    return clean, quarantined
 
 
 def reading_validation(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Validate the archive, and list each rule that a reading breaks."""
+    """Validate the archive, and list each rule that a reading breaks.
+
+    A sound reading has a real day that is not after its arrival, a registered location, and three
+    plausible metrics with the minimum not above the maximum.
+    """
     stations = read_dataset(spark, data_dir, "stations")
     _, quarantined = validate(read_archive(spark, data_dir), stations, new_folder(spark, "validated"))
     return quarantined.select("reading_id", F.explode("broken_rules").alias("rule"))

@@ -12,14 +12,19 @@ UNKNOWN_DISTRICT = "unknown"
 
 def mean_by_district(readings: DataFrame, stations: DataFrame) -> DataFrame:
     """Average the locations' yearly means, so that each weighs the same however often it reports."""
+    unweighted = [F.avg(mean).alias(mean) for mean in MEANS]
     return (
         plausible_yearly_means(readings)
         .join(stations.select("location", "district"), "location", "left")
         .groupBy("year", F.coalesce("district", F.lit(UNKNOWN_DISTRICT)).alias("district"))
-        .agg(F.count("*").alias("locations"), F.sum("readings").alias("readings"), *(F.avg(mean).alias(mean) for mean in MEANS))
+        .agg(F.count("*").alias("locations"), F.sum("readings").alias("readings"), *unweighted)
     )
 
 
 def district_yearly_means(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Yearly means per district, with equal weight for each location."""
+    """Yearly means per district, with equal weight for each location.
+
+    Otherwise a city with many gauges would speak for its whole district. Locations that the register does
+    not place belong to the district `unknown`.
+    """
     return mean_by_district(read_archive(spark, data_dir), read_dataset(spark, data_dir, "stations"))

@@ -12,7 +12,7 @@ The regional means come from sums per cube of space, so stations are never paire
 import logging
 from dataclasses import dataclass
 
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from gaugeline.functions.geo import adjoining_cubes, cube_of
@@ -28,6 +28,9 @@ log = logging.getLogger(__name__)
 
 _SERIES = ["location", "metric"]
 
+# A step no larger than this share of the region's largest may be an echo of it: a half, and some noise.
+_ECHO_SHARE = 0.6
+
 
 @dataclass(frozen=True)
 class StepSearch:
@@ -56,7 +59,8 @@ def find_steps(days: DataFrame, stations: DataFrame, search: StepSearch = StepSe
             break
         steps = _dominant_in_region(candidates).select(*_SERIES, "step_month", "shift")
         adjustment = F.expr("adjustment + if(month < step_month, shift, 0)")
-        months = checkpoint(months.join(steps, _SERIES, "left").withColumn("adjustment", adjustment).select(*months.columns))
+        adjusted = months.join(steps, _SERIES, "left").withColumn("adjustment", adjustment)
+        months = checkpoint(adjusted.select(*months.columns))
     else:
         log.warning("steps remain after %d sweeps", search.max_sweeps)
 
@@ -66,14 +70,14 @@ def find_steps(days: DataFrame, stations: DataFrame, search: StepSearch = StepSe
 
 def remove_steps(days: DataFrame, steps: DataFrame) -> DataFrame:
     """Add `adjusted_<metric>`: each day moved by all later steps, to the level of today's instrument."""
+
+    def later_shifts(metric: str) -> Column:
+        later = F.filter("steps", lambda step: (step["metric"] == metric) & (F.col("day") < step["month"]))
+        return F.zeroifnull(F.aggregate(later, F.lit(0.0), lambda total, step: total + step["shift"]))
+
+    # A series has at most one step a month, so the calendar bounds these lists.
     per_location = steps.groupBy("location").agg(F.collect_list(F.struct("metric", "month", "shift")).alias("steps"))
-    adjusted = {
-        f"adjusted_{metric}": F.expr(
-            f"{metric} + zeroifnull(aggregate(steps, 0D, "
-            f"(total, step) -> total + if(step.metric = '{metric}' AND day < step.month, step.shift, 0)))"
-        )
-        for metric in TEMPERATURES
-    }
+    adjusted = {f"adjusted_{metric}": F.col(metric) + later_shifts(metric) for metric in TEMPERATURES}
     return days.join(per_location, "location", "left").withColumns(adjusted).drop("steps")
 
 
@@ -99,7 +103,8 @@ def _monthly_anomalies(days: DataFrame, stations: DataFrame, search: StepSearch)
     return (
         months.join(cycles.select(*_SERIES, F.struct("intercept", "sine", "cosine").alias("cycle")), _SERIES)
         .join(cubes, "location")
-        .selectExpr(*_SERIES, "cube", "month", "value - cycle.intercept - cycle.sine * sine - cycle.cosine * cosine AS anomaly")
+        .withColumn("anomaly", F.expr("value - cycle.intercept - cycle.sine * sine - cycle.cosine * cosine"))
+        .select(*_SERIES, "cube", "month", "anomaly")
         .where("anomaly IS NOT NULL")
     )
 
@@ -117,7 +122,8 @@ def _against_region(months: DataFrame, occupied: DataFrame, search: StepSearch)
         .agg(F.sum("total").alias("total"), F.sum("stations").alias("stations"))
         .where(F.col("stations") > search.min_neighbours)
     )
-    return adjusted.join(regions, place_and_time).withColumn("difference", F.expr("value - (total - value) / (stations - 1)"))
+    of_others = F.expr("(total - value) / (stations - 1)")
+    return adjusted.join(regions, place_and_time).withColumn("difference", F.col("value") - of_others)
 
 
 def _clearest_step_per_series(differences: DataFrame, search: StepSearch) -> DataFrame:
@@ -156,15 +162,22 @@ def _dominant_in_region(candidates: DataFrame) -> DataFrame:
         .groupBy("cube", "metric")
         .agg(F.max(F.abs("shift")).alias("largest"))
     )
-    return candidates.join(largest, ["cube", "metric"]).where("abs(shift) > 0.6 * largest")
+    return candidates.join(largest, ["cube", "metric"]).where(F.abs("shift") > _ECHO_SHARE * F.col("largest"))
 
 
 def homogenise_series(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Daily temperatures as measured, and with the steps of moved instruments removed."""
+    """Daily temperatures as measured, and with the steps of moved instruments removed.
+
+    The past is moved to the level of today's instrument, so new readings need no adjustment. Stations with
+    too few neighbours to be tested keep their values.
+    """
     days = materialize(daily_temperatures(read_archive(spark, data_dir)), "temperatures")
     return remove_steps(days, find_steps(days, read_dataset(spark, data_dir, "stations")))
 
 
 def instrument_moves(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The steps that homogenising removes, to be checked against the stations' maintenance records."""
+    """The steps that homogenising removes, to be checked against the stations' maintenance records.
+
+    `month` is the first at the new level, and `shift` is by how many degrees the level rose.
+    """
     return find_steps(daily_temperatures(read_archive(spark, data_dir)), read_dataset(spark, data_dir, "stations"))

@@ -20,7 +20,9 @@ REACH_KM = 75.0
 # A station nearer than this to a node weighs no more for it.
 _NEAREST_KM = 1.0
 
-MAP_DOCUMENTS = Layout(f"year int, position struct<lat: double, lon: double>, locations bigint, {MEAN_COLUMNS}", file_format="json")
+MAP_DOCUMENTS = Layout(
+    f"year int, position struct<lat: double, lon: double>, locations bigint, {MEAN_COLUMNS}", file_format="json"
+)
 
 
 def nodes_in_reach(stations: DataFrame, reach_km: float = REACH_KM, per_degree: int = NODES_PER_DEGREE) -> DataFrame:
@@ -31,7 +33,8 @@ def nodes_in_reach(stations: DataFrame, reach_km: float = REACH_KM, per_degree:
     arc = reach_km / EARTH_RADIUS_KM
     last_row, columns = 90 * per_degree - 1, 360 * per_degree
     latitude, longitude = F.col("latitude"), F.col("longitude")
-    rows = F.sequence(F.floor((latitude - math.degrees(arc)) * per_degree), F.ceil((latitude + math.degrees(arc)) * per_degree))
+    south = F.floor((latitude - math.degrees(arc)) * per_degree)
+    north = F.ceil((latitude + math.degrees(arc)) * per_degree)
 
     # A circle that covers a pole spans every longitude.
     spread = math.sin(arc) / F.cos(F.radians(latitude))
@@ -41,7 +44,7 @@ def nodes_in_reach(stations: DataFrame, reach_km: float = REACH_KM, per_degree:
 
     nodes = (
         placed_stations(stations)
-        .withColumn("row", F.explode(rows))
+        .withColumn("row", F.explode(F.sequence(south, north)))
         .where(F.abs("row") <= last_row)
         .withColumn("column", F.explode(F.sequence(west, east)))
         .select(
@@ -76,6 +79,11 @@ def publish_map(readings: DataFrame, stations: DataFrame, index_path: str) -> Ta
 
 
 def map_grid_documents(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Publish the stations' yearly means on a half-degree grid, one document per year and node."""
-    index = publish_map(read_archive(spark, data_dir), read_dataset(spark, data_dir, "stations"), new_folder(spark, "map"))
+    """Publish the stations' yearly means on a half-degree grid, one document per year and node.
+
+    A node takes the stations within 75 km, the nearer the more. Nodes without any are left out, so the map
+    shows nothing where nothing was measured.
+    """
+    stations = read_dataset(spark, data_dir, "stations")
+    index = publish_map(read_archive(spark, data_dir), stations, new_folder(spark, "map"))
     return index.read().selectExpr("year", "position.lat AS latitude", "position.lon AS longitude", "locations", *MEANS)

@@ -78,5 +78,9 @@ def _parcels(changes: DataFrame) -> DataFrame:
 
 
 def neighbour_check(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Suspect readings: days on which a location's maximum jumps unlike those within 50 km."""
+    """Suspect readings: days on which a location's maximum jumps unlike those within 50 km.
+
+    Changes since the day before are compared, not temperatures, so a station's altitude does not matter.
+    It takes two neighbours, and a difference of more than six degrees from their median.
+    """
     return find_suspect_changes(read_archive(spark, data_dir), read_dataset(spark, data_dir, "stations"))

@@ -50,6 +50,7 @@ def _extra_fields(lines: DataFrame, name: str) -> DataFrame:
 
 
 def _header_names(lines: DataFrame) -> DataFrame:
+    """Each file's `field_name` by `position`, and the number of the line that is its header."""
     first_lines = lines.groupBy("file_id").agg(F.min("line_no").alias("line_no"))
     header_like = lines.where(F.col("line_text").startswith(f"{HEADER_MARK},"))
     headers = header_like.join(first_lines, ["file_id", "line_no"], "semi")
@@ -57,5 +58,9 @@ def _header_names(lines: DataFrame) -> DataFrame:
 
 
 def extra_fields_by_header(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Yearly means of further columns such as humidity, matched by header name across file layouts."""
+    """Yearly means of further columns such as humidity, matched by header name across file layouts.
+
+    A file's first line is its header if it begins with `day`. Files without one are skipped, since
+    nothing says what their columns mean.
+    """
     return mean_extra_fields(read_dataset(spark, data_dir, "weather_lines"))

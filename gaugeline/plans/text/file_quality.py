@@ -5,6 +5,7 @@ from pyspark.sql import functions as F
 
 from gaugeline.functions.text import trim_blanks
 from gaugeline.operators.columns import with_computed_once
+from gaugeline.operators.lookup import Lookup
 from gaugeline.operators.parsing import parse_lines
 from gaugeline.operators.sliced_window import SlicedWindow
 from gaugeline.sources.datasets import read_dataset
@@ -30,6 +31,7 @@ def assess_files(listing: DataFrame, lines: DataFrame) -> DataFrame:
 
 
 def _profile(lines: DataFrame) -> DataFrame:
+    """Each file's counts, and a `checksum` of its lines in any order."""
     status = F.col("status")
     return (
         parse_lines(lines, "line_text")
@@ -53,8 +55,8 @@ def _copies(profiles: DataFrame, lines: DataFrame) -> DataFrame:
     files compared by the sum of the digests of their numbered lines, which tasks can build in parts.
     """
     shared = profiles.groupBy("lines", "checksum").count().where("count > 1")
-    candidates = profiles.join(shared, ["lines", "checksum"], "semi").select("file_id")
-    suspect_lines = checkpoint(lines.join(candidates, "file_id", "semi"))
+    candidates = Lookup(profiles.join(shared, ["lines", "checksum"], "semi").select("file_id"), ["file_id"])
+    suspect_lines = checkpoint(candidates.join(lines, spread_by=["line_no"], how="semi"))
     numbered = _FILE_LINES.row_number(_FILE_LINES.slice(suspect_lines), "place")
     digests = with_computed_once(numbered, digest=F.sha2(F.concat_ws(",", "place", "line_text"), 256))
 
@@ -69,5 +71,9 @@ def _copies(profiles: DataFrame, lines: DataFrame) -> DataFrame:
 
 
 def file_quality_report(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Usable and bad lines per delivered file, with missing headers and files that were sent twice."""
+    """Usable and bad lines per delivered file, with missing headers and files that were sent twice.
+
+    Publishing skips each file's first line, so a `headerless` file would lose an observation, and a file
+    with a `copy_of` would count twice in the means.
+    """
     return assess_files(read_dataset(spark, data_dir, "input_files"), read_dataset(spark, data_dir, "weather_lines"))

@@ -9,7 +9,13 @@ from gaugeline.operators.parsing import scan_lines
 from gaugeline.operators.series import with_day
 from gaugeline.schemas import METRIC_COLUMNS
 from gaugeline.sources.datasets import read_dataset
-from gaugeline.sources.text_folder import EXTERNAL_TABLE, as_text_folder, read_lines, register_external_table, write_lines
+from gaugeline.sources.text_folder import (
+    EXTERNAL_TABLE,
+    as_text_folder,
+    read_lines,
+    register_external_table,
+    write_lines,
+)
 from gaugeline.stores.table import Layout, Table
 from gaugeline.workspace import new_folder
 
@@ -44,7 +50,10 @@ def summarise_years(observations: DataFrame) -> DataFrame:
 
 
 def delimited_text_scan(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Query the lines as a typed external table, in which bad cells are null and nothing fails."""
+    """Query the lines as a typed external table, in which bad cells are null and nothing fails.
+
+    Every line gives a row, headers and blank lines too. The table stays registered as `weather`.
+    """
     folder = new_folder(spark, "input")
     write_lines(read_dataset(spark, data_dir, "weather_lines"), folder)
     register_external_table(spark, folder)
@@ -52,7 +61,10 @@ def delimited_text_scan(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def text_to_year_partitions(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Convert the text folder to a columnar table split by year, and summarise each stored year."""
+    """Convert the text folder to a columnar table split by year, and summarise each stored year.
+
+    Later jobs then parse no text and open only the years that they need.
+    """
     with as_text_folder(read_dataset(spark, data_dir, "weather_lines")) as folder:
         table = partition_by_year(spark, folder, new_folder(spark, "by-year"))
     return summarise_years(table.read())

@@ -59,12 +59,20 @@ def find_offset_gaps(messages: DataFrame) -> DataFrame:
 
 
 def topic_read_from_beginning(spark: SparkSession, data_dir: str, topic: str = RAW_FEED) -> DataFrame:
-    """Export a topic as text from its earliest offsets, saving no read position."""
+    """Export a topic as text from its earliest offsets, saving no read position.
+
+    Values are not parsed, and a null one reads `null`. `position` counts a partition's messages from 1,
+    whatever gaps their offsets have.
+    """
     return export_topic(logged_topic(spark, data_dir, topic), new_folder(spark, "export"))
 
 
 def topic_message_counts(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Offset bounds and message counts of every topic partition, to confirm a publish."""
+    """Offset bounds and message counts of every topic partition, to confirm a publish.
+
+    `end_offset` is the offset that the next message will get. Messages are counted, not inferred from the
+    bounds, since offsets can have gaps.
+    """
     return count_messages(read_dataset(spark, data_dir, "weather_messages"))
 
 

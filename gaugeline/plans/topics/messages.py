@@ -68,15 +68,26 @@ def count_overwrites(messages: DataFrame) -> DataFrame:
 
 
 def parse_messages(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Parse every message strictly, telling records from missing and malformed ones."""
+    """Parse every message strictly, telling records from missing and malformed ones.
+
+    `status` is `record`, `missing` (a metric is NA), `null_value`, `short` or `bad_number`. It shows what
+    the ingest would do with each message, without storing anything.
+    """
     return classify_messages(read_dataset(spark, data_dir, "weather_messages"))
 
 
 def topic_arrival_delay(spark: SparkSession, data_dir: str) -> DataFrame:
-    """How late observations are sent each month, to decide when a period's means can be trusted."""
+    """How late observations are sent each month, to decide when a period's means can be trusted.
+
+    A record is late if it is sent more than a day after its own. The quantiles are exact.
+    """
     return measure_delays(read_dataset(spark, data_dir, "weather_messages"))
 
 
 def date_key_overwrite_loss(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The observations that the ingest by date loses because all locations share a row."""
+    """The observations that the ingest by date loses because all locations share a row.
+
+    `lost_records` are those of other locations than the survivor's. `superseded_records` are its own
+    earlier ones, which any key would overwrite.
+    """
     return count_overwrites(logged_topic(spark, data_dir).read())

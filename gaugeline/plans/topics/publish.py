@@ -18,7 +18,7 @@ _PARTITION_LINES = SlicedWindow(keys=["msg_partition"], order=LINE_ORDER)
 
 
 class MessagesLost(RuntimeError):
-    """A topic did not grow by the number of lines that were published to it."""
+    """A new topic does not hold as many messages as lines were published to it."""
 
 
 def publish_lines(lines: DataFrame, topic: Topic, partitions: int = 1, key: Column | None = None) -> None:
@@ -31,7 +31,8 @@ def publish_lines(lines: DataFrame, topic: Topic, partitions: int = 1, key: Colu
     placed = _PARTITION_LINES.slice(keyed.withColumn("msg_partition", F.pmod(spread, F.lit(partitions))))
     headers = lines.groupBy("file_id").agg(F.min("line_no").alias("line_no"))
     numbered = _PARTITION_LINES.row_number(placed.join(headers, list(LINE_ORDER), "anti"), "place")
-    topic.send(numbered.selectExpr("msg_partition", "place - 1 AS msg_offset", "msg_key", "line_text AS msg_value", *LINE_ORDER))
+    messages = numbered.withColumns({"msg_offset": F.col("place") - 1, "msg_value": F.col("line_text")})
+    topic.send(messages.select(*MESSAGE_ID, "msg_key", "msg_value", *LINE_ORDER))
 
 
 def location_key() -> Column:
@@ -52,21 +53,32 @@ def publish_and_ingest(lines: DataFrame, topic: Topic, target: str) -> Ingest:
 
 
 def publish_files_to_topic(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Publish the files, less their first lines, to a new topic with one partition."""
+    """Publish the files, less their first lines, to a new topic with one partition.
+
+    The first line is taken for a header unseen, and all others go out as they are. Offsets count from 0
+    in the order of the files, yet no single task has to number them.
+    """
     topic = FolderTopic(spark, new_folder(spark, "topic"), RAW_FEED)
     publish_lines(read_dataset(spark, data_dir, "weather_lines"), topic)
     return topic.read().select(*MESSAGE_ID, "msg_key", "msg_value")
 
 
 def publish_keyed_by_location(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Publish the files to a new topic with 16 partitions, each location's lines in order in one of them."""
+    """Publish the files to a new topic with 16 partitions, each location's lines in order in one of them.
+
+    Consumers can then work in parallel and still see a correction after the line that it corrects. Each
+    message names the file and line that it came from.
+    """
     topic = FolderTopic(spark, new_folder(spark, "topic"), RAW_FEED)
     publish_lines(read_dataset(spark, data_dir, "weather_lines"), topic, KEYED_PARTITIONS, location_key())
     return topic.read("file_id bigint, line_no bigint").select(*LINE_ORDER, "msg_key", "msg_value", *MESSAGE_ID)
 
 
 def files_to_topic_to_keyed_table(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The whole routine: publish the files, confirm the count, and ingest the topic by date."""
+    """The whole routine: publish the files, confirm the count, and ingest the topic by date.
+
+    The table ends up with each date's last record in the order of the files.
+    """
     lines = read_dataset(spark, data_dir, "weather_lines")
     with temporary_folder(spark) as folder:
         ingest = publish_and_ingest(lines, FolderTopic(spark, f"{folder}/log", RAW_FEED), new_folder(spark, "ingest"))

@@ -25,8 +25,12 @@ def find_disagreements(lines: DataFrame, messages: DataFrame) -> DataFrame:
         F.sum("in_topic").alias("topic_records"),
         F.expr("bool_or(in_files = 0 OR in_topic = 0)").alias("one_sided"),
     )
-    status = "CASE WHEN topic_records = 0 THEN 'files_only' WHEN file_records = 0 THEN 'topic_only' ELSE 'different' END"
-    return pairs.where("one_sided").selectExpr("date", "location", f"{status} AS status", "file_records", "topic_records")
+    status = (
+        F.when(F.col("topic_records") == 0, "files_only")
+        .when(F.col("file_records") == 0, "topic_only")
+        .otherwise("different")
+    )
+    return pairs.where("one_sided").select("date", "location", status.alias("status"), "file_records", "topic_records")
 
 
 def mean_over_both_feeds(lines: DataFrame, messages: DataFrame) -> DataFrame:
@@ -40,16 +44,24 @@ def mean_over_both_feeds(lines: DataFrame, messages: DataFrame) -> DataFrame:
 
 
 def _both_feeds(lines: DataFrame, messages: DataFrame) -> DataFrame:
+    """The `text` of lines and messages, with their order within their own feed as `major` and `minor`."""
     from_files = lines.select(F.lit(False), "file_id", "line_no", "line_text")
     from_topic = messages.select(F.lit(True), "msg_offset", "msg_partition", "msg_value")
     return from_files.union(from_topic).toDF(*_PRECEDENCE, "text")
 
 
 def files_topic_reconcile(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Where the text folder and the topic carry different observations."""
+    """Where the text folder and the topic carry different observations.
+
+    Values are compared as numbers and as sets, so neither formatting nor a resent record makes a
+    difference. Dates and locations on which the feeds agree are left out.
+    """
     return find_disagreements(read_dataset(spark, data_dir, "weather_lines"), logged_topic(spark, data_dir).read())
 
 
 def yearly_means_files_and_topic(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Yearly means over the text folder and the topic together, counting each location's day once."""
+    """Yearly means over the text folder and the topic together, counting each location's day once.
+
+    The topic is the more current feed, so where both have a day its message wins.
+    """
     return mean_over_both_feeds(read_dataset(spark, data_dir, "weather_lines"), logged_topic(spark, data_dir).read())

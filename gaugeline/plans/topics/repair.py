@@ -25,16 +25,17 @@ def attempt_repairs(quarantined: DataFrame) -> DataFrame:
     }
     attempts = F.array(*(F.struct(F.lit(name).alias("name"), fields.alias("fields")) for name, fields in ways.items()))
     first_success = F.get(F.filter(attempts, lambda attempt: _make_a_record(attempt["fields"])), 0)
-    attempted = with_computed_once(quarantined, attempt=first_success)
-    return parse_fields(attempted, F.col("attempt.fields")).withColumn("repair", F.col("attempt.name")).drop("attempt", "status")
+    parsed = parse_fields(with_computed_once(quarantined, attempt=first_success), F.col("attempt.fields"))
+    return parsed.withColumn("repair", F.col("attempt.name")).drop("attempt", "status")
 
 
 def repair_quarantine(quarantined: DataFrame, target: str) -> tuple[Table, Table]:
     """Sort quarantined messages into `<target>/repaired`, ready for ingest, and `<target>/quarantine`."""
     spark = quarantined.sparkSession
     attempted = checkpoint(attempt_repairs(quarantined))
-    repaired, remaining = Table(spark, f"{target}/repaired", REPAIRED_RECORDS), Table(spark, f"{target}/quarantine", QUARANTINE)
+    repaired = Table(spark, f"{target}/repaired", REPAIRED_RECORDS)
     repaired.replace(attempted.where("repair IS NOT NULL"))
+    remaining = Table(spark, f"{target}/quarantine", QUARANTINE)
     remaining.replace(attempted.where("repair IS NULL"))
     return repaired, remaining
 
@@ -44,9 +45,11 @@ def _split_outside_quotes(text: Column) -> Column:
 
     Once the quotes are gone, the quote character is free to mark the commas that divide fields.
     """
-    stretches = F.split(text, '"')
-    marked = F.transform(stretches, lambda part, at: F.when(at % 2 == 0, F.translate(part, ",", '"')).otherwise(part))
-    return F.split(F.array_join(marked, ""), '"')
+
+    def mark_commas(stretch: Column, quotes_before: Column) -> Column:
+        return F.when(quotes_before % 2 == 0, F.translate(stretch, ",", '"')).otherwise(stretch)
+
+    return F.split(F.array_join(F.transform(F.split(text, '"'), mark_commas), ""), '"')
 
 
 def _make_a_record(fields: Column) -> Column:
@@ -57,7 +60,11 @@ def _make_a_record(fields: Column) -> Column:
 
 
 def quarantine_repair(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Try other delimiters and quoting on each malformed message, and say which repair worked."""
+    """Try other delimiters and quoting on each malformed message, and say which repair worked.
+
+    The repairs, in order, are `semicolons` (with decimal commas), `tabs` and `quotes`. A message that
+    none of them turns into a record has the repair `none` and stays in quarantine unchanged.
+    """
     quarantined = rejected_messages(logged_topic(spark, data_dir).read())
     repaired, remaining = repair_quarantine(quarantined, new_folder(spark, "repair"))
     unrepaired = remaining.read().select(*MESSAGE_ID, F.lit("none").alias("repair"))

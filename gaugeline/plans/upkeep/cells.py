@@ -15,10 +15,19 @@ from gaugeline.workspace import checkpoint, new_folder
 # The column family of the observation table. Its qualifiers are the names of a record's fields.
 FAMILY = "info"
 
-CELL_COLUMNS = f"{MESSAGE_ID_COLUMNS}, row_key string, cell_family string, qualifier string, cell_value binary"
-BULK_LOAD = Layout(CELL_COLUMNS)
-REKEYED = Layout(f"{RECORD_COLUMNS}, put_id bigint, versions bigint", keys=["date", "location"], order=["put_id"], totals=["versions"])
-BROKEN_WRITES = Layout("put_id bigint, row_key string, location binary, min_temp binary, max_temp binary, rainfall binary")
+BULK_LOAD = Layout(f"{MESSAGE_ID_COLUMNS}, row_key string, cell_family string, qualifier string, cell_value binary")
+REKEYED = Layout(
+    f"{RECORD_COLUMNS}, put_id bigint, versions bigint",
+    keys=["date", "location"],
+    order=["put_id"],
+    totals=["versions"],
+)
+BROKEN_WRITES = Layout(
+    "put_id bigint, row_key string, location binary, min_temp binary, max_temp binary, rainfall binary"
+)
+
+# The cells without which a write is no observation. Its date is in its row key.
+_ESSENTIAL = ("location", *METRICS)
 
 
 def encode_cells(parsed: DataFrame) -> DataFrame:
@@ -27,15 +36,15 @@ def encode_cells(parsed: DataFrame) -> DataFrame:
     Records are shuffled before they become cells, and by message as well, which splits a hot date.
     """
     ranged = parsed.select(*MESSAGE_ID, *RECORD_FIELDS).repartitionByRange("date", *MESSAGE_ID)
-    values = [(encode_double if field in METRICS else encode_text)(F.col(field)).alias(field) for field in RECORD_FIELDS]
-    encoded = ranged.select(*MESSAGE_ID, F.col("date").alias("row_key"), F.lit(FAMILY).alias("cell_family"), *values)
+    address = [F.col("date").alias("row_key"), F.lit(FAMILY).alias("cell_family")]
+    encoded = ranged.select(*MESSAGE_ID, *address, *map(_encoded, RECORD_FIELDS))
     cells = encoded.unpivot([*MESSAGE_ID, "row_key", "cell_family"], list(RECORD_FIELDS), "qualifier", "cell_value")
     return cells.sortWithinPartitions("row_key", "qualifier")
 
 
 def current_rows(cells: DataFrame) -> DataFrame:
     """Each row as the store would show it: the newest cell of every column, null if it cannot be read."""
-    known = cells.where((F.col("cell_family") == FAMILY) & F.col("qualifier").isin(*RECORD_FIELDS)).drop("cell_family")
+    known = cells.where((F.col("cell_family") == FAMILY) & F.col("qualifier").isin(*RECORD_FIELDS))
     newest = latest_per_key(known, ["row_key", "qualifier"], ["written_at", "put_id"])
     puts = known.groupBy("row_key").agg(F.count_distinct("put_id").alias("puts"))
     return (
@@ -51,23 +60,34 @@ def rekey_by_date_and_location(cells: DataFrame, target: str) -> Table:
 
     Writes that lack a readable location or metric go to `<target>/broken_writes` as they are.
     """
-    spark = cells.sparkSession
-    needed = ("location", *METRICS)
-    writes = checkpoint(cells.where(F.col("cell_family") == FAMILY).groupBy("put_id", "row_key").agg(*map(_cell_of, needed)))
-    whole = F.coalesce(
-        decode_text(F.col("location")).isNotNull() & F.expr(" AND ".join(f"length({metric}) = 8" for metric in METRICS)), F.lit(False)
-    )
-    Table(spark, f"{target}/broken_writes", BROKEN_WRITES).replace(writes.where(~whole))
-
-    table = Table(spark, f"{target}/observations", REKEYED)
-    versions = writes.where(whole).select(F.col("row_key").alias("date"), *map(_decoded, needed), "put_id", F.lit(1).alias("versions"))
-    table.replace(table.merge(versions))
+    writes = checkpoint(group_into_writes(cells))
+    Table(cells.sparkSession, f"{target}/broken_writes", BROKEN_WRITES).replace(writes.where("NOT whole"))
+    table = Table(cells.sparkSession, f"{target}/observations", REKEYED)
+    table.replace(table.merge(whole_writes(writes).withColumn("versions", F.lit(1))))
     return table
 
 
+def group_into_writes(cells: DataFrame) -> DataFrame:
+    """One row per write to a row key, with its cells side by side, and whether it is `whole`."""
+    whole = decode_text(F.col("location")).isNotNull()
+    for metric in METRICS:
+        whole &= F.length(metric).eqNullSafe(8)
+    of_family = cells.where(F.col("cell_family") == FAMILY)
+    return of_family.groupBy("put_id", "row_key").agg(*map(_cell_of, _ESSENTIAL)).withColumn("whole", whole)
+
+
+def whole_writes(writes: DataFrame) -> DataFrame:
+    """The record and `put_id` of each whole row of `group_into_writes`."""
+    return writes.where("whole").select(F.col("row_key").alias("date"), *map(_decoded, _ESSENTIAL), "put_id")
+
+
 def _cell_of(field: str) -> Column:
     """The aggregate that picks a column's cell from a group that has one, or copies of one."""
-    return F.expr(f"max(cell_value) FILTER (WHERE qualifier = '{field}')").alias(field)
+    return F.max(F.when(F.col("qualifier") == field, F.col("cell_value"))).alias(field)
+
+
+def _encoded(field: str) -> Column:
+    return (encode_double if field in METRICS else encode_text)(F.col(field)).alias(field)
 
 
 def _decoded(field: str) -> Column:
@@ -75,17 +95,28 @@ def _decoded(field: str) -> Column:
 
 
 def records_to_store_cells(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Encode a topic's records as sorted byte cells for a bulk load, shown in hexadecimal."""
+    """Encode a topic's records as sorted byte cells for a bulk load, shown in hexadecimal.
+
+    Each record gives five cells under its date: text as UTF-8, and metrics as big-endian doubles.
+    """
     table = Table(spark, new_folder(spark, "cells"), BULK_LOAD)
     table.replace(encode_cells(records(logged_topic(spark, data_dir).read())))
     return table.read().withColumn("cell_hex", F.hex("cell_value")).drop("cell_value")
 
 
 def store_cells_to_rows(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Turn an export of versioned byte cells into the table's current typed rows."""
+    """Turn an export of versioned byte cells into the table's current typed rows.
+
+    Each column has its own newest cell, so a row can mix writes. `puts` counts all writes to the row.
+    """
     return current_rows(read_dataset(spark, data_dir, "store_cells"))
 
 
 def store_rekey_by_date_location(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Migrate the date-keyed table to a key of date and location, recovering what was overwritten."""
-    return rekey_by_date_and_location(read_dataset(spark, data_dir, "store_cells"), new_folder(spark, "rekeyed")).read()
+    """Migrate the date-keyed table to a key of date and location, recovering what was overwritten.
+
+    Other locations' observations of a day survive only as old cell versions. Each date and location gets
+    the metrics of its last whole write, and `versions` counts those writes.
+    """
+    cells = read_dataset(spark, data_dir, "store_cells")
+    return rekey_by_date_and_location(cells, new_folder(spark, "rekeyed")).read()

@@ -10,9 +10,14 @@ from gaugeline.sources.datasets import read_dataset
 from gaugeline.stores.table import Layout, Table
 from gaugeline.workspace import checkpoint, new_folder
 
-KEPT_DOCUMENTS = Layout(f"year string, location string, doc_key string, {MEAN_COLUMNS}, copies bigint", file_format="json")
+KEPT_DOCUMENTS = Layout(
+    f"year string, location string, doc_key string, {MEAN_COLUMNS}, copies bigint", file_format="json"
+)
 UNUSABLE_DOCUMENTS = Layout(INDEX_DOCUMENT)
 
+# Which of two documents is the newer.
+DOCUMENT_ORDER = ("indexed_at", "doc_key")
+
 _KEY = ("year", "location")
 _STRICT_JSON = {"allowSingleQuotes": "false", "allowNonNumericNumbers": "false"}
 _END_FIELD = "gaugeline_end_of_document"
@@ -45,7 +50,7 @@ def deduplicate_index(documents: DataFrame, target: str) -> Table:
 
     usable = parsed.where(~unusable).drop("doc_json").withColumn("copies", F.lit(1))
     index = Table(spark, f"{target}/index", KEPT_DOCUMENTS)
-    index.replace(latest_per_key(usable, _KEY, ["indexed_at", "doc_key"], totals=["copies"]))
+    index.replace(latest_per_key(usable, _KEY, DOCUMENT_ORDER, totals=["copies"]))
     return index
 
 
@@ -59,5 +64,9 @@ def _json_number(value: Column) -> Column:
 
 
 def index_deduplicate(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Keep the newest document per year and location of an index that reruns appended to."""
-    return deduplicate_index(read_dataset(spark, data_dir, "index_documents"), new_folder(spark, "deduplicated")).read()
+    """Keep the newest document per year and location of an index that reruns appended to.
+
+    A mean that the newest document lacks stays null; it is never taken from an older copy.
+    """
+    documents = read_dataset(spark, data_dir, "index_documents")
+    return deduplicate_index(documents, new_folder(spark, "deduplicated")).read()

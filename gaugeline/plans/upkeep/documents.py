@@ -12,9 +12,13 @@ from gaugeline.stores.table import Layout, Table
 from gaugeline.workspace import new_folder
 
 MEANS_BY_ID = Layout(
-    f"doc_id string, year string, location string, {MEAN_COLUMNS}, revision int", keys=["doc_id"], totals=["revision"], file_format="json"
+    f"doc_id string, year string, location string, {MEAN_COLUMNS}, revision int",
+    keys=["doc_id"],
+    totals=["revision"],
+    file_format="json",
 )
 
+# When the means were first published, from the readings received until then.
 FIRST_PUBLISHED_AT = datetime(2024, 1, 1, tzinfo=UTC)
 
 
@@ -40,12 +44,19 @@ def upsert_yearly_means(readings: DataFrame, index_path: str) -> Table:
 
 
 def orders_to_documents(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Copy the relational table of orders into a document index, without loss."""
+    """Copy the relational table of orders into a document index, without loss.
+
+    Nulls, 64-bit keys, NaN and microseconds all survive the trip through JSON.
+    """
     return copy_to_index(spark.read.parquet(dataset_path(data_dir, "orders")), new_folder(spark, "orders")).read()
 
 
 def index_upsert_by_id(spark: SparkSession, data_dir: str, first_run_at: datetime = FIRST_PUBLISHED_AT) -> DataFrame:
-    """Publish the yearly means as they once stood and as they stand now, replacing documents by id."""
+    """Publish the yearly means as they once stood and as they stand now, replacing documents by id.
+
+    The id follows from the year and the location, so the second run doubles nothing. `revision` counts
+    the runs that wrote a document.
+    """
     readings, index_path = read_archive(spark, data_dir), new_folder(spark, "index")
     upsert_yearly_means(readings.where(F.col("received_at") < first_run_at), index_path)
     return upsert_yearly_means(readings, index_path).read()

@@ -1,29 +1,35 @@
-"""The Spark session that the command line runs its jobs in."""
+"""Session settings that suit the jobs. No result depends on them, and the cluster's own choices come first."""
 
-from collections.abc import Mapping
+from collections.abc import Iterator, Mapping
+from contextlib import contextmanager
 
 from pyspark.sql import SparkSession
 
-# Applied unless the cluster or the caller has chosen otherwise. No result depends on them.
 DEFAULT_SETTINGS = {
     "spark.sql.session.timeZone": "UTC",
     "spark.sql.parquet.outputTimestampType": "TIMESTAMP_MICROS",
     # Split the hot keys of a join even where that costs the next step a shuffle.
     "spark.sql.adaptive.forceOptimizeSkewedJoin": "true",
-    # No streamed row is ever too late, so state only grows and belongs on disk.
-    "spark.sql.streaming.stateStore.providerClass": (
-        "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
-    ),
-    "spark.sql.streaming.stateStore.rocksdb.changelogCheckpointing.enabled": "true",
-    "spark.sql.streaming.stateStore.rocksdb.trackTotalNumberOfRows": "false",
 }
 
 
-def build_session(name: str, settings: Mapping[str, str] | None = None) -> SparkSession:
-    """Get a session with the defaults above. The master is left to `spark-submit` or `settings`."""
-    spark = SparkSession.builder.appName(name).config(map=dict(settings or {})).getOrCreate()
+@contextmanager
+def default_settings(spark: SparkSession, settings: Mapping[str, str]) -> Iterator[None]:
+    """Apply those of the settings that nobody has chosen, for the length of the block."""
     chosen = spark.conf.getAll
-    for key, value in DEFAULT_SETTINGS.items():
-        if key not in chosen:
-            spark.conf.set(key, value)
-    return spark
+    unchosen = {key: value for key, value in settings.items() if key not in chosen}
+    for key, value in unchosen.items():
+        spark.conf.set(key, value)
+    try:
+        yield
+    finally:
+        for key in unchosen:
+            spark.conf.unset(key)
+
+
+@contextmanager
+def job_session(name: str) -> Iterator[SparkSession]:
+    """The session of a command-line job. The master and the resources are left to `spark-submit`."""
+    spark = SparkSession.builder.appName(name).getOrCreate()
+    with default_settings(spark, DEFAULT_SETTINGS):
+        yield spark

@@ -6,6 +6,7 @@ from contextlib import contextmanager
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from gaugeline.operators.lookup import Lookup
 from gaugeline.operators.parsing import scan_lines
 from gaugeline.operators.sliced_window import SlicedWindow
 from gaugeline.workspace import checkpoint, materialize, temporary_folder
@@ -23,8 +24,8 @@ def read_lines(spark: SparkSession, paths: str | Sequence[str]) -> DataFrame:
 
 def write_lines(lines: DataFrame, folder: str) -> None:
     """Write `line_text` to a new folder, in no particular order and without a shuffle."""
-    # Readers drop a byte order mark at the start of a file, so a line that has one there gets a spare.
     line = F.col("line_text")
+    # Readers drop a byte order mark at the start of a file, so a line that has one there gets a spare.
     starts_file = F.monotonically_increasing_id().bitwiseAND(_ROW_IN_TASK_MASK) == 0
     spare = F.when(starts_file & line.startswith(_BYTE_ORDER_MARK), F.concat(F.lit(_BYTE_ORDER_MARK), line))
     lines.select(spare.otherwise(line)).write.option("maxRecordsPerFile", 0).text(folder)
@@ -59,9 +60,8 @@ def external_table(spark: SparkSession, folder: str, name: str = EXTERNAL_TABLE)
 
 def list_files(spark: SparkSession, folder: str) -> DataFrame:
     """`file_name` (a URI) and `arrived_at` of a folder's non-empty files. No file is opened."""
-    return spark.read.format("binaryFile").load(folder).select(
-        F.col("_metadata.file_path").alias("file_name"), F.col("modificationTime").alias("arrived_at")
-    )
+    files = spark.read.format("binaryFile").load(folder)
+    return files.selectExpr("_metadata.file_path AS file_name", "modificationTime AS arrived_at")
 
 
 def read_listed_files(folder: str, listing: DataFrame) -> DataFrame:
@@ -70,7 +70,7 @@ def read_listed_files(folder: str, listing: DataFrame) -> DataFrame:
     lines = listing.sparkSession.read.text(folder)
     recent = lines.where(F.col("_metadata.file_modification_time") >= F.timestamp_micros(F.lit(oldest)))
     named = recent.selectExpr("_metadata.file_path AS file_name", "value AS line_text")
-    return named.join(listing, "file_name").select("line_text", "arrived_at")
+    return Lookup(listing, ["file_name"]).join(named, spread_by=["line_text"]).select("line_text", "arrived_at")
 
 
 def read_numbered_lines(spark: SparkSession, folder: str) -> DataFrame:

@@ -4,11 +4,13 @@ Both kinds give their messages under `schemas.MESSAGE`, so no job knows which it
 """
 
 import uuid
+from collections.abc import Iterator
 from dataclasses import dataclass
 from typing import ClassVar, Protocol
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, DataFrameReader, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.streaming import DataStreamReader
 
 from gaugeline.files import FileSystem
 from gaugeline.schemas import MESSAGE, MESSAGE_ID
@@ -19,6 +21,8 @@ RAW_FEED = "test2"
 
 
 class Topic(Protocol):
+    """What the jobs need of a topic."""
+
     name: str
 
     def read(self) -> DataFrame:
@@ -28,7 +32,7 @@ class Topic(Protocol):
         """All messages from the earliest on. Unless `paced`, each batch takes the whole backlog."""
 
     def send(self, messages: DataFrame) -> None:
-        """Add messages at the end of their `msg_partition`, in the order of `msg_offset`, from 0."""
+        """Add messages, numbered from 0 by `msg_offset`, at the end of their `msg_partition`."""
 
 
 @dataclass(frozen=True)
@@ -41,6 +45,7 @@ class FolderTopic:
     batch_bytes: int | None = None
 
     def read(self, extra_columns: str | None = None) -> DataFrame:
+        """All messages, with any further columns that their sender attached."""
         schema = f"{MESSAGE}, {extra_columns}" if extra_columns else MESSAGE
         log = self.spark.read.schema(schema).parquet(self.path, recursiveFileLookup=True)
         return log.where(F.col("topic") == self.name)
@@ -66,6 +71,7 @@ class FolderTopic:
         return files.size(target)
 
     def has_segment(self, segment: str) -> bool:
+        """Whether a segment of that name was added, by which a retried batch knows that it is done."""
         return FileSystem(self.spark, self.path).exists(self._segment_path(segment))
 
     def _segment_path(self, segment: str) -> str:
@@ -99,7 +105,7 @@ class KafkaTopic:
         writer = outgoing.write.format(self.data_source).option("kafka.bootstrap.servers", self.servers)
         writer.option("topic", self.name).mode("append").save()
 
-    def _load(self, reader) -> DataFrame:
+    def _load(self, reader: DataFrameReader | DataStreamReader) -> DataFrame:
         reader = reader.format(self.data_source).option("kafka.bootstrap.servers", self.servers)
         return reader.load(subscribe=self.name, startingOffsets="earliest").selectExpr(
             "topic",
@@ -111,6 +117,20 @@ class KafkaTopic:
         )
 
 
+def backfill(source: Topic, target: FolderTopic, steps: int) -> Iterator[int]:
+    """Copy a topic in about equal ranges of offsets, lowest first, pausing to yield each range's bytes.
+
+    A consumer can then commit its progress range by range, however few files the source is kept in.
+    """
+    messages, offset = source.read(), F.col("msg_offset")
+    cuts = messages.approxQuantile("msg_offset", [step / steps for step in range(1, steps)], 0.01)
+    remaining = messages
+    for cut in sorted(set(map(int, cuts))):
+        yield target.add_segment(remaining.where(offset < cut))
+        remaining = messages.where(offset >= cut)
+    yield target.add_segment(remaining)
+
+
 def logged_topic(spark: SparkSession, data_dir: str, name: str = RAW_FEED) -> FolderTopic:
     """A topic of a data folder's message log."""
     return FolderTopic(spark, dataset_path(data_dir, "weather_messages"), name)

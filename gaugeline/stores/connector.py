@@ -33,7 +33,10 @@ def elasticsearch_index(nodes: str, index: str, id_column: str | None = None) ->
 
 
 def hbase_table(table: str, family: str, column_types: Mapping[str, str], key: str = "row_key") -> Connector:
-    """An existing HBase table that takes `key` as its row key and the other columns into `family`."""
+    """An existing HBase table that takes `key` as its row key and the other columns into `family`.
+
+    Rows are put by key, so writing them again is harmless.
+    """
     cells = {name: ":key" if name == key else f"{family}:{name}" for name in column_types}
     mapping = ", ".join(f"{name} {column_types[name].upper()} {cell}" for name, cell in cells.items())
     options = {"hbase.table": table, "hbase.columns.mapping": mapping, "hbase.spark.use.hbasecontext": "false"}

@@ -35,22 +35,32 @@ class TextArchive:
             "set_aside": messages.where(no_line).writeStream.format("parquet"),
         }
         return [
-            writer.trigger(**trigger).start(f"{self.folder}/{name}", checkpointLocation=f"{self.folder}/checkpoint/{name}")
+            writer.trigger(**trigger)
+            .option("checkpointLocation", f"{self.folder}/checkpoint/{name}")
+            .start(f"{self.folder}/{name}")
             for name, writer in writers.items()
         ]
 
     def catch_up(self, messages: DataFrame) -> DataFrame:
+        """Archive all that the stream holds now, and summarise the folder."""
         await_all(self.start(messages, UNTIL_CAUGHT_UP))
         return self.read()
 
     def read(self) -> DataFrame:
         """Lines, distinct lines and bytes per topic and year, counted in the written files."""
-        summary = self._lines().groupBy("topic", F.col("year").cast("int").alias("year")).agg(
-            F.count("*").alias("lines"), F.count_distinct("line").alias("distinct_lines"), F.sum(F.octet_length("line")).alias("bytes")
+        return (
+            self._lines()
+            .groupBy("topic", F.col("year").cast("int").alias("year"))
+            .agg(
+                F.count("*").alias("lines"),
+                F.count_distinct("line").alias("distinct_lines"),
+                F.sum(F.octet_length("line")).alias("bytes"),
+            )
+            .withColumn("topic", F.url_decode(F.coalesce("topic", F.lit(""))))
         )
-        return summary.withColumn("topic", F.url_decode(F.coalesce("topic", F.lit(""))))
 
     def set_aside(self) -> DataFrame:
+        """The messages that could not be written as lines."""
         return self.spark.read.schema(MESSAGE).parquet(f"{self.folder}/set_aside")
 
     def _lines(self) -> DataFrame:
@@ -62,5 +72,9 @@ class TextArchive:
 
 
 def stream_archive_to_folder(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Archive all topics as text files by topic and year, and summarise the folder."""
-    return TextArchive(spark, new_folder(spark, "archive")).catch_up(stream_dataset(spark, data_dir, "weather_messages"))
+    """Archive all topics as text files by topic and year, and summarise the folder.
+
+    Values are written unparsed, so the batch jobs can go over them long after a broker has let them expire.
+    """
+    archive = TextArchive(spark, new_folder(spark, "archive"))
+    return archive.catch_up(stream_dataset(spark, data_dir, "weather_messages"))

@@ -5,9 +5,10 @@ from pyspark.sql import functions as F
 
 from gaugeline.functions.days import utc_day
 from gaugeline.functions.metrics import if_plausible
+from gaugeline.operators.lookup import Lookup
 from gaugeline.operators.parsing import dated_records
 from gaugeline.operators.series import dated_readings
-from gaugeline.schemas import MESSAGE_ID, MESSAGE_ID_COLUMNS, MESSAGE_ORDER, METRIC_COLUMNS, METRICS
+from gaugeline.schemas import MESSAGE_ID, MESSAGE_ID_COLUMNS, MESSAGE_ORDER, METRIC_COLUMNS, METRICS, TEMPERATURES
 from gaugeline.sources.datasets import read_archive
 from gaugeline.sources.topics import logged_topic
 from gaugeline.stores.table import Layout
@@ -37,11 +38,13 @@ class CurrentConditions(TableJob):
 class RecordAlerts(TableJob):
     """An alert for each streamed temperature beyond the archive's extreme for its location and month.
 
-    The extremes are worked out and stored once, so a batch never scans the archive, and Spark knows from
-    their size whether to broadcast them or to shuffle and split the hot locations.
+    The extremes are worked out and stored when the job is set up, so a batch never scans the archive and
+    the stream never moves them.
     """
 
-    layout = Layout(f"{MESSAGE_ID_COLUMNS}, kind string, location string, day date, value double, archive_value double")
+    layout = Layout(
+        f"{MESSAGE_ID_COLUMNS}, kind string, location string, day date, value double, archive_value double"
+    )
 
     def __init__(self, spark: SparkSession, folder: str, archive: DataFrame):
         super().__init__(spark, folder)
@@ -50,14 +53,15 @@ class RecordAlerts(TableJob):
             .groupBy("location", F.month("day").alias("month"))
             .agg(F.max(if_plausible("max_temp")).alias("highest"), F.min(if_plausible("min_temp")).alias("lowest"))
         )
-        self.extremes = materialize(extremes, "extremes")
+        self.extremes = Lookup(materialize(extremes, "extremes"), ["location", "month"])
 
     def changes(self, stream: DataFrame) -> DataFrame:
+        return dated_records(stream).select(*MESSAGE_ID, "location", "day", *TEMPERATURES)
+
+    def table_rows(self, changes: DataFrame) -> DataFrame:
         # Spark orders NaN above every number, so it has to be kept from passing for a high.
         return (
-            dated_records(stream)
-            .withColumn("month", F.month("day"))
-            .join(self.extremes, ["location", "month"])
+            self.extremes.join(changes.withColumn("month", F.month("day")), spread_by=MESSAGE_ID)
             .selectExpr(
                 *MESSAGE_ID,
                 "location",
@@ -69,11 +73,19 @@ class RecordAlerts(TableJob):
 
 
 def stream_current_conditions(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Keep a table of each location's most recent observation."""
-    return CurrentConditions(spark, new_folder(spark, "conditions")).catch_up(logged_topic(spark, data_dir).stream())
+    """Keep a table of each location's most recent observation.
+
+    The day observed decides, not the time of arrival. A record dated after it was sent is ignored, or it
+    would block its location until that day came.
+    """
+    job = CurrentConditions(spark, new_folder(spark, "conditions"))
+    return job.catch_up(logged_topic(spark, data_dir).stream())
 
 
 def stream_record_alerts(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Raise an alert when a streamed temperature beats the archive's record for its location and month."""
+    """Raise an alert when a streamed temperature beats the archive's record for its location and month.
+
+    `kind` is `high` for a maximum and `low` for a minimum. A message alerts once, also across restarts.
+    """
     job = RecordAlerts(spark, new_folder(spark, "alerts"), read_archive(spark, data_dir))
     return job.catch_up(logged_topic(spark, data_dir).stream())

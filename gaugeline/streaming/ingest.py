@@ -6,9 +6,9 @@ from pyspark.sql.streaming import StreamingQuery
 
 from gaugeline.operators.parsing import is_record, parse_lines, rejection_reason
 from gaugeline.schemas import MESSAGE, MESSAGE_ID, MESSAGE_ID_COLUMNS, MESSAGE_ORDER, RECORD_COLUMNS, RECORD_FIELDS
-from gaugeline.sources.topics import RAW_FEED, FolderTopic, logged_topic
+from gaugeline.sources.topics import RAW_FEED, FolderTopic, backfill, logged_topic
 from gaugeline.stores.table import Batch, Layout, Table
-from gaugeline.streaming.runner import EVERY_TWO_SECONDS, UNTIL_CAUGHT_UP, Trigger, deliver_in_parts, start_batches
+from gaugeline.streaming.runner import EVERY_TWO_SECONDS, UNTIL_CAUGHT_UP, Trigger, start_batches
 from gaugeline.workspace import new_folder, temporary_folder
 
 _STORED_COLUMNS = f"{RECORD_COLUMNS}, {MESSAGE_ID_COLUMNS}, writes bigint"
@@ -48,14 +48,17 @@ class Ingest:
         return self.resume(messages, trigger)
 
     def reset(self) -> None:
+        """Empty the tables. The next start begins a new checkpoint."""
         self.quarantine.reset()
         self.table.reset()
 
     def store_batch(self, triaged: DataFrame, batch: Batch) -> None:
+        """Store one batch. Each table skips a batch that it already has, so a retry finishes the rest."""
         self.quarantine.append(triaged.where("reason IS NOT NULL"), batch)
         self.store_records(triaged, batch)
 
     def store_records(self, triaged: DataFrame, batch: Batch) -> None:
+        """Upsert the records among some messages. Each counts as one of its key's `writes`."""
         self.table.upsert(triaged.where(is_record()).selectExpr("*", "date AS row_key", "1 AS writes"), batch)
 
     def _read_once(self, triaged: DataFrame, batch: Batch) -> None:
@@ -67,17 +70,25 @@ class Ingest:
 
 
 def stream_ingest_by_date(spark: SparkSession, data_dir: str, topic: str = RAW_FEED) -> DataFrame:
-    """Stream a topic into a reset table whose row key is the date alone."""
+    """Stream a topic into a reset table whose row key is the date alone.
+
+    Every start replays the topic from its beginning. A date keeps only the record with the greatest offset,
+    whatever its location; `date_key_overwrite_loss` counts what that costs.
+    """
     ingest = Ingest(spark, new_folder(spark, "ingest"))
     ingest.replay(logged_topic(spark, data_dir, topic).stream(), UNTIL_CAUGHT_UP).awaitTermination()
     return ingest.table.read().select("row_key", *RECORD_FIELDS)
 
 
 def stream_ingest_resumable(spark: SparkSession, data_dir: str, topic: str = RAW_FEED, runs: int = 3) -> DataFrame:
-    """Ingest by date and location while the topic fills, stopping and resuming between deliveries."""
+    """Ingest by date and location while the topic fills, stopping and resuming between deliveries.
+
+    No location overwrites another, and no restart reads a message twice: `writes` counts each key's
+    records exactly once.
+    """
     ingest = Ingest(spark, new_folder(spark, "ingest"), BY_DATE_AND_LOCATION)
     with temporary_folder(spark) as log:
         live = FolderTopic(spark, log, topic)
-        for _ in deliver_in_parts(logged_topic(spark, data_dir, topic).read(), live, runs):
+        for _ in backfill(logged_topic(spark, data_dir, topic), live, runs):
             ingest.resume(live.stream(), UNTIL_CAUGHT_UP).awaitTermination()
     return ingest.table.read().select(*RECORD_FIELDS, *MESSAGE_ID, "writes")

@@ -31,7 +31,9 @@ class CorrectedMonthlyMeans(TableJob):
     any order of arrival, and the means are worked out afresh instead of by subtracting old values.
     """
 
-    layout = Layout(f"location string, month date, days bigint, {MEAN_COLUMNS}", keys=["month", "location"], deleted_when="days = 0")
+    layout = Layout(
+        f"location string, month date, days bigint, {MEAN_COLUMNS}", keys=["month", "location"], deleted_when="days = 0"
+    )
 
     def changes(self, stream: DataFrame) -> DataFrame:
         readings = dated_readings(stream).select(
@@ -53,11 +55,18 @@ class CorrectedMonthlyMeans(TableJob):
 
 
 def stream_yearly_means(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Keep the keyed yearly means current straight from the topic."""
+    """Keep the keyed yearly means current straight from the topic.
+
+    Every record counts, however late, and each batch upserts only the groups that it changed.
+    """
     return YearlyMeans(spark, new_folder(spark, "yearly-means")).catch_up(logged_topic(spark, data_dir).stream())
 
 
 def stream_corrected_monthly_means(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Running monthly means of each location's latest reading per day."""
+    """Running monthly means of each location's latest reading per day.
+
+    A day counts while its latest reading has three finite metrics. A month whose last such day is
+    withdrawn disappears from the table.
+    """
     job = CorrectedMonthlyMeans(spark, new_folder(spark, "monthly-means"))
     return job.catch_up(stream_dataset(spark, data_dir, "weather_readings"))

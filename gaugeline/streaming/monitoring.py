@@ -24,7 +24,8 @@ class DailyHealth(TableJob):
     """
 
     layout = Layout(
-        "topic string, day date, msg_partition bigint, messages bigint, records bigint, missing bigint, malformed bigint",
+        "topic string, day date, msg_partition bigint, "
+        "messages bigint, records bigint, missing bigint, malformed bigint",
         keys=["day", "topic", "msg_partition"],
     )
 
@@ -52,14 +53,21 @@ class ReportingSessions(TableJob):
     delivery, which tasks pre-aggregate. Slots are chained on reading, and a late row can join two sessions.
     """
 
-    layout = Layout("location string, slot bigint, first_at timestamp, last_at timestamp, deliveries bigint", keys=["slot", "location"])
+    layout = Layout(
+        "location string, slot bigint, first_at timestamp, last_at timestamp, deliveries bigint",
+        keys=["slot", "location"],
+    )
 
     def changes(self, stream: DataFrame) -> DataFrame:
         slot = F.floor(F.unix_seconds("received_at") / (SESSION_GAP_HOURS * 3600))
         return (
             stream.where("location IS NOT NULL")
             .groupBy(slot.alias("slot"), "location")
-            .agg(F.min("received_at").alias("first_at"), F.max("received_at").alias("last_at"), F.count("*").alias("deliveries"))
+            .agg(
+                F.min("received_at").alias("first_at"),
+                F.max("received_at").alias("last_at"),
+                F.count("*").alias("deliveries"),
+            )
         )
 
     def read(self) -> DataFrame:
@@ -70,17 +78,28 @@ class ReportingSessions(TableJob):
             .withColumn("after_break", silence > _GAP_MICROS)
             .withColumn("session", F.count_if("after_break").over(in_time))
             .groupBy("location", "session")
-            .agg(F.min("first_at").alias("first_at"), F.max("last_at").alias("last_at"), F.sum("deliveries").alias("deliveries"))
+            .agg(
+                F.min("first_at").alias("first_at"),
+                F.max("last_at").alias("last_at"),
+                F.sum("deliveries").alias("deliveries"),
+            )
             .drop("session")
         )
 
 
 def stream_daily_health(spark: SparkSession, data_dir: str) -> DataFrame:
-    """How many of each day's messages are usable, lack a metric or are malformed."""
-    return DailyHealth(spark, new_folder(spark, "health")).catch_up(stream_dataset(spark, data_dir, "weather_messages"))
+    """How many of each day's messages are usable, lack a metric or are malformed.
+
+    A day is the UTC day of sending. Fewer `partitions` than usual point to a sender that has stopped.
+    """
+    job = DailyHealth(spark, new_folder(spark, "health"))
+    return job.catch_up(stream_dataset(spark, data_dir, "weather_messages"))
 
 
 def stream_reporting_sessions(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Each location's periods of reporting, between which its outages show."""
+    """Each location's periods of reporting, between which its outages show.
+
+    A silence of more than 48 hours ends a session. Any delivery is a sign of life, whatever it holds.
+    """
     job = ReportingSessions(spark, new_folder(spark, "sessions"))
     return job.catch_up(stream_dataset(spark, data_dir, "weather_readings"))

@@ -8,10 +8,10 @@ from pyspark.sql import functions as F
 
 from gaugeline.operators.parsing import is_record
 from gaugeline.schemas import MESSAGE
-from gaugeline.sources.topics import RAW_FEED, FolderTopic, logged_topic
+from gaugeline.sources.topics import RAW_FEED, FolderTopic, backfill, logged_topic
 from gaugeline.stores.table import Batch, Layout, Table
 from gaugeline.streaming.ingest import BY_DATE, Ingest
-from gaugeline.streaming.runner import UNTIL_CAUGHT_UP, deliver_in_parts
+from gaugeline.streaming.runner import UNTIL_CAUGHT_UP
 from gaugeline.workspace import new_folder, small_table, temporary_folder
 
 _COUNTS = ("messages", "rows_written", "quarantined")
@@ -63,11 +63,13 @@ class _TopicEnd:
         self._ends: dict[int, tuple[int, int]] = {}
 
     def now(self) -> DataFrame:
+        """One row per partition, with its `end_offset` and `held_messages`."""
         spark = self._topic.spark
         new_files = set(self._topic.read().inputFiles()) - self._counted
         if new_files:
             messages = spark.read.schema(MESSAGE).parquet(*new_files).where(F.col("topic") == self._topic.name)
-            for partition, last, count in messages.groupBy("msg_partition").agg(F.max("msg_offset"), F.count("*")).collect():
+            partitions = messages.groupBy("msg_partition").agg(F.max("msg_offset"), F.count("*"))
+            for partition, last, count in partitions.collect():
                 end, held = self._ends.get(partition, (last, 0))
                 self._ends[partition] = (max(end, last + 1), held + count)
             self._counted |= new_files
@@ -76,10 +78,14 @@ class _TopicEnd:
 
 
 def stream_ingest_progress(spark: SparkSession, data_dir: str, topic: str = RAW_FEED, batches: int = 3) -> DataFrame:
-    """Work off a topic's backlog in a few batches, recording offsets, rows, duration and lag for each."""
+    """Work off a topic's backlog in a few batches, recording offsets, rows, duration and lag for each.
+
+    There is one row per batch and partition. A `lag_messages` that does not fall means that the ingest
+    cannot keep up with that partition.
+    """
     with temporary_folder(spark) as log:
         backlog = FolderTopic(spark, log, topic)
-        part_bytes = max(deliver_in_parts(logged_topic(spark, data_dir, topic).read(), backlog, batches))
+        part_bytes = max(backfill(logged_topic(spark, data_dir, topic), backlog, batches))
         paced = dataclasses.replace(backlog, batch_bytes=part_bytes)
         ingest = MonitoredIngest(paced, new_folder(spark, "ingest"))
         ingest.resume(paced.stream(), UNTIL_CAUGHT_UP).awaitTermination()

@@ -37,22 +37,31 @@ class DistrictRain(TableJob):
         return first_seen(gauged, ["reading_id", "location", "week", "rainfall"])
 
     def table_rows(self, changes: DataFrame) -> DataFrame:
-        single = changes.selectExpr("location", "week", "1 AS readings", "rainfall AS sum_rainfall", "rainfall AS max_rainfall")
-        return _combine(_combine(single, "location", "week").join(self.districts, "location"), "district", "week")
+        singles = changes.selectExpr("*", "1 AS readings", "rainfall AS sum_rainfall", "rainfall AS max_rainfall")
+        by_location = _combine(singles, "location", "week")
+        return _combine(by_location.join(self.districts, "location"), "district", "week")
 
     def read(self) -> DataFrame:
         starts = F.array(*(F.date_sub("week", 7 * back) for back in range(WINDOW_WEEKS)))
-        windows = _combine(self.table.read().withColumn("window_start", F.explode(starts)), "district", "window_start")
-        return windows.selectExpr("district", "window_start", "readings", "sum_rainfall / readings AS avg_rainfall", "max_rainfall")
+        weeks = self.table.read().withColumn("window_start", F.explode(starts))
+        return _combine(weeks, "district", "window_start").selectExpr(
+            "district", "window_start", "readings", "sum_rainfall / readings AS avg_rainfall", "max_rainfall"
+        )
 
 
 def _combine(sums: DataFrame, *keys: str) -> DataFrame:
+    """Merge partial counts, sums and maxima of rainfall into one row per key."""
     return sums.groupBy(*keys).agg(
-        F.sum("readings").alias("readings"), F.sum("sum_rainfall").alias("sum_rainfall"), F.max("max_rainfall").alias("max_rainfall")
+        F.sum("readings").alias("readings"),
+        F.sum("sum_rainfall").alias("sum_rainfall"),
+        F.max("max_rainfall").alias("max_rainfall"),
     )
 
 
 def stream_district_rain_windows(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Follow each district's rainfall over sliding four-week windows as readings stream in."""
+    """Follow each district's rainfall over sliding four-week windows as readings stream in.
+
+    A window starts every Monday. Those still open are included, so a wet spell shows while it lasts.
+    """
     job = DistrictRain(spark, new_folder(spark, "rain"), read_dataset(spark, data_dir, "stations"))
     return job.catch_up(stream_dataset(spark, data_dir, "weather_readings"))

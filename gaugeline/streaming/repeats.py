@@ -30,9 +30,11 @@ class RepeatFilter:
         """Start the filter, or resume it with all the lines that it has seen."""
         lines = with_computed_once(messages, line=trim_blanks("msg_value")).where("line != ''")
         of_first = [F.min_by(column, "msg_offset").alias(column) for column in (*MESSAGE_ID, "msg_time")]
-        return start_batches(first_seen(lines, ["line"], *of_first), self._forward, f"{self.folder}/checkpoint", trigger)
+        new_lines = first_seen(lines, ["line"], *of_first)
+        return start_batches(new_lines, self._forward, f"{self.folder}/checkpoint", trigger)
 
     def catch_up(self, messages: DataFrame) -> DataFrame:
+        """Filter all that the stream holds now, and return all that was ever passed on."""
         self.start(messages, UNTIL_CAUGHT_UP).awaitTermination()
         return self.read()
 
@@ -49,5 +51,8 @@ class RepeatFilter:
 
 
 def stream_drop_repeats(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Pass each distinct message on once, although senders retry and files are published again."""
+    """Pass each distinct message on once, although senders retry and files are published again.
+
+    Two messages are the same if their values are, apart from padding, however far apart they come.
+    """
     return RepeatFilter(spark, new_folder(spark, "distinct")).catch_up(logged_topic(spark, data_dir).stream())

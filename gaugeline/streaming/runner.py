@@ -1,13 +1,12 @@
 """Starting streams so that each batch takes effect exactly once."""
 
-from collections.abc import Callable, Iterator, Mapping
+from collections.abc import Callable, Mapping
 from typing import ClassVar
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
-from gaugeline.sources.topics import FolderTopic
+from gaugeline.session import default_settings
 from gaugeline.stores.table import Batch, Layout, Table
 
 Trigger = Mapping[str, str | bool]
@@ -15,6 +14,15 @@ Trigger = Mapping[str, str | bool]
 EVERY_TWO_SECONDS: Trigger = {"processingTime": "2 seconds"}
 UNTIL_CAUGHT_UP: Trigger = {"availableNow": True}
 
+# No streamed row is ever too late, so state only grows and belongs on disk rather than on the heap.
+STATE_ON_DISK = {
+    "spark.sql.streaming.stateStore.providerClass": (
+        "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
+    ),
+    "spark.sql.streaming.stateStore.rocksdb.changelogCheckpointing.enabled": "true",
+    "spark.sql.streaming.stateStore.rocksdb.trackTotalNumberOfRows": "false",
+}
+
 
 def start_batches(
     stream: DataFrame, handle: Callable[[DataFrame, Batch], None], checkpoint: str, trigger: Trigger
@@ -26,8 +34,10 @@ def start_batches(
         query_id = rows.sparkSession.sparkContext.getLocalProperty("sql.streaming.queryId")
         handle(rows, Batch(query_id, number))
 
-    writer = stream.writeStream.outputMode("update").foreachBatch(named)
-    return writer.trigger(**trigger).option("checkpointLocation", checkpoint).start()
+    writer = stream.writeStream.outputMode("update").foreachBatch(named).trigger(**trigger)
+    # A query copies the session's settings when it starts.
+    with default_settings(stream.sparkSession, STATE_ON_DISK):
+        return writer.option("checkpointLocation", checkpoint).start()
 
 
 def await_all(queries: list[StreamingQuery]) -> None:
@@ -80,14 +90,3 @@ class TableJob:
             discard(changes)
         else:
             self.table.append(self.table_rows(changes), batch)
-
-
-def deliver_in_parts(messages: DataFrame, topic: FolderTopic, parts: int) -> Iterator[int]:
-    """Copy logged messages to a topic in about equal ranges of offsets, yielding each range's bytes."""
-    offset = F.col("msg_offset")
-    cuts = messages.approxQuantile("msg_offset", [part / parts for part in range(1, parts)], 0.01)
-    remaining = messages
-    for cut in sorted(set(map(int, cuts))):
-        yield topic.add_segment(remaining.where(offset < cut))
-        remaining = messages.where(offset >= cut)
-    yield topic.add_segment(remaining)

@@ -68,13 +68,19 @@ def report_strict_runs(spark: SparkSession, topics: list[Topic], folder: str) ->
             outcome = ("finished", None, None)
         except MalformedMessage as bad:
             outcome = ("failed", bad.partition, bad.offset)
-        return topic.name, *outcome, *ingest.table.read().selectExpr("zeroifnull(sum(writes))", "count(*)").first()
+        records, stored_rows = ingest.table.read().agg(F.zeroifnull(F.sum("writes")), F.count("*")).first()
+        return topic.name, *outcome, records, stored_rows
 
     with ThreadPoolExecutor(_TOPICS_AT_ONCE) as pool:
         return small_table(spark, list(pool.map(run, range(len(topics)), topics)), OUTCOMES)
 
 
 def stream_ingest_strict(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Run the strict ingest on every topic of the log, and report where each run ended."""
-    names = sorted(row.topic for row in read_dataset(spark, data_dir, "weather_messages").select("topic").distinct().collect())
-    return report_strict_runs(spark, [logged_topic(spark, data_dir, name) for name in names], new_folder(spark, "strict"))
+    """Run the strict ingest on every topic of the log, and report where each run ended.
+
+    This suits a feed that is meant to be clean, in which a malformed message calls for a person. A message
+    that only lacks a metric is skipped.
+    """
+    names = read_dataset(spark, data_dir, "weather_messages").select("topic").distinct().collect()
+    topics = [logged_topic(spark, data_dir, name) for (name,) in sorted(names)]
+    return report_strict_runs(spark, topics, new_folder(spark, "strict"))
