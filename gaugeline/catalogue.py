@@ -6,11 +6,11 @@ from pyspark.sql import DataFrame, SparkSession
 
 from gaugeline.plans.climate import distributions, spells, summaries
 from gaugeline.plans.means import archive as archive_means
-from gaugeline.plans.means import clipped, incremental, restated
+from gaugeline.plans.means import clipped, eras, incremental, restated
 from gaugeline.plans.means import publish as publish_means
 from gaugeline.plans.models import clusters, forecast, impute, network, rain, seasons
 from gaugeline.plans.readings import gaps, history, merge, spelling, validation
-from gaugeline.plans.spatial import districts, homogenise, map_grid, suspects
+from gaugeline.plans.spatial import districts, homogenise, map_grid, register, suspects
 from gaugeline.plans.text import extra_fields, file_quality, scan
 from gaugeline.plans.topics import contents, messages, publish, reconcile, repair
 from gaugeline.plans.upkeep import cells, deduplicate, documents
@@ -29,6 +29,7 @@ SUBJECTS: dict[str, tuple[Query, ...]] = {
         archive_means.means_by_level,
         restated.yearly_means_restated,
         clipped.clipped_yearly_means,
+        eras.yearly_means_all_eras,
     ),
     "Text folder": (
         scan.delimited_text_scan,
@@ -93,6 +94,7 @@ SUBJECTS: dict[str, tuple[Query, ...]] = {
         distributions.approx_coverage_counts,
     ),
     "Stations on the map": (
+        register.station_register_audit,
         districts.district_yearly_means,
         map_grid.map_grid_documents,
         suspects.neighbour_check,

@@ -3,8 +3,8 @@
 Weather is shared by a region; a move is not. So each station's monthly anomalies are compared with
 the mean of the stations around it, and the differences are searched for a step with the standard
 normal homogeneity test (Alexandersson, 1986). A step also shows, weaker, at the neighbours, so only
-the clearest steps of a region are believed at a time. They are removed and the search is repeated
-until it finds nothing.
+the clearest steps of a region are believed at a time. They cut their series into stretches, which are
+brought to one level and searched in turn, until no stretch has a step.
 
 The regional means come from sums per cube of space, so stations are never paired up.
 """
@@ -51,21 +51,21 @@ class StepSearch:
 
 def find_steps(days: DataFrame, stations: DataFrame, search: StepSearch = StepSearch()) -> DataFrame:
     """`location`, `metric`, the first `month` at the new level, and the `shift` in degrees."""
-    months = checkpoint(_monthly_anomalies(days, stations, search).withColumn("adjustment", F.lit(0.0)))
+    unadjusted = {"adjustment": F.lit(0.0), "stretch": F.lit(0)}
+    months = checkpoint(_monthly_anomalies(days, stations, search).withColumns(unadjusted))
     occupied = materialize(months.select("cube").distinct(), "cubes")
     for _ in range(search.max_sweeps):
-        candidates = checkpoint(_clearest_step_per_series(_against_region(months, occupied, search), search))
+        differences = checkpoint(_against_region(months, occupied, search))
+        candidates = checkpoint(_clearest_step_per_series(differences, search))
+        months = _level(differences, _dominant_in_region(candidates)).select(*months.columns)
         if candidates.isEmpty():
             break
-        steps = _dominant_in_region(candidates).select(*_SERIES, "step_month", "shift")
-        adjustment = F.expr("adjustment + if(month < step_month, shift, 0)")
-        adjusted = months.join(steps, _SERIES, "left").withColumn("adjustment", adjustment)
-        months = checkpoint(adjusted.select(*months.columns))
     else:
         log.warning("steps remain after %d sweeps", search.max_sweeps)
 
-    shift = F.lag("adjustment").over(Window.partitionBy(*_SERIES).orderBy("month")) - F.col("adjustment")
-    return months.select(*_SERIES, "month", shift.alias("shift")).where("shift != 0")
+    stretches = months.groupBy(*_SERIES, "stretch").agg(F.min("month").alias("month"), F.max("adjustment").alias("by"))
+    shift = F.lag("by").over(Window.partitionBy(*_SERIES).orderBy("stretch")) - F.col("by")
+    return stretches.select(*_SERIES, "month", shift.alias("shift")).where("shift IS NOT NULL")
 
 
 def remove_steps(days: DataFrame, steps: DataFrame) -> DataFrame:
@@ -110,7 +110,7 @@ def _monthly_anomalies(days: DataFrame, stations: DataFrame, search: StepSearch)
 
 
 def _against_region(months: DataFrame, occupied: DataFrame, search: StepSearch) -> DataFrame:
-    """Add `difference`: the adjusted anomaly less the mean of the region's other stations that month."""
+    """Add `difference`: the adjusted anomaly less the mean of the region's other stations, if enough report."""
     place_and_time = ["cube", "metric", "month"]
     adjusted = months.withColumn("value", F.expr("anomaly + adjustment"))
     regions = (
@@ -123,15 +123,15 @@ def _against_region(months: DataFrame, occupied: DataFrame, search: StepSearch)
         .where(F.col("stations") > search.min_neighbours)
     )
     of_others = F.expr("(total - value) / (stations - 1)")
-    return adjusted.join(regions, place_and_time).withColumn("difference", F.col("value") - of_others)
+    return adjusted.join(regions, place_and_time, "left").withColumn("difference", F.col("value") - of_others)
 
 
 def _clearest_step_per_series(differences: DataFrame, search: StepSearch) -> DataFrame:
-    """For each series that fails the test: the month at which it splits best, the shift and the score."""
-    in_time = Window.partitionBy(*_SERIES).orderBy("month")
+    """For each series with a stretch that fails the test: the month that splits it best, its shift and score."""
+    in_time = Window.partitionBy(*_SERIES, "stretch").orderBy("month")
     before = in_time.rowsBetween(Window.unboundedPreceding, -1)
     whole = in_time.rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing)
-    splits = differences.withColumns(
+    splits = differences.where("difference IS NOT NULL").withColumns(
         {
             "earlier": F.count("*").over(before),
             "earlier_total": F.sum("difference").over(before),
@@ -165,6 +165,20 @@ def _dominant_in_region(candidates: DataFrame) -> DataFrame:
     return candidates.join(largest, ["cube", "metric"]).where(F.abs("shift") > _ECHO_SHARE * F.col("largest"))
 
 
+def _level(differences: DataFrame, new_steps: DataFrame) -> DataFrame:
+    """Cut the series at the new steps, and adjust each stretch to the level of its series' last one.
+
+    Older steps are measured afresh, since one that was still unknown has biased their size.
+    """
+    return (
+        differences.join(new_steps.select(*_SERIES, "step_month"), _SERIES, "left")
+        .withColumn("stretch", F.expr("stretch + if(month >= step_month, 1, 0)"))
+        .withColumn("level", F.avg("difference").over(Window.partitionBy(*_SERIES, "stretch")))
+        .withColumn("last_level", F.max_by("level", "stretch").over(Window.partitionBy(*_SERIES)))
+        .withColumn("adjustment", F.expr("adjustment + zeroifnull(last_level - level)"))
+    )
+
+
 def homogenise_series(spark: SparkSession, data_dir: str) -> DataFrame:
     """Daily temperatures as measured, and with the steps of moved instruments removed.
 

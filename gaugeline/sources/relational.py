@@ -9,7 +9,7 @@ def read_jdbc_table(
     spark: SparkSession,
     url: str,
     table: str,
-    split_column: str,
+    split_column: str | None,
     connections: int,
     options: Mapping[str, str] | None = None,
 ) -> DataFrame:
@@ -22,9 +22,13 @@ def read_jdbc_table(
     def load(**source: str) -> DataFrame:
         return spark.read.format("jdbc").options(**{**(options or {}), "url": url, **source}).load()
 
-    lowest, highest = load(
-        query=f"SELECT MIN({split_column}) AS lowest, MAX({split_column}) AS highest FROM {table}"
-    ).first()
+    if connections == 1:
+        return load(dbtable=table)
+    if not split_column:
+        raise ValueError(f"name a column by which to split {table} over {connections} connections")
+
+    bounds = f"SELECT MIN({split_column}) AS lowest, MAX({split_column}) AS highest FROM {table}"
+    lowest, highest = load(query=bounds).first()
     if lowest is None:
         return load(dbtable=table)
     return load(

@@ -1,26 +1,24 @@
 import os
 
 import pytest
+from pyspark.sql import SparkSession
 
-from gaugeline.session import build_session
 from tests.support.made_up import awkward_datasets, write_data_folder
 
 
 @pytest.fixture(scope="session")
 def spark(tmp_path_factory):
-    session = build_session(
-        "gaugeline-tests",
-        {
-            "spark.master": "local[*]",
-            "spark.checkpoint.dir": str(tmp_path_factory.mktemp("shared")),
-            "spark.driver.memory": "4g",
-            "spark.python.sql.dataFrameDebugging.enabled": "false",
-            "spark.sql.shuffle.partitions": "8",
-            "spark.sql.warehouse.dir": str(tmp_path_factory.mktemp("warehouse")),
-            "spark.ui.enabled": "false",
-            "spark.ui.showConsoleProgress": "false",
-        },
-    )
+    settings = {
+        "spark.checkpoint.dir": str(tmp_path_factory.mktemp("shared")),
+        "spark.driver.memory": "4g",
+        "spark.python.sql.dataFrameDebugging.enabled": "false",
+        "spark.sql.session.timeZone": "UTC",
+        "spark.sql.shuffle.partitions": "8",
+        "spark.sql.warehouse.dir": str(tmp_path_factory.mktemp("warehouse")),
+        "spark.ui.enabled": "false",
+        "spark.ui.showConsoleProgress": "false",
+    }
+    session = SparkSession.builder.master("local[*]").appName("gaugeline-tests").config(map=settings).getOrCreate()
     session.sparkContext.setLogLevel("OFF")
     yield session
     session.stop()
@@ -41,6 +39,13 @@ def settings(spark):
         spark.conf.set(key, value)
 
 
+@pytest.fixture
+def no_broadcasts(settings, monkeypatch):
+    """Joins behave as they do when every table is large."""
+    settings({"spark.sql.autoBroadcastJoinThreshold": "-1"})
+    monkeypatch.setattr("gaugeline.operators.lookup.BROADCAST_BYTES", -1)
+
+
 @pytest.fixture(scope="session")
 def sample_data():
     return os.path.join(os.environ["TEST_DATA_DIR"], "sf0.01")

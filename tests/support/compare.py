@@ -1,13 +1,13 @@
 """Comparing results row by row, in any order."""
 
 import math
-from collections.abc import Iterable
+from collections.abc import Callable, Iterable
 
 import duckdb
 import pyarrow as pa
 from pyspark.sql import DataFrame
 
-from gaugeline.plain_sql import expand
+from gaugeline.plain_sql import expand, plain_sql
 from gaugeline.sources.datasets import SCHEMAS, dataset_path
 
 
@@ -24,6 +24,13 @@ def select(data_dir: str, sql: str) -> list[tuple]:
     return rows_of(run_sql(data_dir, expand(sql)))
 
 
+def assert_matches_sql(result: DataFrame, query: Callable, data_dir: str) -> None:
+    """`result` has the columns and rows that the plain SQL of `query` gives on a data folder."""
+    expected = run_sql(data_dir, plain_sql(query))
+    assert result.columns == expected.column_names
+    assert_same_rows(result, expected)
+
+
 def rows_of(result: DataFrame | pa.Table | Iterable[tuple]) -> list[tuple]:
     if isinstance(result, DataFrame):
         result = result.toArrow()
@@ -42,10 +49,12 @@ def assert_same_rows(actual, expected, tolerance: float = 1e-9) -> None:
 
 def _sort_key(row: tuple) -> tuple:
     exact = [repr(value) if value is None else str(value) for value in row if not isinstance(value, float)]
-    return exact, [(True, 0.0) if math.isnan(value) else (False, value) for value in row if isinstance(value, float)]
+    doubles = [(True, 0.0) if math.isnan(value) else (False, value) for value in row if isinstance(value, float)]
+    return exact, doubles
 
 
 def _close(got, wanted, tolerance: float) -> bool:
     if isinstance(got, float) and isinstance(wanted, float):
-        return math.isnan(got) and math.isnan(wanted) or math.isclose(got, wanted, rel_tol=tolerance, abs_tol=tolerance)
+        both_nan = math.isnan(got) and math.isnan(wanted)
+        return both_nan or math.isclose(got, wanted, rel_tol=tolerance, abs_tol=tolerance)
     return got == wanted

@@ -4,13 +4,14 @@ import json
 import math
 import random
 import struct
+from collections.abc import Iterator
 from datetime import UTC, date, datetime, timedelta
 from pathlib import Path
 
 import pyarrow as pa
 import pyarrow.parquet as pq
 
-from gaugeline.schemas import RECORD_FIELDS
+from gaugeline.schemas import MEANS, RECORD_FIELDS
 from gaugeline.sources.datasets import SCHEMAS, dataset_path
 
 ORDER = (
@@ -41,14 +42,18 @@ POSITIONS = {
     "Ice 2": (89.9, -170.0),
     "On Node": (0.5, -0.5),
 }
-ODD_LOCATIONS = ["KÖLN", "Köln", " Köln\t", "", " ", "NA", "\\N", "0-X", "X", "-X", "a😀", "a￮", "L" * 600]
+ODD_LOCATIONS = [
+    *("KÖLN", "Ko\N{COMBINING DIAERESIS}ln", " Köln\t", "", " ", "NA", "\\N"),
+    *("0-X", "X", "-X", "a😀", "a\uffee", "L" * 600),
+]
 ODD_DAYS = [
     *("", " ", "20", "20-0", "\\N", "day", "2021-02-29", "2020-13-01", "0000-01-01", "2020-1-5", " 2020-01-05"),
-    *("2020-01-5 ", "2020-01-05T", "２０２０-01-05", "😀😀😀😀😀", "0001-03-05", "1582-10-10", "9999-12-31", "1969-12-31"),
+    *("2020-01-5 ", "2020-01-05T", "２０２０-01-05", "😀😀😀😀😀"),
+    *("0001-03-05", "1582-10-10", "9999-12-31", "1969-12-31"),
 ]
 ODD_NUMBERS = [
     *("NA", " NA ", "na", "", "nan", "inf", "NaN", "-NaN", "Infinity", "-Infinity", "infinity", "1.5d", "2F", "7."),
-    *(".5", "1e2", "0x1p3", "0x1.8p1d", "0x10", "+-1", "２", "3 ", "\t4 ", "-0", "1.50", "\\N", "1_0", '"1"', "."),
+    *(".5", "1e2", "0x1p3", "0x1.8p1d", "0x10", "+-1", "２", "3\xa0", "\t4 ", "-0", "1.50", "\\N", "1_0", '"1"', "."),
 ]
 ODD_VALUES = [None, None, math.nan, math.inf, -math.inf, -999.0, 9999.9, -90.0, 60.0, 60.1, -0.0, -0.1, 1.0, 2000.0]
 
@@ -63,6 +68,19 @@ def write_rows(path: str | Path, columns: str, rows: list[tuple]) -> None:
     pq.write_table(pa.Table.from_pylist(named, schema), path)
 
 
+def write_text_files(folder: Path, **files: list[str]) -> str:
+    """A text folder with a file `<name>.csv` for each list of lines."""
+    folder.mkdir(exist_ok=True)
+    for name, lines in files.items():
+        (folder / f"{name}.csv").write_text("".join(f"{line}\n" for line in lines), encoding="utf-8")
+    return str(folder)
+
+
+def numbered_messages(values: list[str | None], first_offset: int = 0, topic: str = "feed") -> list[tuple]:
+    """Messages of one partition, all sent at the same time."""
+    return [(topic, 0, offset, None, value, instant(2024)) for offset, value in enumerate(values, first_offset)]
+
+
 def write_data_folder(folder: Path, **datasets: list[tuple]) -> str:
     """A data folder with the given rows, in which all other datasets are empty."""
     folder.mkdir(exist_ok=True)
@@ -95,14 +113,13 @@ def _sometimes(rng: random.Random, share: float, odd: list, usual):
 
 
 def _line(rng: random.Random) -> str:
-    fields = [
-        _sometimes(rng, 0.25, ODD_DAYS, f"{rng.choice([2020, 2023])}-01-{rng.randint(1, 9):02}"),
-        _sometimes(rng, 0.3, ODD_LOCATIONS, rng.choice([CITY, CITY, "Twin", "Dock"])),
-        *(_sometimes(rng, 0.1, ODD_NUMBERS, rng.choice(["0", "1.5", "-95", "70"])) for _ in range(rng.choice([3, 3, 5, 7]))),
-    ]
+    day = _sometimes(rng, 0.25, ODD_DAYS, f"{rng.choice([2020, 2023])}-01-{rng.randint(1, 9):02}")
+    location = _sometimes(rng, 0.3, ODD_LOCATIONS, rng.choice([CITY, CITY, "Twin", "Dock"]))
+    numbers = [_sometimes(rng, 0.1, ODD_NUMBERS, rng.choice(["0", "1.5", "-95", "70"])) for _ in range(7)]
+    fields = [day, location, *numbers[: rng.choice([3, 3, 5, 7])]]
     corrupted = [
         *("", " \t", ",,,,", ",".join(fields[:3]), ";".join(fields).replace(".", ","), "\t".join(fields)),
-        *(",".join(f'"{field}"' for field in fields), f'{fields[0]},"Dock, East",1,2,3', f'{fields[0]},Dock,1,2,"3'),
+        *(",".join(f'"{field}"' for field in fields), f'{day},"Dock, East",1,2,3', f'{day},Dock,1,2,"3'),
         *("20,0-X,1,2,3", "20-0,X,4,5,6"),
     ]
     return _sometimes(rng, 0.15, corrupted, ",".join(fields))
@@ -110,11 +127,14 @@ def _line(rng: random.Random) -> str:
 
 def _files(rng: random.Random) -> tuple[list[tuple], list[tuple]]:
     headers = ["day,site,a,b,c", "day,site,a,b,c,wind,sun", "day,site,a,b,c,sun,sun,,5", " day,site,a,b,c,fog", "day"]
-    contents = [[rng.choice(headers)] * (size % 3) + [_line(rng) for _ in range(size)] for size in (1, 3, 40, 61, 92, 700)]
+    contents = [
+        [rng.choice(headers)] * (size % 3) + [_line(rng) for _ in range(size)] for size in (1, 3, 40, 61, 92, 700)
+    ]
     contents += [[header, *(_line(rng) for _ in range(30)), header] for header in headers]
     original = contents[3]
-    contents += [original, original, original, original[::-1], ["a", "a", "b"], ["c", "c", "b"], ["day"], ["day"], [], []]
-    contents.append(["﻿2020-01-01,Dock,1,2,3"] * 300)
+    contents += [original, original, original, original[::-1]]
+    contents += [["a", "a", "b"], ["c", "c", "b"], ["day"], ["day"], [], []]
+    contents.append(["\N{BYTE ORDER MARK}2020-01-01,Dock,1,2,3"] * 300)
 
     lines, files = [], []
     for number, content in enumerate(contents):
@@ -122,13 +142,16 @@ def _files(rng: random.Random) -> tuple[list[tuple], list[tuple]]:
         line_numbers = sorted(rng.sample(range(-5, 2**40 if number % 2 else 800), len(content)))
         lines += [(file_id, line_no, text) for line_no, text in zip(line_numbers, content, strict=True)]
         if number % 10 != 2:
-            files.append((file_id, f"{number % 9}.csv", instant(rng.choice([2021, 2022]), microseconds=rng.choice([-1, 0]))))
+            arrived_at = instant(rng.choice([2021, 2022]), microseconds=rng.choice([-1, 0]))
+            files.append((file_id, f"{number % 9}.csv", arrived_at))
     return lines, files
 
 
 def _messages(rng: random.Random) -> list[tuple]:
+    partitions = [("test2", 0, 0, 900), ("test2", 1, 0, 300), ("test2", 7, 2**40, 60)]
+    partitions += [("Test2", 0, 5, 20), ("é/=%", 0, 0, 9), ("", 3, 1, 9)]
     messages = []
-    for topic, partition, offset, size in [("test2", 0, 0, 900), ("test2", 1, 0, 300), ("test2", 7, 2**40, 60), ("Test2", 0, 5, 20), ("é/=%", 0, 0, 9), ("", 3, 1, 9)]:
+    for topic, partition, offset, size in partitions:
         for number in range(size):
             offset += _sometimes(rng, 0.05, [2, 3, 100], 1)
             sound = f"2020-01-0{number % 4 + 1},Dock,1,{rng.choice(['2', 'NA'])},3"
@@ -139,69 +162,82 @@ def _messages(rng: random.Random) -> list[tuple]:
     return messages
 
 
+def _series(rng: random.Random, number: int, location: str) -> Iterator[tuple]:
+    """A station's years of readings, with warm spells, outages, corrections and late arrivals."""
+    first = date(2021, 1, 1) + timedelta(days=110 * number)
+    for age in range((date(2024, 2, 10) - first).days):
+        day = first + timedelta(days=age)
+        warmth = number + 8 * math.sin(day.toordinal() / 58.1) + 5 * (age % 40 < 4)
+        for _ in range(0 if age % 97 < number else rng.choice([0] + [1] * 50 + [2, 3])):
+            measured = [warmth - rng.uniform(0, 9), warmth + rng.gauss(0, 3), rng.choice([0] * 9 + [0.9, 1, 12.5])]
+            metrics = [_sometimes(rng, 0.015, ODD_VALUES, round(value, 1)) for value in measured]
+            delay, jitter = _sometimes(rng, 0.03, [-2, 0, 3, 32, 400], 1), _sometimes(rng, 0.1, [-1, 1], 0)
+            received_at = instant(day.year, day.month, day.day, days=delay, microseconds=jitter)
+            yield day.isoformat(), location, *metrics, received_at
+
+
 def _readings(rng: random.Random) -> list[tuple]:
-    rows = []
-    for number, location in enumerate(POSITIONS):
-        first = date(2021, 1, 1) + timedelta(days=110 * number)
-        for age in range((date(2024, 2, 10) - first).days):
-            day = first + timedelta(days=age)
-            warmth = number + 8 * math.sin(day.toordinal() / 58.1) + 5 * (age % 40 < 4)
-            for _ in range(0 if age % 97 < number else rng.choice([0] + [1] * 50 + [2, 3])):
-                metrics = [warmth - rng.uniform(0, 9), warmth + rng.gauss(0, 3), rng.choice([0] * 9 + [0.9, 1, 12.5])]
-                delay = _sometimes(rng, 0.03, [-2, 0, 3, 32, 400], 1)
-                received = instant(day.year, day.month, day.day, days=delay, microseconds=_sometimes(rng, 0.1, [-1, 1], 0))
-                rows.append((day.isoformat(), location, *(_sometimes(rng, 0.015, ODD_VALUES, round(m, 1)) for m in metrics), received))
+    rows = [row for number, location in enumerate(POSITIONS) for row in _series(rng, number, location)]
+    gauges = [(1.0, 2.0, 0.0), (1.0, 2.0, -0.0), (1.0, math.nan, 0.0), (None, 2.0, 0.0), (None, None, None)]
     for _ in range(1500):
-        metrics = rng.choice([(1.0, 2.0, 0.0), (1.0, 2.0, -0.0), (1.0, math.nan, 0.0), (None, 2.0, 0.0), (None,) * 3])
-        rows.append(("2023-12-31", CITY, *metrics, instant(2024, hours=rng.randint(-3, 3))))
+        rows.append(("2023-12-31", CITY, *rng.choice(gauges), instant(2024, hours=rng.randint(-3, 3))))
     for _ in range(400):
         metrics = [_sometimes(rng, 0.3, ODD_VALUES, 5.0) for _ in range(3)]
         day, location = rng.choice([*ODD_DAYS, None, "2022-05-05"]), rng.choice([*ODD_LOCATIONS, None, CITY])
-        rows.append((day, location, *metrics, instant(rng.choice([2023, 2024]), 2, 1, microseconds=rng.choice([-1, 0]))))
+        received_at = instant(rng.choice([2023, 2024]), 2, 1, microseconds=rng.choice([-1, 0]))
+        rows.append((day, location, *metrics, received_at))
     ids = rng.sample(range(-(2**61), 2**61), len(rows))
     readings = [(reading_id, *row) for reading_id, row in zip(ids, rows, strict=True)]
     return readings + rng.sample(readings, 300) + readings[:1] * 200
 
 
 def _cells(rng: random.Random) -> list[tuple]:
+    row_keys = ["", *(f"{year}-01-{day:02}" for year in (2014, 2016, 2022) for day in range(1, 10))]
+    corrupted = [b"", b"\xff\xfe", b"\xed\xa0\x80", b"\xc0\x80", b"\xff" * 8, b"123456789"]
     cells = []
     for put_id in range(400):
-        row_key, written = rng.choice(["", *(f"2016-01-{day:02}" for day in range(1, 30))]), instant(2016, hours=rng.randint(0, 5))
+        row_key, written_at = rng.choice(row_keys), instant(2016, hours=rng.randint(0, 5))
         numbers = [struct.pack(">d", rng.choice([*ODD_VALUES[2:], 5e-324, 1.7e308, rng.random()])) for _ in range(3)]
-        values = [row_key.encode(), rng.choice([CITY, "", " X"]).encode(), *numbers, b"note"]
+        values = [row_key.encode(), rng.choice([CITY, "", "X", " X"]).encode(), *numbers, b"note"]
         for qualifier, value in zip((*RECORD_FIELDS, "Date"), values, strict=True):
-            value = _sometimes(rng, 0.08, [b"", b"\xff\xfe", b"\xed\xa0\x80", b"\xc0\x80", b"\xff" * 8, b"123456789"], value)
-            cell = (put_id, _sometimes(rng, 0.02, ["other"], row_key), _sometimes(rng, 0.03, ["Info"], "info"), qualifier, value, written)
+            address = (_sometimes(rng, 0.02, ["other"], row_key), _sometimes(rng, 0.03, ["Info"], "info"), qualifier)
+            cell = (put_id, *address, _sometimes(rng, 0.08, corrupted, value), written_at)
             cells += [cell] * _sometimes(rng, 0.1, [0, 2], 1)
     return cells
 
 
 def _documents(rng: random.Random) -> list[tuple]:
+    odd_means = [-2.5, 1e-30, 1e300, 10**25, "1.5", "NaN", None, True, [1]]
     documents = []
     for number in range(500):
         fields = {
             "year": _sometimes(rng, 0.15, [2010, None, "", ["2010"]], str(rng.randint(2010, 2014))),
             "location": _sometimes(rng, 0.1, [None, 7, {"name": "X"}, True], rng.choice(ODD_LOCATIONS)),
-            **{f"avg_{name}": rng.choice([1, -2.5, 1e-30, 1e300, 10**25, rng.random(), "1.5", "NaN", None, True, [1]]) for name in RECORD_FIELDS[2:]},
+            **{mean: _sometimes(rng, 0.4, odd_means, rng.choice([1, rng.random()])) for mean in MEANS},
             "Year": "1999",
             "extra": {"year": "1888"},
         }
-        text = json.dumps(dict(rng.sample(list(fields.items()), rng.choice([6, 7]))), ensure_ascii=number % 2, indent=rng.choice([None, 1]))
-        corrupted = ["", "null", f"[{text}]", text[:-1], text[:20], f"{text} x", f"{text},{text}", f"{text}]", text.replace('"', "'")]
-        documents.append((f"{rng.choice('aZ😀￮')}{number}", instant(2016, days=rng.randint(0, 1)), _sometimes(rng, 0.2, corrupted, f" {text}\n")))
+        kept = dict(rng.sample(list(fields.items()), rng.choice([6, 7])))
+        text = json.dumps(kept, ensure_ascii=number % 2, indent=rng.choice([None, 1]))
+        corrupted = ["", "null", f"[{text}]", text[:-1], text[:20], text.replace('"', "'")]
+        corrupted += [f"{text} x", f"{text},{text}", f"{text}]"]
+        doc_key = rng.choice("aZ😀\uffee") + str(number)
+        indexed_at = instant(2016, days=rng.randint(0, 1))
+        documents.append((doc_key, indexed_at, _sometimes(rng, 0.2, corrupted, f" {text}\n")))
     return documents
 
 
 def _stations(rng: random.Random) -> list[tuple]:
     positions = {**POSITIONS, "X": (-999.0, 0.0), "NA": (None, 1.0), "": (math.nan, 1.0), "Silent": (-20.0, 180.0)}
-    return [(name, rng.choice(["North", "north", "unknown", "", None]), *position, 10.0) for name, position in positions.items()]
+    districts = ["North", "north", "unknown", "", None]
+    return [(name, rng.choice(districts), *position, 10.0) for name, position in positions.items()]
 
 
 def _orders() -> list[tuple]:
     return [
-        (2**63 - 1, -(2**63), " o\r\n 😀\x00", math.nan, datetime(2021, 3, 14, 2, 30, 0, 1), ""),
+        (2**63 - 1, -(2**63), " o\r\n\N{LINE SEPARATOR}😀\x00", math.nan, datetime(2021, 3, 14, 2, 30, 0, 1), ""),
         (0, None, None, None, None, None),
         (1, 2**53 + 1, "NaN", -math.inf, datetime(1, 1, 1), 'null "quoted" \\'),
-        (2, 0, "F", 5e-324, datetime(9999, 12, 31, 23, 59, 59, 999999), "﻿"),
+        (2, 0, "F", 5e-324, datetime(9999, 12, 31, 23, 59, 59, 999999), "\N{BYTE ORDER MARK}"),
         (3, 0, "F", 0.1 + 0.2, datetime(1582, 10, 10), "x"),
     ]
