@@ -1,24 +1,35 @@
-"""Last write wins."""
+"""Reducing rows to one per key. Every task reduces its own rows before the shuffle, so no key is hot."""
 
-from collections.abc import Sequence
+from collections.abc import Mapping, Sequence
 
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 
-def latest_per_key(
-    rows: DataFrame, keys: Sequence[str], order: Sequence[str], totals: Sequence[str] = ()
+def latest_per_key(rows: DataFrame, keys: Sequence[str], order: Sequence[str]) -> DataFrame:
+    """Each key's greatest row by `order`.
+
+    Spark plans the filter on the first row as a partial `WindowGroupLimit` below the shuffle.
+    """
+    recency = F.row_number().over(Window.partitionBy(*keys).orderBy(*map(F.desc, order)))
+    return rows.withColumn("recency", recency).where("recency = 1").drop("recency")
+
+
+def merge_per_key(
+    rows: DataFrame, keys: Sequence[str], combine: Mapping[str, str], order: Sequence[str] = ()
 ) -> DataFrame:
-    """One row per key: the greatest by `order`, with the `totals` columns summed over all its rows.
+    """One row per key, in a form that can be merged again with other such rows.
 
-    Each task reduces a hot key to one row before the shuffle. With totals that is a partial aggregation.
-    Without, it is the faster partial `WindowGroupLimit` that Spark plans for a filter on the first row.
+    `combine` maps columns to the aggregate that is taken over all rows of the key: `sum`, `min` or `max`.
+    With an `order`, the other columns come from the key's greatest row; without one they are dropped.
     """
-    if not totals:
-        recency = F.row_number().over(Window.partitionBy(*keys).orderBy(*map(F.desc, order)))
-        return rows.withColumn("recency", recency).where("recency = 1").drop("recency")
+    if not combine:
+        return latest_per_key(rows, keys, order)
+
+    combined = [F.call_function(aggregate, column).alias(column) for column, aggregate in combine.items()]
+    if not order:
+        return rows.groupBy(*keys).agg(*combined)
 
-    carried = [column for column in rows.columns if column not in (*keys, *order, *totals)]
+    carried = [column for column in rows.columns if column not in (*keys, *order, *combine)]
     latest = F.max(F.struct(*order, *carried)).alias("latest")
-    sums = [F.sum(column).alias(column) for column in totals]
-    return rows.groupBy(*keys).agg(latest, *sums).select(*keys, "latest.*", *totals)
+    return rows.groupBy(*keys).agg(latest, *combined).select(*keys, "latest.*", *combine)

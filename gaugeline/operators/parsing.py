@@ -16,6 +16,9 @@ from gaugeline.schemas import METRICS, RECORD_FIELDS
 FIELD_COUNT = len(RECORD_FIELDS)
 METRIC_POSITIONS = {metric: RECORD_FIELDS.index(metric) for metric in METRICS}
 
+# The form of nearly all records: a date that begins with a digit, a location and three plain decimals.
+_PLAIN_RECORD = r"\A[0-9][^,]*+,[^,]*+(?:,-?[0-9]++\.?[0-9]*+){3}(?:,|\z)"
+
 
 def scan_lines(lines: DataFrame, column: str = "line_text") -> DataFrame:
     """Add `d`, `location` and the metrics, read leniently. No line is dropped and none can fail."""
@@ -80,6 +83,6 @@ def dated_records(lines: DataFrame, column: str = "msg_value") -> DataFrame:
 
 
 def rejected_messages(messages: DataFrame) -> DataFrame:
-    """The bad messages, unchanged, each with its `reason`."""
-    parsed = parse_lines(messages)
+    """The bad messages, unchanged, each with its `reason`. Those that are plainly records are not parsed."""
+    parsed = parse_lines(messages.where(F.isnull("msg_value") | ~F.col("msg_value").rlike(_PLAIN_RECORD)))
     return parsed.select(*messages.columns, rejection_reason().alias("reason")).where("reason IS NOT NULL")

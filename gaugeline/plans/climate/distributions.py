@@ -47,7 +47,7 @@ def estimate_quantiles(readings: DataFrame) -> DataFrame:
         for metric in METRICS
     ]
     values = dated_readings(readings).withColumns(finite)
-    groups = values.groupBy(F.year("day").alias("year"), "location").agg(*sketches)
+    groups = values.groupBy("location", F.year("day").alias("year")).agg(*sketches)
     quantiles = [F.col("quantiles")[index].alias(name) for index, name in enumerate(QUANTILES)]
     with_values = one_row_per_metric(groups, METRICS).where("readings > 0")
     return with_values.select("year", "location", "metric", "readings", *quantiles)

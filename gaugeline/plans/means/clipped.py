@@ -2,11 +2,10 @@
 
 import math
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from gaugeline.functions.metrics import is_finite
-from gaugeline.operators.columns import one_row_per_metric
 from gaugeline.operators.series import dated_readings
 from gaugeline.operators.sliced_window import SLICE, SlicedWindow
 from gaugeline.schemas import TEMPERATURES
@@ -18,57 +17,59 @@ MAX_CLIPS = 5
 
 # Widens the limits, so that rounding never removes a value from a group whose values are all equal.
 _SLACK = 1e-9
-_GROUP = ["year", "location"]
+_GROUP = ["location", "year", "metric"]
 
 
 def clip_and_average(readings: DataFrame, deviations: float = DEVIATIONS, max_clips: int = MAX_CLIPS) -> DataFrame:
     """Average each temperature per year and location after repeatedly removing its outliers.
 
-    What remains of a group is always an interval, so a clip only narrows the group's limits. Each
-    joins the values to their limits and aggregates again; a heavy group is joined slice by slice.
+    What remains of a group is always an interval, so a clip only narrows the group's limits. The values are
+    packed into parcels once, and each clip joins one row of limits to each parcel.
     """
-    finite = [F.when(is_finite(metric), F.col(metric)).alias(f"{metric}_value") for metric in TEMPERATURES]
-    values = dated_readings(readings).select(F.year("day").alias("year"), "location", "reading_id", *finite)
-    values = materialize(SlicedWindow(_GROUP, ["reading_id"]).slice(values).drop("reading_id"), "temperatures")
-
-    slices = F.sequence(F.min(SLICE), F.max(SLICE)).alias("slices")
-    states = [_next_state(metric, deviations).alias(metric) for metric in TEMPERATURES]
-    groups = values.withColumns(dict.fromkeys(TEMPERATURES, _first_state())).groupBy(*_GROUP).agg(slices, *states)
+    parcels = materialize(_pack(readings), "temperatures")
+    groups = _measure(parcels.withColumns({"low": F.lit(-math.inf), "high": F.lit(math.inf), "clips": F.lit(0)}))
     for _ in range(max_clips):
-        limits = groups.select(*_GROUP, F.explode("slices").alias(SLICE), *TEMPERATURES)
-        groups = values.join(limits, [*_GROUP, SLICE]).groupBy(*_GROUP).agg(slices, *states)
-
-    return (
-        one_row_per_metric(groups.drop("slices"), TEMPERATURES)
-        .where("total > 0")
-        .selectExpr(*_GROUP, "metric", "kept", "total - kept AS removed", "clips AS rounds", "mean AS avg_value")
+        # The parcels must be the streamed side, or the few tasks that hold the limits would do all the work.
+        groups = _measure(parcels.join(_narrow(groups, deviations).hint("shuffle_hash"), [*_GROUP, SLICE]))
+    return groups.selectExpr(
+        "year", "location", "metric", "kept", "total - kept AS removed", "clips AS rounds", "mean AS avg_value"
     )
 
 
-def _first_state() -> Column:
-    """A group before its first clip: without limits, and not yet counted."""
-    return F.struct(
-        F.lit(-math.inf).alias("low"),
-        F.lit(math.inf).alias("high"),
-        F.lit(None).cast("long").alias("kept"),
-        F.lit(0).alias("clips"),
+def _pack(readings: DataFrame) -> DataFrame:
+    """The finite `values` in parcels: one for an ordinary group, and one per slice for a heavy group."""
+    years = dated_readings(readings).select("location", F.year("day").alias("year"), "reading_id", *TEMPERATURES)
+    lists = [F.collect_list(F.when(is_finite(metric), F.col(metric))).alias(metric) for metric in TEMPERATURES]
+    keys = ["location", "year", SLICE]
+    sliced = SlicedWindow(["location", "year"], ["reading_id"]).slice(years)
+    return sliced.groupBy(*keys).agg(*lists).unpivot(keys, None, "metric", "values").where("size(values) > 0")
+
+
+def _measure(parcels: DataFrame) -> DataFrame:
+    """One row per group, with statistics of its values from `low` to `high`."""
+    return (
+        parcels.withColumn("value", F.explode("values"))
+        .withColumn("value", F.expr("if(value >= low AND value <= high, value, NULL)"))
+        .groupBy(*_GROUP, "low", "high", "clips")
+        .agg(
+            F.sequence(F.min(SLICE), F.max(SLICE)).alias("slices"),
+            F.count("*").alias("total"),
+            F.count("value").alias("kept"),
+            F.min("value").alias("least"),
+            F.max("value").alias("greatest"),
+            F.avg("value").alias("mean"),
+            F.stddev_pop("value").alias("deviation"),
+        )
     )
 
 
-def _next_state(metric: str, deviations: float) -> Column:
-    """The aggregate that measures a group's values within its present limits, and narrows the limits."""
-    value, state = F.col(f"{metric}_value"), F.col(metric)
-    kept = F.when((value >= state["low"]) & (value <= state["high"]), value)
-    count, mean, reach = F.count(kept), F.avg(kept), deviations * F.stddev_pop(kept) + _SLACK
+def _narrow(groups: DataFrame, deviations: float) -> DataFrame:
+    """Each parcel's limits after one more clip, which counts among the `clips` if it removes anything."""
+    mean, reach = F.col("mean"), deviations * F.col("deviation") + _SLACK
     # Values near the largest double can overflow into a NaN limit, which must not exclude anything.
-    low, high = F.nanvl(mean - reach, F.lit(-math.inf)), F.nanvl(mean + reach, F.lit(math.inf))
-    return F.struct(
-        F.greatest(F.first(state["low"]), low).alias("low"),
-        F.least(F.first(state["high"]), high).alias("high"),
-        count.alias("kept"),
-        (F.first(state["clips"]) + F.when(count < F.first(state["kept"]), 1).otherwise(0)).alias("clips"),
-        F.count(value).alias("total"),
-        mean.alias("mean"),
+    low, high = F.greatest("low", F.nanvl(mean - reach, "low")), F.least("high", F.nanvl(mean + reach, "high"))
+    return groups.withColumns({"low": low, "high": high}).selectExpr(
+        *_GROUP, f"explode(slices) AS {SLICE}", "low", "high", "clips + int(least < low OR greatest > high) AS clips"
     )
 
 

@@ -17,8 +17,7 @@ from gaugeline.workspace import checkpoint, new_folder, temporary_folder
 RUNNING_SUMS = Layout(
     f"year string, location string, lines bigint, {SUM_COLUMNS}, last_run int",
     keys=["year", "location"],
-    order=["last_run"],
-    totals=["lines", *SUMS],
+    combine={**dict.fromkeys(["lines", *SUMS], "sum"), "last_run": "max"},
 )
 
 _LOADS = "loads"

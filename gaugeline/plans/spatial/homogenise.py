@@ -131,7 +131,8 @@ def _clearest_step_per_series(differences: DataFrame, search: StepSearch) -> Dat
     in_time = Window.partitionBy(*_SERIES, "stretch").orderBy("month")
     before = in_time.rowsBetween(Window.unboundedPreceding, -1)
     whole = in_time.rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing)
-    splits = differences.where("difference IS NOT NULL").withColumns(
+    by_series = differences.where("difference IS NOT NULL").repartition(*_SERIES)
+    splits = by_series.withColumns(
         {
             "earlier": F.count("*").over(before),
             "earlier_total": F.sum("difference").over(before),
@@ -171,7 +172,8 @@ def _level(differences: DataFrame, new_steps: DataFrame) -> DataFrame:
     Older steps are measured afresh, since one that was still unknown has biased their size.
     """
     return (
-        differences.join(new_steps.select(*_SERIES, "step_month"), _SERIES, "left")
+        differences.repartition(*_SERIES)
+        .join(new_steps.select(*_SERIES, "step_month"), _SERIES, "left")
         .withColumn("stretch", F.expr("stretch + if(month >= step_month, 1, 0)"))
         .withColumn("level", F.avg("difference").over(Window.partitionBy(*_SERIES, "stretch")))
         .withColumn("last_level", F.max_by("level", "stretch").over(Window.partitionBy(*_SERIES)))

@@ -48,7 +48,7 @@ def _middle_changes(changes: DataFrame, links: DataFrame) -> DataFrame:
     everything = ascending.rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing)
     return (
         _parcels(changes)
-        .join(links, "other_site")
+        .join(links.hint("shuffle_hash"), "other_site")
         .repartition("site", "month")
         .sortWithinPartitions("site", "month")
         .select("site", "month", F.inline("parcel"))

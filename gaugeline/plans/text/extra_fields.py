@@ -6,55 +6,46 @@ from pyspark.sql import functions as F
 from gaugeline.functions.metrics import is_finite
 from gaugeline.functions.text import split_fields, to_number, year_prefix
 from gaugeline.operators.columns import with_computed_once
+from gaugeline.operators.lookup import Lookup
 from gaugeline.operators.parsing import FIELD_COUNT
 from gaugeline.sources.datasets import read_dataset
+from gaugeline.workspace import checkpoint
 
 # The first field of a header line.
 HEADER_MARK = "day"
 
 
 def mean_extra_fields(lines: DataFrame) -> DataFrame:
-    """Count and average the finite numbers per year, location and the name their file's header gives.
-
-    Values are summed by file and position before they meet the headers, so no line is shuffled and a
-    huge file weighs no more in the join than its groups do.
-    """
-    first_field = F.col("fields")[0]
-    extras = with_computed_once(_extra_fields(lines, "text"), value=to_number(F.col("text")))
-    sums = (
-        extras.where(is_finite("value"))
-        .groupBy(
-            "file_id",
-            "position",
-            year_prefix(first_field).alias("year"),
-            F.col("fields")[1].alias("location"),
-            # A header may give a column a number for a name, so lines like headers are summed apart.
-            F.when(first_field == HEADER_MARK, F.col("line_no")).alias("header_like_no"),
+    """Count and average the finite numbers per year, location and the name their file's header gives."""
+    headers = Lookup(checkpoint(_headers(lines)), ["file_id"])
+    extras = (
+        headers.join(lines, spread_by=["line_no"])
+        .where("line_no > header_no")
+        .withColumn("fields", split_fields("line_text"))
+        .select(
+            year_prefix(F.get("fields", 0)).alias("year"),
+            F.get("fields", 1).alias("location"),
+            "fields",
+            F.posexplode("extra_names").alias("position", "field_name"),
         )
-        .agg(F.count("*").alias("count"), F.sum("value").alias("total"))
     )
     return (
-        sums.join(_header_names(lines), ["file_id", "position"])
-        .where("header_like_no IS DISTINCT FROM header_no")
+        with_computed_once(extras, value=to_number(F.get("fields", F.col("position") + FIELD_COUNT)))
+        .where(is_finite("value"))
         .groupBy("year", "location", "field_name")
-        .agg(F.sum("count").alias("value_count"), (F.sum("total") / F.sum("count")).alias("avg_value"))
+        .agg(F.count("*").alias("value_count"), F.avg("value").alias("avg_value"))
     )
 
 
-def _extra_fields(lines: DataFrame, name: str) -> DataFrame:
-    """One row per field beyond the fifth, with its `position` among those."""
-    beyond = split_fields(F.get("fields", FIELD_COUNT))
-    return lines.withColumn("fields", split_fields("line_text", FIELD_COUNT)).select(
-        "file_id", "line_no", "fields", F.posexplode(beyond).alias("position", name)
-    )
-
-
-def _header_names(lines: DataFrame) -> DataFrame:
-    """Each file's `field_name` by `position`, and the number of the line that is its header."""
+def _headers(lines: DataFrame) -> DataFrame:
+    """For each file whose header has `extra_names` beyond the fifth: those, and the header's line number."""
     first_lines = lines.groupBy("file_id").agg(F.min("line_no").alias("line_no"))
-    header_like = lines.where(F.col("line_text").startswith(f"{HEADER_MARK},"))
-    headers = header_like.join(first_lines, ["file_id", "line_no"], "semi")
-    return _extra_fields(headers, "field_name").selectExpr("file_id", "position", "field_name", "line_no AS header_no")
+    beyond = F.get(split_fields("line_text", FIELD_COUNT), FIELD_COUNT)
+    return (
+        lines.where(F.col("line_text").startswith(f"{HEADER_MARK},") & beyond.isNotNull())
+        .join(first_lines, ["file_id", "line_no"], "semi")
+        .select("file_id", F.col("line_no").alias("header_no"), split_fields(beyond).alias("extra_names"))
+    )
 
 
 def extra_fields_by_header(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -20,7 +20,7 @@ REKEYED = Layout(
     f"{RECORD_COLUMNS}, put_id bigint, versions bigint",
     keys=["date", "location"],
     order=["put_id"],
-    totals=["versions"],
+    combine={"versions": "sum"},
 )
 BROKEN_WRITES = Layout(
     "put_id bigint, row_key string, location binary, min_temp binary, max_temp binary, rainfall binary"

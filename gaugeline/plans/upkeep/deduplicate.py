@@ -4,7 +4,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from gaugeline.operators.columns import with_computed_once
-from gaugeline.operators.latest import latest_per_key
+from gaugeline.operators.latest import merge_per_key
 from gaugeline.schemas import INDEX_DOCUMENT, MEAN_COLUMNS, MEANS
 from gaugeline.sources.datasets import read_dataset
 from gaugeline.stores.table import Layout, Table
@@ -50,7 +50,7 @@ def deduplicate_index(documents: DataFrame, target: str) -> Table:
 
     usable = parsed.where(~unusable).drop("doc_json").withColumn("copies", F.lit(1))
     index = Table(spark, f"{target}/index", KEPT_DOCUMENTS)
-    index.replace(latest_per_key(usable, _KEY, DOCUMENT_ORDER, totals=["copies"]))
+    index.replace(merge_per_key(usable, _KEY, {"copies": "sum"}, DOCUMENT_ORDER))
     return index
 
 

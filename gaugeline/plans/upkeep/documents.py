@@ -14,7 +14,7 @@ from gaugeline.workspace import new_folder
 MEANS_BY_ID = Layout(
     f"doc_id string, year string, location string, {MEAN_COLUMNS}, revision int",
     keys=["doc_id"],
-    totals=["revision"],
+    combine={"revision": "sum"},
     file_format="json",
 )
 

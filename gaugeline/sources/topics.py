@@ -13,8 +13,10 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamReader
 
 from gaugeline.files import FileSystem
+from gaugeline.operators.lookup import Lookup
 from gaugeline.schemas import MESSAGE, MESSAGE_ID
 from gaugeline.sources.datasets import dataset_path, default_batch_bytes, stream_parquet
+from gaugeline.workspace import checkpoint
 
 # The topic that stations send to.
 RAW_FEED = "test2"
@@ -57,9 +59,9 @@ class FolderTopic:
     def send(self, messages: DataFrame) -> None:
         if FileSystem(self.spark, self.path).exists(self.path):
             ends = self.read().groupBy("msg_partition").agg((F.max("msg_offset") + 1).alias("end_offset"))
-            continued = F.col("msg_offset") + F.zeroifnull("end_offset")
-            messages = messages.join(ends, "msg_partition", "left").withColumn("msg_offset", continued)
-        self.add_segment(messages.drop("end_offset").withColumn("msg_time", F.current_timestamp()))
+            placed = Lookup(checkpoint(ends), ["msg_partition"]).join(messages, spread_by=["msg_offset"], how="left")
+            messages = placed.withColumn("msg_offset", F.expr("msg_offset + zeroifnull(end_offset)")).drop("end_offset")
+        self.add_segment(messages.withColumn("msg_time", F.current_timestamp()))
 
     def add_segment(self, messages: DataFrame, segment: str | None = None) -> int:
         """Add messages that keep their offsets and times, all at once. Returns the bytes written."""

@@ -7,15 +7,15 @@ only commits a shorter list of parts: no file is ever deleted or overwritten.
 
 import json
 import uuid
-from collections.abc import Sequence
-from dataclasses import asdict, dataclass
+from collections.abc import Mapping, Sequence
+from dataclasses import asdict, dataclass, field
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from gaugeline.files import FileSystem
-from gaugeline.operators.latest import latest_per_key
+from gaugeline.operators.latest import merge_per_key
 from gaugeline.stores.commit_log import Commit, CommitLog
 
 MAX_PARTS = 24
@@ -35,15 +35,15 @@ _READ_OPTIONS = {"json": {"mode": "FAILFAST"}}
 class Layout:
     """What a table holds.
 
-    Rows that share `keys` merge into one. The greatest by `order` wins, or without `order` the one
-    written last, and the `totals` columns add up. A winner that meets the SQL condition
-    `deleted_when` removes its key. A table without keys keeps every row.
+    Rows that share `keys` merge into one. The columns in `combine` become their `sum`, `min` or `max`. For the
+    others the greatest row by `order` wins, or without `order` the one written last. A winner that meets the
+    SQL condition `deleted_when` removes its key. A table without keys keeps every row.
     """
 
     columns: str
     keys: Sequence[str] = ()
     order: Sequence[str] = ()
-    totals: Sequence[str] = ()
+    combine: Mapping[str, str] = field(default_factory=dict)
     deleted_when: str | None = None
     partition_by: str | None = None
     file_format: str = "parquet"
@@ -107,9 +107,9 @@ class Table:
         self.append(self.merge(rows), batch)
 
     def merge(self, rows: DataFrame) -> DataFrame:
-        """Reduce rows to one per key by the layout's `order` and `totals`."""
+        """Reduce rows to one per key by the layout's `order` and `combine`."""
         layout = self.layout
-        return latest_per_key(rows.select(*self._schema.names), layout.keys, layout.order, layout.totals)
+        return merge_per_key(rows.select(*self._schema.names), layout.keys, layout.combine, layout.order)
 
     def replace(self, rows: DataFrame) -> None:
         """Make `rows` the whole table. Readers see the old rows until the new ones are complete."""
@@ -148,11 +148,11 @@ class Table:
             [f"{self.path}/{part}" for part in parts], basePath=self.path
         )
         if layout.keys and len(parts) > 1:
-            if layout.order:
+            if layout.order or {*layout.keys, *layout.combine} == set(self._schema.names):
                 rows = self.merge(rows)
             else:
                 numbered = rows.withColumn("part", F.substring_index("part", "-", 1).cast("long"))
-                rows = latest_per_key(numbered, layout.keys, ["part"], layout.totals)
+                rows = merge_per_key(numbered, layout.keys, layout.combine, order=["part"])
         return rows.to(self._schema)
 
     def _write(self, rows: DataFrame, base: Commit) -> list[str]:

@@ -4,43 +4,43 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
-from gaugeline.operators.parsing import is_record, parse_lines, rejection_reason
+from gaugeline.operators.parsing import records, rejected_messages
 from gaugeline.schemas import MESSAGE, MESSAGE_ID, MESSAGE_ID_COLUMNS, MESSAGE_ORDER, RECORD_COLUMNS, RECORD_FIELDS
 from gaugeline.sources.topics import RAW_FEED, FolderTopic, backfill, logged_topic
+from gaugeline.stores.connector import Sink
 from gaugeline.stores.table import Batch, Layout, Table
 from gaugeline.streaming.runner import EVERY_TWO_SECONDS, UNTIL_CAUGHT_UP, Trigger, start_batches
 from gaugeline.workspace import new_folder, temporary_folder
 
 _STORED_COLUMNS = f"{RECORD_COLUMNS}, {MESSAGE_ID_COLUMNS}, writes bigint"
+_COUNTED = {"writes": "sum"}
 
 # With the date alone for a key, all locations of a day share a row and only the last one survives.
-BY_DATE = Layout(f"row_key string, {_STORED_COLUMNS}", keys=["row_key"], order=MESSAGE_ORDER, totals=["writes"])
-BY_DATE_AND_LOCATION = Layout(_STORED_COLUMNS, keys=["date", "location"], order=MESSAGE_ORDER, totals=["writes"])
+BY_DATE = Layout(f"row_key string, {_STORED_COLUMNS}", keys=["row_key"], order=MESSAGE_ORDER, combine=_COUNTED)
+BY_DATE_AND_LOCATION = Layout(_STORED_COLUMNS, keys=["date", "location"], order=MESSAGE_ORDER, combine=_COUNTED)
 QUARANTINE = Layout(f"{MESSAGE}, reason string")
 
 
-def triage(messages: DataFrame) -> DataFrame:
-    """Parse messages and give the bad ones a `reason`. Only those keep their text."""
-    parsed = parse_lines(messages).withColumn("reason", rejection_reason())
-    return parsed.withColumn("msg_value", F.expr("if(reason IS NULL, NULL, msg_value)"))
-
-
 class Ingest:
     """Keeps `<folder>/weather`, and `<folder>/quarantine` for the messages that are malformed.
 
     Of a key's records the one with the greatest offset wins, not the one processed last, so the table
     does not depend on how the stream is cut into batches. Messages that lack a metric are dropped.
+
+    An outside store may `mirror` the table. It is sent each batch's last record per `row_key`, again if
+    the batch is retried, and it is never reset.
     """
 
-    def __init__(self, spark: SparkSession, folder: str, layout: Layout = BY_DATE):
+    def __init__(self, spark: SparkSession, folder: str, layout: Layout = BY_DATE, mirror: Sink | None = None):
         self.folder = folder
         self.table = Table(spark, f"{folder}/weather", layout)
         self.quarantine = Table(spark, f"{folder}/quarantine", QUARANTINE)
+        self.mirror = mirror
 
     def resume(self, messages: DataFrame, trigger: Trigger = EVERY_TWO_SECONDS) -> StreamingQuery:
         """Go on from the saved position, keeping the tables."""
         checkpoint = f"{self.folder}/checkpoint-{self.table.generation()}"
-        return start_batches(triage(messages), self._read_once, checkpoint, trigger)
+        return start_batches(messages, self.store_batch, checkpoint, trigger)
 
     def replay(self, messages: DataFrame, trigger: Trigger = EVERY_TWO_SECONDS) -> StreamingQuery:
         """Reset the tables, which also sets the position aside, and read the topic from its beginning."""
@@ -52,21 +52,22 @@ class Ingest:
         self.quarantine.reset()
         self.table.reset()
 
-    def store_batch(self, triaged: DataFrame, batch: Batch) -> None:
-        """Store one batch. Each table skips a batch that it already has, so a retry finishes the rest."""
-        self.quarantine.append(triaged.where("reason IS NOT NULL"), batch)
-        self.store_records(triaged, batch)
+    def store_batch(self, messages: DataFrame, batch: Batch) -> None:
+        """Store one batch. Each table skips a batch that it already has, so a retry finishes the rest.
+
+        The batch is read for each table, which costs less than caching it.
+        """
+        self.quarantine.append(rejected_messages(messages), batch)
+        self.store_records(messages, batch)
 
-    def store_records(self, triaged: DataFrame, batch: Batch) -> None:
+    def store_records(self, messages: DataFrame, batch: Batch) -> None:
         """Upsert the records among some messages. Each counts as one of its key's `writes`."""
-        self.table.upsert(triaged.where(is_record()).selectExpr("*", "date AS row_key", "1 AS writes"), batch)
-
-    def _read_once(self, triaged: DataFrame, batch: Batch) -> None:
-        triaged.persist()
-        try:
-            self.store_batch(triaged, batch)
-        finally:
-            triaged.unpersist()
+        rows = self.table.merge(records(messages).selectExpr("*", "date AS row_key", "1 AS writes"))
+        if self.mirror:
+            # No field can hold a comma, so different keys never read the same.
+            row_key = F.concat_ws(",", *self.table.layout.keys).alias("row_key")
+            self.mirror.append(rows.select(row_key, *RECORD_FIELDS))
+        self.table.append(rows, batch)
 
 
 def stream_ingest_by_date(spark: SparkSession, data_dir: str, topic: str = RAW_FEED) -> DataFrame:

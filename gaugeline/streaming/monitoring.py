@@ -4,6 +4,7 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from gaugeline.functions.days import utc_day
+from gaugeline.operators.latest import merge_per_key
 from gaugeline.operators.parsing import parse_lines
 from gaugeline.sources.datasets import stream_dataset
 from gaugeline.stores.table import Layout
@@ -15,6 +16,7 @@ SESSION_GAP_HOURS = 48
 
 _GAP_MICROS = SESSION_GAP_HOURS * 3_600_000_000
 _HEALTH_COUNTS = ("messages", "records", "missing", "malformed")
+_SPAN = {"first_at": "min", "last_at": "max", "deliveries": "sum"}
 
 
 class DailyHealth(TableJob):
@@ -49,42 +51,35 @@ class DailyHealth(TableJob):
 class ReportingSessions(TableJob):
     """Each location's unbroken periods of reporting, from a stream of readings in any order.
 
-    No session can end inside a slot of time as long as the gap, so the state is each slot's first and last
-    delivery, which tasks pre-aggregate. Slots are chained on reading, and a late row can join two sessions.
+    No session can end inside a slot of time as long as the gap, so a batch is reduced to each slot's first and
+    last delivery. The table merges those, and the stream needs no state of its own. Slots are chained on
+    reading, so a late row can join two sessions.
     """
 
     layout = Layout(
         "location string, slot bigint, first_at timestamp, last_at timestamp, deliveries bigint",
         keys=["slot", "location"],
+        combine=_SPAN,
     )
 
     def changes(self, stream: DataFrame) -> DataFrame:
-        slot = F.floor(F.unix_seconds("received_at") / (SESSION_GAP_HOURS * 3600))
-        return (
-            stream.where("location IS NOT NULL")
-            .groupBy(slot.alias("slot"), "location")
-            .agg(
-                F.min("received_at").alias("first_at"),
-                F.max("received_at").alias("last_at"),
-                F.count("*").alias("deliveries"),
-            )
+        return stream.where("location IS NOT NULL").selectExpr(
+            "location",
+            f"floor(unix_seconds(received_at) / {SESSION_GAP_HOURS * 3600}) AS slot",
+            "received_at AS first_at",
+            "received_at AS last_at",
+            "1 AS deliveries",
         )
 
+    def table_rows(self, changes: DataFrame) -> DataFrame:
+        return self.table.merge(changes)
+
     def read(self) -> DataFrame:
         in_time = Window.partitionBy("location").orderBy("slot")
         silence = F.unix_micros("first_at") - F.unix_micros(F.lag("last_at").over(in_time))
-        return (
-            self.table.read()
-            .withColumn("after_break", silence > _GAP_MICROS)
-            .withColumn("session", F.count_if("after_break").over(in_time))
-            .groupBy("location", "session")
-            .agg(
-                F.min("first_at").alias("first_at"),
-                F.max("last_at").alias("last_at"),
-                F.sum("deliveries").alias("deliveries"),
-            )
-            .drop("session")
-        )
+        slots = self.table.read().withColumn("after_break", silence > _GAP_MICROS)
+        numbered = slots.withColumn("session", F.count_if("after_break").over(in_time))
+        return merge_per_key(numbered, ["location", "session"], _SPAN).drop("session")
 
 
 def stream_daily_health(spark: SparkSession, data_dir: str) -> DataFrame:

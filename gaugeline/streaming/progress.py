@@ -6,7 +6,7 @@ import time
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from gaugeline.operators.parsing import is_record
+from gaugeline.operators.parsing import is_record, parse_lines, rejection_reason
 from gaugeline.schemas import MESSAGE
 from gaugeline.sources.topics import RAW_FEED, FolderTopic, backfill, logged_topic
 from gaugeline.stores.table import Batch, Layout, Table
@@ -34,16 +34,16 @@ class MonitoredIngest(Ingest):
         self.progress.reset()
         super().reset()
 
-    def store_batch(self, triaged: DataFrame, batch: Batch) -> None:
+    def store_batch(self, messages: DataFrame, batch: Batch) -> None:
         started = time.monotonic()
-        super().store_batch(triaged, batch)
+        super().store_batch(messages, batch)
         facts = {"batch_id": F.lit(batch.number), "duration_ms": F.lit(round(1000 * (time.monotonic() - started)))}
-        read = triaged.groupBy("msg_partition").agg(
+        read = parse_lines(messages).groupBy("msg_partition").agg(
             F.min("msg_offset").alias("first_offset"),
             F.max("msg_offset").alias("last_offset"),
             F.count("*").alias("messages"),
             F.count_if(is_record()).alias("rows_written"),
-            F.count("reason").alias("quarantined"),
+            F.count(rejection_reason()).alias("quarantined"),
         )
         partitions = read.join(self._topic_end.now(), "msg_partition", "right").fillna(0, _COUNTS)
         self.progress.append(partitions.withColumns(facts), batch)

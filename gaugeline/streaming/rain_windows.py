@@ -4,6 +4,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from gaugeline.functions.metrics import is_plausible
+from gaugeline.operators.latest import merge_per_key
 from gaugeline.operators.series import dated_readings
 from gaugeline.sources.datasets import read_dataset, stream_dataset
 from gaugeline.stores.table import Layout
@@ -13,6 +14,8 @@ from gaugeline.workspace import new_folder
 
 WINDOW_WEEKS = 4
 
+_RAIN_TOTALS = {"readings": "sum", "sum_rainfall": "sum", "max_rainfall": "max"}
+
 
 class DistrictRain(TableJob):
     """Rainfall per district in the four weeks from every Monday. A reading sent twice counts once.
@@ -24,8 +27,7 @@ class DistrictRain(TableJob):
     layout = Layout(
         "district string, week date, readings bigint, sum_rainfall double, max_rainfall double",
         keys=["week", "district"],
-        order=["max_rainfall"],
-        totals=["readings", "sum_rainfall"],
+        combine=_RAIN_TOTALS,
     )
 
     def __init__(self, spark: SparkSession, folder: str, stations: DataFrame):
@@ -38,26 +40,17 @@ class DistrictRain(TableJob):
 
     def table_rows(self, changes: DataFrame) -> DataFrame:
         singles = changes.selectExpr("*", "1 AS readings", "rainfall AS sum_rainfall", "rainfall AS max_rainfall")
-        by_location = _combine(singles, "location", "week")
-        return _combine(by_location.join(self.districts, "location"), "district", "week")
+        by_location = merge_per_key(singles, ["location", "week"], _RAIN_TOTALS)
+        return self.table.merge(by_location.join(self.districts, "location"))
 
     def read(self) -> DataFrame:
         starts = F.array(*(F.date_sub("week", 7 * back) for back in range(WINDOW_WEEKS)))
         weeks = self.table.read().withColumn("window_start", F.explode(starts))
-        return _combine(weeks, "district", "window_start").selectExpr(
+        return merge_per_key(weeks, ["district", "window_start"], _RAIN_TOTALS).selectExpr(
             "district", "window_start", "readings", "sum_rainfall / readings AS avg_rainfall", "max_rainfall"
         )
 
 
-def _combine(sums: DataFrame, *keys: str) -> DataFrame:
-    """Merge partial counts, sums and maxima of rainfall into one row per key."""
-    return sums.groupBy(*keys).agg(
-        F.sum("readings").alias("readings"),
-        F.sum("sum_rainfall").alias("sum_rainfall"),
-        F.max("max_rainfall").alias("max_rainfall"),
-    )
-
-
 def stream_district_rain_windows(spark: SparkSession, data_dir: str) -> DataFrame:
     """Follow each district's rainfall over sliding four-week windows as readings stream in.
 

@@ -6,6 +6,7 @@ from pyspark.errors import StreamingQueryException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from gaugeline.operators.parsing import rejected_messages
 from gaugeline.schemas import MESSAGE_ORDER
 from gaugeline.sources.datasets import read_dataset
 from gaugeline.sources.topics import Topic, logged_topic
@@ -45,15 +46,14 @@ class StrictIngest(Ingest):
                 raise
             raise self._stopped_at from None
 
-    def store_batch(self, triaged: DataFrame, batch: Batch) -> None:
-        bad = triaged.where("reason IS NOT NULL")
-        first_bad = bad.agg(F.min(F.struct(*MESSAGE_ORDER, "topic", "reason"))).first()[0]
+    def store_batch(self, messages: DataFrame, batch: Batch) -> None:
+        first_bad = rejected_messages(messages).select(*MESSAGE_ORDER, "topic", "reason").sort(*MESSAGE_ORDER).first()
         if first_bad is None:
-            self.store_records(triaged, batch)
+            self.store_records(messages, batch)
             return
         offset, partition, topic, reason = first_bad
         earlier = f"msg_offset < {offset} OR (msg_offset = {offset} AND msg_partition < {partition})"
-        self.store_records(triaged.where(earlier), batch)
+        self.store_records(messages.where(earlier), batch)
         self._stopped_at = MalformedMessage(topic, partition, offset, reason)
         raise self._stopped_at
 

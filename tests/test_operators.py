@@ -9,7 +9,7 @@ from pyspark.sql import Window
 from pyspark.sql import functions as F
 
 from gaugeline.functions.geo import EARTH_RADIUS_KM
-from gaugeline.operators.latest import latest_per_key
+from gaugeline.operators.latest import merge_per_key
 from gaugeline.operators.lookup import Lookup
 from gaugeline.operators.neighbours import neighbourhoods, placed_stations
 from gaugeline.operators.regression import fitted_line, least_squares
@@ -32,13 +32,13 @@ def largest_task(rows) -> int:
     return max(count for _, count in rows.groupBy(F.spark_partition_id()).count().collect())
 
 
-@pytest.mark.parametrize("totals", [[], ["count"]])
-def test_latest_per_key_keeps_the_whole_last_row(skewed, totals):
+@pytest.mark.parametrize("combine", [{}, {"count": "sum"}])
+def test_merging_keeps_the_whole_last_row(skewed, combine):
     latest, counts = {}, {}
     for key, *row in sorted(rows_of(skewed), key=lambda row: row[1:3]):
         latest[key], counts[key] = row, counts.get(key, 0) + 1
-    result = latest_per_key(skewed.withColumn("count", F.lit(1)), ["key"], ["major", "minor"], totals)
-    expected = [(key, *row, counts[key] if totals else 1) for key, row in latest.items()]
+    result = merge_per_key(skewed.withColumn("count", F.lit(1)), ["key"], combine, ["major", "minor"])
+    expected = [(key, *row, counts[key] if combine else 1) for key, row in latest.items()]
     assert_same_rows(result.select("key", "major", "minor", "value", "count"), expected)
 
 

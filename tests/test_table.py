@@ -13,8 +13,8 @@ from tests.support.compare import assert_same_rows
 from tests.support.faults import dying_at_commit
 
 COLUMNS = "key string, version int, writes bigint"
-LAST_WRITTEN = Layout(COLUMNS, keys=["key"], totals=["writes"])
-BY_VERSION = Layout(COLUMNS, keys=["key"], order=["version"], totals=["writes"])
+LAST_WRITTEN = Layout(COLUMNS, keys=["key"], combine={"writes": "sum"})
+BY_VERSION = Layout(COLUMNS, keys=["key"], order=["version"], combine={"writes": "sum"})
 
 
 @pytest.fixture
@@ -49,6 +49,15 @@ def test_without_an_order_the_last_write_wins(table_of, rows):
     assert_same_rows(table.read(), [("a", None, 2), ("b", 5, 1)])
 
 
+def test_columns_combine_over_all_writes_and_through_compaction(table_of, rows):
+    table = table_of(Layout(COLUMNS, keys=["key"], combine={"version": "min", "writes": "sum"}))
+    table.upsert(rows(("a", 5), ("a", 3), ("b", None)))
+    table.upsert(rows(("a", 4), ("b", 7)))
+    table.compact()
+    table.upsert(rows(("b", 6)))
+    assert_same_rows(table.read(), [("a", 3, 3), ("b", 6, 3)])
+
+
 def test_a_repeated_batch_has_no_effect(table_of, rows):
     for batch in [Batch("one", 0), Batch("one", 1), Batch("one", 1), Batch("one", 0), Batch("other", 0)]:
         table_of(BY_VERSION).upsert(rows(("a", 1)), batch)
