@@ -6,10 +6,10 @@ from pyspark.sql import DataFrame, SparkSession
 
 from gaugeline.plans.climate import distributions, spells, summaries
 from gaugeline.plans.means import archive as archive_means
-from gaugeline.plans.means import clipped, eras, incremental, restated
+from gaugeline.plans.means import cleaned, clipped, eras, incremental, restated
 from gaugeline.plans.means import publish as publish_means
 from gaugeline.plans.models import clusters, forecast, impute, network, rain, seasons
-from gaugeline.plans.readings import gaps, history, merge, spelling, validation
+from gaugeline.plans.readings import gaps, history, merge, repairs, spelling, validation
 from gaugeline.plans.spatial import districts, homogenise, map_grid, register, suspects
 from gaugeline.plans.text import extra_fields, file_quality, scan
 from gaugeline.plans.topics import contents, messages, publish, reconcile, repair
@@ -29,6 +29,7 @@ SUBJECTS: dict[str, tuple[Query, ...]] = {
         archive_means.means_by_level,
         restated.yearly_means_restated,
         clipped.clipped_yearly_means,
+        cleaned.yearly_means_cleaned,
         eras.yearly_means_all_eras,
     ),
     "Text folder": (
@@ -68,6 +69,7 @@ SUBJECTS: dict[str, tuple[Query, ...]] = {
     ),
     "Stores and indexes": (
         cells.records_to_store_cells,
+        cells.yearly_means_to_store_cells,
         cells.store_cells_to_rows,
         cells.store_rekey_by_date_location,
         documents.orders_to_documents,
@@ -76,6 +78,7 @@ SUBJECTS: dict[str, tuple[Query, ...]] = {
     ),
     "Care of the archive": (
         validation.reading_validation,
+        repairs.reading_repairs,
         merge.readings_merge,
         history.reading_version_history,
         spelling.location_spelling_variants,

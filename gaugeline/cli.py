@@ -12,18 +12,21 @@ from gaugeline.plans.means import publish as means
 from gaugeline.plans.text.scan import partition_by_year, summarise_years
 from gaugeline.plans.topics.contents import count_messages, export_topic
 from gaugeline.plans.topics.publish import location_key, publish_lines
+from gaugeline.plans.upkeep.cells import OBSERVATIONS_FAMILY
 from gaugeline.plans.upkeep.documents import copy_to_index
 from gaugeline.session import job_session
+from gaugeline.sources.datasets import read_archive, read_dataset, stream_dataset
 from gaugeline.sources.relational import read_jdbc_table
-from gaugeline.sources.text_folder import read_numbered_lines
+from gaugeline.sources.text_folder import external_table, read_numbered_lines
 from gaugeline.sources.topics import FolderTopic, KafkaTopic, Topic
-from gaugeline.stores.connector import elasticsearch_index, hbase_table
+from gaugeline.stores.connector import HBaseTable, elasticsearch_index
 from gaugeline.stores.table import Table
 from gaugeline.streaming.archive import TextArchive
-from gaugeline.streaming.conditions import CurrentConditions
+from gaugeline.streaming.conditions import CurrentConditions, RecordAlerts
 from gaugeline.streaming.ingest import BY_DATE, BY_DATE_AND_LOCATION, Ingest
-from gaugeline.streaming.means import YearlyMeans
-from gaugeline.streaming.monitoring import DailyHealth
+from gaugeline.streaming.means import CorrectedMonthlyMeans, YearlyMeans
+from gaugeline.streaming.monitoring import DailyHealth, ReportingSessions
+from gaugeline.streaming.rain_windows import DistrictRain
 from gaugeline.streaming.repeats import RepeatFilter
 from gaugeline.streaming.runner import EVERY_TWO_SECONDS, UNTIL_CAUGHT_UP, await_all
 from gaugeline.streaming.strict import MalformedMessage, StrictIngest
@@ -35,6 +38,7 @@ FOLLOWERS = {
     "drop-repeats": RepeatFilter,
     "yearly-means": YearlyMeans,
 }
+READING_FOLLOWERS = {"monthly-means": CorrectedMonthlyMeans, "reporting-sessions": ReportingSessions}
 
 _ARGUMENTS = {
     "input": "folder of text files with lines of date,location,min_temp,max_temp,rainfall",
@@ -42,6 +46,7 @@ _ARGUMENTS = {
     "index": "folder of a document index",
     "folder": "folder for the job's tables and its saved position",
     "topic": "name of the topic",
+    "data_dir": "folder of the Parquet datasets",
 }
 
 
@@ -66,6 +71,12 @@ def means_incremental(spark: SparkSession, args: Namespace) -> DataFrame:
     return incremental.load_new_files(spark, args.input, args.folder).read()
 
 
+def sql(spark: SparkSession, args: Namespace) -> DataFrame:
+    """Query a text folder as the table weather(d, location, min_temp, max_temp, rainfall)."""
+    with external_table(spark, args.input):
+        return spark.sql(args.statement)
+
+
 def split_by_year(spark: SparkSession, args: Namespace) -> DataFrame:
     """Convert a text folder to Parquet by year, replacing the years that it covers."""
     return summarise_years(partition_by_year(spark, args.input, args.folder).read())
@@ -90,10 +101,11 @@ def export(spark: SparkSession, args: Namespace) -> None:
 def ingest(spark: SparkSession, args: Namespace) -> None:
     """Stream a topic's records into a keyed table of observations."""
     topic, layout = _topic(spark, args), ROW_KEYS[args.key]
+    mirror = HBaseTable(args.hbase, OBSERVATIONS_FAMILY) if args.hbase else None
     if args.policy == "strict":
-        StrictIngest(spark, args.folder, layout).run(topic, args.trigger)
+        StrictIngest(spark, args.folder, layout, mirror).run(topic, args.trigger)
         return
-    job = Ingest(spark, args.folder, layout)
+    job = Ingest(spark, args.folder, layout, mirror)
     start = job.resume if args.policy == "resume" else job.replay
     start(topic.stream(), args.trigger).awaitTermination()
 
@@ -103,6 +115,24 @@ def follow(spark: SparkSession, args: Namespace) -> None:
     FOLLOWERS[args.job](spark, args.folder).start(_topic(spark, args).stream(), args.trigger).awaitTermination()
 
 
+def follow_readings(spark: SparkSession, args: Namespace) -> None:
+    """Keep a result current as files are added to the archive of readings."""
+    readings = stream_dataset(spark, args.data_dir, "weather_readings")
+    READING_FOLLOWERS[args.job](spark, args.folder).start(readings, args.trigger).awaitTermination()
+
+
+def follow_rain(spark: SparkSession, args: Namespace) -> None:
+    """Keep each district's weekly rainfall current as files are added to the archive of readings."""
+    job = DistrictRain(spark, args.folder, read_dataset(spark, args.data_dir, "stations"))
+    job.start(stream_dataset(spark, args.data_dir, "weather_readings"), args.trigger).awaitTermination()
+
+
+def alert(spark: SparkSession, args: Namespace) -> None:
+    """Store an alert for each temperature on a topic that beats the archive's record."""
+    job = RecordAlerts(spark, args.folder, read_archive(spark, args.data_dir))
+    job.start(_topic(spark, args).stream(), args.trigger).awaitTermination()
+
+
 def archive(spark: SparkSession, args: Namespace) -> None:
     """Append a topic's messages to text files by year, resuming where the last run stopped."""
     await_all(TextArchive(spark, args.folder).start(_topic(spark, args).stream(), args.trigger))
@@ -131,8 +161,7 @@ def compact(spark: SparkSession, args: Namespace) -> None:
 
 def to_hbase(spark: SparkSession, args: Namespace) -> None:
     """Put the rows of a keyed table into an existing HBase table."""
-    rows = Table.open(spark, args.table).read()
-    hbase_table(args.name, args.family, dict(rows.dtypes)).append(rows)
+    HBaseTable(args.name, args.family).append(Table.open(spark, args.table).read())
 
 
 def to_elasticsearch(spark: SparkSession, args: Namespace) -> None:
@@ -163,6 +192,7 @@ def build_parser() -> ArgumentParser:
     add(means_to_index, "input", "index")
     add(means_to_both, "input", "table", "index")
     add(means_incremental, "input", "folder", options=[reporting])
+    add(sql, "input", options=[reporting]).add_argument("statement", help="Spark SQL that selects from weather")
     add(split_by_year, "input", "folder", options=[reporting])
 
     command = add(publish, "input", "topic", options=[on_topic])
@@ -179,7 +209,11 @@ def build_parser() -> ArgumentParser:
         help="reset the table and read from the beginning (default); keep it and go on; "
         "or replay and fail at the first malformed message",
     )
+    command.add_argument("--hbase", metavar="TABLE", help="also put each batch into this existing HBase table")
     add(follow, "topic", "folder", options=[on_topic, streaming]).add_argument("job", choices=FOLLOWERS)
+    add(follow_readings, "data_dir", "folder", options=[streaming]).add_argument("job", choices=READING_FOLLOWERS)
+    add(follow_rain, "data_dir", "folder", options=[streaming])
+    add(alert, "topic", "data_dir", "folder", options=[on_topic, streaming])
     add(archive, "topic", "folder", options=[on_topic, streaming])
 
     command = add(copy_table)
@@ -201,7 +235,7 @@ def build_parser() -> ArgumentParser:
 
     command = add(query, options=[reporting])
     command.add_argument("name", choices=QUERIES, metavar="name")
-    command.add_argument("data_dir", help="folder of the Parquet datasets")
+    command.add_argument("data_dir", help=_ARGUMENTS["data_dir"])
     commands.add_parser("list", help="Name the queries and say what each is for.")
     return parser
 

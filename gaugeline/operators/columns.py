@@ -7,14 +7,14 @@ from pyspark.sql import functions as F
 
 
 def with_computed_once(rows: DataFrame, **columns: Column) -> DataFrame:
-    """Add new columns that later filters read instead of computing them again.
+    """Add or replace columns, which later filters then read instead of computing them again.
 
     Spark pushes a filter below a projection by copying the projection's expressions into it, so a
     filter on three parsed fields would split and parse each line several times over. Filters stay
     above a generator, here one of exactly one row; those on other columns still reach the scan.
     """
     computed = F.struct(*(column.alias(name) for name, column in columns.items()))
-    return rows.select("*", F.inline(F.array(computed)))
+    return rows.select(*(name for name in rows.columns if name not in columns), F.inline(F.array(computed)))
 
 
 def one_row_per_metric(rows: DataFrame, metrics: Sequence[str]) -> DataFrame:

@@ -24,7 +24,7 @@ def merge_per_key(
     With an `order`, the other columns come from the key's greatest row; without one they are dropped.
     """
     if not combine:
-        return latest_per_key(rows, keys, order)
+        return latest_per_key(rows, keys, order) if order else rows.select(*keys).distinct()
 
     combined = [F.call_function(aggregate, column).alias(column) for column, aggregate in combine.items()]
     if not order:

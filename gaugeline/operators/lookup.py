@@ -1,13 +1,11 @@
-"""Joining raw rows to a table of their locations or files, when one of those may hold most of the rows."""
+"""Joining rows to a table of their locations or files, when one of those may hold most of the rows."""
 
-import math
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from gaugeline.operators.sliced_window import slice_budget
-from gaugeline.workspace import small_table
 
 # The largest lookup table that is sent to every executor, measured as JSON.
 BROADCAST_BYTES = 32 << 20
@@ -22,29 +20,22 @@ class Lookup:
         size = table.agg(F.sum(F.octet_length(F.to_json(F.struct("*"))))).first()[0] or 0
         self.fits_broadcast = size <= BROADCAST_BYTES
 
-    def join(self, rows: DataFrame, spread_by: Sequence[str], how: str = "inner") -> DataFrame:
-        """Join `rows`, as the left side, to the table.
+    def join(self, rows: DataFrame, how: str = "inner") -> DataFrame:
+        """Join `rows`, as the left side, to the table: `inner`, `left`, `semi` or `anti`.
 
-        A small table is broadcast. With a large one, the rows of each heavy key are salted by the
-        `spread_by` columns, and the key's row of the table is repeated for every salt.
+        A small table is broadcast. Of a large one only the entries of the heaviest keys are, at most
+        `slice_budget` of them, so the rows of those keys stay in their tasks and only the others are shuffled.
         """
         if self.fits_broadcast:
             return rows.join(F.broadcast(self.table), self.keys, how)
 
-        heavy_keys = F.broadcast(self._heavy_keys(rows))
+        is_heavy = self._is_heavy(rows)
+        heavy = rows.where(is_heavy).join(F.broadcast(self.table.where(is_heavy)), self.keys, how)
+        return heavy.union(rows.where(~is_heavy).join(self.table, self.keys, how))
 
-        def with_salt_count(side: DataFrame) -> DataFrame:
-            hashed = side.withColumn("key_hash", F.xxhash64(*self.keys))
-            return hashed.join(heavy_keys, "key_hash", "left").fillna(1, ["salts"]).drop("key_hash")
-
-        salted = with_salt_count(rows).withColumn("salt", F.pmod(F.hash(*spread_by), "salts"))
-        repeated = with_salt_count(self.table).withColumn("salt", F.expr("explode(sequence(0, salts - 1))"))
-        return salted.drop("salts").join(repeated.drop("salts"), [*self.keys, "salt"], how).drop("salt")
-
-    def _heavy_keys(self, rows: DataFrame) -> DataFrame:
-        """The `budget` most frequent keys, each with its share of salts. No other holds over 1/budget of the rows."""
-        budget = slice_budget(rows.sparkSession)
-        counts = rows.groupBy(F.xxhash64(*self.keys)).count().orderBy(F.desc("count")).limit(budget).collect()
-        total = sum(count for _, count in counts)
-        salts = [(key_hash, math.ceil(budget * count / total)) for key_hash, count in counts]
-        return small_table(rows.sparkSession, salts, "key_hash bigint, salts int")
+    def _is_heavy(self, rows: DataFrame) -> Column:
+        """A test for the `slice_budget` most frequent keys. No other key holds more rows than one slice would."""
+        types = dict(self.table.dtypes)
+        key_hash = F.xxhash64(*(F.col(key).try_cast(types[key]) for key in self.keys))
+        heaviest = rows.groupBy(key_hash).count().orderBy(F.desc("count")).limit(slice_budget(rows.sparkSession))
+        return key_hash.isin([found for found, _ in heaviest.collect()])

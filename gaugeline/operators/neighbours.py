@@ -6,9 +6,10 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from gaugeline.functions.geo import adjoining_cubes, chord_km, cube_centre, cube_of, has_position, straight_km, to_point
+from gaugeline.operators.lookup import Lookup
 from gaugeline.workspace import checkpoint
 
-# Stations are first gathered into cubes of this side, called patches.
+# Stations at one position are a spot. Spots are gathered into cubes of this side, called patches.
 _PATCH_KM = 2.0
 _SIGNATURE = ["rim_low", "rim_high"]
 
@@ -26,15 +27,16 @@ def neighbourhoods(stations: DataFrame, radius_km: float) -> tuple[DataFrame, Da
     itself included: two stations are neighbours exactly if their sites are linked.
     """
     reach = chord_km(radius_km)
-    patch = cube_of("point", _PATCH_KM).alias("patch")
-    numbered = checkpoint(stations.select("location", "point", patch, F.monotonically_increasing_id().alias("station")))
-    signed = checkpoint(numbered.join(_rim_signatures(numbered, reach), "station", "left").fillna(0, _SIGNATURE))
+    numbering = {"patch": cube_of("point", _PATCH_KM), "spot": F.monotonically_increasing_id()}
+    spots = checkpoint(stations.groupBy("point").count().withColumns(numbering))
+    signed = checkpoint(spots.join(_rim_signatures(spots, reach), "spot", "left").fillna(0, _SIGNATURE))
 
     identity = ["patch", *_SIGNATURE]
     sites = signed.groupBy(*identity).agg(
-        F.min("station").alias("site"), F.min_by("point", "station").alias("point"), F.count("*").alias("site_size")
+        F.min("spot").alias("site"), F.min_by("point", "spot").alias("point"), F.sum("count").alias("site_size")
     )
-    members = signed.join(sites.drop("point"), identity).select("location", "site", "site_size")
+    site_of_spot = checkpoint(signed.join(sites.drop("point"), identity).select("point", "site", "site_size"))
+    members = Lookup(site_of_spot, ["point"]).join(stations).select("location", "site", "site_size")
     links = _within_reach(sites.select("site", "point"), reach).select("site", "other_site")
     return members, links
 
@@ -50,22 +52,22 @@ def _within_reach(places: DataFrame, reach_km: float) -> DataFrame:
     return candidates.where(straight_km("point", "other_point") <= reach_km).drop("cube")
 
 
-def _rim_signatures(stations: DataFrame, reach_km: float) -> DataFrame:
-    """A 128-bit checksum of each station's neighbours in those patches that the radius cuts through.
+def _rim_signatures(spots: DataFrame, reach_km: float) -> DataFrame:
+    """A 128-bit checksum of each spot's neighbours in those patches that the radius cuts through.
 
-    Any other patch is wholly in reach, or wholly out of it, for all stations of a patch alike.
+    Any other patch is wholly in reach, or wholly out of it, for all spots of a patch alike.
     """
     apart = straight_km("point", "other_point")
     diagonal = _PATCH_KM * math.sqrt(3)
-    patches = stations.select("patch", cube_centre("point", _PATCH_KM).alias("point")).distinct()
+    patches = spots.select("patch", cube_centre("point", _PATCH_KM).alias("point")).distinct()
     rim = _within_reach(patches, reach_km + diagonal).where(apart >= reach_km - diagonal)
 
-    others = stations.selectExpr("patch AS other_patch", "point AS other_point", "station AS other_station")
-    halves = [F.bit_xor(F.xxhash64(F.lit(name), "other_station")).alias(name) for name in _SIGNATURE]
+    others = spots.selectExpr("patch AS other_patch", "point AS other_point", "spot AS other_spot")
+    halves = [F.bit_xor(F.xxhash64(F.lit(name), "other_spot")).alias(name) for name in _SIGNATURE]
     return (
-        stations.join(rim.select("patch", "other_patch"), "patch")
+        spots.join(rim.select("patch", "other_patch"), "patch")
         .join(others, "other_patch")
         .where(apart <= reach_km)
-        .groupBy("station")
+        .groupBy("spot")
         .agg(*halves)
     )

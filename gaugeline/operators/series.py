@@ -27,15 +27,15 @@ def dated_readings(readings: DataFrame) -> DataFrame:
     return with_day(readings).where("location IS NOT NULL AND day IS NOT NULL")
 
 
-def daily_series(readings: DataFrame, metrics: Sequence[str] = METRICS) -> DataFrame:
-    """The `metrics` of the latest reading per location and day, be they usable or not.
+def daily_series(readings: DataFrame, columns: Sequence[str] = METRICS) -> DataFrame:
+    """Some `columns` of the latest reading per location and day, be they usable or not.
 
     The latest is the one received last, and among those the one with the greatest id. A correction
     thus replaces a reading whole, even with nulls.
     """
-    dated = dated_readings(readings).select("day", "location", *READING_ORDER, *metrics)
+    dated = dated_readings(readings).select("day", "location", *READING_ORDER, *columns)
     # Sorting on the day first spares most comparisons of location texts.
-    return latest_per_key(dated, ["day", "location"], READING_ORDER).select("location", "day", *metrics)
+    return latest_per_key(dated, ["day", "location"], READING_ORDER).select("location", "day", *columns)
 
 
 def plausible_days(readings: DataFrame, metrics: Sequence[str] = METRICS) -> DataFrame:

@@ -110,7 +110,7 @@ def load_year_by_year(listing: DataFrame, lines: DataFrame, target: str) -> Incr
 
 
 def _lines_of(files: DataFrame, lines: DataFrame) -> DataFrame:
-    return Lookup(files, ["file_id"]).join(lines, spread_by=["line_no"])
+    return Lookup(files, ["file_id"]).join(lines)
 
 
 def yearly_means_incremental(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -1,2 +1 @@
-SELECT year || '-' || location AS row_key, * FROM line_means
-QUALIFY row_number() OVER (PARTITION BY row_key ORDER BY length(year) DESC) = 1
+SELECT row_key, year, location, avg_min_temp, avg_max_temp, avg_rainfall FROM keyed_line_means

@@ -13,7 +13,8 @@ _AS_RECEIVED = SlicedWindow(keys=["d", "location"], order=READING_ORDER)
 def version_history(readings: DataFrame) -> DataFrame:
     """The readings that changed their day's values, numbered, with the period in which each held.
 
-    A city's gauges all report the same day and location, so even one such pair is sliced.
+    A city's gauges all report the same day and location, so even one such pair is sliced. No cut can part
+    the copies of a reading, so those are dropped first.
     """
     distinct = _AS_RECEIVED.slice(readings.where("d IS NOT NULL AND location IS NOT NULL")).distinct()
     compared = _AS_RECEIVED.lag(distinct, METRICS, "previous")

@@ -7,6 +7,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from gaugeline.functions.text import trim_blanks
+from gaugeline.operators.lookup import Lookup
 from gaugeline.sources.datasets import read_archive
 from gaugeline.workspace import checkpoint
 
@@ -37,6 +38,14 @@ def standardise_spellings(readings: DataFrame) -> DataFrame:
     return spellings.join(families.where("variants > 1"), "folded").select("location", "standard_location", "readings")
 
 
+def respell(readings: DataFrame) -> DataFrame:
+    """Give each reading the standard spelling of its location, and add whether it was `respelled`."""
+    variants = standardise_spellings(readings).where("location != standard_location").drop("readings")
+    matched = Lookup(checkpoint(variants), ["location"]).join(readings, how="left")
+    standard = {"location": F.coalesce("standard_location", "location"), "respelled": F.isnotnull("standard_location")}
+    return matched.withColumns(standard).drop("standard_location")
+
+
 def location_spelling_variants(spark: SparkSession, data_dir: str) -> DataFrame:
     """Spellings that differ only in padding, case or Unicode form, each with its standard spelling.
 

@@ -27,7 +27,7 @@ def check_readings(readings: DataFrame, stations: DataFrame) -> DataFrame:
     }
     names = F.concat_ws(",", *(F.when(broken, name) for name, broken in rules.items()))
     register = Lookup(stations.select("location", F.lit(True).alias("registered")), ["location"])
-    matched = register.join(readings.distinct(), spread_by=["reading_id"], how="left")
+    matched = register.join(readings.distinct(), how="left")
     return with_day(matched).select(*readings.columns, F.array_remove(F.split(names, ","), "").alias("broken_rules"))
 
 

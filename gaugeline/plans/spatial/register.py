@@ -22,7 +22,7 @@ def audit_register(stations: DataFrame, readings: DataFrame) -> DataFrame:
     )
     placed = stations.where(has_position()).select("location", *_SPOT)
     crowded = Lookup(placed.groupBy(*_SPOT).count().where("count > 1"), _SPOT)
-    sharing = crowded.join(placed, spread_by=["location"]).select("location", F.lit(True).alias("shares_spot"))
+    sharing = crowded.join(placed).select("location", F.lit(True).alias("shares_spot"))
 
     listed = stations.select("location", "district", F.coalesce(has_position(), F.lit(False)).alias("placed"))
     problems = {

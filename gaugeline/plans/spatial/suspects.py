@@ -6,7 +6,7 @@ from pyspark.sql import functions as F
 from gaugeline.operators.neighbours import neighbourhoods, placed_stations
 from gaugeline.operators.series import days_later, plausible_days
 from gaugeline.sources.datasets import read_archive, read_dataset
-from gaugeline.workspace import materialize
+from gaugeline.workspace import checkpoint, materialize
 
 RADIUS_KM = 50.0
 MIN_NEIGHBOURS = 2
@@ -21,7 +21,7 @@ def find_suspect_changes(
 ) -> DataFrame:
     """Days on which a location's change of maximum is far from the lower median of its neighbours' changes."""
     reporting = placed_stations(stations).join(readings.select("location").distinct(), "location", "semi")
-    members, links = neighbourhoods(reporting, radius_km)
+    members, links = neighbourhoods(checkpoint(reporting), radius_km)
     changes = materialize(
         plausible_days(readings, ["max_temp"])
         .withColumn("change", F.col("max_temp") - days_later("max_temp", -1))

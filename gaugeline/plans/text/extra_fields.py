@@ -19,7 +19,7 @@ def mean_extra_fields(lines: DataFrame) -> DataFrame:
     """Count and average the finite numbers per year, location and the name their file's header gives."""
     headers = Lookup(checkpoint(_headers(lines)), ["file_id"])
     extras = (
-        headers.join(lines, spread_by=["line_no"])
+        headers.join(lines)
         .where("line_no > header_no")
         .withColumn("fields", split_fields("line_text"))
         .select(

@@ -54,9 +54,9 @@ def _copies(profiles: DataFrame, lines: DataFrame) -> DataFrame:
     The cheap checksum ignores order and only picks the candidates. Their lines are then numbered, and
     files compared by the sum of the digests of their numbered lines, which tasks can build in parts.
     """
-    shared = profiles.groupBy("lines", "checksum").count().where("count > 1")
-    candidates = Lookup(profiles.join(shared, ["lines", "checksum"], "semi").select("file_id"), ["file_id"])
-    suspect_lines = checkpoint(candidates.join(lines, spread_by=["line_no"], how="semi"))
+    shared = Lookup(profiles.groupBy("lines", "checksum").count().where("count > 1"), ["lines", "checksum"])
+    candidates = Lookup(shared.join(profiles, how="semi").select("file_id"), ["file_id"])
+    suspect_lines = checkpoint(candidates.join(lines, how="semi"))
     numbered = _FILE_LINES.row_number(_FILE_LINES.slice(suspect_lines), "place")
     digests = with_computed_once(numbered, digest=F.sha2(F.concat_ws(",", "place", "line_text"), 256))
 
@@ -66,8 +66,8 @@ def _copies(profiles: DataFrame, lines: DataFrame) -> DataFrame:
     }
     sums = [F.sum(piece.cast("long").cast("decimal(28, 0)")).alias(name) for name, piece in pieces.items()]
     contents = checkpoint(digests.groupBy("file_id").agg(*sums))
-    originals = contents.groupBy(*pieces).agg(F.min("file_id").alias("copy_of"))
-    return contents.join(originals, list(pieces)).where("copy_of < file_id").select("file_id", "copy_of")
+    originals = Lookup(contents.groupBy(*pieces).agg(F.min("file_id").alias("copy_of")), list(pieces))
+    return originals.join(contents).where("copy_of < file_id").select("file_id", "copy_of")
 
 
 def file_quality_report(spark: SparkSession, data_dir: str) -> DataFrame:

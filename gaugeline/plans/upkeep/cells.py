@@ -1,4 +1,6 @@
-"""Observations as the versioned byte cells of a wide-column store, and back."""
+"""Keyed tables as the versioned byte cells of a wide-column store, and back."""
+
+from collections.abc import Sequence
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -6,16 +8,19 @@ from pyspark.sql import functions as F
 from gaugeline.functions.binary import decode_double, decode_text, encode_double, encode_text
 from gaugeline.operators.latest import latest_per_key
 from gaugeline.operators.parsing import records
-from gaugeline.schemas import MESSAGE_ID, MESSAGE_ID_COLUMNS, METRICS, RECORD_COLUMNS, RECORD_FIELDS
+from gaugeline.plans.means.publish import yearly_means_to_keyed_table
+from gaugeline.schemas import MEANS, MESSAGE_ID, MESSAGE_ID_COLUMNS, METRICS, RECORD_COLUMNS, RECORD_FIELDS
 from gaugeline.sources.datasets import read_dataset
 from gaugeline.sources.topics import logged_topic
 from gaugeline.stores.table import Layout, Table
 from gaugeline.workspace import checkpoint, new_folder
 
-# The column family of the observation table. Its qualifiers are the names of a record's fields.
-FAMILY = "info"
+# The column families of the table of observations and of that of means. Qualifiers are column names.
+OBSERVATIONS_FAMILY = "info"
+MEANS_FAMILY = "data"
 
-BULK_LOAD = Layout(f"{MESSAGE_ID_COLUMNS}, row_key string, cell_family string, qualifier string, cell_value binary")
+CELLS = Layout("row_key string, cell_family string, qualifier string, cell_value binary")
+MESSAGE_CELLS = Layout(f"{MESSAGE_ID_COLUMNS}, {CELLS.columns}")
 REKEYED = Layout(
     f"{RECORD_COLUMNS}, put_id bigint, versions bigint",
     keys=["date", "location"],
@@ -28,23 +33,34 @@ BROKEN_WRITES = Layout(
 
 # The cells without which a write is no observation. Its date is in its row key.
 _ESSENTIAL = ("location", *METRICS)
+_ENCODERS = {"string": encode_text, "double": encode_double}
 
 
-def encode_cells(parsed: DataFrame) -> DataFrame:
-    """Five cells per record, sorted by row key and qualifier within partitions of adjoining keys.
+def rows_to_cells(rows: DataFrame, family: str, origin: Sequence[str] = ()) -> DataFrame:
+    """A cell for each text or double beside `row_key`, sorted by row key and qualifier within ranges of keys.
 
-    Records are shuffled before they become cells, and by message as well, which splits a hot date.
+    Where rows share a key, the `origin` columns tell them apart. They stay on each cell, and let a hot key
+    spread over several ranges. Rows are shuffled before they become cells.
     """
-    ranged = parsed.select(*MESSAGE_ID, *RECORD_FIELDS).repartitionByRange("date", *MESSAGE_ID)
-    address = [F.col("date").alias("row_key"), F.lit(FAMILY).alias("cell_family")]
-    encoded = ranged.select(*MESSAGE_ID, *address, *map(_encoded, RECORD_FIELDS))
-    cells = encoded.unpivot([*MESSAGE_ID, "row_key", "cell_family"], list(RECORD_FIELDS), "qualifier", "cell_value")
-    return cells.sortWithinPartitions("row_key", "qualifier")
+    address = [*origin, "row_key", "cell_family"]
+    encoded = {name: _ENCODERS[kind](F.col(name)) for name, kind in rows.dtypes if name not in address}
+    return (
+        rows.repartitionByRange("row_key", *origin)
+        .withColumns({"cell_family": F.lit(family), **encoded})
+        .unpivot(address, list(encoded), "qualifier", "cell_value")
+        .sortWithinPartitions("row_key", "qualifier")
+    )
+
+
+def encode_cells(parsed: DataFrame) -> DataFrame:
+    """Five cells for each record among a topic's messages, under its date."""
+    keyed = parsed.selectExpr(*MESSAGE_ID, "date AS row_key", *RECORD_FIELDS)
+    return rows_to_cells(keyed, OBSERVATIONS_FAMILY, origin=MESSAGE_ID)
 
 
 def current_rows(cells: DataFrame) -> DataFrame:
     """Each row as the store would show it: the newest cell of every column, null if it cannot be read."""
-    known = cells.where((F.col("cell_family") == FAMILY) & F.col("qualifier").isin(*RECORD_FIELDS))
+    known = cells.where((F.col("cell_family") == OBSERVATIONS_FAMILY) & F.col("qualifier").isin(*RECORD_FIELDS))
     newest = latest_per_key(known, ["row_key", "qualifier"], ["written_at", "put_id"])
     puts = known.groupBy("row_key").agg(F.count_distinct("put_id").alias("puts"))
     return (
@@ -72,7 +88,7 @@ def group_into_writes(cells: DataFrame) -> DataFrame:
     whole = decode_text(F.col("location")).isNotNull()
     for metric in METRICS:
         whole &= F.length(metric).eqNullSafe(8)
-    of_family = cells.where(F.col("cell_family") == FAMILY)
+    of_family = cells.where(F.col("cell_family") == OBSERVATIONS_FAMILY)
     return of_family.groupBy("put_id", "row_key").agg(*map(_cell_of, _ESSENTIAL)).withColumn("whole", whole)
 
 
@@ -86,10 +102,6 @@ def _cell_of(field: str) -> Column:
     return F.max(F.when(F.col("qualifier") == field, F.col("cell_value"))).alias(field)
 
 
-def _encoded(field: str) -> Column:
-    return (encode_double if field in METRICS else encode_text)(F.col(field)).alias(field)
-
-
 def _decoded(field: str) -> Column:
     return (decode_double if field in METRICS else decode_text)(F.col(field)).alias(field)
 
@@ -99,11 +111,28 @@ def records_to_store_cells(spark: SparkSession, data_dir: str) -> DataFrame:
 
     Each record gives five cells under its date: text as UTF-8, and metrics as big-endian doubles.
     """
-    table = Table(spark, new_folder(spark, "cells"), BULK_LOAD)
+    table = Table(spark, new_folder(spark, "cells"), MESSAGE_CELLS)
     table.replace(encode_cells(records(logged_topic(spark, data_dir).read())))
     return table.read().withColumn("cell_hex", F.hex("cell_value")).drop("cell_value")
 
 
+def yearly_means_to_store_cells(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Encode the keyed table of yearly means as sorted byte cells for a bulk load, shown decoded again.
+
+    The table is rebuilt whole every night, which a store takes far faster as sorted files than row by row.
+    Each written cell is read back `as_text` or `as_number`, as a reader of the store would see it.
+    """
+    table = Table(spark, new_folder(spark, "cells"), CELLS)
+    table.replace(rows_to_cells(yearly_means_to_keyed_table(spark, data_dir), MEANS_FAMILY))
+    cell, is_mean = F.col("cell_value"), F.col("qualifier").isin(*MEANS)
+    decoded = {
+        "bytes": F.length(cell),
+        "as_text": F.when(~is_mean, decode_text(cell)),
+        "as_number": F.when(is_mean, decode_double(cell)),
+    }
+    return table.read().withColumns(decoded).drop("cell_value")
+
+
 def store_cells_to_rows(spark: SparkSession, data_dir: str) -> DataFrame:
     """Turn an export of versioned byte cells into the table's current typed rows.
 

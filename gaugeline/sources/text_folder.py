@@ -70,7 +70,7 @@ def read_listed_files(folder: str, listing: DataFrame) -> DataFrame:
     lines = listing.sparkSession.read.text(folder)
     recent = lines.where(F.col("_metadata.file_modification_time") >= F.timestamp_micros(F.lit(oldest)))
     named = recent.selectExpr("_metadata.file_path AS file_name", "value AS line_text")
-    return Lookup(listing, ["file_name"]).join(named, spread_by=["line_text"]).select("line_text", "arrived_at")
+    return Lookup(listing, ["file_name"]).join(named).select("line_text", "arrived_at")
 
 
 def read_numbered_lines(spark: SparkSession, folder: str) -> DataFrame:

@@ -8,7 +8,7 @@ from collections.abc import Iterator
 from dataclasses import dataclass
 from typing import ClassVar, Protocol
 
-from pyspark.sql import DataFrame, DataFrameReader, SparkSession
+from pyspark.sql import Column, DataFrame, DataFrameReader, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamReader
 
@@ -59,23 +59,36 @@ class FolderTopic:
     def send(self, messages: DataFrame) -> None:
         if FileSystem(self.spark, self.path).exists(self.path):
             ends = self.read().groupBy("msg_partition").agg((F.max("msg_offset") + 1).alias("end_offset"))
-            placed = Lookup(checkpoint(ends), ["msg_partition"]).join(messages, spread_by=["msg_offset"], how="left")
+            placed = Lookup(checkpoint(ends), ["msg_partition"]).join(messages, how="left")
             messages = placed.withColumn("msg_offset", F.expr("msg_offset + zeroifnull(end_offset)")).drop("end_offset")
         self.add_segment(messages.withColumn("msg_time", F.current_timestamp()))
 
-    def add_segment(self, messages: DataFrame, segment: str | None = None) -> int:
-        """Add messages that keep their offsets and times, all at once. Returns the bytes written."""
+    def add_segment(self, messages: DataFrame, segment: str | None = None) -> None:
+        """Add messages that keep their offsets and times, all at once."""
+        self._reveal(self._write_draft(messages), segment)
+
+    def add_in_steps(self, messages: DataFrame, step: Column) -> Iterator[int]:
+        """Write messages in one pass, and add a segment for each whole `step` in turn. Yields their bytes."""
         files = FileSystem(self.spark, self.path)
-        draft = f"{self.path}/_draft-{uuid.uuid4().hex}"
-        target = self._segment_path(segment or uuid.uuid4().hex)
-        messages.withColumn("topic", F.lit(self.name)).write.parquet(draft)
-        files.rename(draft, target)
-        return files.size(target)
+        draft = self._write_draft(messages.withColumn("step", step), partition_by="step")
+        for number in sorted(int(name.removeprefix("step=")) for name in files.names(f"{draft}/step=*")):
+            yield files.size(self._reveal(f"{draft}/step={number}"))
 
     def has_segment(self, segment: str) -> bool:
         """Whether a segment of that name was added, by which a retried batch knows that it is done."""
         return FileSystem(self.spark, self.path).exists(self._segment_path(segment))
 
+    def _write_draft(self, messages: DataFrame, partition_by: str | None = None) -> str:
+        """Write to a new folder that readers skip for its leading underscore."""
+        draft = f"{self.path}/_draft-{uuid.uuid4().hex}"
+        messages.withColumn("topic", F.lit(self.name)).write.parquet(draft, partitionBy=partition_by)
+        return draft
+
+    def _reveal(self, draft: str, segment: str | None = None) -> str:
+        target = self._segment_path(segment or uuid.uuid4().hex)
+        FileSystem(self.spark, self.path).rename(draft, target)
+        return target
+
     def _segment_path(self, segment: str) -> str:
         return f"{self.path}/segment-{segment}"
 
@@ -124,13 +137,10 @@ def backfill(source: Topic, target: FolderTopic, steps: int) -> Iterator[int]:
 
     A consumer can then commit its progress range by range, however few files the source is kept in.
     """
-    messages, offset = source.read(), F.col("msg_offset")
+    messages = source.read()
     cuts = messages.approxQuantile("msg_offset", [step / steps for step in range(1, steps)], 0.01)
-    remaining = messages
-    for cut in sorted(set(map(int, cuts))):
-        yield target.add_segment(remaining.where(offset < cut))
-        remaining = messages.where(offset >= cut)
-    yield target.add_segment(remaining)
+    cuts_passed = sum(((F.col("msg_offset") >= int(cut)).cast("int") for cut in cuts), F.lit(0))
+    return target.add_in_steps(messages, cuts_passed)
 
 
 def logged_topic(spark: SparkSession, data_dir: str, name: str = RAW_FEED) -> FolderTopic:

@@ -8,7 +8,7 @@ from pyspark.sql import DataFrame
 
 
 class Sink(Protocol):
-    """Anything that rows can be added to: a `Table` or a `Connector`."""
+    """Anything that rows can be added to: a `Table`, a `Connector` or an `HBaseTable`."""
 
     def append(self, rows: DataFrame) -> None: ...
 
@@ -32,12 +32,24 @@ def elasticsearch_index(nodes: str, index: str, id_column: str | None = None) ->
     return Connector("org.elasticsearch.spark.sql", options)
 
 
-def hbase_table(table: str, family: str, column_types: Mapping[str, str], key: str = "row_key") -> Connector:
-    """An existing HBase table that takes `key` as its row key and the other columns into `family`.
+@dataclass(frozen=True)
+class HBaseTable:
+    """An existing HBase table that takes `row_key` as its row key and the other columns into `family`.
 
     Rows are put by key, so writing them again is harmless.
     """
-    cells = {name: ":key" if name == key else f"{family}:{name}" for name in column_types}
-    mapping = ", ".join(f"{name} {column_types[name].upper()} {cell}" for name, cell in cells.items())
-    options = {"hbase.table": table, "hbase.columns.mapping": mapping, "hbase.spark.use.hbasecontext": "false"}
-    return Connector("org.apache.hadoop.hbase.spark", options)
+
+    name: str
+    family: str
+
+    def append(self, rows: DataFrame) -> None:
+        self.connector(dict(rows.dtypes)).append(rows)
+
+    def connector(self, column_types: Mapping[str, str]) -> Connector:
+        """The data source for rows with those columns."""
+        if "row_key" not in column_types:
+            raise ValueError(f"rows for the HBase table {self.name} need a column row_key")
+        cells = {name: ":key" if name == "row_key" else f"{self.family}:{name}" for name in column_types}
+        mapping = ", ".join(f"{name} {column_types[name].upper()} {cell}" for name, cell in cells.items())
+        options = {"hbase.table": self.name, "hbase.columns.mapping": mapping, "hbase.spark.use.hbasecontext": "false"}
+        return Connector("org.apache.hadoop.hbase.spark", options)

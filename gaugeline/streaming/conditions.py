@@ -61,7 +61,7 @@ class RecordAlerts(TableJob):
     def table_rows(self, changes: DataFrame) -> DataFrame:
         # Spark orders NaN above every number, so it has to be kept from passing for a high.
         return (
-            self.extremes.join(changes.withColumn("month", F.month("day")), spread_by=MESSAGE_ID)
+            self.extremes.join(changes.withColumn("month", F.month("day")))
             .selectExpr(
                 *MESSAGE_ID,
                 "location",

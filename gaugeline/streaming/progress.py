@@ -85,7 +85,7 @@ def stream_ingest_progress(spark: SparkSession, data_dir: str, topic: str = RAW_
     """
     with temporary_folder(spark) as log:
         backlog = FolderTopic(spark, log, topic)
-        part_bytes = max(backfill(logged_topic(spark, data_dir, topic), backlog, batches))
+        part_bytes = max(backfill(logged_topic(spark, data_dir, topic), backlog, batches), default=None)
         paced = dataclasses.replace(backlog, batch_bytes=part_bytes)
         ingest = MonitoredIngest(paced, new_folder(spark, "ingest"))
         ingest.resume(paced.stream(), UNTIL_CAUGHT_UP).awaitTermination()

@@ -5,11 +5,15 @@ from pyspark.sql import SparkSession
 
 from tests.support.made_up import awkward_datasets, write_data_folder
 
+# The tests run thousands of tiny jobs, for which the JVM's optimising compiler costs more than it saves.
+SHORT_JOB_OPTIONS = "-XX:TieredStopAtLevel=1 -XX:ReservedCodeCacheSize=512m -XX:+UseParallelGC"
+
 
 @pytest.fixture(scope="session")
 def spark(tmp_path_factory):
     settings = {
         "spark.checkpoint.dir": str(tmp_path_factory.mktemp("shared")),
+        "spark.driver.extraJavaOptions": SHORT_JOB_OPTIONS,
         "spark.driver.memory": "4g",
         "spark.python.sql.dataFrameDebugging.enabled": "false",
         "spark.sql.session.timeZone": "UTC",

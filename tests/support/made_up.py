@@ -4,7 +4,7 @@ import json
 import math
 import random
 import struct
-from collections.abc import Iterator
+from collections.abc import Iterable, Iterator
 from datetime import UTC, date, datetime, timedelta
 from pathlib import Path
 
@@ -81,6 +81,11 @@ def numbered_messages(values: list[str | None], first_offset: int = 0, topic: st
     return [(topic, 0, offset, None, value, instant(2024)) for offset, value in enumerate(values, first_offset)]
 
 
+def numbered_readings(rows: Iterable[tuple]) -> list[tuple]:
+    """Readings of a day text, a location and three metrics each, received in the order given."""
+    return [(number, *row, instant(2024, hours=number)) for number, row in enumerate(rows)]
+
+
 def write_data_folder(folder: Path, **datasets: list[tuple]) -> str:
     """A data folder with the given rows, in which all other datasets are empty."""
     folder.mkdir(exist_ok=True)

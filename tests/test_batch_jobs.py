@@ -39,7 +39,7 @@ from gaugeline.stores.table import Table
 from gaugeline.workspace import small_table
 from tests.support.compare import assert_matches_sql, assert_same_rows, rows_of
 from tests.support.faults import dying_at_commit
-from tests.support.made_up import instant, write_text_files
+from tests.support.made_up import instant, numbered_readings, write_text_files
 
 LINES = [
     "day,site,tmin_c,tmax_c,rain_mm",
@@ -68,8 +68,7 @@ def json_documents(index: Table) -> list[dict]:
 
 
 def readings_of(spark, *rows):
-    numbered = [(number, *row, instant(2024, hours=number)) for number, row in enumerate(rows)]
-    return small_table(spark, numbered, READING)
+    return small_table(spark, numbered_readings(rows), READING)
 
 
 def test_external_table_replaces_an_old_one_and_leaves_its_files(spark, folder):

@@ -8,7 +8,7 @@ from gaugeline.catalogue import QUERIES
 from gaugeline.cli import main
 from gaugeline.stores.table import Table
 from tests.support.compare import assert_same_rows
-from tests.support.made_up import write_text_files
+from tests.support.made_up import instant, write_data_folder, write_text_files
 
 HEADER = "day,site,tmin_c,tmax_c,rain_mm"
 MEANS = [("2020", "Dock", 2.0, 3.0, 4.0), ("2020", "Mill", 5.0, 6.0, 7.0)]
@@ -41,6 +41,8 @@ def test_batch_jobs(spark, run, stored, tmp_path, capsys):
 
     run("means-incremental @input @running")
     assert "Mill" in capsys.readouterr().out
+    main(["sql", str(tmp_path / "input"), "SELECT max(rainfall) AS wettest FROM weather"])
+    assert "7.0" in capsys.readouterr().out
     run("split-by-year @input @years")
     assert stored("years/observations").count() == 4
 
@@ -67,6 +69,20 @@ def test_from_files_over_a_topic_to_the_stores(run, stored, tmp_path, capsys):
     assert_same_rows(stored("stats").drop("row_key"), MEANS)
 
 
+def test_streams_that_use_the_archive(run, stored, settings, tmp_path):
+    settings({"spark.sql.shuffle.partitions": "2"})
+    readings = [(day, f"2020-01-0{day}", "Dock", 2.0, 3.0, float(day), instant(2020, 1, day)) for day in (1, 2)]
+    write_data_folder(tmp_path / "data", weather_readings=readings, stations=[("Dock", "North", 0.0, 0.0, 0.0)])
+
+    run("follow-readings @data @months monthly-means --until-caught-up")
+    assert_same_rows(stored("months/table").select("location", "days", "avg_rainfall"), [("Dock", 2, 1.5)])
+    run("follow-rain @data @rain --until-caught-up")
+    assert_same_rows(stored("rain/table").select("district", "sum_rainfall"), [("North", 3.0)])
+    run("publish @input feed --log @log")
+    run("alert feed @data @alerts --log @log --until-caught-up")
+    assert_same_rows(stored("alerts/table").select("kind", "value"), [("low", 1.0), ("high", 4.0)])
+
+
 def test_copying_a_table_of_the_catalog(spark, run, stored):
     spark.range(3).selectExpr("id AS `order id`", "array(id) AS items").createOrReplaceTempView("orders")
     run("copy-table orders @index")

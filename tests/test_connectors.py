@@ -12,7 +12,7 @@ from gaugeline.plans.topics.publish import publish_lines
 from gaugeline.schemas import LINE, MESSAGE
 from gaugeline.sources.relational import read_jdbc_table
 from gaugeline.sources.topics import KafkaTopic
-from gaugeline.stores.connector import Connector, elasticsearch_index, hbase_table
+from gaugeline.stores.connector import Connector, HBaseTable, elasticsearch_index
 from gaugeline.workspace import small_table
 from tests.support.compare import assert_same_rows
 
@@ -76,8 +76,10 @@ def test_a_connector_appends_through_its_data_source(spark, tmp_path):
 
 
 def test_connector_options():
-    table = hbase_table("stats", "data", {"row_key": "string", "avg_rainfall": "double"})
+    table = HBaseTable("stats", "data").connector({"row_key": "string", "avg_rainfall": "double"})
     assert table.options["hbase.columns.mapping"] == "row_key STRING :key, avg_rainfall DOUBLE data:avg_rainfall"
+    with pytest.raises(ValueError, match="need a column row_key"):
+        HBaseTable("stats", "data").connector({"year": "string"})
     assert "es.mapping.id" not in elasticsearch_index("host:9200", "means").options
     assert elasticsearch_index("host:9200", "means", "doc_id").options["es.mapping.id"] == "doc_id"
 

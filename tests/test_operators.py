@@ -64,18 +64,24 @@ def test_sliced_window_cuts_up_only_heavy_groups(skewed):
 
 
 @pytest.mark.parametrize("how", ["inner", "left", "semi", "anti"])
-def test_salted_lookup_equals_a_plain_join(spark, no_broadcasts, skewed, how):
+def test_a_large_lookup_equals_a_plain_join(spark, no_broadcasts, skewed, how):
     table = small_table(spark, [("hot", 1), ("cold 7", 2), ("absent", 3), (None, 4)], "key string, found int")
     rows = skewed.withColumn("key", F.nullif("key", F.lit("cold 8")))
-    result = Lookup(table, ["key"]).join(rows, spread_by=["minor"], how=how)
+    result = Lookup(table, ["key"]).join(rows, how=how)
     assert_same_rows(result, rows.join(table, "key", how))
 
 
-def test_salted_lookup_spreads_a_hot_key(settings, no_broadcasts, skewed):
+def test_a_large_lookup_spreads_a_hot_key_even_if_its_rows_are_copies(settings, no_broadcasts, skewed):
     settings({"spark.sql.adaptive.enabled": "false"})
     table = skewed.select("key").distinct()
     assert largest_task(skewed.join(table, "key")) > SKEWED_ROWS / 2
-    assert largest_task(Lookup(table, ["key"]).join(skewed, spread_by=["minor"])) < SKEWED_ROWS / 3
+    assert largest_task(Lookup(table, ["key"]).join(skewed)) < SKEWED_ROWS / 3
+    assert largest_task(Lookup(table, ["key"]).join(skewed.select("key"))) < SKEWED_ROWS / 3
+
+
+def test_a_large_lookup_matches_keys_of_another_width(spark, no_broadcasts):
+    rows = spark.range(100).selectExpr("int(id % 50) AS id")
+    assert_same_rows(Lookup(spark.range(50), ["id"]).join(rows), rows)
 
 
 def test_lookup_broadcasts_only_what_it_measured_as_small(spark, monkeypatch):

@@ -1,12 +1,17 @@
 """The lenient and the strict reading of a line. The lines are made up, most of them corrupted on purpose."""
 
 import math
+import re
 
+from hypothesis import given, settings
+from hypothesis import strategies as st
+
+from gaugeline.functions.text import BLANKS
 from gaugeline.operators.parsing import parse_lines, records, rejected_messages, scan_lines
 from gaugeline.schemas import MESSAGE, METRICS, RECORD_FIELDS
 from gaugeline.workspace import small_table
 from tests.support.compare import assert_same_rows, rows_of
-from tests.support.made_up import numbered_messages
+from tests.support.made_up import ODD_NUMBERS, numbered_messages
 
 LENIENT = {
     "2008-12-01,Dock,13.4,22.9,0.6,NA": ("2008-12-01", "Dock", 13.4, 22.9, 0.6),
@@ -31,6 +36,16 @@ STATUSES = {
     None: "null_value",
 }
 
+DECIMAL = r"(\d+\.?\d*|\.\d+)([eE][+-]?\d+)?"
+HEXADECIMAL = r"0[xX]([\da-fA-F]+\.?[\da-fA-F]*|\.[\da-fA-F]+)[pP][+-]?\d+"
+NUMBER = re.compile(rf"[+-]?(NaN|Infinity|({DECIMAL}|{HEXADECIMAL})[dDfF]?)", re.ASCII)
+ODD_FIELDS = st.one_of(
+    st.sampled_from(["1", "-2.5", "30."]),
+    st.sampled_from(ODD_NUMBERS),
+    st.text("019.-+edxpNA \t\n", max_size=5),
+)
+LINES = st.lists(ODD_FIELDS, min_size=3, max_size=7).map(",".join)
+
 
 def messages_of(spark, values):
     return small_table(spark, numbered_messages(list(values)), MESSAGE)
@@ -45,6 +60,27 @@ def test_strict_reading_tells_missing_from_malformed(spark):
     assert dict(rows_of(parse_lines(messages_of(spark, STATUSES)).select("msg_value", "status"))) == STATUSES
 
 
+def plain_verdict(line: str) -> str:
+    fields = [field.strip(BLANKS) for field in line.split(",")]
+    if "NA" in fields[2:5]:
+        return "missing"
+    if len(fields) < 5:
+        return "short"
+    if not all(map(NUMBER.fullmatch, fields[2:5])):
+        return "bad_number"
+    return "record" if fields[0] else "empty_date"
+
+
+@settings(max_examples=10, deadline=None, database=None, derandomize=True)
+@given(lines=st.lists(LINES, min_size=30, max_size=200))
+def test_every_line_is_stored_dropped_or_rejected_as_plain_python_would(spark, lines):
+    messages, verdicts = messages_of(spark, lines), list(enumerate(map(plain_verdict, lines)))
+    stored = [(offset,) for offset, verdict in verdicts if verdict == "record"]
+    rejected = [(offset, verdict) for offset, verdict in verdicts if verdict not in ("record", "missing")]
+    assert_same_rows(records(messages).select("msg_offset"), stored)
+    assert_same_rows(rejected_messages(messages).select("msg_offset", "reason"), rejected)
+
+
 def test_records_are_trimmed_and_need_a_date(spark):
     messages = messages_of(spark, [" \\N ,\tDock ,1 , 2,3\r\n", "d,,1,2,3", " ,Dock,1,2,3", "d,Dock,NA,2,3"])
     expected = [("\\N", "Dock", 1.0, 2.0, 3.0), ("d", "", 1.0, 2.0, 3.0)]

@@ -3,6 +3,7 @@
 import time
 from collections import Counter
 from pathlib import Path
+from unittest import mock
 
 import pytest
 
@@ -11,6 +12,7 @@ from gaugeline.operators.parsing import rejected_messages
 from gaugeline.schemas import MESSAGE, MESSAGE_ID, READING, RECORD_FIELDS
 from gaugeline.sources.datasets import read_archive, read_dataset, stream_parquet
 from gaugeline.sources.topics import RAW_FEED, FolderTopic, logged_topic
+from gaugeline.stores.connector import Connector
 from gaugeline.streaming.archive import TextArchive, stream_archive_to_folder
 from gaugeline.streaming.conditions import (
     CurrentConditions,
@@ -200,6 +202,21 @@ def test_a_replay_starts_from_an_empty_table(spark, folder, messages, raw_feed,
     assert_same_rows(ingest.quarantine.read(), rejected_messages(logged_topic(spark, awkward_data).read()))
 
 
+def test_a_batch_that_the_mirror_refused_is_sent_again(spark, folder, messages):
+    messages.deliver(numbered_messages(["d,Dock,1,2,3", "d,Mill,1,2,3", "malformed", "d,Dock,4,5,6"]))
+    unreachable = mock.Mock(**{"append.side_effect": OSError("no connection")})
+    with pytest.raises(Exception, match="no connection"):
+        ingest = Ingest(spark, folder, BY_DATE_AND_LOCATION, unreachable)
+        ingest.resume(messages.stream(), UNTIL_CAUGHT_UP).awaitTermination()
+
+    ingest = Ingest(spark, folder, BY_DATE_AND_LOCATION, Connector("parquet", {"path": f"{folder}/mirror"}))
+    ingest.resume(messages.stream(), UNTIL_CAUGHT_UP).awaitTermination()
+    expected = [("d,Dock", "d", "Dock", 4.0, 5.0, 6.0), ("d,Mill", "d", "Mill", 1.0, 2.0, 3.0)]
+    assert_same_rows(spark.read.parquet(f"{folder}/mirror"), expected)
+    assert_same_rows(ingest.table.read().select("location", "writes"), [("Dock", 2), ("Mill", 1)])
+    assert ingest.quarantine.read().count() == 1
+
+
 def test_ingest_runs_until_it_is_stopped(spark, folder, messages):
     ingest = Ingest(spark, folder)
     query = ingest.replay(messages.stream())
