@@ -18,6 +18,7 @@ class Lookup:
         self.table = table
         self.keys = list(keys)
         size = table.agg(F.sum(F.octet_length(F.to_json(F.struct("*"))))).first()[0] or 0
+        self.is_empty = size == 0
         self.fits_broadcast = size <= BROADCAST_BYTES
 
     def join(self, rows: DataFrame, how: str = "inner") -> DataFrame:

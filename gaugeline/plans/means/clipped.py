@@ -1,75 +1,67 @@
 """Temperature means that resist sentinels and unit errors."""
 
-import math
+from functools import reduce
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from gaugeline.functions.metrics import is_finite
+from gaugeline.operators.lookup import Lookup
 from gaugeline.operators.series import dated_readings
-from gaugeline.operators.sliced_window import SLICE, SlicedWindow
 from gaugeline.schemas import TEMPERATURES
 from gaugeline.sources.datasets import read_archive
-from gaugeline.workspace import materialize
+from gaugeline.workspace import checkpoint, materialize
 
 DEVIATIONS = 3
 MAX_CLIPS = 5
 
 # Widens the limits, so that rounding never removes a value from a group whose values are all equal.
 _SLACK = 1e-9
-_GROUP = ["location", "year", "metric"]
+_GROUP = ["year", "location", "metric"]
 
 
 def clip_and_average(readings: DataFrame, deviations: float = DEVIATIONS, max_clips: int = MAX_CLIPS) -> DataFrame:
     """Average each temperature per year and location after repeatedly removing its outliers.
 
-    What remains of a group is always an interval, so a clip only narrows the group's limits. The values are
-    packed into parcels once, and each clip joins one row of limits to each parcel.
+    A group's least and greatest value show whether a clip will remove anything. Only the groups for which
+    it will are carried on, so each pass is smaller than the one before.
     """
-    parcels = materialize(_pack(readings), "temperatures")
-    groups = _measure(parcels.withColumns({"low": F.lit(-math.inf), "high": F.lit(math.inf), "clips": F.lit(0)}))
+    values = _finite_temperatures(readings)
+    passes = [_measure(values, deviations)]
     for _ in range(max_clips):
-        # The parcels must be the streamed side, or the few tasks that hold the limits would do all the work.
-        groups = _measure(parcels.join(_narrow(groups, deviations).hint("shuffle_hash"), [*_GROUP, SLICE]))
-    return groups.selectExpr(
-        "year", "location", "metric", "kept", "total - kept AS removed", "clips AS rounds", "mean AS avg_value"
-    )
-
-
-def _pack(readings: DataFrame) -> DataFrame:
-    """The finite `values` in parcels: one for an ordinary group, and one per slice for a heavy group."""
-    years = dated_readings(readings).select("location", F.year("day").alias("year"), "reading_id", *TEMPERATURES)
-    lists = [F.collect_list(F.when(is_finite(metric), F.col(metric))).alias(metric) for metric in TEMPERATURES]
-    keys = ["location", "year", SLICE]
-    sliced = SlicedWindow(["location", "year"], ["reading_id"]).slice(years)
-    return sliced.groupBy(*keys).agg(*lists).unpivot(keys, None, "metric", "values").where("size(values) > 0")
+        unsettled = Lookup(passes[-1].where("farthest > reach").select(*_GROUP, "mean", "reach"), _GROUP)
+        if unsettled.is_empty:
+            break
+        within_reach = unsettled.join(values).where("abs(value - mean) <= reach")
+        values = materialize(within_reach.select(*_GROUP, "value"), "temperatures")
+        passes.append(_measure(values, deviations))
 
-
-def _measure(parcels: DataFrame) -> DataFrame:
-    """One row per group, with statistics of its values from `low` to `high`."""
     return (
-        parcels.withColumn("value", F.explode("values"))
-        .withColumn("value", F.expr("if(value >= low AND value <= high, value, NULL)"))
-        .groupBy(*_GROUP, "low", "high", "clips")
+        reduce(DataFrame.union, passes)
+        .groupBy(*_GROUP)
         .agg(
-            F.sequence(F.min(SLICE), F.max(SLICE)).alias("slices"),
-            F.count("*").alias("total"),
-            F.count("value").alias("kept"),
-            F.min("value").alias("least"),
-            F.max("value").alias("greatest"),
-            F.avg("value").alias("mean"),
-            F.stddev_pop("value").alias("deviation"),
+            F.min("count").alias("kept"),
+            (F.max("count") - F.min("count")).alias("removed"),
+            (F.count("*") - 1).cast("int").alias("rounds"),
+            F.min_by("mean", "count").alias("avg_value"),
         )
     )
 
 
-def _narrow(groups: DataFrame, deviations: float) -> DataFrame:
-    """Each parcel's limits after one more clip, which counts among the `clips` if it removes anything."""
-    mean, reach = F.col("mean"), deviations * F.col("deviation") + _SLACK
-    # Values near the largest double can overflow into a NaN limit, which must not exclude anything.
-    low, high = F.greatest("low", F.nanvl(mean - reach, "low")), F.least("high", F.nanvl(mean + reach, "high"))
-    return groups.withColumns({"low": low, "high": high}).selectExpr(
-        *_GROUP, f"explode(slices) AS {SLICE}", "low", "high", "clips + int(least < low OR greatest > high) AS clips"
+def _finite_temperatures(readings: DataFrame) -> DataFrame:
+    years = dated_readings(readings).withColumn("year", F.year("day"))
+    return years.unpivot(["year", "location"], list(TEMPERATURES), "metric", "value").where(is_finite("value"))
+
+
+def _measure(values: DataFrame, deviations: float) -> DataFrame:
+    """Each group's `count` and `mean`, how far from it a value may lie (`reach`), and how far one does (`farthest`)."""
+    return checkpoint(
+        values.groupBy(*_GROUP).agg(
+            F.count("*").alias("count"),
+            F.avg("value").alias("mean"),
+            (deviations * F.stddev_pop("value") + _SLACK).alias("reach"),
+            F.expr("greatest(max(value) - avg(value), avg(value) - min(value))").alias("farthest"),
+        )
     )
 
 

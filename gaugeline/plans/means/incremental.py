@@ -1,6 +1,6 @@
 """Yearly means that take in new files without reading the old ones again."""
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from gaugeline.functions.days import utc_day
@@ -12,7 +12,7 @@ from gaugeline.operators.parsing import scan_lines
 from gaugeline.sources.datasets import read_dataset
 from gaugeline.sources.text_folder import list_files, read_listed_files
 from gaugeline.stores.table import Batch, Layout, Table
-from gaugeline.workspace import checkpoint, new_folder, temporary_folder
+from gaugeline.workspace import checkpoint, new_folder
 
 RUNNING_SUMS = Layout(
     f"year string, location string, lines bigint, {SUM_COLUMNS}, last_run int",
@@ -56,16 +56,9 @@ class IncrementalMeans:
         """The files of the last claim, with their `arrived_at`."""
         return self.ledger.read().where(F.col("load") == self._last_load().number).drop("load")
 
-    def settle(self, lines: DataFrame) -> None:
-        """End the load by adding the claimed files' `line_text`, each line with its file's `arrived_at`."""
-        sums = (
-            scan_lines(lines)
-            .where(is_complete())
-            .where("d IS NOT NULL AND location IS NOT NULL")
-            .groupBy(year_prefix("d").alias("year"), "location")
-            .agg(F.count("*").alias("lines"), *metric_sums(), F.year(utc_day(F.max("arrived_at"))).alias("last_run"))
-        )
-        self.sums.append(sums, self._last_load())
+    def settle(self, sums: DataFrame) -> None:
+        """End the load by adding the `sum_lines` of the claimed files."""
+        self.sums.upsert(sums, self._last_load())
 
     def read(self) -> DataFrame:
         """The means so far. `last_run` is the latest year of arrival that added to a group."""
@@ -75,40 +68,48 @@ class IncrementalMeans:
         return Batch(_LOADS, self.ledger.last_batch(_LOADS) or 0)
 
 
+def sum_lines(lines: DataFrame) -> DataFrame:
+    """Sum up `line_text` per year, location and `last_run`: the UTC year in which its file `arrived_at`."""
+    return (
+        scan_lines(lines)
+        .where(is_complete())
+        .where("d IS NOT NULL AND location IS NOT NULL")
+        .groupBy(year_prefix("d").alias("year"), "location", _arrival_year().alias("last_run"))
+        .agg(F.count("*").alias("lines"), *metric_sums())
+    )
+
+
 def load_new_files(spark: SparkSession, input_folder: str, target: str) -> IncrementalMeans:
     """One run over a text folder, whose files are known by their paths. Earlier files are not opened."""
     means = IncrementalMeans(spark, target)
     if means.has_open_claim():
-        means.settle(read_listed_files(input_folder, means.claimed_files()))
+        means.settle(sum_lines(read_listed_files(input_folder, means.claimed_files())))
     means.claim(means.unclaimed(list_files(spark, input_folder)))
-    means.settle(read_listed_files(input_folder, means.claimed_files()))
+    means.settle(sum_lines(read_listed_files(input_folder, means.claimed_files())))
     return means
 
 
 def load_year_by_year(listing: DataFrame, lines: DataFrame, target: str) -> IncrementalMeans:
     """Catch up on a table of lines in one run per UTC year of arrival, oldest first.
 
-    The new files' lines are first sorted into a folder per year, so that no run reads those of another.
+    A table cannot be opened file by file, so one pass sums the lines of all new files for all the runs.
     """
-    spark = lines.sparkSession
-    means = IncrementalMeans(spark, target, "file_id", "bigint")
+    means = IncrementalMeans(lines.sparkSession, target, "file_id", "bigint")
     if means.has_open_claim():
-        means.settle(_lines_of(means.claimed_files(), lines))
-
-    arrival_year = F.year(utc_day("arrived_at")).alias("arrival_year")
-    new_files = checkpoint(means.unclaimed(listing).select("file_id", "arrived_at", arrival_year))
-    years = sorted(year for (year,) in new_files.select("arrival_year").distinct().collect())
-    new_lines = _lines_of(new_files, lines).select("line_text", "arrived_at", "arrival_year")
-    with temporary_folder(spark) as folder:
-        new_lines.write.parquet(f"{folder}/lines", partitionBy="arrival_year")
-        lines_by_year = spark.read.schema(new_lines.schema).parquet(f"{folder}/lines")
-        for year in years:
-            in_year = F.col("arrival_year") == year
-            means.claim(new_files.where(in_year))
-            means.settle(lines_by_year.where(in_year))
+        means.settle(sum_lines(_lines_of(means.claimed_files(), lines)))
+
+    new_files = checkpoint(means.unclaimed(listing).select("file_id", "arrived_at"))
+    new_sums = checkpoint(sum_lines(_lines_of(new_files, lines)))
+    for (year,) in sorted(new_files.select(_arrival_year()).distinct().collect()):
+        means.claim(new_files.where(_arrival_year() == year))
+        means.settle(new_sums.where(F.col("last_run") == year))
     return means
 
 
+def _arrival_year() -> Column:
+    return F.year(utc_day("arrived_at"))
+
+
 def _lines_of(files: DataFrame, lines: DataFrame) -> DataFrame:
     return Lookup(files, ["file_id"]).join(lines)
 

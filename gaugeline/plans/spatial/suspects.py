@@ -14,6 +14,7 @@ MIN_NEIGHBOURS = 2
 TOLERANCE = 6.05
 
 _STATIONS_PER_PARCEL = 256
+_SITE_MONTH = ["site", "month"]
 
 
 def find_suspect_changes(
@@ -30,31 +31,46 @@ def find_suspect_changes(
         .drop("max_temp"),
         "changes",
     )
+    heard = _parcels(changes).join(links.hint("shuffle_hash"), "other_site").repartition(*_SITE_MONTH)
+    middles = _middle_changes(heard.join(_doubtful_days(heard, tolerance).hint("shuffle_hash"), _SITE_MONTH))
     # Taking a station's own change out of its neighbourhood moves the median up only if it lay below.
     return (
-        changes.join(_middle_changes(changes, links), ["day", "site"])
+        changes.join(middles, ["day", "site"])
         .selectExpr("location", "day", "change", "neighbours", "if(change > lower, lower, upper) AS neighbour_change")
         .where(F.expr("abs(change - neighbour_change)") > tolerance)
     )
 
 
-def _middle_changes(changes: DataFrame, links: DataFrame) -> DataFrame:
-    """Per site and day: the two changes in the middle of its neighbourhood, its own stations included.
+def _doubtful_days(heard: DataFrame, tolerance: float) -> DataFrame:
+    """Per site and month: the few `days` on which one of its own changes is far from any in its neighbourhood.
+
+    On the others it cannot be far from the median, so they need not be ranked.
+    """
+    own = F.expr("if(site = other_site, change, NULL)")
+    return (
+        heard.select(*_SITE_MONTH, "other_site", F.inline("parcel"))
+        .groupBy(*_SITE_MONTH, "day")
+        .agg(F.greatest(F.max(own) - F.min("change"), F.max("change") - F.min(own)).alias("widest"))
+        .where(F.col("widest") > tolerance)
+        .groupBy(*_SITE_MONTH)
+        .agg(F.collect_list("day").alias("days"))
+    )
+
+
+def _middle_changes(heard: DataFrame) -> DataFrame:
+    """For each of a site's `days`: the two changes in the middle of its neighbourhood, its own stations included.
 
     The stations of a site share that neighbourhood, so it is ranked once for all of them.
     """
-    ascending = Window.partitionBy("site", "month", "day").orderBy("change")
+    ascending = Window.partitionBy(*_SITE_MONTH, "day").orderBy("change")
     so_far = ascending.rowsBetween(Window.unboundedPreceding, Window.currentRow)
     everything = ascending.rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing)
     return (
-        _parcels(changes)
-        .join(links.hint("shuffle_hash"), "other_site")
-        .repartition("site", "month")
-        .sortWithinPartitions("site", "month")
-        .select("site", "month", F.inline("parcel"))
+        heard.select(*_SITE_MONTH, "days", F.inline("parcel"))
+        .where("array_contains(days, day)")
         .withColumns({"so_far": F.sum("count").over(so_far), "total": F.sum("count").over(everything)})
         .where(f"total > {MIN_NEIGHBOURS} AND so_far >= total div 2")
-        .groupBy("site", "month", "day")
+        .groupBy(*_SITE_MONTH, "day")
         .agg(
             F.expr("max(total) - 1 AS neighbours"),
             F.expr("min(change) AS lower"),

@@ -141,9 +141,10 @@ class Table:
 
     def _read(self, parts: Sequence[str]) -> DataFrame:
         layout = self.layout
-        reader = self.spark.read.format(layout.file_format).options(**_READ_OPTIONS.get(layout.file_format, {}))
         if not parts:
-            return reader.schema(self._schema).load([])
+            nulls = [F.lit(None).cast(column.dataType).alias(column.name) for column in self._schema]
+            return self.spark.range(1).select(*nulls).limit(0)
+        reader = self.spark.read.format(layout.file_format).options(**_READ_OPTIONS.get(layout.file_format, {}))
         rows = reader.schema(f"{layout.columns}, part string").load(
             [f"{self.path}/{part}" for part in parts], basePath=self.path
         )
