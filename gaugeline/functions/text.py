@@ -10,6 +10,9 @@ BLANKS = "".join(map(chr, range(0x21)))
 NULL_MARK = "\\N"
 MISSING_MARK = "NA"
 
+# Spark's text readers drop this character at the start of a file.
+BYTE_ORDER_MARK = "\N{BYTE ORDER MARK}"
+
 _NUMBER_START = r"\A[\x00-\x20]*+[+-]?(?:[0-9.]|NaN|Infinity)"
 
 

@@ -17,6 +17,9 @@ SCHEMAS = {
 
 _BATCH_BYTES_PER_CORE = 256 << 20
 
+# By default a stream silently skips a new file that was written over a week before the newest one it has seen.
+_ANY_AGE = "100000d"
+
 
 def dataset_path(data_dir: str, name: str) -> str:
     return f"{data_dir.rstrip('/')}/{name}.parquet"
@@ -44,7 +47,7 @@ def default_batch_bytes(spark: SparkSession) -> int:
 
 def stream_parquet(spark: SparkSession, path: str, schema: str, batch_bytes: int | None) -> DataFrame:
     """Stream a Parquet folder or file, oldest file first. Without a limit a batch takes all new files."""
-    reader = spark.readStream.schema(schema).option("recursiveFileLookup", True)
+    reader = spark.readStream.schema(schema).options(recursiveFileLookup=True, maxFileAge=_ANY_AGE)
     if batch_bytes:
         reader = reader.option("maxBytesPerTrigger", batch_bytes)
     if FileSystem(spark, path).is_file(path):

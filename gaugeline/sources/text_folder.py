@@ -6,6 +6,7 @@ from contextlib import contextmanager
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from gaugeline.functions.text import BYTE_ORDER_MARK
 from gaugeline.operators.lookup import Lookup
 from gaugeline.operators.parsing import scan_lines
 from gaugeline.operators.sliced_window import SlicedWindow
@@ -13,7 +14,6 @@ from gaugeline.workspace import checkpoint, materialize, temporary_folder
 
 EXTERNAL_TABLE = "weather"
 
-_BYTE_ORDER_MARK = "\N{BYTE ORDER MARK}"
 _ROW_IN_TASK_MASK = (1 << 33) - 1
 
 
@@ -27,7 +27,7 @@ def write_lines(lines: DataFrame, folder: str) -> None:
     line = F.col("line_text")
     # Readers drop a byte order mark at the start of a file, so a line that has one there gets a spare.
     starts_file = F.monotonically_increasing_id().bitwiseAND(_ROW_IN_TASK_MASK) == 0
-    spare = F.when(starts_file & line.startswith(_BYTE_ORDER_MARK), F.concat(F.lit(_BYTE_ORDER_MARK), line))
+    spare = F.when(starts_file & line.startswith(BYTE_ORDER_MARK), F.concat(F.lit(BYTE_ORDER_MARK), line))
     lines.select(spare.otherwise(line)).write.option("maxRecordsPerFile", 0).text(folder)
 
 

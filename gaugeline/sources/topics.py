@@ -95,7 +95,10 @@ class FolderTopic:
 
 @dataclass(frozen=True)
 class KafkaTopic:
-    """A Kafka topic. Spark's Kafka connector must be on the cluster's class path."""
+    """A Kafka topic. Spark's Kafka connector must be on the cluster's class path.
+
+    That connector sends at least once: a task that is retried repeats its messages, which a count reveals.
+    """
 
     spark: SparkSession
     servers: str

@@ -5,6 +5,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from gaugeline.functions.days import utc_day
+from gaugeline.functions.text import BYTE_ORDER_MARK
 from gaugeline.schemas import MESSAGE
 from gaugeline.sources.datasets import stream_dataset
 from gaugeline.streaming.runner import EVERY_TWO_SECONDS, UNTIL_CAUGHT_UP, Trigger, await_all
@@ -16,6 +17,9 @@ class TextArchive:
 
     Values that are null or hold a line break cannot be lines and go to `<folder>/set_aside`. Spark's file
     sink logs the files of finished batches, so a reader of `lines_folder` sees each message exactly once.
+
+    Within a year, lines are filed by their number of leading byte order `marks`, nearly always 0. Readers drop
+    one at the start of a file, and the folder's name lets them restore it.
     """
 
     def __init__(self, spark: SparkSession, folder: str):
@@ -27,11 +31,15 @@ class TextArchive:
         """Start the archive's two streams, or resume them where they stopped."""
         value = F.col("msg_value")
         no_line = value.isNull() | value.contains("\r") | value.contains("\n")
+        marks = F.length(value) - F.length(F.ltrim(value, F.lit(BYTE_ORDER_MARK)))
         lines = messages.where(~no_line).select(
-            "msg_value", F.url_encode("topic").alias("topic"), F.year(utc_day("msg_time")).alias("year")
+            "msg_value",
+            F.url_encode("topic").alias("topic"),
+            F.year(utc_day("msg_time")).alias("year"),
+            F.when(value.startswith(BYTE_ORDER_MARK), marks).otherwise(0).alias("marks"),
         )
         writers = {
-            "lines": lines.writeStream.format("text").partitionBy("topic", "year"),
+            "lines": lines.writeStream.format("text").partitionBy("topic", "year", "marks"),
             "set_aside": messages.where(no_line).writeStream.format("parquet"),
         }
         return [
@@ -64,11 +72,14 @@ class TextArchive:
         return self.spark.read.schema(MESSAGE).parquet(f"{self.folder}/set_aside")
 
     def _lines(self) -> DataFrame:
-        columns = "line string, topic string, year string"
-        # Spark knows the last two for folder names only once it has seen a file.
+        columns = "line string, topic string, year string, marks string"
+        # Spark knows the last three for folder names only once it has seen a file.
         if not self.spark.read.text(self.lines_folder).inputFiles():
             return small_table(self.spark, [], columns)
-        return self.spark.read.schema(columns).text(self.lines_folder)
+        mark, marks = F.lit(BYTE_ORDER_MARK), F.col("marks").cast("int")
+        restored = F.concat(F.repeat(mark, marks), F.ltrim("line", mark))
+        lines = self.spark.read.schema(columns).text(self.lines_folder)
+        return lines.withColumn("line", F.when(marks > 0, restored).otherwise(F.col("line")))
 
 
 def stream_archive_to_folder(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -2,6 +2,7 @@
 
 import dataclasses
 import time
+from urllib.parse import unquote
 
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
@@ -65,7 +66,7 @@ class _TopicEnd:
     def now(self) -> DataFrame:
         """One row per partition, with its `end_offset` and `held_messages`."""
         spark = self._topic.spark
-        new_files = set(self._topic.read().inputFiles()) - self._counted
+        new_files = set(map(unquote, self._topic.read().inputFiles())) - self._counted
         if new_files:
             messages = spark.read.schema(MESSAGE).parquet(*new_files).where(F.col("topic") == self._topic.name)
             partitions = messages.groupBy("msg_partition").agg(F.max("msg_offset"), F.count("*"))

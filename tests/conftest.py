@@ -16,13 +16,16 @@ def spark(tmp_path_factory):
         "spark.driver.extraJavaOptions": SHORT_JOB_OPTIONS,
         "spark.driver.memory": "4g",
         "spark.python.sql.dataFrameDebugging.enabled": "false",
+        "spark.sql.artifact.isolation.enabled": "false",
+        "spark.sql.codegen.cache.maxEntries": "5000",
         "spark.sql.session.timeZone": "UTC",
         "spark.sql.shuffle.partitions": "8",
         "spark.sql.warehouse.dir": str(tmp_path_factory.mktemp("warehouse")),
         "spark.ui.enabled": "false",
         "spark.ui.showConsoleProgress": "false",
     }
-    session = SparkSession.builder.master("local[*]").appName("gaugeline-tests").config(map=settings).getOrCreate()
+    # A task gets a second attempt, as on a cluster.
+    session = SparkSession.builder.master("local[*,2]").appName("gaugeline-tests").config(map=settings).getOrCreate()
     session.sparkContext.setLogLevel("OFF")
     yield session
     session.stop()

@@ -5,10 +5,23 @@ from contextlib import contextmanager
 from unittest import mock
 
 import pytest
+from pyspark import TaskContext
+from pyspark.sql import DataFrame
 
 from gaugeline.stores.table import Table
 
 
+def failing_once(rows: DataFrame) -> DataFrame:
+    """The same rows, but every task that reads them dies on its first attempt, after passing them on."""
+
+    def pass_on_and_die(batches):
+        yield from batches
+        if TaskContext.get().attemptNumber() == 0:
+            raise RuntimeError("the executor was lost")
+
+    return rows.mapInArrow(pass_on_and_die, rows.schema)
+
+
 @contextmanager
 def dying_at_commit(path: str) -> Iterator[None]:
     """The block must fail when it is about to commit to the table at `path`, its data already written."""

@@ -1,5 +1,6 @@
 """The streaming jobs under shuffled arrival, stops and retried batches. All messages are made up."""
 
+import os
 import time
 from collections import Counter
 from pathlib import Path
@@ -7,7 +8,7 @@ from unittest import mock
 
 import pytest
 
-from gaugeline.functions.text import BLANKS
+from gaugeline.functions.text import BLANKS, BYTE_ORDER_MARK
 from gaugeline.operators.parsing import rejected_messages
 from gaugeline.schemas import MESSAGE, MESSAGE_ID, READING, RECORD_FIELDS
 from gaugeline.sources.datasets import read_archive, read_dataset, stream_parquet
@@ -33,7 +34,7 @@ from gaugeline.streaming.monitoring import (
     stream_daily_health,
     stream_reporting_sessions,
 )
-from gaugeline.streaming.progress import stream_ingest_progress
+from gaugeline.streaming.progress import MonitoredIngest, stream_ingest_progress
 from gaugeline.streaming.rain_windows import DistrictRain, stream_district_rain_windows
 from gaugeline.streaming.repeats import RepeatFilter
 from gaugeline.streaming.runner import UNTIL_CAUGHT_UP
@@ -50,10 +51,10 @@ class Feed:
         self.spark, self.folder, self.columns = spark, folder, columns
         folder.mkdir()
 
-    def deliver(self, rows: list[tuple]) -> None:
+    def deliver(self, rows: list[tuple]) -> Path:
         draft = self.folder / "_draft"
         write_rows(draft, self.columns, rows)
-        draft.rename(self.folder / f"{len(list(self.folder.iterdir()))}.parquet")
+        return draft.rename(self.folder / f"{len(list(self.folder.iterdir()))}.parquet")
 
     def stream(self):
         return stream_parquet(self.spark, str(self.folder), self.columns, batch_bytes=1)
@@ -154,6 +155,15 @@ def test_a_correction_withdraws_a_month_and_an_older_reading_does_not_restore_it
         assert job.catch_up(readings.stream()).count() == months
 
 
+def test_a_file_that_was_written_long_before_it_arrived_is_read(spark, folder, messages):
+    job = YearlyMeans(spark, folder)
+    messages.deliver(numbered_messages(["2020,Dock,1,1,1"]))
+    job.catch_up(messages.stream())
+    late_file = messages.deliver(numbered_messages(["2020,Dock,3,3,3"], first_offset=1))
+    os.utime(late_file, (0, instant(2020).timestamp()))
+    assert_same_rows(job.catch_up(messages.stream()), [("2020", "Dock", 2, 2.0, 2.0, 2.0)])
+
+
 def test_archive_neither_loses_nor_doubles_a_line(spark, folder, messages, awkward_rows, awkward_data):
     rows = awkward_rows["weather_messages"]
     messages.deliver(rows[::2])
@@ -167,6 +177,11 @@ def test_archive_neither_loses_nor_doubles_a_line(spark, folder, messages, awkwa
     assert_same_rows(archive.set_aside(), [row for row in rows if row[4] is None or {"\r", "\n"} & set(row[4])])
 
 
+def test_archive_keeps_byte_order_marks(spark, folder, messages):
+    messages.deliver(numbered_messages([f"{BYTE_ORDER_MARK * marks}a" for marks in (1, 1, 2, 0)]))
+    assert_same_rows(TextArchive(spark, folder).catch_up(messages.stream()), [("feed", 2024, 4, 3, 16)])
+
+
 def test_ingest_resumes_after_dying_between_its_two_tables(spark, folder, messages, raw_feed, awkward_data):
     def resume() -> Ingest:
         ingest = Ingest(spark, folder, BY_DATE_AND_LOCATION)
@@ -240,6 +255,17 @@ def test_strict_ingest_names_the_bad_message_and_stores_only_what_came_before(sp
     assert_same_rows(ingest.table.read().select("row_key"), [("a",)])
 
 
+def test_progress_follows_a_growing_topic_in_a_folder_with_a_space(spark, folder, tmp_path):
+    feed = Feed(spark, tmp_path / "raw feed", MESSAGE)
+    topic = FolderTopic(spark, str(feed.folder), "feed")
+    ingest = MonitoredIngest(topic, folder)
+    for first_offset in (0, 10):
+        feed.deliver(numbered_messages(["d,Dock,1,2,3", "d,Dock,NA", "malformed"], first_offset))
+        ingest.resume(topic.stream(), UNTIL_CAUGHT_UP).awaitTermination()
+    report = ingest.report().select("batch_id", "messages", "rows_written", "quarantined", "end_offset", "lag_messages")
+    assert_same_rows(report, [(0, 3, 1, 1, 3, 0), (1, 3, 1, 1, 13, 0)])
+
+
 def test_progress_accounts_for_every_message(spark, sample_data):
     report = sorted(stream_ingest_progress(spark, sample_data).collect(), key=lambda row: row.batch_id)
     partitions = select(

@@ -10,7 +10,7 @@ from gaugeline.stores.commit_log import Commit, CommitLog
 from gaugeline.stores.table import Batch, Layout, Table
 from gaugeline.workspace import small_table
 from tests.support.compare import assert_same_rows
-from tests.support.faults import dying_at_commit
+from tests.support.faults import dying_at_commit, failing_once
 
 COLUMNS = "key string, version int, writes bigint"
 LAST_WRITTEN = Layout(COLUMNS, keys=["key"], combine={"writes": "sum"})
@@ -73,6 +73,12 @@ def test_a_write_that_dies_leaves_the_table_as_it_was(table_of, rows):
     assert_same_rows(table.read(), [("a", 1, 1), ("c", 1, 1)])
 
 
+def test_a_retried_task_writes_its_rows_once(spark, table_of):
+    table = table_of(Layout("id bigint", file_format="json"))
+    table.append(failing_once(spark.range(0, 100, numPartitions=2)))
+    assert_same_rows(table.read(), spark.range(100))
+
+
 def test_resetting_forgets_rows_and_batches_but_deletes_no_file(table_of, rows):
     table = table_of(BY_VERSION)
     table.upsert(rows(("a", 1)), Batch("one", 0))

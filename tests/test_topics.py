@@ -14,6 +14,7 @@ from gaugeline.schemas import LINE, MESSAGE, RECORD_FIELDS
 from gaugeline.sources.topics import FolderTopic, backfill, logged_topic
 from gaugeline.workspace import small_table
 from tests.support.compare import assert_same_rows, rows_of
+from tests.support.faults import failing_once
 from tests.support.made_up import numbered_messages, write_data_folder
 
 
@@ -32,6 +33,15 @@ def test_a_second_publish_continues_the_offsets(spark, topic):
     assert_same_rows(topic.read().select("msg_offset", "msg_value"), [(0, "a"), (1, ""), (2, "b")])
 
 
+def test_retried_tasks_leave_the_offsets_whole(spark, topic):
+    lines = spark.range(0, 3000, numPartitions=2).selectExpr(
+        "id div 1000 AS file_id", "id AS line_no", "string(id) AS line_text"
+    )
+    publish_lines(failing_once(lines), topic)
+    expected = enumerate(str(number) for number in range(3000) if number % 1000)
+    assert_same_rows(topic.read().select("msg_offset", "msg_value"), expected)
+
+
 def test_keyed_publish_keeps_each_location_in_order_in_one_partition(spark, awkward_rows, tmp_path):
     many_locations = [(0, number, f"2020-01-01,Place {number},1,2,3") for number in range(600)]
     lines = sorted(awkward_rows["weather_lines"] + many_locations)
