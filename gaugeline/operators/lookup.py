@@ -35,8 +35,10 @@ class Lookup:
         return heavy.union(rows.where(~is_heavy).join(self.table, self.keys, how))
 
     def _is_heavy(self, rows: DataFrame) -> Column:
-        """A test for the `slice_budget` most frequent keys. No other key holds more rows than one slice would."""
+        """A test that passes at most `slice_budget` keys, among them all that hold more than a slice of the rows."""
         types = dict(self.table.dtypes)
         key_hash = F.xxhash64(*(F.col(key).try_cast(types[key]) for key in self.keys))
-        heaviest = rows.groupBy(key_hash).count().orderBy(F.desc("count")).limit(slice_budget(rows.sparkSession))
-        return key_hash.isin([found for found, _ in heaviest.collect()])
+        budget = slice_budget(rows.sparkSession)
+        counts = dict(rows.groupBy(key_hash).count().orderBy(F.desc("count")).limit(budget).collect())
+        even_share = sum(counts.values()) / budget
+        return key_hash.isin([found for found, count in counts.items() if count > even_share])

@@ -122,8 +122,8 @@ def _against_region(months: DataFrame, occupied: DataFrame, search: StepSearch)
         .agg(F.sum("total").alias("total"), F.sum("stations").alias("stations"))
         .where(F.col("stations") > search.min_neighbours)
     )
-    of_others = F.expr("(total - value) / (stations - 1)")
-    return adjusted.join(regions, place_and_time, "left").withColumn("difference", F.col("value") - of_others)
+    difference = F.expr("value - (total - value) / (stations - 1) AS difference")
+    return adjusted.join(regions, place_and_time, "left").select(*months.columns, difference)
 
 
 def _clearest_step_per_series(differences: DataFrame, search: StepSearch) -> DataFrame:

@@ -16,6 +16,7 @@ from pyspark.sql.types import StructType
 
 from gaugeline.files import FileSystem
 from gaugeline.operators.latest import merge_per_key
+from gaugeline.operators.lookup import Lookup
 from gaugeline.stores.commit_log import Commit, CommitLog
 
 MAX_PARTS = 24
@@ -76,9 +77,12 @@ class Table:
             raise FileNotFoundError(f"no table at {path}")
         return cls(spark, path, Layout(**layout))
 
-    def read(self) -> DataFrame:
-        """The rows as of now. Filters on keys and on the partition column reach the files."""
-        rows = self._read(self._log.latest().parts)
+    def read(self, among: Lookup | None = None) -> DataFrame:
+        """The rows as of now. Filters on keys and on the partition column reach the files.
+
+        With `among`, a lookup by some of the key columns, all other rows are dropped before the parts are merged.
+        """
+        rows = self._read(self._log.latest().parts, among)
         return rows.where(f"NOT ({self.layout.deleted_when})") if self.layout.deleted_when else rows
 
     def last_batch(self, writer: str) -> int | None:
@@ -139,7 +143,7 @@ class Table:
         unused = {part for name in written for part in self._parts_in(name)} - set(latest.parts)
         return [f"{self.path}/{part}" for part in sorted(unused)] + self._log.manifests_before(latest)
 
-    def _read(self, parts: Sequence[str]) -> DataFrame:
+    def _read(self, parts: Sequence[str], among: Lookup | None = None) -> DataFrame:
         layout = self.layout
         if not parts:
             nulls = [F.lit(None).cast(column.dataType).alias(column.name) for column in self._schema]
@@ -148,6 +152,8 @@ class Table:
         rows = reader.schema(f"{layout.columns}, part string").load(
             [f"{self.path}/{part}" for part in parts], basePath=self.path
         )
+        if among:
+            rows = among.join(rows, how="semi")
         if layout.keys and len(parts) > 1:
             if layout.order or {*layout.keys, *layout.combine} == set(self._schema.names):
                 rows = self.merge(rows)

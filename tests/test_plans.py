@@ -7,6 +7,7 @@ from unittest import mock
 import pytest
 
 from gaugeline.catalogue import QUERIES
+from gaugeline.operators.lookup import Lookup
 from gaugeline.operators.parsing import records
 from gaugeline.operators.series import daily_series
 from gaugeline.sources.datasets import read_archive
@@ -69,6 +70,16 @@ def test_a_key_filter_reaches_the_files_of_a_table(spark, tmp_path, plan_of):
     assert "Exchange" not in plan_of(table.read())
 
 
+def test_a_lookup_thins_a_table_before_its_parts_are_shuffled(spark, tmp_path, plan_of):
+    table = Table(spark, str(tmp_path), Layout("id bigint, value int", keys=["id"]))
+    for value in (1, 2):
+        table.append(spark.range(5).selectExpr("id", f"{value} AS value"))
+    wanted = table.read(among=Lookup(spark.range(4, 9), ["id"]))
+    assert wanted.collect() == [(4, 2)]
+    plan = plan_of(wanted)
+    assert plan.index("Exchange hashpartitioning") < plan.index("LeftSemi")
+
+
 def test_working_space_lies_in_the_shared_folder_and_is_cleared(spark):
     with temporary_folder(spark) as folder:
         assert folder.startswith(spark.conf.get("spark.checkpoint.dir"))
