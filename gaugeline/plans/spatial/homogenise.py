@@ -6,7 +6,8 @@ normal homogeneity test (Alexandersson, 1986). A step also shows, weaker, at the
 the clearest steps of a region are believed at a time. They cut their series into stretches, which are
 brought to one level and searched in turn, until no stretch has a step.
 
-The regional means come from sums per cube of space, so stations are never paired up.
+The regional means come from sums per cube of space, so stations are never paired up. The monthly anomalies
+are written once, and a sweep changes only the table of stretches.
 """
 
 import logging
@@ -51,21 +52,21 @@ class StepSearch:
 
 def find_steps(days: DataFrame, stations: DataFrame, search: StepSearch = StepSearch()) -> DataFrame:
     """`location`, `metric`, the first `month` at the new level, and the `shift` in degrees."""
-    unadjusted = {"adjustment": F.lit(0.0), "stretch": F.lit(0)}
-    months = checkpoint(_monthly_anomalies(days, stations, search).withColumns(unadjusted))
+    months = materialize(_monthly_anomalies(days, stations, search), "anomalies")
     occupied = materialize(months.select("cube").distinct(), "cubes")
+    bounds = [F.min("month").alias("start"), F.add_months(F.max("month"), 1).alias("end")]
+    stretches = months.groupBy(*_SERIES).agg(*bounds).withColumn("adjustment", F.lit(0.0))
     for _ in range(search.max_sweeps):
-        differences = checkpoint(_against_region(months, occupied, search))
-        candidates = checkpoint(_clearest_step_per_series(differences, search))
-        months = _level(differences, _dominant_in_region(candidates)).select(*months.columns)
-        if candidates.isEmpty():
+        adjusted = months.join(stretches, _SERIES).where("month >= start AND month < end")
+        tested = checkpoint(_test_stretches(_against_region(adjusted, occupied, search), search))
+        stretches = materialize(_level(_cut_at_dominant_steps(tested)), "stretches")
+        if tested.where("step IS NOT NULL").isEmpty():
             break
     else:
         log.warning("steps remain after %d sweeps", search.max_sweeps)
 
-    stretches = months.groupBy(*_SERIES, "stretch").agg(F.min("month").alias("month"), F.max("adjustment").alias("by"))
-    shift = F.lag("by").over(Window.partitionBy(*_SERIES).orderBy("stretch")) - F.col("by")
-    return stretches.select(*_SERIES, "month", shift.alias("shift")).where("shift IS NOT NULL")
+    shift = F.lag("adjustment").over(Window.partitionBy(*_SERIES).orderBy("start")) - F.col("adjustment")
+    return stretches.select(*_SERIES, F.col("start").alias("month"), shift.alias("shift")).where("shift IS NOT NULL")
 
 
 def remove_steps(days: DataFrame, steps: DataFrame) -> DataFrame:
@@ -126,59 +127,69 @@ def _against_region(months: DataFrame, occupied: DataFrame, search: StepSearch)
     return adjusted.join(regions, place_and_time, "left").select(*months.columns, difference)
 
 
-def _clearest_step_per_series(differences: DataFrame, search: StepSearch) -> DataFrame:
-    """For each series with a stretch that fails the test: the month that splits it best, its shift and score."""
-    in_time = Window.partitionBy(*_SERIES, "stretch").orderBy("month")
+def _test_stretches(differences: DataFrame, search: StepSearch) -> DataFrame:
+    """Each stretch with its mean difference, `level`, and if it fails the test, the `step` that splits it best."""
+    in_time = Window.partitionBy(*_SERIES, "start").orderBy("month")
     before = in_time.rowsBetween(Window.unboundedPreceding, -1)
     whole = in_time.rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing)
-    by_series = differences.where("difference IS NOT NULL").repartition(*_SERIES)
-    splits = by_series.withColumns(
-        {
-            "earlier": F.count("*").over(before),
-            "earlier_total": F.sum("difference").over(before),
-            "later": F.count("*").over(whole) - F.count("*").over(before),
-            "later_total": F.sum("difference").over(whole) - F.sum("difference").over(before),
-            "variance": F.var_pop("difference").over(whole),
-        }
+    count, total = F.count("difference"), F.sum("difference")
+    later = count.over(whole) - count.over(before)
+    splits = (
+        differences.withColumns(
+            {
+                "earlier": count.over(before),
+                "later": later,
+                "old_level": F.avg("difference").over(before),
+                "new_level": F.try_divide(total.over(whole) - total.over(before), later),
+                "variance": F.var_pop("difference").over(whole),
+            }
+        )
+        .withColumn("size", F.expr("abs(new_level - old_level)"))
+        .withColumn("score", F.expr("try_divide(earlier * later * size * size, (earlier + later) * variance)"))
     )
-    return (
-        splits.where(F.least("earlier", "later") >= search.min_months_each_side)
-        .withColumn("shift", F.expr("try_divide(later_total, later) - try_divide(earlier_total, earlier)"))
-        .withColumn("score", F.expr("try_divide(earlier * later / (earlier + later) * shift * shift, variance)"))
-        .where((F.col("score") >= search.min_score) & (F.abs("shift") >= search.min_degrees))
-        .groupBy(*_SERIES)
-        .agg(F.expr("max(struct(score, month AS step_month, shift, cube)) AS best"))
-        .select(*_SERIES, "best.*")
+    is_step = (
+        F.isnotnull("difference")
+        & (F.least("earlier", "later") >= search.min_months_each_side)
+        & (F.col("score") >= search.min_score)
+        & (F.col("size") >= search.min_degrees)
+    )
+    step = F.when(is_step, F.struct("score", "month", "size", "old_level", "new_level"))
+    return splits.groupBy(*_SERIES, "cube", "start", "end", "adjustment").agg(
+        F.avg("difference").alias("level"), F.max(step).alias("step")
     )
 
 
-def _dominant_in_region(candidates: DataFrame) -> DataFrame:
-    """The steps too large to be the echo of another one nearby.
+def _cut_at_dominant_steps(tested: DataFrame) -> DataFrame:
+    """Cut each series at its clearest step, if that is too large to be the echo of another one nearby.
 
     A station is one of at least two in any neighbour's regional mean, so its echo is at most half of
     its own step.
     """
+    clearest = F.max("step").over(Window.partitionBy(*_SERIES))
+    stretches = tested.withColumn("step", F.when(F.col("step") == clearest, F.col("step")))
     largest = (
-        candidates.withColumn("cube", F.explode(adjoining_cubes("cube")))
+        stretches.where("step IS NOT NULL")
+        .withColumn("cube", F.explode(adjoining_cubes("cube")))
         .groupBy("cube", "metric")
-        .agg(F.max(F.abs("shift")).alias("largest"))
+        .agg(F.max("step.size").alias("largest"))
     )
-    return candidates.join(largest, ["cube", "metric"]).where(F.abs("shift") > _ECHO_SHARE * F.col("largest"))
+    halves = F.expr(
+        "array(struct(start, step.month AS end, step.old_level AS level), "
+        "struct(step.month AS start, end, step.new_level AS level))"
+    )
+    is_dominant = F.col("step.size") > _ECHO_SHARE * F.col("largest")
+    pieces = F.when(is_dominant, halves).otherwise(F.array(F.struct("start", "end", "level")))
+    return stretches.join(largest, ["cube", "metric"], "left").select(*_SERIES, "adjustment", F.inline(pieces))
 
 
-def _level(differences: DataFrame, new_steps: DataFrame) -> DataFrame:
-    """Cut the series at the new steps, and adjust each stretch to the level of its series' last one.
+def _level(stretches: DataFrame) -> DataFrame:
+    """Adjust each stretch to the level of its series' last one.
 
     Older steps are measured afresh, since one that was still unknown has biased their size.
     """
-    return (
-        differences.repartition(*_SERIES)
-        .join(new_steps.select(*_SERIES, "step_month"), _SERIES, "left")
-        .withColumn("stretch", F.expr("stretch + if(month >= step_month, 1, 0)"))
-        .withColumn("level", F.avg("difference").over(Window.partitionBy(*_SERIES, "stretch")))
-        .withColumn("last_level", F.max_by("level", "stretch").over(Window.partitionBy(*_SERIES)))
-        .withColumn("adjustment", F.expr("adjustment + zeroifnull(last_level - level)"))
-    )
+    last_level = F.max_by("level", "start").over(Window.partitionBy(*_SERIES))
+    adjustment = F.col("adjustment") + F.zeroifnull(last_level - F.col("level"))
+    return stretches.withColumn("adjustment", adjustment).drop("level")
 
 
 def homogenise_series(spark: SparkSession, data_dir: str) -> DataFrame:

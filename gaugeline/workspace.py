@@ -45,13 +45,17 @@ def temporary_folder(spark: SparkSession) -> Iterator[str]:
 
 
 def checkpoint(rows: DataFrame) -> DataFrame:
-    """Compute `rows` once, for several readers or to cut the lineage of a loop."""
+    """Compute `rows` once for several readers, and cut their lineage."""
     shared_folder(rows.sparkSession)
     return rows.checkpoint()
 
 
 def materialize(rows: DataFrame, label: str) -> DataFrame:
-    """Like `checkpoint`, as Parquet: compressed, readable by column, and of a size that Spark knows."""
+    """Like `checkpoint`, as Parquet: compressed, readable by column, and of a size that Spark knows.
+
+    Loops need this form. A checkpoint keeps Spark's estimate of its size, which every turn's joins multiply
+    until the number is too long to plan with.
+    """
     folder = new_folder(rows.sparkSession, label)
     rows.write.parquet(folder)
     return rows.sparkSession.read.schema(rows.schema).parquet(folder)
