@@ -37,11 +37,11 @@ class FileSystem:
         with closing(self._fs.open(self._path(uri))) as stream:
             return bytes(stream.readAllBytes()).decode()
 
-    def create_text(self, uri: str, text: str) -> None:
-        """Make a new file appear with all of its text at once."""
+    def create(self, uri: str, content: bytes) -> None:
+        """Make a new file appear with all of its content at once."""
         draft = f"{uri.rpartition('/')[0]}/_draft-{uuid.uuid4().hex}"
         with closing(self._fs.create(self._path(draft), False)) as stream:
-            stream.write(text.encode())
+            stream.write(content)
         self.rename(draft, uri)
 
     def rename(self, source: str, target: str) -> None:
@@ -58,7 +58,11 @@ class FileSystem:
         self._own_folders.add(folder)
         return folder
 
+    def remove_own_folder(self, folder: str) -> None:
+        """Remove a folder that `make_own_folder` created, and refuse any other. The library deletes no other way."""
+        self._own_folders.remove(folder)
+        self._fs.delete(self._path(folder), True)
+
     def remove_own_folders(self) -> None:
-        """Remove what `make_own_folder` created. This is the library's only way to delete."""
-        while self._own_folders:
-            self._fs.delete(self._path(self._own_folders.pop()), True)
+        for folder in list(self._own_folders):
+            self.remove_own_folder(folder)

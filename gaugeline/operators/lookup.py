@@ -2,9 +2,10 @@
 
 from collections.abc import Sequence
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from gaugeline.operators.skew import HeavyKeys, key_hash
 from gaugeline.operators.sliced_window import slice_budget
 
 # The largest lookup table that is sent to every executor, measured as JSON.
@@ -17,9 +18,9 @@ class Lookup:
     def __init__(self, table: DataFrame, keys: Sequence[str]):
         self.table = table
         self.keys = list(keys)
-        size = table.agg(F.sum(F.octet_length(F.to_json(F.struct("*"))))).first()[0] or 0
-        self.is_empty = size == 0
-        self.fits_broadcast = size <= BROADCAST_BYTES
+        self.size = table.agg(F.sum(F.octet_length(F.to_json(F.struct("*"))))).first()[0] or 0
+        self.is_empty = self.size == 0
+        self.fits_broadcast = self.size <= BROADCAST_BYTES
 
     def join(self, rows: DataFrame, how: str = "inner") -> DataFrame:
         """Join `rows`, as the left side, to the table: `inner`, `left`, `semi` or `anti`.
@@ -29,16 +30,12 @@ class Lookup:
         """
         if self.fits_broadcast:
             return rows.join(F.broadcast(self.table), self.keys, how)
+        return HeavyKeys(self._heavy_hashes(rows)).join(rows, self.table, self.keys, how)
 
-        is_heavy = self._is_heavy(rows)
-        heavy = rows.where(is_heavy).join(F.broadcast(self.table.where(is_heavy)), self.keys, how)
-        return heavy.union(rows.where(~is_heavy).join(self.table, self.keys, how))
-
-    def _is_heavy(self, rows: DataFrame) -> Column:
-        """A test that passes at most `slice_budget` keys, among them all that hold more than a slice of the rows."""
-        types = dict(self.table.dtypes)
-        key_hash = F.xxhash64(*(F.col(key).try_cast(types[key]) for key in self.keys))
+    def _heavy_hashes(self, rows: DataFrame) -> list[int]:
+        """The hashes of at most `slice_budget` keys, among them all that hold more than a slice of the rows."""
         budget = slice_budget(rows.sparkSession)
-        counts = dict(rows.groupBy(key_hash).count().orderBy(F.desc("count")).limit(budget).collect())
+        counted = rows.groupBy(key_hash(self.table, self.keys)).count()
+        counts = dict(counted.orderBy(F.desc("count")).limit(budget).collect())
         even_share = sum(counts.values()) / budget
-        return key_hash.isin([found for found, count in counts.items() if count > even_share])
+        return [found for found, count in counts.items() if count > even_share]

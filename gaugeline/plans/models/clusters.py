@@ -6,6 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from gaugeline.functions.metrics import is_plausible
+from gaugeline.operators.fitting import fit_to_convergence
 from gaugeline.operators.means import metric_means
 from gaugeline.schemas import MEANS
 from gaugeline.sources.datasets import read_archive
@@ -41,7 +42,7 @@ def cluster_locations(means: DataFrame, types: int = CLIMATE_TYPES, seed: int =
         for mean, (centre, deviation) in zip(MEANS, spreads, strict=True)
     ]
     points = means.withColumn("features", array_to_vector(F.array(*standardised)))
-    model = KMeans(k=types, seed=seed, initSteps=4, maxIter=200, tol=1e-3, predictionCol="cluster").fit(points)
+    model = fit_to_convergence(KMeans(k=types, seed=seed, initSteps=4, tol=1e-3, predictionCol="cluster"), points)
     return model.transform(points).drop("features")
 
 

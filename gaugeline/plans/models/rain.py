@@ -6,6 +6,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from gaugeline.functions.metrics import RAIN_DAY_MM, is_plausible
+from gaugeline.operators.fitting import fit_to_convergence
 from gaugeline.operators.series import daily_series, days_later, trailing_mean
 from gaugeline.plans.models.seasons import TEST_PERIOD_START
 from gaugeline.schemas import TEMPERATURES
@@ -70,7 +71,7 @@ def _fit(counts: DataFrame) -> Column:
     examples = counts.select(
         array_to_vector(F.array(*features)).alias("features"), F.col("rained").cast("double").alias("label"), "count"
     )
-    model = LogisticRegression(weightCol="count", regParam=1e-5, tol=1e-4).fit(examples)
+    model = fit_to_convergence(LogisticRegression(weightCol="count", regParam=1e-5, tol=1e-4), examples)
     weights = model.coefficients.toArray().tolist()
     log_odds = model.intercept + sum(weight * feature for weight, feature in zip(weights, features, strict=True))
     return 1 / (1 + F.exp(-log_odds))

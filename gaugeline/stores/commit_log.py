@@ -40,7 +40,7 @@ class CommitLog:
 
     def add(self, commit: Commit) -> None:
         """Publish `commit`, or raise `FileExistsError` if another writer took its number."""
-        self._files.create_text(self._uri(commit.number), json.dumps(asdict(commit)))
+        self._files.create(self._uri(commit.number), json.dumps(asdict(commit)).encode())
         self._known = commit
 
     def manifests_before(self, commit: Commit) -> list[str]:

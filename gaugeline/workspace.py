@@ -4,6 +4,8 @@ import tempfile
 import uuid
 from collections.abc import Iterator, Sequence
 from contextlib import contextmanager
+from functools import cache
+from typing import Self
 
 import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
@@ -22,12 +24,18 @@ def shared_folder(spark: SparkSession) -> str:
     if not folder:
         if not context.master.startswith("local"):
             raise RuntimeError(f"set {CHECKPOINT_SETTING} to a folder that all executors can reach")
-        folder = tempfile.mkdtemp(prefix="gaugeline-")
+        folder = _local_folder().name
     if not context.getCheckpointDir():
         context.setCheckpointDir(folder)
     return folder.rstrip("/")
 
 
+@cache
+def _local_folder() -> tempfile.TemporaryDirectory:
+    """The working space of a single-machine session, which goes when Python exits."""
+    return tempfile.TemporaryDirectory(prefix="gaugeline-", ignore_cleanup_errors=True)
+
+
 def new_folder(spark: SparkSession, label: str) -> str:
     """An unused path for output that the caller will go on reading."""
     return f"{shared_folder(spark)}/gaugeline/{label}-{uuid.uuid4().hex}"
@@ -56,7 +64,42 @@ def materialize(rows: DataFrame, label: str) -> DataFrame:
     Loops need this form. A checkpoint keeps Spark's estimate of its size, which every turn's joins multiply
     until the number is too long to plan with.
     """
-    folder = new_folder(rows.sparkSession, label)
+    return _write_and_read(rows, new_folder(rows.sparkSession, label))
+
+
+class Scratch:
+    """Parquet copies that a job needs only for a while. Those left are removed when the `with` block ends.
+
+    Whatever is read after the block must not depend on them, so the block ends by materialising its result.
+    """
+
+    def __init__(self, spark: SparkSession):
+        self._parent = f"{shared_folder(spark)}/gaugeline"
+        self._files = FileSystem(spark, self._parent)
+        self._folders: dict[DataFrame, str] = {}
+
+    def __enter__(self) -> Self:
+        return self
+
+    def __exit__(self, *error: object) -> None:
+        self._files.remove_own_folders()
+
+    def materialize(self, rows: DataFrame, replacing: DataFrame | None = None) -> DataFrame:
+        """Write `rows` and read them back. The copy that they are `replacing` is then released."""
+        folder = self._files.make_own_folder(self._parent)
+        copy = _write_and_read(rows, f"{folder}/rows")
+        self._folders[copy] = folder
+        self.release(replacing)
+        return copy
+
+    def release(self, *copies: DataFrame | None) -> None:
+        """Remove copies that `materialize` returned. Any other DataFrame has nothing to release."""
+        for copy in copies:
+            if copy in self._folders:
+                self._files.remove_own_folder(self._folders.pop(copy))
+
+
+def _write_and_read(rows: DataFrame, folder: str) -> DataFrame:
     rows.write.parquet(folder)
     return rows.sparkSession.read.schema(rows.schema).parquet(folder)
 
