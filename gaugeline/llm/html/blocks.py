@@ -12,7 +12,9 @@ _INLINE = frozenset(
     "s samp small source span strike strong sub sup time tt u var wbr".split()
 )
 _VOID = frozenset("area base br col embed hr link meta param track".split())
-_UNSHOWN = frozenset("audio canvas iframe noscript object script select style svg template textarea title video".split())
+_UNSHOWN = frozenset(
+    "audio canvas iframe noscript object script select style svg template textarea title video".split()
+)
 
 # The open elements that a start tag ends without an end tag, besides a paragraph, which any block ends.
 _ENDED_BY = {

@@ -100,8 +100,8 @@ def find_mentions(docs: DataFrame) -> DataFrame:
         .where(text.rlike(_ANY_SIGN))
         .select(KEY, F.inline(found))
         .withColumns({"instance": instance_of(F.col("value")), "patterns": _patterns()})
-        .groupBy(KEY, "start", "end", "byte_start", "byte_end", "instance", "patterns")
-        .agg(F.collect_set("form").alias("forms"))
+        .groupBy(KEY, "start", "end", "byte_start", "byte_end", "instance")
+        .agg(F.collect_set("form").alias("forms"), F.min_by("patterns", F.struct("form")).alias("patterns"))
     )
 
 

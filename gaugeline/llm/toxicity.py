@@ -56,6 +56,12 @@ IDENTITY_TERMS = (
 # A word's first characters are a term of their own, so that its inflections share what is learned.
 _STEM_CHARS = 5
 
+# Lengths are measured against this one, which keeps their feature apart from the constant.
+_USUAL_WORDS = 256
+
+# An intercept would also enter the penalty, so a feature stands in for it. Being large, it is hardly regularised.
+_CONSTANT = 10.0
+
 
 class Terms(NamedTuple):
     """For each word of `n_texts` texts: the row of its text, and the hashes of the word and of its stem."""
@@ -70,13 +76,14 @@ class Terms(NamedTuple):
         return cls(len(texts), words.rows, np.stack([words.hashes(), ~words.hashes(_STEM_CHARS)], axis=1))
 
     def features(self, vocabulary: np.ndarray) -> np.ndarray:
-        """A row per text: the logarithm of one plus each term's count, and a last column of ones."""
+        """A row per text: the logarithms of each term's count and of the text's length, and a constant."""
         columns = pc.index_in(self.hashes.ravel(), pa.array(vocabulary)).fill_null(-1).to_numpy()
-        width, known = len(vocabulary) + 1, np.flatnonzero(columns >= 0)
+        width, known = len(vocabulary) + 2, np.flatnonzero(columns >= 0)
         cells, counts = np.unique(self.rows[known // 2] * width + columns[known], return_counts=True)
         features = np.zeros((self.n_texts, width), np.float32)
         features.flat[cells] = np.log1p(counts)
-        features[:, -1] = 1
+        features[:, -2] = np.log((1 + np.bincount(self.rows, minlength=self.n_texts)) / _USUAL_WORDS)
+        features[:, -1] = _CONSTANT
         return features
 
     def once_per_text(self) -> np.ndarray:
@@ -105,7 +112,7 @@ class Terms(NamedTuple):
 
 @dataclass(frozen=True)
 class ToxicityModel:
-    """A weight for each term of the vocabulary, and last that of the constant."""
+    """A weight for each term of the vocabulary, then one for the length and one for the constant."""
 
     vocabulary: np.ndarray
     weights: np.ndarray
@@ -115,7 +122,7 @@ class ToxicityModel:
         return (1 + np.tanh(log_odds / 2)) / 2
 
     def score(self, docs: DataFrame) -> DataFrame:
-        """Add `toxicity`, from 0 to 1, from the whole text alone. One without words gets that of the constant."""
+        """Add `toxicity`, from 0 to 1, from the whole text alone. A null text scores as an empty one."""
         toxicity = map_texts(docs.sparkSession, self.probabilities, "double")
         return with_fields(docs, F.struct(toxicity.alias("toxicity")))
 
@@ -130,7 +137,7 @@ class ToxicityTrainer:
     """
 
     max_examples: int = 200_000
-    vocabulary_size: int = 2048
+    vocabulary_size: int = 1024
     pairing: float = 2.0
     regularisation: float = 0.2
     identity_terms: Sequence[Sequence[str]] = IDENTITY_TERMS
@@ -153,7 +160,8 @@ class ToxicityTrainer:
             examples = Lookup(scratch.materialize(drawn), ["doc_id"]).join(texts)
             total, toxic = examples.selectExpr("count(*)", "count_if(toxic = 1)").first()
             if toxic in (0, total):
-                return ToxicityModel(np.empty(0, np.uint64), np.log([(toxic + 0.5) / (total - toxic + 1)]))
+                log_odds = np.log((toxic + 0.5) / (total - toxic + 1))
+                return ToxicityModel(np.empty(0, np.uint64), np.array([0, log_odds / _CONSTANT]))
 
             vocabulary = self._vocabulary(examples, total, toxic)
             regression = LogisticRegression(
@@ -162,7 +170,6 @@ class ToxicityTrainer:
                 elasticNetParam=0.8,
                 fitIntercept=False,
                 standardization=False,
-                tol=1e-4,
             )
             model = fit_to_convergence(regression, scratch.materialize(self._training_set(examples, vocabulary)))
             return ToxicityModel(vocabulary, model.coefficients.toArray())
@@ -184,7 +191,9 @@ class ToxicityTrainer:
         def rows_of(texts: list[str], labels: list[int]) -> Iterator[tuple]:
             terms = Terms.of(texts)
             features = terms.features(vocabulary)
-            yield from ((label, 1, _sparse(own)) for label, own in zip(labels, features, strict=True))
+            # A clean example enters negated, as a toxic one. The loss is the same, and MLlib, which ignores
+            # any feature that never varies, keeps the constant.
+            yield from ((1, 1, _sparse(own if toxic else -own)) for toxic, own in zip(labels, features, strict=True))
             if self.pairing:
                 changes = features - terms.counterfactual(self.identity_terms).features(vocabulary)
                 for change in changes[changes.any(axis=1)]:
