@@ -16,6 +16,8 @@ from gaugeline.files import FileSystem
 
 CHECKPOINT_SETTING = "spark.checkpoint.dir"
 
+_NARROW_ROWS_PER_FILE = 250_000
+
 
 def shared_folder(spark: SparkSession) -> str:
     """The session's checkpoint folder. Only a single-machine session may leave it unset."""
@@ -67,6 +69,15 @@ def materialize(rows: DataFrame, label: str) -> DataFrame:
     return _write_and_read(rows, new_folder(rows.sparkSession, label))
 
 
+def in_few_files(rows: DataFrame, about: int) -> DataFrame:
+    """About that many narrow rows, in no more partitions than they fill or than there are cores.
+
+    The number of shuffle partitions is chosen for a job's largest table. A loop that wrote its small tables in as
+    many files would spend its time opening them.
+    """
+    return rows.coalesce(max(rows.sparkSession.sparkContext.defaultParallelism, about // _NARROW_ROWS_PER_FILE))
+
+
 class Scratch:
     """Parquet copies that a job needs only for a while. Those left are removed when the `with` block ends.
 
