@@ -13,7 +13,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from gaugeline.operators.skew import HeavyKeys
-from gaugeline.workspace import Scratch, materialize
+from gaugeline.workspace import Scratch, in_few_files, materialize
 
 
 @dataclass(frozen=True)
@@ -36,10 +36,12 @@ class Bootstrap:
         `seeds` are (`instance`, `kind`), known with full confidence in turn 0. A seed of several kinds takes
         the first by name.
         """
+        filled = mentions.select("instance", F.explode("patterns").alias("pattern"))
+        size = mentions.selectExpr("zeroifnull(sum(1 + size(patterns)))").first()[0]
         with Scratch(mentions.sparkSession) as scratch:
-            edges = scratch.materialize(mentions.select("instance", F.explode("patterns").alias("pattern")).distinct())
-            patterns = scratch.materialize(self._patterns(edges))
-            instances = scratch.materialize(_instances(mentions, edges, seeds))
+            edges = scratch.materialize(in_few_files(filled.distinct(), size))
+            patterns = scratch.materialize(in_few_files(self._patterns(edges), size))
+            instances = scratch.materialize(in_few_files(_instances(mentions, edges, seeds), size))
             busy_patterns = HeavyKeys.of(patterns, "pattern", "instances")
             busy_instances = HeavyKeys.of(instances, "instance", "patterns")
 
@@ -52,7 +54,7 @@ class Bootstrap:
                 trusted = self._trusted(busy_instances.join(edges, known, ["instance"]), patterns)
                 votes = busy_patterns.join(edges, trusted, ["pattern"])
                 unknown = instances.drop("kind").join(known, "instance", "anti")
-                accepted = scratch.materialize(self._accepted(votes, unknown, turn))
+                accepted = scratch.materialize(in_few_files(self._accepted(votes, unknown, turn), size))
                 if not accepted.count():
                     return materialize(known, "identifiers")
                 known = known.unionByName(accepted)

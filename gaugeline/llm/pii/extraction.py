@@ -8,7 +8,7 @@ from gaugeline.llm.pii.bootstrap import Bootstrap
 from gaugeline.llm.pii.mentions import FORMS, find_mentions, instance_of
 from gaugeline.llm.pii.spans import mask
 from gaugeline.operators.skew import HeavyKeys
-from gaugeline.workspace import Scratch, materialize
+from gaugeline.workspace import Scratch, in_few_files, materialize
 
 DEFAULT_BOOTSTRAP = Bootstrap()
 
@@ -37,8 +37,9 @@ def find_personal_data(
         rank = F.array_position(F.array(*map(F.lit, FORMS), "kind"), F.col("kind")).alias("rank")
         is_valid = F.expr("size(forms) > 0 AS validated")
         span = F.struct("start", rank, "kind", "end", is_valid, "confidence", "byte_start", "byte_end")
-        spans = F.transform(F.sort_array(F.collect_list(span)), lambda found: found.dropFields("rank"))
-        return materialize(validated.unionByName(learned).groupBy(KEY).agg(spans.alias("spans")), "personal-data")
+        spans = F.transform(F.sort_array(F.collect_list(span)), lambda own: own.dropFields("rank"))
+        found = validated.unionByName(learned).groupBy(KEY).agg(spans.alias("spans"))
+        return materialize(in_few_files(found, mentions.count()), "personal-data")
 
 
 def with_personal_data(

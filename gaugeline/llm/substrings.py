@@ -17,7 +17,8 @@ from pyspark.sql import functions as F
 
 from gaugeline.llm.chunking import Chunks, cut_chunks
 from gaugeline.llm.corpus import KEY, document_key, key_of, whole_text, with_results
-from gaugeline.llm.tasks import ship_library, slices
+from gaugeline.llm.tasks import slices
+from gaugeline.shipping import ship_library
 from gaugeline.workspace import materialize
 
 MAX_CHUNK_WORDS = 11

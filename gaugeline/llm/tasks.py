@@ -1,10 +1,6 @@
 """Running numpy code on a text column inside Spark's tasks, a bounded slice of each Arrow batch at a time."""
 
-import io
-import weakref
-import zipfile
 from collections.abc import Callable, Iterator, Sequence
-from pathlib import Path
 
 import numpy as np
 import pyarrow as pa
@@ -14,31 +10,13 @@ from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import to_arrow_type
 from pyspark.sql.types import DataType
 
-from gaugeline.files import FileSystem
 from gaugeline.llm.corpus import whole_text
-from gaugeline.workspace import new_folder
+from gaugeline.shipping import ship_library
 
 # A slice ends at either limit. No text is ever cut, so a task's memory follows the longest one.
 _SLICE_BYTES = 1 << 20
 _SLICE_ROWS = 1024
 
-_PACKAGE = Path(__file__).parents[1]
-_supplied_contexts: weakref.WeakSet = weakref.WeakSet()
-
-
-def ship_library(spark: SparkSession) -> None:
-    """Let the executors import the library. One that runs from a zip file has been sent by `spark-submit`."""
-    if spark.sparkContext in _supplied_contexts or not _PACKAGE.is_dir():
-        return
-    content = io.BytesIO()
-    with zipfile.ZipFile(content, "w", zipfile.ZIP_DEFLATED) as archive:
-        for module in sorted(_PACKAGE.rglob("*.py")):
-            archive.writestr(module.relative_to(_PACKAGE.parent).as_posix(), module.read_bytes())
-    uri = f"{new_folder(spark, 'library')}.zip"
-    FileSystem(spark, uri).create(uri, content.getvalue())
-    spark.sparkContext.addPyFile(uri)
-    _supplied_contexts.add(spark.sparkContext)
-
 
 def slices(texts: pa.Array) -> Iterator[tuple[int, list[str]]]:
     """Consecutive slices of texts without nulls, each with the number of its first row."""
