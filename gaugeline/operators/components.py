@@ -10,7 +10,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from gaugeline.operators.skew import HeavyKeys
-from gaugeline.workspace import Scratch, materialize
+from gaugeline.workspace import Scratch, in_few_files, materialize
 
 
 def connected_components(links: DataFrame) -> DataFrame:
@@ -19,12 +19,12 @@ def connected_components(links: DataFrame) -> DataFrame:
     Links may repeat and point either way. Those with a null end are ignored.
     """
     with Scratch(links.sparkSession) as scratch:
-        edges = scratch.materialize(_distinct_edges(links))
+        edges = scratch.materialize(links.select("a", "b").where("a != b"))
         turns: list[tuple[DataFrame, HeavyKeys]] = []
-        while edges.count():
-            moves = scratch.materialize(_moves(edges, seed=len(turns)))
+        while size := edges.count():
+            moves = scratch.materialize(in_few_files(_moves(edges, seed=len(turns)), size))
             hubs = HeavyKeys.of(moves, "node", "degree")
-            edges = scratch.materialize(_contract(edges, moves, hubs), replacing=edges)
+            edges = scratch.materialize(in_few_files(_contract(edges, moves, hubs), size), replacing=edges)
             turns.append((moves, hubs))
 
         if not turns:
@@ -36,10 +36,6 @@ def connected_components(links: DataFrame) -> DataFrame:
         return materialize(ends.toDF("node", "component"), "components")
 
 
-def _distinct_edges(links: DataFrame) -> DataFrame:
-    return links.where("a != b").selectExpr("least(a, b) AS a", "greatest(a, b) AS b").distinct()
-
-
 def _moves(edges: DataFrame, seed: int) -> DataFrame:
     """Each `node`'s `degree`, and the `target` that it merges into."""
     neighbours = edges.selectExpr("stack(2, a, b, b, a) AS (node, other)")
@@ -54,7 +50,7 @@ def _contract(edges: DataFrame, moves: DataFrame, hubs: HeavyKeys) -> DataFrame:
     for end in ("a", "b"):
         moved = hubs.join(edges, moves.select(F.col("node").alias(end), "target"), [end])
         edges = moved.withColumn(end, F.col("target")).drop("target")
-    return _distinct_edges(edges)
+    return edges.where("a != b").selectExpr("least(a, b) AS a", "greatest(a, b) AS b").distinct()
 
 
 def _follow(moves: DataFrame, later: DataFrame, hubs: HeavyKeys) -> DataFrame:
