@@ -18,7 +18,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from gaugeline.operators.skew import HeavyKeys
-from gaugeline.workspace import Scratch, materialize, small_table
+from gaugeline.workspace import Scratch, in_few_files, materialize
 
 MAX_BUCKET = 256
 
@@ -39,29 +39,35 @@ def near_pairs(prints: DataFrame, max_distance: int, max_bucket: int = MAX_BUCKE
     # With 2d + 1 segments a chain's budget stays below one bit for two of them.
     segments = 2 * max_distance + 1
     with Scratch(prints.sparkSession) as scratch:
-        pending, masks, found = prints.select("fingerprint", F.lit(0).cast("bigint").alias("settled")), [0], []
+        pending, masks, found = prints.selectExpr("fingerprint", "0L AS settled"), [0], []
         while masks:
-            placed = _place_in_buckets(pending, masks, segments)
+            placed, size = _place_in_buckets(pending, masks, segments), segments * pending.count()
             # Too few free bits to cut into segments also means too few to tell many fingerprints apart.
             sizes = placed.where(F.bit_count(F.bitwise_not("equal")) >= segments).groupBy("bucket", "equal").count()
-            crowded = scratch.materialize(sizes.where(F.col("count") > max_bucket))
+            crowded = scratch.materialize(in_few_files(sizes.where(F.col("count") > max_bucket), size))
             # Each split gives a mask `segments` successors, so the depth alone bounds this list.
             masks = [mask for (mask,) in crowded.select("equal").distinct().collect()]
             if masks:
                 heavy = HeavyKeys.of(crowded, "bucket", "count")
-                to_split = heavy.join(placed, crowded, ["bucket"], "semi")
-                pending = scratch.materialize(to_split.selectExpr("fingerprint", "equal AS settled").distinct())
+                to_split = heavy.join(placed, crowded, ["bucket"], "semi").selectExpr("fingerprint", "equal AS settled")
+                pending = scratch.materialize(in_few_files(to_split.distinct(), size))
                 placed = heavy.join(placed, crowded, ["bucket"], "anti")
-            found.append(_pairs_within_buckets(placed, max_distance, segments))
+            found.append(in_few_files(_pairs_within_buckets(placed, max_distance, segments), size))
         return materialize(reduce(DataFrame.union, found), "near-pairs")
 
 
 def _place_in_buckets(pending: DataFrame, masks: list[int], segments: int) -> DataFrame:
     """A row for each fingerprint and start on its ring: the `chain`, the bits that must be `equal`, the `bucket`."""
-    rings = [(mask, mask | chain[min(1, segments - 1)], chain) for mask in masks for chain in chains(mask, segments)]
-    starts = small_table(pending.sparkSession, rings, "settled bigint, equal bigint, chain array<bigint>")
-    bucket = F.xxhash64("equal", F.col("fingerprint").bitwiseAND(F.col("equal")))
-    return pending.join(F.broadcast(starts), "settled").select("fingerprint", "equal", "chain", bucket.alias("bucket"))
+
+    def starts(settled: int) -> str:
+        rows = (
+            f"struct({settled | chain[min(1, segments - 1)]}L AS equal, array({'L, '.join(map(str, chain))}L) AS chain)"
+            for chain in chains(settled, segments)
+        )
+        return f"{settled}L, array({', '.join(rows)})"
+
+    placed = pending.selectExpr("fingerprint", f"inline(map({', '.join(map(starts, masks))})[settled])")
+    return placed.withColumn("bucket", F.expr("xxhash64(equal, fingerprint & equal)"))
 
 
 def _pairs_within_buckets(placed: DataFrame, max_distance: int, segments: int) -> DataFrame:

@@ -12,7 +12,7 @@ from gaugeline.llm.pigeonring import near_pairs
 from gaugeline.llm.tasks import map_texts
 from gaugeline.operators.components import connected_components
 from gaugeline.operators.skew import HeavyKeys
-from gaugeline.workspace import Scratch, materialize
+from gaugeline.workspace import Scratch, in_few_files, materialize
 
 SHINGLE_WORDS = 3
 MAX_DISTANCE = 2
@@ -48,15 +48,16 @@ def find_groups(docs: DataFrame, shingle_words: int = SHINGLE_WORDS, max_distanc
     fingerprint = map_texts(spark, lambda texts: [simhash(text, shingle_words) for text in texts], "bigint")
     with Scratch(spark) as scratch:
         rows = scratch.materialize(docs.select(document_key().alias(KEY), fingerprint.alias("fingerprint")))
-        prints = scratch.materialize(
-            rows.groupBy("fingerprint").agg(F.min(KEY).alias("first"), F.count("*").alias("size"))
-        )
-        components = connected_components(near_pairs(prints.select("fingerprint"), max_distance))
-        members = scratch.materialize(
+        size = rows.count()
+        copies = rows.groupBy("fingerprint").agg(F.min(KEY).alias("first"), F.count("*").alias("size"))
+        prints = scratch.materialize(in_few_files(copies, size))
+        components = connected_components(near_pairs(prints, max_distance))
+        in_company = (
             prints.join(components.toDF("fingerprint", "component"), "fingerprint", "left")
             .where("size > 1 OR component IS NOT NULL")
             .withColumn("component", F.coalesce("component", "fingerprint"))
         )
+        members = scratch.materialize(in_few_files(in_company, size))
         groups = members.groupBy("component").agg(
             F.min("first").alias("first"), F.sum("size").alias("size"), F.count("*").alias("prints")
         )
@@ -65,7 +66,7 @@ def find_groups(docs: DataFrame, shingle_words: int = SHINGLE_WORDS, max_distanc
         grouped_prints = large_groups.join(members.select("fingerprint", "component"), groups, ["component"])
         grouped = much_copied.join(rows, grouped_prints, ["fingerprint"], "left")
         result = grouped.selectExpr(KEY, "fingerprint", f"coalesce(first, {KEY}) AS first", "coalesce(size, 1) AS size")
-        return materialize(result, "near-duplicates")
+        return materialize(in_few_files(result, size), "near-duplicates")
 
 
 def with_groups(docs: DataFrame, shingle_words: int = SHINGLE_WORDS, max_distance: int = MAX_DISTANCE) -> DataFrame:
@@ -87,7 +88,7 @@ def drop_near_duplicates(
     """Exactly one row of each group: that with the lowest id, ties going by a hash of the text and then the row."""
     crowded = find_groups(docs, shingle_words, max_distance).where("size > 1")
     members = crowded.groupBy(KEY, (F.col(KEY) == F.col("first")).alias("stays")).agg(F.count("*").alias("rows"))
-    surplus = materialize(members.where("NOT stays OR rows > 1"), "surplus")
+    surplus = materialize(in_few_files(members.where("NOT stays OR rows > 1"), crowded.count()), "surplus")
     kept = select_documents(docs, surplus, "anti")
     repeated = surplus.where("stays")
     if not repeated.count():
