@@ -1,9 +1,9 @@
 """A page as the sequence of its leaf blocks of text, each with its place among the page's block elements."""
 
+import html
 import re
 from collections import Counter
 from dataclasses import dataclass
-from html.parser import HTMLParser
 from typing import NamedTuple
 
 # HTML elements that flow within a block of text, that have no content, and whose content is not shown as text.
@@ -12,9 +12,7 @@ _INLINE = frozenset(
     "s samp small source span strike strong sub sup time tt u var wbr".split()
 )
 _VOID = frozenset("area base br col embed hr link meta param track".split())
-_UNSHOWN = frozenset(
-    "audio canvas iframe noscript object script select style svg template textarea title video".split()
-)
+_UNSHOWN = frozenset("audio canvas iframe noscript object select svg template video".split())
 
 # The open elements that a start tag ends without an end tag, besides a paragraph, which any block ends.
 _ENDED_BY = {
@@ -27,6 +25,17 @@ _ENDED_BY = {
     "tr": {"td", "th", "tr"},
 }
 
+# A comment, an element of raw text, a tag, or a declaration. One that is left open runs to the end of the page,
+# so nothing is scanned twice. The standard library's parser raises on some such pages, and is quadratic on others.
+_MARKUP = re.compile(
+    r"""<(?: !--.*?(?:-->|\Z)
+           | (?P<raw>script|style|textarea|title)(?=[\s>]).*?(?:</(?P=raw)[^>]*+>?|\Z)
+           | (?P<end>/?)(?P<tag>[a-z][^\s/>]*+)(?P<attributes>(?:[^>=]++|=\s*+"[^"]*+"|=\s*+'[^']*+'|=)*+)>?
+           | [!?/][^>]*+>? )""",
+    re.ASCII | re.DOTALL | re.IGNORECASE | re.VERBOSE,
+)
+_ATTRIBUTE = re.compile(r"""([^\s=/]++)(?:\s*+=\s*+("[^"]*+"|'[^']*+'|\S*+))?""")
+_OVERLONG_REFERENCE = re.compile("&#[0-9]{100,}+;?")
 _NAME = re.compile("[A-Z]?[a-z]+|[A-Z]+(?![a-z])")
 _HIDING_STYLE = re.compile(r"display\s*:\s*none|visibility\s*:\s*hidden")
 
@@ -61,11 +70,18 @@ class Page(NamedTuple):
     blocks: list[Block]
 
 
-def parse_page(html: str) -> Page:
+def parse_page(source: str) -> Page:
     """Read any text as HTML. Unclosed and stray tags are tolerated, and a line break ends a block."""
-    reader = _Reader()
-    reader.feed(html)
-    reader.close()
+    source = _OVERLONG_REFERENCE.sub("\N{REPLACEMENT CHARACTER}", source)
+    reader, read = _Reader(), 0
+    for markup in _MARKUP.finditer(source):
+        reader.add_text(source[read : markup.start()])
+        read = markup.end()
+        if markup["end"]:
+            reader.end_tag(markup["tag"].lower())
+        elif markup["tag"]:
+            reader.start_tag(markup["tag"].lower(), markup["attributes"])
+    reader.add_text(source[read:])
     reader.end_block()
     for element in reversed(reader.page.elements[1:]):
         element.parent.prose_chars += element.prose_chars
@@ -73,9 +89,10 @@ def parse_page(html: str) -> Page:
     return reader.page
 
 
-class _Reader(HTMLParser):
+class _Reader:
+    """Follows the open elements, and gathers the text of the current block."""
+
     def __init__(self) -> None:
-        super().__init__()
         self._open = [Element("", (), None)]
         self._open_tags: Counter[str] = Counter()
         self._unshown = 0
@@ -84,7 +101,7 @@ class _Reader(HTMLParser):
         self._link_chars = 0
         self.page = Page(self._open.copy(), [])
 
-    def handle_starttag(self, tag: str, attrs: list[tuple[str, str | None]]) -> None:
+    def start_tag(self, tag: str, attributes: str) -> None:
         if tag in _INLINE:
             self._in_link |= tag == "a"
             return
@@ -92,25 +109,25 @@ class _Reader(HTMLParser):
             self.end_block()
             while tag != "br" and (self._open[-1].tag == "p" or self._open[-1].tag in _ENDED_BY.get(tag, ())):
                 self._close_innermost()
-        if tag not in _VOID:
-            element = Element(tag, _names(attrs) if attrs else (), self._open[-1], has_headline=tag == "h1")
+        if tag not in _VOID and not (tag in _UNSHOWN and attributes.endswith("/")):
+            element = Element(tag, _names(attributes), self._open[-1], has_headline=tag == "h1")
             self.page.elements.append(element)
             self._open.append(element)
             self._open_tags[tag] += 1
             self._unshown += tag in _UNSHOWN
 
-    def handle_endtag(self, tag: str) -> None:
+    def end_tag(self, tag: str) -> None:
         if tag == "a":
             self._in_link = False
         elif self._open_tags[tag]:
             while self._close_innermost() != tag:
                 pass
 
-    def handle_data(self, data: str) -> None:
-        if not self._unshown:
-            self._pieces.append(data)
+    def add_text(self, source: str) -> None:
+        if source and not self._unshown:
+            self._pieces.append(html.unescape(source))
             if self._in_link:
-                self._link_chars += len(data.strip())
+                self._link_chars += len(self._pieces[-1].strip())
 
     def end_block(self) -> None:
         if self._pieces:
@@ -130,11 +147,12 @@ class _Reader(HTMLParser):
         return tag
 
 
-def _names(attrs: list[tuple[str, str | None]]) -> tuple[str, ...]:
+def _names(attributes: str) -> tuple[str, ...]:
     names = []
-    for attribute, value in attrs:
+    for spelled, value in _ATTRIBUTE.findall(attributes):
+        attribute = spelled.lower()
         if attribute in ("class", "id", "role", "itemprop"):
-            names += map(str.lower, _NAME.findall(value or ""))
-        elif attribute == "hidden" or (attribute == "style" and _HIDING_STYLE.search(value or "")):
+            names += map(str.lower, _NAME.findall(value))
+        elif attribute == "hidden" or (attribute == "style" and _HIDING_STYLE.search(value)):
             names.append("hidden")
     return tuple(names)
