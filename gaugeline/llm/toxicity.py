@@ -2,10 +2,7 @@
 
 Abuse names its targets, so a plain classifier learns that the names themselves are toxic. Counterfactual logit
 pairing (Garg et al., 2019) swaps the identity terms of each labelled text and penalises the change in its score.
-
-For a linear model that change is the score of the difference between the two feature vectors. The difference
-enters the training set twice, once with each label, where its logistic loss is 2 log cosh(change / 2) plus a
-constant: a smooth absolute value. So MLlib's distributed logistic regression fits loss and penalty together.
+For a linear model that change is the score of the difference between the two texts' features.
 """
 
 from collections.abc import Iterator, Sequence
@@ -15,17 +12,15 @@ from typing import NamedTuple, Self
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
-from pyspark.ml.classification import LogisticRegression
-from pyspark.ml.linalg import VectorUDT
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
 from gaugeline.llm.corpus import bounded_sample, whole_text, with_fields
+from gaugeline.llm.paired_regression import BLOCK_COLUMNS, fit_weights, sparse
 from gaugeline.llm.tasks import count_terms, map_texts, slices
 from gaugeline.llm.words import Words, mix
-from gaugeline.operators.fitting import fit_to_convergence
 from gaugeline.operators.lookup import Lookup
 from gaugeline.workspace import Scratch
 
@@ -59,8 +54,8 @@ _STEM_CHARS = 5
 # Lengths are measured against this one, which keeps their feature apart from the constant.
 _USUAL_WORDS = 256
 
-# An intercept would also enter the penalty, so a feature stands in for it. Being large, it is hardly regularised.
-_CONSTANT = 10.0
+# The constant is all but free of the ridge.
+_CONSTANT_RIDGE = 1e-3
 
 
 class Terms(NamedTuple):
@@ -83,7 +78,7 @@ class Terms(NamedTuple):
         features = np.zeros((self.n_texts, width), np.float32)
         features.flat[cells] = np.log1p(counts)
         features[:, -2] = np.log((1 + np.bincount(self.rows, minlength=self.n_texts)) / _USUAL_WORDS)
-        features[:, -1] = _CONSTANT
+        features[:, -1] = 1
         return features
 
     def once_per_text(self) -> np.ndarray:
@@ -132,14 +127,14 @@ class ToxicityTrainer:
     """How the model is fitted.
 
     It learns from at most `max_examples` labels, drawn by hash, and the `vocabulary_size` terms that tell most
-    about them. `pairing` weighs the counterfactual penalty against the loss, and 0 turns it off.
-    `regularisation` is the strength of an elastic net, in examples.
+    about them. `pairing` weighs the counterfactual penalty against the loss, and 0 turns it off. `ridge` keeps
+    the weights small.
     """
 
     max_examples: int = 200_000
-    vocabulary_size: int = 1024
-    pairing: float = 2.0
-    regularisation: float = 0.2
+    vocabulary_size: int = 512
+    pairing: float = 1.0
+    ridge: float = 0.1
     identity_terms: Sequence[Sequence[str]] = IDENTITY_TERMS
 
     def __post_init__(self) -> None:
@@ -161,18 +156,12 @@ class ToxicityTrainer:
             total, toxic = examples.selectExpr("count(*)", "count_if(toxic = 1)").first()
             if toxic in (0, total):
                 log_odds = np.log((toxic + 0.5) / (total - toxic + 1))
-                return ToxicityModel(np.empty(0, np.uint64), np.array([0, log_odds / _CONSTANT]))
+                return ToxicityModel(np.empty(0, np.uint64), np.array([0, log_odds]))
 
             vocabulary = self._vocabulary(examples, total, toxic)
-            regression = LogisticRegression(
-                weightCol="weight",
-                regParam=self.regularisation / total,
-                elasticNetParam=0.8,
-                fitIntercept=False,
-                standardization=False,
-            )
-            model = fit_to_convergence(regression, scratch.materialize(self._training_set(examples, vocabulary)))
-            return ToxicityModel(vocabulary, model.coefficients.toArray())
+            blocks = scratch.materialize(self._training_set(examples, vocabulary))
+            ridges = np.append(np.full(len(vocabulary) + 1, self.ridge), _CONSTANT_RIDGE)
+            return ToxicityModel(vocabulary, fit_weights(blocks, self.pairing, ridges))
 
     def _vocabulary(self, examples: DataFrame, total: int, toxic: int) -> np.ndarray:
         """The terms whose presence has the most mutual information with the label."""
@@ -184,36 +173,21 @@ class ToxicityTrainer:
         return np.array([term for (term,) in best.select("term").collect()], np.int64).view(np.uint64)
 
     def _training_set(self, examples: DataFrame, vocabulary: np.ndarray) -> DataFrame:
-        """Each example's features, and under both labels what swapping its identity terms changes in them."""
-        schema = StructType.fromDDL("label double, weight double").add("features", VectorUDT())
-        row_type = pa.struct(to_arrow_schema(schema))
-
-        def rows_of(texts: list[str], labels: list[int]) -> Iterator[tuple]:
-            terms = Terms.of(texts)
-            features = terms.features(vocabulary)
-            # A clean example enters negated, as a toxic one. The loss is the same, and MLlib, which ignores
-            # any feature that never varies, keeps the constant.
-            yield from ((1, 1, _sparse(own if toxic else -own)) for toxic, own in zip(labels, features, strict=True))
-            if self.pairing:
-                changes = features - terms.counterfactual(self.identity_terms).features(vocabulary)
-                for change in changes[changes.any(axis=1)]:
-                    yield from ((label, self.pairing, _sparse(change)) for label in (0, 1))
+        """The examples' labels and features, and what swapping their identity terms changes in the features."""
+        block_type = pa.struct(to_arrow_schema(StructType.fromDDL(BLOCK_COLUMNS)))
 
         def describe(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
             for batch in batches:
                 for first, texts in slices(batch["text"]):
-                    rows = rows_of(texts, batch["toxic"].slice(first, len(texts)).to_pylist())
-                    yield pa.RecordBatch.from_struct_array(pa.array(list(rows), row_type))
+                    terms, labels = Terms.of(texts), batch["toxic"].slice(first, len(texts)).to_pylist()
+                    features = terms.features(vocabulary)
+                    changes = features - terms.counterfactual(self.identity_terms).features(vocabulary)
+                    block = labels, sparse(features), sparse(changes[changes.any(axis=1)])
+                    yield pa.RecordBatch.from_struct_array(pa.array([block], block_type))
 
-        return examples.select("text", "toxic").mapInArrow(describe, schema)
+        return examples.select("text", "toxic").mapInArrow(describe, BLOCK_COLUMNS)
 
 
 def _entropy(part: Column, whole: Column) -> Column:
     """The entropy of the labels of `whole` texts, of which `part` are toxic, times their number."""
     return sum(F.when(count > 0, count * F.log(whole / count)).otherwise(0) for count in (part, whole - part))
-
-
-def _sparse(values: np.ndarray) -> tuple:
-    """A vector as MLlib stores a sparse one: kind, size, indices and values."""
-    indices = np.flatnonzero(values)
-    return 0, len(values), indices.astype(np.int32), values[indices].astype(np.float64)
