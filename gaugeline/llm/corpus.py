@@ -64,14 +64,18 @@ def with_fields(rows: DataFrame, struct: Column) -> DataFrame:
     return computed.withColumns({field: F.col(name)[field] for field in fields}).drop(name)
 
 
-def with_results(docs: DataFrame, results: DataFrame, columns: Callable[[Column], Mapping[str, Column]]) -> DataFrame:
+def with_results(
+    docs: DataFrame, results: DataFrame, columns: Callable[[Column], Mapping[str, Column]], for_all: bool = False
+) -> DataFrame:
     """Add the `columns` made from each document's row in `results`, which is null if it has none.
 
-    Results that measure small are broadcast, so that no text moves. Otherwise the texts are shuffled once.
+    Results for some documents are broadcast if they measure small, so that no text moves. Otherwise, and if there
+    is one `for_all` documents, the columns that the caller goes on to use are shuffled once.
     """
     key, result = unused_name(docs, KEY), unused_name(docs, "result")
     packed = results.select(F.col(KEY).alias(key), F.struct(*results.drop(KEY).columns).alias(result))
-    joined = Lookup(packed, [key]).join(docs.withColumn(key, document_key()), "left")
+    keyed = docs.withColumn(key, document_key())
+    joined = keyed.join(packed, key, "left") if for_all else Lookup(packed, [key]).join(keyed, "left")
     return joined.withColumns(dict(columns(F.col(result)))).drop(key, result)
 
 
@@ -81,6 +85,25 @@ def select_documents(docs: DataFrame, keys: DataFrame, how: str) -> DataFrame:
     return Lookup(keys.select(F.col(KEY).alias(key)), [key]).join(docs.withColumn(key, document_key()), how).drop(key)
 
 
+def keep_once(docs: DataFrame, decisions: DataFrame) -> DataFrame:
+    """One row of each document that `stays`, by a table of all documents with that flag and their number of `rows`.
+
+    Whichever are fewer, those that stay or those that go, are joined to the texts. Of a document's repeated rows,
+    the one with the lowest hash stays.
+    """
+    is_single, is_repeated = F.expr("stays AND rows = 1"), F.expr("stays AND rows > 1")
+    total, single, repeated = decisions.agg(F.count("*"), F.count_if(is_single), F.count_if(is_repeated)).first()
+    if 2 * single < total:
+        kept = select_documents(docs, decisions.where(is_single), "semi")
+    else:
+        kept = select_documents(docs, decisions.where(~is_single), "anti")
+    if not repeated:
+        return kept
+    rows = select_documents(docs, decisions.where(is_repeated), "semi").select(document_key(), F.struct("*"))
+    lowest = rows.toDF(KEY, "row").groupBy(KEY).agg(F.min_by("row", F.xxhash64(F.to_json("row"))).alias("row"))
+    return kept.union(lowest.select("row.*"))
+
+
 def bounded_sample(rows: DataFrame, size: int) -> DataFrame:
     """At most `size` distinct rows, drawn by hash: the same ones however the table is partitioned or retried."""
     share = _SAMPLE_MARGIN * (size + 32) / max(rows.count(), 1)

@@ -7,7 +7,7 @@ import xxhash
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from gaugeline.llm.corpus import KEY, document_key, select_documents, with_results
+from gaugeline.llm.corpus import KEY, document_key, keep_once, with_results
 from gaugeline.llm.pigeonring import near_pairs
 from gaugeline.llm.tasks import map_texts
 from gaugeline.operators.components import connected_components
@@ -79,6 +79,7 @@ def with_groups(docs: DataFrame, shingle_words: int = SHINGLE_WORDS, max_distanc
             "component_id": found["first"]["id"],
             "group_size": found["size"],
         },
+        for_all=True,
     )
 
 
@@ -86,12 +87,6 @@ def drop_near_duplicates(
     docs: DataFrame, shingle_words: int = SHINGLE_WORDS, max_distance: int = MAX_DISTANCE
 ) -> DataFrame:
     """Exactly one row of each group: that with the lowest id, ties going by a hash of the text and then the row."""
-    crowded = find_groups(docs, shingle_words, max_distance).where("size > 1")
-    members = crowded.groupBy(KEY, (F.col(KEY) == F.col("first")).alias("stays")).agg(F.count("*").alias("rows"))
-    surplus = materialize(in_few_files(members.where("NOT stays OR rows > 1"), crowded.count()), "surplus")
-    kept = select_documents(docs, surplus, "anti")
-    repeated = surplus.where("stays")
-    if not repeated.count():
-        return kept
-    rows = select_documents(docs, repeated, "semi").select(document_key().alias(KEY), F.struct("*").alias("row"))
-    return kept.union(rows.groupBy(KEY).agg(F.min_by("row", F.xxhash64(F.to_json("row"))).alias("row")).select("row.*"))
+    rows = find_groups(docs, shingle_words, max_distance)
+    decisions = rows.groupBy(KEY, (F.col(KEY) == F.col("first")).alias("stays")).agg(F.count("*").alias("rows"))
+    return keep_once(docs, materialize(in_few_files(decisions, rows.count()), "keepers"))

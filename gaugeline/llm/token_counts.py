@@ -20,17 +20,18 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from gaugeline.files import FileSystem
-from gaugeline.llm.corpus import unused_name, whole_text
+from gaugeline.llm.corpus import KEY, document_key, keep_once, whole_text, with_results
 from gaugeline.llm.tasks import map_texts
-from gaugeline.operators.lookup import Lookup
 from gaugeline.operators.skew import HeavyKeys
-from gaugeline.workspace import Scratch, materialize, small_table
+from gaugeline.workspace import Scratch, in_few_files, materialize, small_table
 
 _CACHE_COLUMNS = "content binary, n_tokens bigint, tokenizer string"
 
 # A vocabulary travels to every task, so its size is checked.
 _MAX_VOCABULARY_BYTES = 64 << 20
-_REMEMBERED_WORDS = 1 << 18
+
+_REMEMBERED_WORDS = 1 << 20
+_REMEMBERED_WORD_BYTES = 32
 
 # A text on which a tokenizer shows whether it has tokens for white space.
 _SPACING_PROBE = " It's 21 degrees,  isn't it?\n\n\tNaïve  guess. "
@@ -76,8 +77,8 @@ class Tokenizer:
 
     def count(self, texts: list[str]) -> list[int]:
         if self.ignores_spacing:
-            count_word = _word_counter(self)
-            return [sum(map(count_word, text.split(" "))) for text in texts]
+            count_word = _word_counts(self).__getitem__
+            return [sum(map(count_word, text.encode().split())) for text in texts]
         return [len(tokens) for tokens in map(_encoder(self), texts)]
 
 
@@ -91,10 +92,22 @@ def _encoder(tokenizer: Tokenizer) -> Callable[[str], list[int]]:
     return lambda text: loaded.encode(text, add_special_tokens=False).ids
 
 
-@lru_cache(maxsize=1)
-def _word_counter(tokenizer: Tokenizer) -> Callable[[str], int]:
-    encode = _encoder(tokenizer)
-    return lru_cache(maxsize=_REMEMBERED_WORDS)(lambda word: len(encode(word)))
+class _WordCounts(dict):
+    """The token counts of the words that a worker has met, by their UTF-8. When it is full it starts afresh."""
+
+    def __init__(self, tokenizer: Tokenizer):
+        self._encode = _encoder(tokenizer)
+
+    def __missing__(self, word: bytes) -> int:
+        if len(self) >= _REMEMBERED_WORDS:
+            self.clear()
+        count = len(self._encode(word.decode()))
+        if len(word) <= _REMEMBERED_WORD_BYTES:
+            self[word] = count
+        return count
+
+
+_word_counts = lru_cache(maxsize=1)(_WordCounts)
 
 
 class TokenCountCache:
@@ -115,45 +128,30 @@ class TokenCountCache:
 
     def count(self, docs: DataFrame) -> DataFrame:
         """Add `n_tokens`, which is 0 for a null or empty text. Texts that the cache lacks are encoded and stored."""
-        texts = docs.select(self._normalised().alias("text")).withColumn("content", _digest(F.col("text")))
+        content = F.unhex(F.sha2(self.tokenizer.normalise(whole_text()), 256))
         with Scratch(self.spark) as scratch:
-            copies = texts.groupBy("content").agg(F.count("*").alias("copies"))
-            wanted = scratch.materialize(copies.join(self._stored_counts(), "content", "left"))
-            self._append(_distinct_misses(texts, wanted))
-            counts = materialize(wanted.select("content").join(self._stored_counts(), "content"), "token-counts")
-            much_copied = HeavyKeys.of(wanted, "content", "copies")
-
-        content, count = unused_name(docs, "content"), unused_name(docs, "count")
-        digested = docs.withColumn(content, _digest(self._normalised()))
-        joined = much_copied.join(digested, counts.toDF(content, count), [content], "left")
-        return joined.withColumn("n_tokens", F.col(count)).drop(content, count)
-
-    def _normalised(self) -> Column:
-        return self.tokenizer.normalise(whole_text())
+            digests = scratch.materialize(docs.select(document_key().alias(KEY), content.alias("content")))
+            size = digests.count()
+            documents = digests.groupBy(KEY, "content").agg(F.count("*").alias("rows"))
+            copies = documents.groupBy("content").agg(F.min(KEY).alias("first"), F.count("*").alias("copies"))
+            contents = scratch.materialize(in_few_files(copies.join(self._stored_counts(), "content", "left"), size))
+            much_copied = HeavyKeys.of(contents, "content", "copies")
+
+            is_encoded = f"{KEY} = first AND n_tokens IS NULL AS stays"
+            chosen = much_copied.join(documents, contents, ["content"]).selectExpr(KEY, "content", "rows", is_encoded)
+            chosen = scratch.materialize(in_few_files(chosen, size))
+            n_tokens = map_texts(self.spark, self.tokenizer.count, "bigint")
+            misses = keep_once(docs.select("doc_id", "text"), chosen)
+            encoded = scratch.materialize(misses.select(document_key().alias(KEY), n_tokens.alias("n_tokens")))
+            self._append(in_few_files(encoded.join(chosen, KEY), size))
+
+            counts = much_copied.join(chosen, self._stored_counts(), ["content"]).select(KEY, "n_tokens")
+            counts = materialize(in_few_files(counts, size), "token-counts")
+        return with_results(docs, counts, lambda found: {"n_tokens": found["n_tokens"]}, for_all=True)
 
     def _stored_counts(self) -> DataFrame:
         return self.entries().groupBy("content").agg(F.min("n_tokens").alias("n_tokens"))
 
-    def _append(self, misses: DataFrame) -> None:
-        n_tokens = map_texts(self.spark, self.tokenizer.count, "bigint", F.col("text"))
-        entries = misses.select("content", n_tokens.alias("n_tokens"), F.lit(self.tokenizer.version).alias("tokenizer"))
+    def _append(self, counted: DataFrame) -> None:
+        entries = counted.select("content", "n_tokens", F.lit(self.tokenizer.version).alias("tokenizer"))
         entries.write.mode("append").partitionBy("tokenizer").parquet(self.folder)
-
-
-def _digest(text: Column) -> Column:
-    return F.unhex(F.sha2(text, 256))
-
-
-def _distinct_misses(texts: DataFrame, wanted: DataFrame) -> DataFrame:
-    """One text for each wanted digest that has no count, moving as little text as the lists' sizes allow.
-
-    A warm cache has few misses, and those are picked out of the scan. A cold one has few hits and copies, so
-    all other texts are encoded where they are read. If both lists are long, the texts are shuffled by digest.
-    """
-    missing = wanted.where("n_tokens IS NULL")
-    misses = Lookup(missing.select("content"), ["content"])
-    exceptions = Lookup(wanted.where("n_tokens IS NOT NULL OR copies > 1").select("content"), ["content"])
-    if not exceptions.fits_broadcast or misses.size <= exceptions.size:
-        return misses.join(texts, "semi").dropDuplicates(["content"])
-    copied = Lookup(missing.where("copies > 1").select("content"), ["content"])
-    return exceptions.join(texts, "anti").union(copied.join(texts, "semi").dropDuplicates(["content"]))
