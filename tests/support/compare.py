@@ -2,20 +2,21 @@
 
 import math
 from collections.abc import Callable, Iterable
+from pathlib import Path
 
 import duckdb
 import pyarrow as pa
 from pyspark.sql import DataFrame
 
 from gaugeline.plain_sql import expand, plain_sql
-from gaugeline.sources.datasets import SCHEMAS, dataset_path
 
 
 def run_sql(data_dir: str, sql: str) -> pa.Table:
     """Run a self-contained DuckDB statement on a data folder."""
     with duckdb.connect(config={"temp_directory": ""}) as connection:
-        for name in (*SCHEMAS, "orders"):
-            connection.read_parquet(dataset_path(data_dir, name)).create_view(name)
+        for path in Path(data_dir).glob("*.parquet"):
+            if path.stem in sql:
+                connection.read_parquet(str(path)).create_view(path.stem)
         return pa.table(connection.sql(sql))
 
 

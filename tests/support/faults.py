@@ -1,11 +1,11 @@
-"""Stopping a job at a chosen point, as a lost machine would."""
+"""Stopping a job at a chosen point, as a lost machine would, and watching what it reads."""
 
 from collections.abc import Iterator
 from contextlib import contextmanager
 from unittest import mock
 
 import pytest
-from pyspark import TaskContext
+from pyspark import Accumulator, TaskContext
 from pyspark.sql import DataFrame
 
 from gaugeline.stores.table import Table
@@ -22,6 +22,18 @@ def failing_once(rows: DataFrame) -> DataFrame:
     return rows.mapInArrow(pass_on_and_die, rows.schema)
 
 
+def counting_rows(rows: DataFrame) -> tuple[DataFrame, Accumulator]:
+    """The same rows, and how many of them have been read so far."""
+    reads = rows.sparkSession.sparkContext.accumulator(0)
+
+    def pass_on_and_count(batches):
+        for batch in batches:
+            reads.add(len(batch))
+            yield batch
+
+    return rows.mapInArrow(pass_on_and_count, rows.schema), reads
+
+
 @contextmanager
 def dying_at_commit(path: str) -> Iterator[None]:
     """The block must fail when it is about to commit to the table at `path`, its data already written."""
