@@ -1,210 +1,242 @@
 """Finding and removing the steps that moved instruments leave in temperature series.
 
-Weather is shared by a region; a move is not. So each station's monthly anomalies are compared with
-the mean of the stations around it, and the differences are searched for a step with the standard
-normal homogeneity test (Alexandersson, 1986). A step also shows, weaker, at the neighbours, so only
-the clearest steps of a region are believed at a time. They cut their series into stretches, which are
-brought to one level and searched in turn, until no stretch has a step.
-
-The regional means come from sums per cube of space, so stations are never paired up. The monthly anomalies
-are written once, and a sweep changes only the table of stretches.
+Weather is shared by a region; a move is not. So each station's monthly anomalies are compared with the mean of
+the stations around it, and the differences are searched for a step in the minimum and the maximum together. A
+step also shows, weaker, at the neighbours, so a small one next to a large one waits for a later sweep.
+
+Each sweep adjusts all series by the moves known so far, fits their seasonal cycles anew and tests them whole. New
+steps are dated to the day, all are measured again, and those that fall below the bar are dropped. The last sweep
+finds nothing to add or drop. It must come, because a station may propose each of its months only twice.
+
+The regional means come from sums per cube of space, so stations are never paired up. A sweep shuffles one row per
+station and month; the calendar bounds a station's list of them.
 """
 
-import logging
-from dataclasses import dataclass
+from collections import Counter
+from collections.abc import Callable, Iterator
+from functools import partial
 
+import numpy as np
+import pyarrow as pa
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
+from pyspark.sql.pandas.types import to_arrow_schema
+from pyspark.sql.types import StructType
 
 from gaugeline.functions.geo import adjoining_cubes, cube_of
 from gaugeline.functions.metrics import if_plausible
+from gaugeline.operators.lookup import Lookup
 from gaugeline.operators.neighbours import placed_stations
-from gaugeline.operators.regression import least_squares, yearly_wave
 from gaugeline.operators.series import daily_series
+from gaugeline.plans.spatial.steps import Months, StepSearch
 from gaugeline.schemas import TEMPERATURES
+from gaugeline.shipping import ship_library
 from gaugeline.sources.datasets import read_archive, read_dataset
-from gaugeline.workspace import checkpoint, materialize
+from gaugeline.workspace import Scratch, materialize
 
-log = logging.getLogger(__name__)
+DEFAULT_SEARCH = StepSearch()
 
-_SERIES = ["location", "metric"]
+_MOVES = "array<struct<day: int, shifts: array<double>>>"
+_TRIES_PER_MONTH = 2
 
-# A step no larger than this share of the region's largest may be an echo of it: a half, and some noise.
-_ECHO_SHARE = 0.6
+# A step's echo is its size divided by the number of neighbours. This allows for noise on top.
+_ECHO_MARGIN = 1.5
 
+# A step is dated within this many days of the month in which it was found.
+_DATING_DAYS = 75
 
-@dataclass(frozen=True)
-class StepSearch:
-    """What counts as a step."""
 
-    # A station's region is its own cube of this side and the adjoining ones.
-    cube_km: float = 100.0
-    min_neighbours: int = 2
-    min_days_in_month: int = 15
-    min_months_each_side: int = 6
-    # The test's 99% point for series of 50 to 250 independent values is 12 to 14. Months are not quite
-    # independent and many series are tested, so the bar is higher.
-    min_score: float = 16.0
-    min_degrees: float = 0.5
-    # Every sweep removes at least the clearest step of each region, so real series settle far sooner.
-    max_sweeps: int = 50
+def daily_temperatures(readings: DataFrame) -> DataFrame:
+    """The days with a plausible temperature; an implausible one beside it is null."""
+    days = daily_series(readings, TEMPERATURES).withColumns({metric: if_plausible(metric) for metric in TEMPERATURES})
+    return days.where("min_temp IS NOT NULL OR max_temp IS NOT NULL")
 
 
-def find_steps(days: DataFrame, stations: DataFrame, search: StepSearch = StepSearch()) -> DataFrame:
-    """`location`, `metric`, the first `month` at the new level, and the `shift` in degrees."""
-    months = materialize(_monthly_anomalies(days, stations, search), "anomalies")
-    occupied = materialize(months.select("cube").distinct(), "cubes")
-    bounds = [F.min("month").alias("start"), F.add_months(F.max("month"), 1).alias("end")]
-    stretches = months.groupBy(*_SERIES).agg(*bounds).withColumn("adjustment", F.lit(0.0))
-    for _ in range(search.max_sweeps):
-        adjusted = months.join(stretches, _SERIES).where("month >= start AND month < end")
-        tested = checkpoint(_test_stretches(_against_region(adjusted, occupied, search), search))
-        stretches = materialize(_level(_cut_at_dominant_steps(tested)), "stretches")
-        if tested.where("step IS NOT NULL").isEmpty():
-            break
-    else:
-        log.warning("steps remain after %d sweeps", search.max_sweeps)
+def review_stations(days: DataFrame, stations: DataFrame, search: StepSearch = DEFAULT_SEARCH) -> DataFrame:
+    """Each placed `location`'s `moves`, and whether its adjusted series was `tested` and passed."""
+    with Scratch(days.sparkSession) as scratch:
+        regions = _Regions(stations, search, scratch)
+        placed = regions.cubes.join(days).withColumn("month", F.unix_date(F.trunc("day", "month")))
+        series = scratch.materialize(_monthly_series(placed, search))
+        daily = None
+        while True:
+            tested = scratch.materialize(_test_series(series, regions, search), replacing=series)
+            if not tested.where("step IS NOT NULL OR has_weak_move").count():
+                return materialize(tested.select("location", "moves", "tested"), "moves")
+            if daily is None:
+                daily = scratch.materialize(_within_months(placed, regions))
+            believed = Lookup(scratch.materialize(_believed_steps(tested)), ["location"])
+            nearby = believed.join(daily).where(F.expr("abs(time - month)") <= _DATING_DAYS)
+            dated = nearby.groupBy("location").agg(F.expr("sort_array(collect_list(struct(time, values))) AS daily"))
+            revised = _per_station(
+                tested.join(dated, "location", "left"),
+                partial(_revise, search=search),
+                f"revised {_MOVES}, now_tried array<int>",
+            )
+            kept = revised.selectExpr("location", "cube", "months", "revised AS moves", "now_tried AS tried")
+            series = scratch.materialize(kept)
+            scratch.release(tested, believed.table)
+
+
+def find_steps(days: DataFrame, stations: DataFrame, search: StepSearch = DEFAULT_SEARCH) -> DataFrame:
+    """One row per move: its `location`, the first `day` at the new level, and each metric's shift in degrees."""
+    shifts = (f"shifts[{at}] AS {metric}_shift" for at, metric in enumerate(TEMPERATURES))
+    moves = review_stations(days, stations, search).select("location", F.inline("moves"))
+    return moves.selectExpr("location", "date_from_unix_date(day) AS day", *shifts)
+
+
+def remove_steps(days: DataFrame, reviewed: DataFrame) -> DataFrame:
+    """Add `tested` and `adjusted_<metric>`: each day moved by all later steps, to the level of today's instrument."""
+
+    def later_shifts(at: int) -> Column:
+        later = F.filter("moves", lambda move: F.unix_date("day") < move["day"])
+        return F.zeroifnull(F.aggregate(later, F.lit(0.0), lambda total, move: total + move["shifts"][at]))
+
+    adjusted = ((F.col(name) + later_shifts(at)).alias(f"adjusted_{name}") for at, name in enumerate(TEMPERATURES))
+    tested = F.coalesce("tested", F.lit(False)).alias("tested")
+    return Lookup(reviewed, ["location"]).join(days, "left").select(*days.columns, *adjusted, tested)
+
+
+class _Regions:
+    """The `cubes` of the stations, and the occupied cubes that make up each one's region."""
+
+    def __init__(self, stations: DataFrame, search: StepSearch, scratch: Scratch):
+        cubes = placed_stations(stations).select("location", cube_of("point", search.cube_km).alias("cube"))
+        occupied = cubes.select("cube").distinct()
+        pairs = occupied.withColumn("other", F.explode(adjoining_cubes("cube"))).join(occupied.toDF("other"), "other")
+        around = pairs.groupBy("cube").agg(F.collect_list("other").alias("around"))
+        self.cubes = Lookup(cubes, ["location"])
+        self._around = Lookup(scratch.materialize(around), ["cube"])
+        self._min_neighbours = search.min_neighbours
+
+    def compare(self, rows: DataFrame) -> DataFrame:
+        """From both `values` of a `time`, take the mean of the region's `others`; null unless enough report."""
+        metrics = range(len(TEMPERATURES))
+        sums = [F.expr(f"{kind}(values[{at}]) AS {kind}_{at}") for at in metrics for kind in ("sum", "count")]
+        cubes = rows.groupBy("cube", "time").agg(*sums)
+        regions = (
+            self._around.join(cubes)
+            .withColumn("cube", F.explode("around"))
+            .groupBy("cube", "time")
+            .agg(*(F.sum(name).alias(name) for name in cubes.columns[2:]))
+        )
+        difference = "if(count_{0} > {1}, values[{0}] - (sum_{0} - values[{0}]) / (count_{0} - 1), NULL)"
+        differences = (difference.format(at, self._min_neighbours) for at in metrics)
+        return rows.join(regions, ["cube", "time"]).selectExpr(
+            "location", "time", f"array({', '.join(differences)}) AS values", "greatest(count_0, count_1) - 1 AS others"
+        )
 
-    shift = F.lag("adjustment").over(Window.partitionBy(*_SERIES).orderBy("start")) - F.col("adjustment")
-    return stretches.select(*_SERIES, F.col("start").alias("month"), shift.alias("shift")).where("shift IS NOT NULL")
 
+def _monthly_series(placed: DataFrame, search: StepSearch) -> DataFrame:
+    """One row per station with its `months`, and as yet no `moves` and no months `tried`."""
+    means = (f"if(count({metric}) >= {search.min_days_in_month}, avg({metric}), NULL)" for metric in TEMPERATURES)
+    masks = (f"bit_or(if({metric} IS NULL, 0, shiftleft(1, dayofmonth(day) - 1)))" for metric in TEMPERATURES)
+    return (
+        placed.groupBy("location", "cube", "month")
+        .agg(F.expr(f"array({', '.join(means)}) AS means"), F.expr(f"array({', '.join(masks)}) AS days"))
+        .groupBy("location", "cube")
+        .agg(F.expr("sort_array(collect_list(struct(month, means, days))) AS months"))
+        .withColumns({"moves": F.array().cast(_MOVES), "tried": F.array().cast("array<int>")})
+    )
 
-def remove_steps(days: DataFrame, steps: DataFrame) -> DataFrame:
-    """Add `adjusted_<metric>`: each day moved by all later steps, to the level of today's instrument."""
 
-    def later_shifts(metric: str) -> Column:
-        later = F.filter("steps", lambda step: (step["metric"] == metric) & (F.col("day") < step["month"]))
-        return F.zeroifnull(F.aggregate(later, F.lit(0.0), lambda total, step: total + step["shift"]))
+def _within_months(placed: DataFrame, regions: _Regions) -> DataFrame:
+    """How much further each day lies from its month's mean than the region's does."""
+    month = Window.partitionBy("location", "month")
+    values = F.array(*(F.col(metric) - F.avg(metric).over(month) for metric in TEMPERATURES))
+    return regions.compare(placed.select("location", "cube", F.unix_date("day").alias("time"), values.alias("values")))
 
-    # A series has at most one step a month, so the calendar bounds these lists.
-    per_location = steps.groupBy("location").agg(F.collect_list(F.struct("metric", "month", "shift")).alias("steps"))
-    adjusted = {f"adjusted_{metric}": F.col(metric) + later_shifts(metric) for metric in TEMPERATURES}
-    return days.join(per_location, "location", "left").withColumns(adjusted).drop("steps")
 
+def _test_series(series: DataFrame, regions: _Regions, search: StepSearch) -> DataFrame:
+    """Add the adjusted series' monthly `differences` from its region, and what `_review` makes of them."""
+    returns = "anomalies array<struct<time: int, values: array<double>>>"
+    anomalies = _per_station(series, partial(_anomalies, search=search), returns)
+    compared = regions.compare(anomalies.select("location", "cube", F.inline("anomalies"))).groupBy("location")
+    differences = compared.agg(
+        F.expr("sort_array(collect_list(struct(time, values))).values AS differences"), F.expr("avg(others) AS others")
+    )
+    returns = "step struct<month: int, size: double>, has_weak_move boolean, tested boolean"
+    return _per_station(series.join(differences, "location"), partial(_review, search=search), returns)
 
-def daily_temperatures(readings: DataFrame) -> DataFrame:
-    """The days with a plausible temperature; an implausible one beside it is null."""
-    days = daily_series(readings, TEMPERATURES).withColumns({metric: if_plausible(metric) for metric in TEMPERATURES})
-    return days.where("min_temp IS NOT NULL OR max_temp IS NOT NULL")
 
+def _believed_steps(tested: DataFrame) -> DataFrame:
+    """The `month` of each step that is the largest in its region, or too large to be the echo of all the others."""
+    steps = tested.where("step IS NOT NULL").select("location", "cube", "others", "step.*")
+    heard = steps.withColumn("cube", F.explode(adjoining_cubes("cube")))
+    nearby = heard.groupBy("cube").agg(F.max("size").alias("largest"), F.sum("size").alias("total"))
+    is_no_echo = f"size = largest OR size * others > {_ECHO_MARGIN} * (total - size)"
+    return steps.join(nearby, "cube").where(is_no_echo).select("location", "month")
 
-def _monthly_anomalies(days: DataFrame, stations: DataFrame, search: StepSearch) -> DataFrame:
-    """Monthly means less the series' own seasonal cycle, with the station's cube."""
-    months = checkpoint(
-        days.withColumns({"month": F.trunc("day", "month"), **yearly_wave()})
-        .unpivot(["location", "month", "sine", "cosine"], list(TEMPERATURES), "metric", "value")
-        .where("value IS NOT NULL")
-        .groupBy(*_SERIES, "month")
-        .agg(F.count("*").alias("days"), *(F.avg(name).alias(name) for name in ("value", "sine", "cosine")))
-        .where(F.col("days") >= search.min_days_in_month)
-    )
-    cycles = least_squares(months, _SERIES, "value", ["sine", "cosine"])
-    cycles = cycles.where(F.col("count") >= 2 * search.min_months_each_side)
-    cubes = placed_stations(stations).select("location", cube_of("point", search.cube_km).alias("cube"))
-    return (
-        months.join(cycles.select(*_SERIES, F.struct("intercept", "sine", "cosine").alias("cycle")), _SERIES)
-        .join(cubes, "location")
-        .withColumn("anomaly", F.expr("value - cycle.intercept - cycle.sine * sine - cycle.cosine * cosine"))
-        .select(*_SERIES, "cube", "month", "anomaly")
-        .where("anomaly IS NOT NULL")
-    )
 
+def _per_station(series: DataFrame, compute: Callable[[dict], dict], returns: str) -> DataFrame:
+    """Add the columns that `compute` makes of each station's row."""
+    ship_library(series.sparkSession)
+    added = StructType.fromDDL(returns)
+    added_schema = to_arrow_schema(added)
 
-def _against_region(months: DataFrame, occupied: DataFrame, search: StepSearch) -> DataFrame:
-    """Add `difference`: the adjusted anomaly less the mean of the region's other stations, if enough report."""
-    place_and_time = ["cube", "metric", "month"]
-    adjusted = months.withColumn("value", F.expr("anomaly + adjustment"))
-    regions = (
-        adjusted.groupBy(*place_and_time)
-        .agg(F.sum("value").alias("total"), F.count("*").alias("stations"))
-        .withColumn("cube", F.explode(adjoining_cubes("cube")))
-        .join(occupied, "cube", "semi")
-        .groupBy(*place_and_time)
-        .agg(F.sum("total").alias("total"), F.sum("stations").alias("stations"))
-        .where(F.col("stations") > search.min_neighbours)
-    )
-    difference = F.expr("value - (total - value) / (stations - 1) AS difference")
-    return adjusted.join(regions, place_and_time, "left").select(*months.columns, difference)
-
-
-def _test_stretches(differences: DataFrame, search: StepSearch) -> DataFrame:
-    """Each stretch with its mean difference, `level`, and if it fails the test, the `step` that splits it best."""
-    in_time = Window.partitionBy(*_SERIES, "start").orderBy("month")
-    before = in_time.rowsBetween(Window.unboundedPreceding, -1)
-    whole = in_time.rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing)
-    count, total = F.count("difference"), F.sum("difference")
-    later = count.over(whole) - count.over(before)
-    splits = (
-        differences.withColumns(
-            {
-                "earlier": count.over(before),
-                "later": later,
-                "old_level": F.avg("difference").over(before),
-                "new_level": F.try_divide(total.over(whole) - total.over(before), later),
-                "variance": F.var_pop("difference").over(whole),
-            }
-        )
-        .withColumn("size", F.expr("abs(new_level - old_level)"))
-        .withColumn("score", F.expr("try_divide(earlier * later * size * size, (earlier + later) * variance)"))
-    )
-    is_step = (
-        F.isnotnull("difference")
-        & (F.least("earlier", "later") >= search.min_months_each_side)
-        & (F.col("score") >= search.min_score)
-        & (F.col("size") >= search.min_degrees)
-    )
-    step = F.when(is_step, F.struct("score", "month", "size", "old_level", "new_level"))
-    return splits.groupBy(*_SERIES, "cube", "start", "end", "adjustment").agg(
-        F.avg("difference").alias("level"), F.max(step).alias("step")
-    )
+    def extend(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            rows = [compute(row.as_py()) for row in batch.to_struct_array()]
+            results = pa.RecordBatch.from_pylist(rows, added_schema)
+            yield pa.record_batch(batch.columns + results.columns, batch.column_names + results.column_names)
 
+    return series.mapInArrow(extend, StructType(series.schema.fields + added.fields))
 
-def _cut_at_dominant_steps(tested: DataFrame) -> DataFrame:
-    """Cut each series at its clearest step, if that is too large to be the echo of another one nearby.
 
-    A station is one of at least two in any neighbour's regional mean, so its echo is at most half of
-    its own step.
-    """
-    clearest = F.max("step").over(Window.partitionBy(*_SERIES))
-    stretches = tested.withColumn("step", F.when(F.col("step") == clearest, F.col("step")))
-    largest = (
-        stretches.where("step IS NOT NULL")
-        .withColumn("cube", F.explode(adjoining_cubes("cube")))
-        .groupBy("cube", "metric")
-        .agg(F.max("step.size").alias("largest"))
-    )
-    halves = F.expr(
-        "array(struct(start, step.month AS end, step.old_level AS level), "
-        "struct(step.month AS start, end, step.new_level AS level))"
-    )
-    is_dominant = F.col("step.size") > _ECHO_SHARE * F.col("largest")
-    pieces = F.when(is_dominant, halves).otherwise(F.array(F.struct("start", "end", "level")))
-    return stretches.join(largest, ["cube", "metric"], "left").select(*_SERIES, "adjustment", F.inline(pieces))
+def _unpack(station: dict, search: StepSearch) -> tuple[Months, dict[int, list[float]]]:
+    return Months(station["months"], search), {move["day"]: move["shifts"] for move in station["moves"]}
 
 
-def _level(stretches: DataFrame) -> DataFrame:
-    """Adjust each stretch to the level of its series' last one.
+def _anomalies(station: dict, search: StepSearch) -> dict:
+    months, moves = _unpack(station, search)
+    anomalies = months.anomalies(moves).T
+    values = np.where(np.isfinite(anomalies), anomalies, None).tolist()
+    return {"anomalies": list(zip(months.firsts.tolist(), values, strict=True))}
 
-    Older steps are measured afresh, since one that was still unknown has biased their size.
-    """
-    last_level = F.max_by("level", "start").over(Window.partitionBy(*_SERIES))
-    adjustment = F.col("adjustment") + F.zeroifnull(last_level - F.col("level"))
-    return stretches.withColumn("adjustment", adjustment).drop("level")
+
+def _review(station: dict, search: StepSearch) -> dict:
+    """Look for a step beside the known moves, and failing that in the adjusted series as if it were new."""
+    months, moves = _unpack(station, search)
+    differences = np.array(station["differences"], float).T
+    barred = [month for month, tries in Counter(station["tried"]).items() if tries >= _TRIES_PER_MONTH]
+    step = months.clearest_step(differences, list(moves), barred)
+    if moves and not step:
+        step = months.clearest_step(differences, [], barred)
+    is_level = not step and not (barred and months.clearest_step(differences, [], []))
+    return {
+        "step": step,
+        "has_weak_move": len(months.measure(differences, moves, list(moves))) < len(moves),
+        "tested": bool(months.is_testable(differences).any()) and is_level,
+    }
+
+
+def _revise(station: dict, search: StepSearch) -> dict:
+    """Date the station's step if it was believed, and measure all its moves again."""
+    months, moves = _unpack(station, search)
+    differences = np.array(station["differences"], float).T
+    days, tried = list(moves), station["tried"]
+    if daily := station["daily"]:
+        within_month = np.array([day["values"] for day in daily], float).T
+        days.append(months.date_step(differences, np.array([day["time"] for day in daily]), within_month))
+        tried.append(station["step"]["month"])
+    return {"revised": list(months.measure(differences, moves, days).items()), "now_tried": tried}
 
 
 def homogenise_series(spark: SparkSession, data_dir: str) -> DataFrame:
     """Daily temperatures as measured, and with the steps of moved instruments removed.
 
-    The past is moved to the level of today's instrument, so new readings need no adjustment. Stations with
-    too few neighbours to be tested keep their values.
+    The past is moved to the level of today's instrument, so new readings need no adjustment. A station is not
+    `tested` if it has too few months or neighbours, in which case it keeps its values, or if no move explains it.
     """
     days = materialize(daily_temperatures(read_archive(spark, data_dir)), "temperatures")
-    return remove_steps(days, find_steps(days, read_dataset(spark, data_dir, "stations")))
+    return remove_steps(days, review_stations(days, read_dataset(spark, data_dir, "stations")))
 
 
 def instrument_moves(spark: SparkSession, data_dir: str) -> DataFrame:
     """The steps that homogenising removes, to be checked against the stations' maintenance records.
 
-    `month` is the first at the new level, and `shift` is by how many degrees the level rose.
+    `day` is the first at the new level. A shift is by how many degrees a metric rose, and 0 if it took no part.
     """
-    return find_steps(daily_temperatures(read_archive(spark, data_dir)), read_dataset(spark, data_dir, "stations"))
+    with Scratch(spark) as scratch:
+        days = scratch.materialize(daily_temperatures(read_archive(spark, data_dir)))
+        return find_steps(days, read_dataset(spark, data_dir, "stations"))
