@@ -10,7 +10,7 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
 
-from gaugeline.functions.days import real_day
+from gaugeline.functions.days import real_day, utc_day
 from gaugeline.functions.metrics import is_plausible
 from gaugeline.operators.columns import with_computed_once
 from gaugeline.operators.latest import latest_per_key
@@ -27,13 +27,18 @@ def dated_readings(readings: DataFrame) -> DataFrame:
     return with_day(readings).where("location IS NOT NULL AND day IS NOT NULL")
 
 
+def past_readings(readings: DataFrame) -> DataFrame:
+    """The readings of a real day that had begun when they were received."""
+    return readings.where(real_day(F.col("d")) <= utc_day("received_at"))
+
+
 def daily_series(readings: DataFrame, columns: Sequence[str] = METRICS) -> DataFrame:
     """Some `columns` of the latest reading per location and day, be they usable or not.
 
     The latest is the one received last, and among those the one with the greatest id. A correction
     thus replaces a reading whole, even with nulls.
     """
-    dated = dated_readings(readings).select("day", "location", *READING_ORDER, *columns)
+    dated = dated_readings(readings).select("day", "location", *dict.fromkeys([*READING_ORDER, *columns]))
     # Sorting on the day first spares most comparisons of location texts.
     return latest_per_key(dated, ["day", "location"], READING_ORDER).select("location", "day", *columns)
 

@@ -5,21 +5,27 @@ from pyspark.sql import functions as F
 
 from gaugeline.functions.metrics import is_complete
 from gaugeline.operators.means import metric_means
-from gaugeline.operators.series import daily_series
-from gaugeline.plans.readings.repairs import repair_readings
-from gaugeline.plans.readings.spelling import respell
+from gaugeline.operators.series import daily_series, past_readings
+from gaugeline.plans.readings.repairs import repair_readings, with_usual_temperature
+from gaugeline.plans.readings.spelling import count_spellings, misspellings, respell
 from gaugeline.schemas import METRICS
 from gaugeline.sources.datasets import read_archive
 
+# With fewer days, a year's mean says more about which season is missing than about the year.
+FULL_YEAR_DAYS = 300
+
 
 def clean_and_average(readings: DataFrame) -> DataFrame:
     """Average each day's latest reading, repaired, per year and standard spelling of its location."""
-    days = repair_readings(daily_series(respell(readings), [*METRICS, "respelled"]))
+    judged = with_usual_temperature(past_readings(readings), readings)
+    respelled = respell(judged, misspellings(count_spellings(readings)))
+    days = repair_readings(daily_series(respelled, [*METRICS, "usual_temp", "respelled"]))
     return (
         days.where(is_complete())
         .groupBy(F.year("day").alias("year"), "location")
         .agg(
             F.count("*").alias("days"),
+            (F.count("*") >= FULL_YEAR_DAYS).alias("full_year"),
             F.count("repairs").alias("repaired_days"),
             F.count_if("respelled").alias("respelled_days"),
             *metric_means(),
@@ -32,5 +38,6 @@ def yearly_means_cleaned(spark: SparkSession, data_dir: str) -> DataFrame:
 
     In `yearly_means` one -999 spoils a year, a reading that was loaded twice weighs double, and a misspelt
     location stands alone. `repaired_days` and `respelled_days` say how much of a mean rests on the cleaning.
+    Readings dated after they arrived are left out. Only a `full_year`, of 300 days or more, is fit to publish.
     """
     return clean_and_average(read_archive(spark, data_dir))

@@ -3,55 +3,82 @@
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from gaugeline.functions.days import real_day
+from gaugeline.functions.days import real_day, utc_day
 from gaugeline.functions.metrics import is_plausible
 from gaugeline.operators.latest import latest_per_key
 from gaugeline.operators.means import metric_means
-from gaugeline.operators.series import plausible_days
+from gaugeline.operators.series import past_readings, plausible_days
+from gaugeline.plans.means.cleaned import FULL_YEAR_DAYS
+from gaugeline.plans.readings.spelling import misspellings, respell
 from gaugeline.plans.upkeep.cells import group_into_writes, whole_writes
 from gaugeline.plans.upkeep.deduplicate import DOCUMENT_ORDER, parse_documents
 from gaugeline.schemas import MEANS, METRICS
 from gaugeline.sources.datasets import read_archive, read_dataset
+from gaugeline.workspace import Scratch, materialize
 
 # From the least to the most trusted.
 SOURCES = ["index", "store", "archive"]
 
+# Fewer days than this are strays with a wrong date, not a year of observations.
+MIN_YEAR_DAYS = 30
+
 
 def join_eras(documents: DataFrame, cells: DataFrame, readings: DataFrame) -> DataFrame:
-    """Each year and location from the most trusted `source` that has it. The sources are stacked, not joined."""
-    indexed = _indexed_means(documents).withColumn("source", F.lit("index"))
-    stored = _means_of_days(_stored_days(cells)).withColumn("source", F.lit("store"))
-    archived = _means_of_days(plausible_days(readings)).withColumn("source", F.lit("archive"))
-    stacked = archived.unionByName(stored).unionByName(indexed, allowMissingColumns=True)
-    ranked = stacked.withColumn("trust", F.array_position(F.lit(SOURCES), F.col("source")))
-    return latest_per_key(ranked, ["year", "location"], ["trust"]).select("year", "location", "source", "days", *MEANS)
-
-
-def _indexed_means(documents: DataFrame) -> DataFrame:
-    """The newest document per year and location among those with a real year and three plausible means."""
-    year = F.year(real_day(F.concat("year", F.lit("-01-01")))).alias("year")
+    """Each year and location from the `source` that covers it best. Among full years, the most trusted wins.
+
+    A published mean counts as a full year. The sources are stacked, not joined.
+    """
+    with Scratch(readings.sparkSession) as scratch:
+        indexed, stored = map(scratch.materialize, (_usable_documents(documents), _past_writes(cells)))
+        archived = past_readings(readings)
+        names = indexed.select("location").union(stored.select("location")).union(archived.select("location"))
+        variants = misspellings(names.groupBy("location").agg(F.count("*").alias("readings")))
+
+        newest = latest_per_key(respell(indexed, variants), ["year", "location"], DOCUMENT_ORDER)
+        stored_days = latest_per_key(respell(stored, variants), ["day", "location"], ["put_id"]).where(is_plausible())
+        stacked = (
+            _means_of_days(plausible_days(respell(archived, variants)), "archive")
+            .unionByName(_means_of_days(stored_days, "store"))
+            .unionByName(newest.withColumn("source", F.lit("index")), allowMissingColumns=True)
+            .withColumn("coverage", F.least("days", F.lit(FULL_YEAR_DAYS)))
+            .withColumn("trust", F.array_position(F.lit(SOURCES), F.col("source")))
+            .where(F.col("coverage") >= MIN_YEAR_DAYS)
+        )
+        best = latest_per_key(stacked, ["year", "location"], ["coverage", "trust"])
+        full_year = (F.col("coverage") == FULL_YEAR_DAYS).alias("full_year")
+        return materialize(best.select("year", "location", "source", "days", full_year, *MEANS), "eras")
+
+
+def _usable_documents(documents: DataFrame) -> DataFrame:
+    """The documents with a location, three plausible means, and a real year that had begun when they were indexed."""
+    new_year = real_day(F.concat("year", F.lit("-01-01")))
     as_metrics = [F.col(mean).alias(metric) for metric, mean in zip(METRICS, MEANS, strict=True)]
-    candidates = parse_documents(documents).select(year, "location", *as_metrics, *DOCUMENT_ORDER)
-    usable = candidates.where("year IS NOT NULL AND location IS NOT NULL").where(is_plausible())
-    newest = latest_per_key(usable, ["year", "location"], DOCUMENT_ORDER).drop(*DOCUMENT_ORDER)
-    return newest.withColumnsRenamed(dict(zip(METRICS, MEANS, strict=True)))
+    return (
+        parse_documents(documents)
+        .where((new_year <= utc_day("indexed_at")) & F.isnotnull("location"))
+        .select(F.year(new_year).alias("year"), "location", *as_metrics, *DOCUMENT_ORDER)
+        .where(is_plausible())
+        .withColumnsRenamed(dict(zip(METRICS, MEANS, strict=True)))
+    )
 
 
-def _stored_days(cells: DataFrame) -> DataFrame:
-    """The plausible ones among the last whole writes per location and real day."""
-    dated = whole_writes(group_into_writes(cells)).withColumn("day", real_day(F.col("date"))).where("day IS NOT NULL")
-    return latest_per_key(dated, ["day", "location"], ["put_id"]).where(is_plausible())
+def _past_writes(cells: DataFrame) -> DataFrame:
+    """The whole writes of a real `day` that had begun when they were made."""
+    writes = whole_writes(group_into_writes(cells)).withColumn("day", real_day(F.col("date")))
+    return writes.where(F.col("day") <= utc_day("written_at"))
 
 
-def _means_of_days(days: DataFrame) -> DataFrame:
-    return days.groupBy(F.year("day").alias("year"), "location").agg(F.count("*").alias("days"), *metric_means())
+def _means_of_days(days: DataFrame, source: str) -> DataFrame:
+    years = days.groupBy(F.year("day").alias("year"), "location", F.lit(source).alias("source"))
+    return years.agg(F.count("*").alias("days"), *metric_means())
 
 
 def yearly_means_all_eras(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each location's yearly means as far back as they survive: in the index, the old store and the archive.
 
     The oldest years exist only as published means, and the next only as overwritten cell versions, so no
-    one source can show a trend. `days` is null for the index, whose observations are gone.
+    one source can show a trend. `days` is null for the index, whose observations are gone. Spellings are merged
+    across the sources. Years of under 30 days are left out, and those of under 300 are not a `full_year`.
     """
     documents = read_dataset(spark, data_dir, "index_documents")
     return join_eras(documents, read_dataset(spark, data_dir, "store_cells"), read_archive(spark, data_dir))

@@ -7,12 +7,20 @@ from pyspark.sql import functions as F
 
 from gaugeline.functions.metrics import if_plausible, is_plausible
 from gaugeline.operators.columns import with_computed_once
+from gaugeline.operators.lookup import Lookup
+from gaugeline.operators.series import plausible_days, with_day
 from gaugeline.schemas import METRICS, TEMPERATURES
 from gaugeline.sources.datasets import read_archive
+from gaugeline.workspace import checkpoint
 
 # Temperatures above the first and up to the second are too hot to be Celsius, but plausible as Fahrenheit.
 FAHRENHEIT_RANGE = (60, 140)
 
+# No day's mean is this many degrees from the usual one of its place and month. The odd hundredth keeps rounding
+# from deciding a case. The usual mean is a median, of at least so many days.
+WEATHER_RANGE = 18.01
+MIN_USUAL_DAYS = 5
+
 # How far below zero, in millimetres, evaporation can leave the reading of a dry gauge.
 GAUGE_DRIFT_MM = 0.5
 
@@ -25,13 +33,28 @@ class Repair(NamedTuple):
     values: dict[str, Column]
 
 
+def with_usual_temperature(readings: DataFrame, archive: DataFrame) -> DataFrame:
+    """Add `usual_temp`: the archive's median daily mean for the location and calendar month, if it has one."""
+    usual = (
+        plausible_days(archive, TEMPERATURES)
+        .groupBy("location", F.month("day").alias("month"))
+        .agg(F.expr("median((min_temp + max_temp) / 2) AS usual_temp"), F.count("*").alias("days"))
+        .where(F.col("days") >= MIN_USUAL_DAYS)
+    )
+    monthly = with_day(readings).withColumn("month", F.month("day"))
+    matched = Lookup(checkpoint(usual), ["location", "month"]).join(monthly, "left")
+    return matched.select(*readings.columns, "usual_temp")
+
+
 def repair_readings(readings: DataFrame) -> DataFrame:
     """Repair the metrics, and add the names of the `repairs` made, joined by commas; null if there were none.
 
-    Afterwards every metric is plausible or null, and no minimum is above its maximum.
+    Afterwards every metric is plausible or null, and no minimum is above its maximum. A cool day in Fahrenheit
+    is recognised only in readings that have a `usual_temp`.
     """
+    usual = F.col("usual_temp") if "usual_temp" in readings.columns else F.lit(None)
     readings = readings.withColumn("repairs", F.lit(None).cast("string"))
-    for name, needed, values in _repairs_in_order():
+    for name, needed, values in _repairs_in_order(usual):
         changes = {**values, "repairs": F.concat_ws(",", "repairs", F.lit(name))}
         repaired = {column: F.when(needed, value).otherwise(F.col(column)) for column, value in changes.items()}
         readings = with_computed_once(readings, **repaired)
@@ -41,16 +64,23 @@ def repair_readings(readings: DataFrame) -> DataFrame:
 def list_repairs(readings: DataFrame) -> DataFrame:
     """Each reading that needs a repair, once, with its metrics as repaired and as sent."""
     as_sent = {f"sent_{metric}": F.col(metric) for metric in METRICS}
-    faulty = readings.where(~is_plausible() | F.expr("min_temp > max_temp")).distinct().withColumns(as_sent)
+    is_faulty = ~is_plausible() | F.expr("min_temp > max_temp") | _is_fahrenheit(F.col("usual_temp"))
+    faulty = with_usual_temperature(readings, readings).where(is_faulty).distinct().withColumns(as_sent)
     return repair_readings(faulty).select("reading_id", "d", "location", *METRICS, *as_sent, "repairs")
 
 
-def _repairs_in_order() -> list[Repair]:
+def _is_fahrenheit(usual: Column) -> Column:
+    """Too hot for Celsius, anywhere or for the place and month, but not so once converted."""
     low, high = FAHRENHEIT_RANGE
     too_hot = F.expr(" OR ".join(f"({name} > {low} AND {name} <= {high})" for name in TEMPERATURES))
+    mean = F.when(is_plausible(*TEMPERATURES), F.expr("(min_temp + max_temp) / 2"))
+    return too_hot | ((mean - usual > WEATHER_RANGE) & (F.abs((mean - 32) / 1.8 - usual) < WEATHER_RANGE))
+
+
+def _repairs_in_order(usual: Column) -> list[Repair]:
     minimum, maximum, rainfall = map(F.col, METRICS)
     return [
-        Repair("fahrenheit", too_hot, {name: (F.col(name) - 32) / 1.8 for name in TEMPERATURES}),
+        Repair("fahrenheit", _is_fahrenheit(usual), {name: (F.col(name) - 32) / 1.8 for name in TEMPERATURES}),
         Repair("gauge_drift", (rainfall >= -GAUGE_DRIFT_MM) & (rainfall < 0), {"rainfall": F.lit(0.0)}),
         Repair("blanked", ~is_plausible(), {name: if_plausible(name) for name in METRICS}),
         Repair("swapped", minimum > maximum, {"min_temp": maximum, "max_temp": minimum}),
@@ -61,7 +91,7 @@ def reading_repairs(spark: SparkSession, data_dir: str) -> DataFrame:
     """The readings with impossible metrics, each as it was sent and as it can be repaired.
 
     Temperatures are converted from `fahrenheit` or `swapped` back, rainfall just below zero is `gauge_drift`,
-    and what is still implausible, such as -999, is `blanked`. A day below 60 °F looks like Celsius and is left
-    to `neighbour_check`.
+    and what is still implausible, such as -999, is `blanked`. A day below 60 °F could be Celsius, and is told
+    by the location's median for the month.
     """
     return list_repairs(read_archive(spark, data_dir))

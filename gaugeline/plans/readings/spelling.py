@@ -23,13 +23,14 @@ def fold_spelling(location: Column | str) -> Column:
     return fold(trim_blanks(location))
 
 
-def standardise_spellings(readings: DataFrame) -> DataFrame:
-    """Map each spelling that has variants to the variant with the most readings.
-
-    Readings are counted first, so Python sees each distinct spelling only once.
-    """
+def count_spellings(readings: DataFrame) -> DataFrame:
+    """How many distinct `readings` each `location` has."""
     located = readings.where("location IS NOT NULL")
-    counted = located.groupBy("location").agg(F.count_distinct("reading_id").alias("readings"))
+    return located.groupBy("location").agg(F.count_distinct("reading_id").alias("readings"))
+
+
+def standardise_spellings(counted: DataFrame) -> DataFrame:
+    """Map each counted spelling that has variants to the variant with the most readings."""
     spellings = checkpoint(counted.withColumn("folded", fold_spelling("location"))).where("folded != ''")
     families = spellings.groupBy("folded").agg(
         F.count("*").alias("variants"),
@@ -38,10 +39,15 @@ def standardise_spellings(readings: DataFrame) -> DataFrame:
     return spellings.join(families.where("variants > 1"), "folded").select("location", "standard_location", "readings")
 
 
-def respell(readings: DataFrame) -> DataFrame:
-    """Give each reading the standard spelling of its location, and add whether it was `respelled`."""
-    variants = standardise_spellings(readings).where("location != standard_location").drop("readings")
-    matched = Lookup(checkpoint(variants), ["location"]).join(readings, how="left")
+def misspellings(counted: DataFrame) -> Lookup:
+    """The `standard_location` of each counted spelling that is not the standard."""
+    variants = standardise_spellings(counted).where("location != standard_location").drop("readings")
+    return Lookup(checkpoint(variants), ["location"])
+
+
+def respell(rows: DataFrame, variants: Lookup) -> DataFrame:
+    """Give each row the standard spelling of its location, and add whether it was `respelled`."""
+    matched = variants.join(rows, how="left")
     standard = {"location": F.coalesce("standard_location", "location"), "respelled": F.isnotnull("standard_location")}
     return matched.withColumns(standard).drop("standard_location")
 
@@ -51,4 +57,4 @@ def location_spelling_variants(spark: SparkSession, data_dir: str) -> DataFrame:
 
     The rollups compare locations exactly, so every such variant takes readings away from its location.
     """
-    return standardise_spellings(read_archive(spark, data_dir))
+    return standardise_spellings(count_spellings(read_archive(spark, data_dir)))

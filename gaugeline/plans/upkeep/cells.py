@@ -89,12 +89,14 @@ def group_into_writes(cells: DataFrame) -> DataFrame:
     for metric in METRICS:
         whole &= F.length(metric).eqNullSafe(8)
     of_family = cells.where(F.col("cell_family") == OBSERVATIONS_FAMILY)
-    return of_family.groupBy("put_id", "row_key").agg(*map(_cell_of, _ESSENTIAL)).withColumn("whole", whole)
+    columns = *map(_cell_of, _ESSENTIAL), F.max("written_at").alias("written_at")
+    return of_family.groupBy("put_id", "row_key").agg(*columns).withColumn("whole", whole)
 
 
 def whole_writes(writes: DataFrame) -> DataFrame:
-    """The record and `put_id` of each whole row of `group_into_writes`."""
-    return writes.where("whole").select(F.col("row_key").alias("date"), *map(_decoded, _ESSENTIAL), "put_id")
+    """The record, `put_id` and `written_at` of each whole row of `group_into_writes`."""
+    record = F.col("row_key").alias("date"), *map(_decoded, _ESSENTIAL)
+    return writes.where("whole").select(*record, "put_id", "written_at")
 
 
 def _cell_of(field: str) -> Column:

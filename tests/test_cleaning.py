@@ -1,20 +1,24 @@
 """Repairing, respelling and clipping, on made-up readings that are wrong on purpose."""
 
+import json
 import math
 import random
 import statistics
+import struct
+from datetime import date, timedelta
 
 import pytest
 
 from gaugeline.plans.means.cleaned import clean_and_average
 from gaugeline.plans.means.clipped import clip_and_average
-from gaugeline.plans.readings.repairs import repair_readings
+from gaugeline.plans.means.eras import join_eras
+from gaugeline.plans.readings.repairs import list_repairs, repair_readings
 from gaugeline.plans.readings.validation import check_readings
-from gaugeline.schemas import METRICS, READING
+from gaugeline.schemas import INDEX_DOCUMENT, MEANS, METRICS, READING, STORE_CELL
 from gaugeline.sources.datasets import read_archive, read_dataset
 from gaugeline.workspace import small_table
 from tests.support.compare import assert_same_rows, rows_of
-from tests.support.made_up import numbered_readings
+from tests.support.made_up import instant, numbered_readings
 
 REPAIRS = {
     (10.0, 20.0, 0.0): (10.0, 20.0, 0.0, None),
@@ -54,7 +58,41 @@ def test_a_correction_replaces_its_day_under_any_spelling(archive_of):
         ("2020-01-03", "Dock", -999.0, 1.0, 1.0),
         ("2020-01-01", " DOCK", 20.0, 30.0, 4.0),
     ]
-    assert_same_rows(clean_and_average(archive_of(rows)), [(2020, "Dock", 2, 1, 1, 15.0, 25.0, 3.0)])
+    assert_same_rows(clean_and_average(archive_of(rows)), [(2020, "Dock", 2, False, 1, 1, 15.0, 25.0, 3.0)])
+
+
+def test_cool_days_in_fahrenheit_are_repaired_and_future_days_are_dropped(archive_of):
+    rows = [(f"2020-01-{day:02}", "Dock", 4.0, 14.0, 0.0) for day in range(1, 9)]
+    rows += [("2020-01-09", "Dock", 41.0, 59.0, 0.0), ("2020-01-10", "Dock", 13.0, 33.0, 0.0)]
+    rows += [("2091-01-01", "Dock", 4.0, 14.0, 0.0), ("2020-07-01", "Dock", 41.0, 59.0, None)]
+    repaired = list_repairs(archive_of(rows)).select("d", "min_temp", "max_temp", "repairs")
+    assert_same_rows(repaired, [("2020-01-09", 5.0, 15.0, "fahrenheit")])
+    assert_same_rows(clean_and_average(archive_of(rows)), [(2020, "Dock", 10, False, 1, 0, 5.0, 16.0, 0.0)])
+
+
+def test_a_year_comes_from_the_source_that_covers_it_best_under_one_spelling(spark, archive_of):
+    def days(year: int, count: int, degrees: float) -> list[tuple]:
+        return [(str(date(year, 1, 1) + timedelta(age)), "Dock", degrees, degrees, 0.0) for age in range(count)]
+
+    means = dict(zip(MEANS, (20.0, 20.0, 1.0), strict=True))
+    documents = [
+        (str(year), instant(2016), json.dumps({"year": str(year), "location": "DOCK ", **means}))
+        for year in (2010, 2011, 2012, 2030)
+    ]
+    values = [b" dock", *(struct.pack(">d", value) for value in (7.0, 7.0, 0.0))]
+    cells = [
+        (put_id, day, "info", qualifier, value, instant(2017))
+        for put_id, (day, *_) in enumerate(days(2016, 50, 0))
+        for qualifier, value in zip(("location", *METRICS), values, strict=True)
+    ]
+    readings = days(2010, 1, 45.0) + days(2011, 100, 45.0) + days(2012, 300, 9.0) + days(2016, 40, 45.0)
+    readings += days(1970, 1, 9.0) + days(2099, 365, 9.0)
+
+    index, store = small_table(spark, documents, INDEX_DOCUMENT), small_table(spark, cells, STORE_CELL)
+    eras = join_eras(index, store, archive_of(readings))
+    expected = [(year, "Dock", "index", None, True, 20.0, 20.0, 1.0) for year in (2010, 2011)]
+    expected += [(2012, "Dock", "archive", 300, True, 9.0, 9.0, 0.0), (2016, "Dock", "store", 50, False, 7.0, 7.0, 0.0)]
+    assert_same_rows(eras, expected)
 
 
 @pytest.mark.parametrize("max_clips", [0, 2, 5])
