@@ -56,12 +56,6 @@ def cube_of(point: str, side_km: float) -> Column:
     return F.expr(" + ".join(along_axes))
 
 
-def cube_centre(point: str, side_km: float) -> Column:
-    """The point in the middle of `cube_of`."""
-    coordinates = (f"(floor({point}.{axis} / {side_km}D) + 0.5D) * {side_km}D AS {axis}" for axis in AXES)
-    return F.expr(f"struct({', '.join(coordinates)})")
-
-
 def adjoining_cubes(cube: str) -> Column:
     """The numbers of a cube and of the 26 around it."""
     moves = itertools.product(*((-step, 0, step) for step in _CUBE_STEPS.values()))

@@ -1,17 +1,24 @@
-"""Which stations lie within a distance of each other."""
+"""Which stations lie within a distance of each other, worked out for cells of space and not for pairs of stations.
+
+A cell is a small cube, and geometry bounds the number of cells near it however many stations they hold. Two
+linked cells are either `whole`, every station of one being in reach of every station of the other, or on each
+other's rim, where only a look at the stations themselves can tell.
+"""
 
 import math
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from gaugeline.functions.geo import adjoining_cubes, chord_km, cube_centre, cube_of, has_position, straight_km, to_point
+from gaugeline.functions.geo import AXES, adjoining_cubes, chord_km, cube_of, has_position, straight_km, to_point
 from gaugeline.operators.lookup import Lookup
 from gaugeline.workspace import checkpoint
 
-# Stations at one position are a spot. Spots are gathered into cubes of this side, called patches.
-_PATCH_KM = 2.0
-_SIGNATURE = ["rim_low", "rim_high"]
+# With this many cells to a radius, a cell has about 200 links at most.
+_CELLS_PER_RADIUS = 5
+
+# Rounding never makes a link whole or loses one: such a doubt goes to the stations.
+_SLACK_KM = 1e-6
 
 
 def placed_stations(stations: DataFrame) -> DataFrame:
@@ -19,55 +26,46 @@ def placed_stations(stations: DataFrame) -> DataFrame:
     return stations.where(has_position()).withColumn("point", to_point("latitude", "longitude"))
 
 
-def neighbourhoods(stations: DataFrame, radius_km: float) -> tuple[DataFrame, DataFrame]:
-    """The exact neighbour relation of `placed_stations`, without pairing up the stations of a crowded town.
-
-    Stations of a patch that have the very same stations within the radius form one `site`. Returns the
-    members (`location`, `site`, `site_size`) and the links (`site`, `other_site`), every site's link to
-    itself included: two stations are neighbours exactly if their sites are linked.
-    """
-    reach = chord_km(radius_km)
-    numbering = {"patch": cube_of("point", _PATCH_KM), "spot": F.monotonically_increasing_id()}
-    spots = checkpoint(stations.groupBy("point").count().withColumns(numbering))
-    signed = checkpoint(spots.join(_rim_signatures(spots, reach), "spot", "left").fillna(0, _SIGNATURE))
-
-    identity = ["patch", *_SIGNATURE]
-    sites = signed.groupBy(*identity).agg(
-        F.min("spot").alias("site"), F.min_by("point", "spot").alias("point"), F.sum("count").alias("site_size")
-    )
-    site_of_spot = checkpoint(signed.join(sites.drop("point"), identity).select("point", "site", "site_size"))
-    members = Lookup(site_of_spot, ["point"]).join(stations).select("location", "site", "site_size")
-    links = _within_reach(sites.select("site", "point"), reach).select("site", "other_site")
-    return members, links
-
-
-def _within_reach(places: DataFrame, reach_km: float) -> DataFrame:
-    """Each patch or site beside those, itself included, whose `point` is within a straight distance.
-
-    The second one's columns get the prefix `other_`. Only places in adjoining cubes are compared.
-    """
-    cubed = places.withColumn("cube", cube_of("point", reach_km))
-    others = cubed.select("cube", *(F.col(name).alias(f"other_{name}") for name in places.columns))
-    candidates = cubed.withColumn("cube", F.explode(adjoining_cubes("cube"))).join(others, "cube")
-    return candidates.where(straight_km("point", "other_point") <= reach_km).drop("cube")
-
-
-def _rim_signatures(spots: DataFrame, reach_km: float) -> DataFrame:
-    """A 128-bit checksum of each spot's neighbours in those patches that the radius cuts through.
-
-    Any other patch is wholly in reach, or wholly out of it, for all spots of a patch alike.
-    """
-    apart = straight_km("point", "other_point")
-    diagonal = _PATCH_KM * math.sqrt(3)
-    patches = spots.select("patch", cube_centre("point", _PATCH_KM).alias("point")).distinct()
-    rim = _within_reach(patches, reach_km + diagonal).where(apart >= reach_km - diagonal)
-
-    others = spots.selectExpr("patch AS other_patch", "point AS other_point", "spot AS other_spot")
-    halves = [F.bit_xor(F.xxhash64(F.lit(name), "other_spot")).alias(name) for name in _SIGNATURE]
-    return (
-        spots.join(rim.select("patch", "other_patch"), "patch")
-        .join(others, "other_patch")
-        .where(apart <= reach_km)
-        .groupBy("spot")
-        .agg(*halves)
-    )
+class Neighbourhoods:
+    """The cells of a register of stations, and the links between them for a great-circle radius."""
+
+    def __init__(self, stations: DataFrame, radius_km: float):
+        self._reach = chord_km(radius_km)
+        self._side = radius_km / _CELLS_PER_RADIUS
+        members = placed_stations(stations).select("location", "point", cube_of("point", self._side).alias("cell"))
+        self._members = Lookup(members, ["location"])
+        self._links = Lookup(checkpoint(self._link_cells(members)), ["cell"])
+
+    def place(self, rows: DataFrame) -> DataFrame:
+        """The rows whose `location` is on the globe, with its `point` and `cell`."""
+        return self._members.join(rows)
+
+    def spread(self, rows: DataFrame) -> DataFrame:
+        """Each row once for every link of its `cell`, that to itself included, with `other_cell` and `whole`."""
+        return self._links.join(rows).select(*rows.columns, F.inline("links"))
+
+    def in_reach(self, point: str, other: str) -> Column:
+        return straight_km(point, other) <= self._reach
+
+    def _link_cells(self, members: DataFrame) -> DataFrame:
+        """Each cell's `links`, judged by the smallest boxes around the stations of the two."""
+
+        def corner(extreme: str) -> Column:
+            return F.struct(*(F.call_function(extreme, f"point.{axis}").alias(axis) for axis in AXES))
+
+        def distance(gap: str) -> Column:
+            return F.expr(f"sqrt({' + '.join(f'pow({gap.format(axis)}, 2)' for axis in AXES)})")
+
+        boxes = members.groupBy("cell").agg(corner("min").alias("low"), corner("max").alias("high"))
+        boxes = boxes.withColumn("cube", cube_of("low", math.ceil(self._reach + self._side)))
+        others = boxes.toDF("other_cell", "other_low", "other_high", "cube")
+        nearest = distance("greatest(low.{0} - other_high.{0}, other_low.{0} - high.{0}, 0)")
+        farthest = distance("greatest(high.{0} - other_low.{0}, other_high.{0} - low.{0})")
+        link = F.struct("other_cell", (farthest <= self._reach - _SLACK_KM).alias("whole"))
+        return (
+            boxes.withColumn("cube", F.explode(adjoining_cubes("cube")))
+            .join(others, "cube")
+            .where(nearest <= self._reach + _SLACK_KM)
+            .groupBy("cell")
+            .agg(F.collect_list(link).alias("links"))
+        )

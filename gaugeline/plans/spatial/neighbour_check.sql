@@ -4,12 +4,7 @@ WITH changes AS (
     JOIN daily_series AS earlier ON earlier.location = today.location AND earlier.day = today.day - 1
     WHERE is_temperature(today.max_temp) AND is_temperature(earlier.max_temp)
 ), pairs AS (
-    SELECT a.location, b.location AS neighbour
-    FROM placed_stations AS a JOIN placed_stations AS b ON a.location <> b.location
-    WHERE 2 * 6371 * asin(sqrt(least(1,
-        sin(radians(a.latitude - b.latitude) / 2) ** 2
-        + cos(radians(a.latitude)) * cos(radians(b.latitude)) * sin(radians(a.longitude - b.longitude) / 2) ** 2
-    ))) <= 50
+    SELECT * FROM stations_within_50_km WHERE location <> neighbour
 )
 SELECT own.location, own.day, own.change, count(*) AS neighbours,
        list_sort(list(other.change))[(count(*) + 1) // 2] AS neighbour_change

@@ -1,95 +1,86 @@
-"""Readings that jump while those of nearby stations do not."""
+"""Readings that jump while those of nearby stations do not.
+
+Nearly all readings are cleared without meeting a single neighbour. Each cell's changes are counted in bins of a
+degree, and the counts of the cells around it bound the median that any of its stations can have. That work grows
+with the cells, not with the stations in them. Only the days that the bounds leave in doubt get an exact median.
+"""
 
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from gaugeline.operators.neighbours import neighbourhoods, placed_stations
+from gaugeline.functions.geo import cube_of
+from gaugeline.operators.neighbours import Neighbourhoods
 from gaugeline.operators.series import days_later, plausible_days
 from gaugeline.sources.datasets import read_archive, read_dataset
-from gaugeline.workspace import checkpoint, materialize
+from gaugeline.workspace import Scratch, materialize
 
 RADIUS_KM = 50.0
 MIN_NEIGHBOURS = 2
 # Halfway between two tenths of a degree, so that rounding never decides a case.
 TOLERANCE = 6.05
 
-_STATIONS_PER_PARCEL = 256
-_SITE_MONTH = ["site", "month"]
+# A day's cells within a cube of this many radii share a task, which adds up most of what they tell each other.
+_RADII_PER_BLOCK = 8
 
 
 def find_suspect_changes(
     readings: DataFrame, stations: DataFrame, radius_km: float = RADIUS_KM, tolerance: float = TOLERANCE
 ) -> DataFrame:
     """Days on which a location's change of maximum is far from the lower median of its neighbours' changes."""
-    reporting = placed_stations(stations).join(readings.select("location").distinct(), "location", "semi")
-    members, links = neighbourhoods(checkpoint(reporting), radius_km)
-    changes = materialize(
-        plausible_days(readings, ["max_temp"])
-        .withColumn("change", F.col("max_temp") - days_later("max_temp", -1))
-        .where("change IS NOT NULL")
-        .join(members, "location")
-        .drop("max_temp"),
-        "changes",
-    )
-    heard = _parcels(changes).join(links.hint("shuffle_hash"), "other_site").repartition(*_SITE_MONTH)
-    middles = _middle_changes(heard.join(_doubtful_days(heard, tolerance).hint("shuffle_hash"), _SITE_MONTH))
-    # Taking a station's own change out of its neighbourhood moves the median up only if it lay below.
-    return (
-        changes.join(middles, ["day", "site"])
-        .selectExpr("location", "day", "change", "neighbours", "if(change > lower, lower, upper) AS neighbour_change")
-        .where(F.expr("abs(change - neighbour_change)") > tolerance)
-    )
-
-
-def _doubtful_days(heard: DataFrame, tolerance: float) -> DataFrame:
-    """Per site and month: the few `days` on which one of its own changes is far from any in its neighbourhood.
-
-    On the others it cannot be far from the median, so they need not be ranked.
+    around = Neighbourhoods(stations, radius_km)
+    days = plausible_days(readings, ["max_temp"]).withColumn("change", F.col("max_temp") - days_later("max_temp", -1))
+    with Scratch(readings.sparkSession) as scratch:
+        changes = scratch.materialize(around.place(days.where("change IS NOT NULL").drop("max_temp")))
+        bounds = _median_bounds(changes.withColumn("block", cube_of("point", _RADII_PER_BLOCK * radius_km)), around)
+        widest = F.expr("greatest(change - lowest, highest - change)")
+        doubtful = changes.join(bounds, ["day", "cell"]).where(widest > tolerance)
+        medians = _exact_medians(doubtful, changes, around)
+        return materialize(medians.where(F.expr("abs(change - neighbour_change)") > tolerance), "suspects")
+
+
+def _median_bounds(changes: DataFrame, around: Neighbourhoods) -> DataFrame:
+    """Per cell and day with enough stations around: the `lowest` and `highest` that a station's median can be.
+
+    The median can lie at or below a bin only if the changes up to there, with all of the rim's, are as many as
+    those above it in the cells wholly in reach, less the station's own. Likewise from above.
     """
-    own = F.expr("if(site = other_site, change, NULL)")
+    binned = changes.select("block", "day", "cell", F.floor("change").alias("bin"))
+    counts = binned.repartition("block", "day").groupBy(*binned.columns).count()
+    heard = around.spread(counts).groupBy("day", F.col("other_cell").alias("cell"), "bin")
+    by_bin = Window.partitionBy("day", "cell").orderBy("bin")
+    everything = by_bin.rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing)
     return (
-        heard.select(*_SITE_MONTH, "other_site", F.inline("parcel"))
-        .groupBy(*_SITE_MONTH, "day")
-        .agg(F.greatest(F.max(own) - F.min("change"), F.max("change") - F.min(own)).alias("widest"))
-        .where(F.col("widest") > tolerance)
-        .groupBy(*_SITE_MONTH)
-        .agg(F.collect_list("day").alias("days"))
-    )
-
-
-def _middle_changes(heard: DataFrame) -> DataFrame:
-    """For each of a site's `days`: the two changes in the middle of its neighbourhood, its own stations included.
-
-    The stations of a site share that neighbourhood, so it is ranked once for all of them.
-    """
-    ascending = Window.partitionBy(*_SITE_MONTH, "day").orderBy("change")
-    so_far = ascending.rowsBetween(Window.unboundedPreceding, Window.currentRow)
-    everything = ascending.rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing)
-    return (
-        heard.select(*_SITE_MONTH, "days", F.inline("parcel"))
-        .where("array_contains(days, day)")
-        .withColumns({"so_far": F.sum("count").over(so_far), "total": F.sum("count").over(everything)})
-        .where(f"total > {MIN_NEIGHBOURS} AND so_far >= total div 2")
-        .groupBy(*_SITE_MONTH, "day")
+        heard.agg(F.expr("sum(count) AS possible"), F.expr("sum(if(whole, count, 0)) AS certain"))
+        .withColumns({f"{name}_up_to": F.sum(name).over(by_bin) for name in ("possible", "certain")})
+        .withColumns({f"all_{name}": F.sum(name).over(everything) for name in ("possible", "certain")})
+        .where(F.col("all_possible") > MIN_NEIGHBOURS)
+        .groupBy("day", "cell")
         .agg(
-            F.expr("max(total) - 1 AS neighbours"),
-            F.expr("min(change) AS lower"),
-            F.expr("min(if(so_far > total div 2, change, NULL)) AS upper"),
+            F.expr("min(bin) FILTER (WHERE possible_up_to >= all_certain - certain_up_to - 1) AS lowest"),
+            F.expr(
+                "max(bin + 1) FILTER (WHERE all_possible - possible_up_to + possible >= certain_up_to - certain - 1)"
+            ).alias("highest"),
         )
     )
 
 
-def _parcels(changes: DataFrame) -> DataFrame:
-    """A site's changes as they travel to its neighbours: equal ones counted, and a month to a row.
-
-    A crowded site's month is dealt out over several parcels, so that none grows with the site.
-    """
-    lot = F.pmod(F.xxhash64("change"), F.ceil(F.col("site_size") / _STATIONS_PER_PARCEL))
+def _exact_medians(doubtful: DataFrame, changes: DataFrame, around: Neighbourhoods) -> DataFrame:
+    """Add `neighbours` and `neighbour_change`. A whole cell answers with its counts, a rim with its stations."""
+    others = changes.selectExpr("day", "cell AS other_cell", "change AS other_change", "point AS other_point")
+    counted = others.groupBy("day", "other_cell", "other_change").count().withColumn("whole", F.lit(True))
+    answers = counted.unionByName(others.selectExpr("*", "false AS whole", "1L AS count"), allowMissingColumns=True)
+    by_change = Window.partitionBy("day", "location").orderBy("other_change")
+    everything = by_change.rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing)
     return (
-        changes.groupBy(F.col("site").alias("other_site"), lot.alias("lot"), "day", "change")
-        .count()
-        .groupBy("other_site", F.trunc("day", "month").alias("month"), "lot")
-        .agg(F.collect_list(F.struct("day", "change", "count")).alias("parcel"))
+        around.spread(doubtful.select("location", "day", "change", "point", "cell"))
+        .join(answers, ["day", "other_cell", "whole"])
+        .where(F.col("whole") | around.in_reach("point", "other_point"))
+        .groupBy("day", "location", "change", "other_change")
+        .agg(F.expr("sum(count) - int(other_change = change) AS others"))
+        .withColumns({"up_to": F.sum("others").over(by_change), "neighbours": F.sum("others").over(everything)})
+        .where(f"neighbours >= {MIN_NEIGHBOURS} AND 2 * up_to >= neighbours")
+        .groupBy("location", "day", "change", "neighbours")
+        .agg(F.min("other_change").alias("neighbour_change"))
     )
 
 

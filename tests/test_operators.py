@@ -5,14 +5,19 @@ import random
 
 import numpy as np
 import pytest
+from pyspark.ml.clustering import KMeans
+from pyspark.ml.functions import array_to_vector
 from pyspark.sql import Window
 from pyspark.sql import functions as F
 
 from gaugeline.functions.geo import EARTH_RADIUS_KM
+from gaugeline.operators.components import connected_components
+from gaugeline.operators.fitting import fit_to_convergence
 from gaugeline.operators.latest import merge_per_key
 from gaugeline.operators.lookup import Lookup
-from gaugeline.operators.neighbours import neighbourhoods, placed_stations
+from gaugeline.operators.neighbours import Neighbourhoods
 from gaugeline.operators.regression import fitted_line, least_squares
+from gaugeline.operators.skew import HeavyKeys, salted_join
 from gaugeline.operators.sliced_window import SLICE, WHOLE_GROUP, SlicedWindow
 from gaugeline.workspace import small_table
 from tests.support.compare import assert_same_rows, rows_of
@@ -121,15 +126,46 @@ def test_neighbourhoods_are_exact_without_pairing_up_a_town(spark):
     rows = [(name, *position) for name, position in positions.items()]
     stations = small_table(spark, rows, "location int, latitude double, longitude double")
 
-    members, links = neighbourhoods(placed_stations(stations), 50.0)
-    others = members.selectExpr("site AS other_site", "location AS other")
-    found = members.join(links, "site").join(others, "other_site").select("location", "other")
+    around = Neighbourhoods(stations, 50.0)
+    members = around.place(stations.select("location"))
+    links = around.spread(members.select("cell").distinct())
+    others = members.selectExpr("cell AS other_cell", "location AS other", "point AS other_point")
+    candidates = around.spread(members).join(others, "other_cell")
+    found = candidates.where(F.col("whole") | around.in_reach("point", "other_point")).select("location", "other")
 
     expected = [(a, b) for a in positions for b in positions if haversine_km(positions[a], positions[b]) <= 50]
     assert sorted(rows_of(found)) == expected
     assert links.count() < len(expected) / 20
 
 
+def test_joins_around_a_hot_key_equal_a_plain_join(spark, no_broadcasts):
+    rows = spark.range(3000).selectExpr("id", "if(id % 3 = 0, 7, id % 500) AS key")
+    counts = rows.groupBy("key").count().where("key < 400")
+    heavy = HeavyKeys.of(counts, "key", "count")
+    assert len(heavy.hashes) == 1
+    assert_same_rows(heavy.join(rows, counts, ["key"], "left"), rows.join(counts, "key", "left"))
+    twice = counts.union(counts)
+    assert_same_rows(salted_join(rows, twice, ["key"], spread=["id"]), rows.join(twice, "key"))
+
+
+def test_components_of_a_long_chain_a_hub_and_small_groups(spark, settings, no_broadcasts):
+    settings({"spark.sql.shuffle.partitions": "2"})
+    groups = [set(range(150)), set(range(1000, 2000)), {-1, -2}, {2**63 - 1, -(2**63), 500}]
+    links = [(node, node + 1) for node in range(149)] + [(1500, node) for node in range(1000, 2000)]
+    links += [(-1, -2), (-2, -1), (2**63 - 1, 500), (-(2**63), 500), (600, 600), (None, 3), (700, None)]
+    components = connected_components(small_table(spark, links, "a bigint, b bigint"))
+    found = components.groupBy("component").agg(F.collect_list("node")).collect()
+    assert sorted(sorted(nodes) for _, nodes in found) == sorted(map(sorted, groups))
+    assert all(component in nodes for component, nodes in found)
+
+
+def test_a_fit_that_runs_into_its_limit_is_not_returned(spark):
+    points = spark.range(0, 300, numPartitions=1).select(array_to_vector(F.array(F.sqrt("id"))).alias("features"))
+    estimator = KMeans(k=3, seed=1)
+    model = fit_to_convergence(estimator, points, first_limit=2)
+    assert 2 < model.summary.numIter < model.getMaxIter()
+
+
 def haversine_km(here, there) -> float:
     north, east, other_north, other_east = map(math.radians, (*here, *there))
     across = math.cos(north) * math.cos(other_north) * math.sin((east - other_east) / 2) ** 2
