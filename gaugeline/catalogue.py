@@ -10,11 +10,11 @@ from gaugeline.plans.means import cleaned, clipped, eras, incremental, restated
 from gaugeline.plans.means import publish as publish_means
 from gaugeline.plans.models import clusters, forecast, impute, network, rain, seasons
 from gaugeline.plans.readings import gaps, history, merge, repairs, spelling, validation
-from gaugeline.plans.spatial import districts, homogenise, map_grid, register, suspects
+from gaugeline.plans.spatial import districts, homogenise, map_grid, register, storms, suspects
 from gaugeline.plans.text import extra_fields, file_quality, scan
 from gaugeline.plans.topics import contents, messages, publish, reconcile, repair
-from gaugeline.plans.upkeep import cells, deduplicate, documents
-from gaugeline.streaming import archive, conditions, ingest, means, monitoring, progress, rain_windows, repeats, strict
+from gaugeline.plans.upkeep import cells, deduplicate, documents, regions
+from gaugeline.streaming import archive, conditions, ingest, means, monitoring, rain_windows, repeats, strict
 
 Query = Callable[[SparkSession, str], DataFrame]
 
@@ -56,7 +56,7 @@ SUBJECTS: dict[str, tuple[Query, ...]] = {
         ingest.stream_ingest_by_date,
         ingest.stream_ingest_resumable,
         strict.stream_ingest_strict,
-        progress.stream_ingest_progress,
+        ingest.stream_ingest_progress,
         archive.stream_archive_to_folder,
         repeats.stream_drop_repeats,
         means.stream_yearly_means,
@@ -70,6 +70,7 @@ SUBJECTS: dict[str, tuple[Query, ...]] = {
     "Stores and indexes": (
         cells.records_to_store_cells,
         cells.yearly_means_to_store_cells,
+        regions.store_split_points,
         cells.store_cells_to_rows,
         cells.store_rekey_by_date_location,
         documents.orders_to_documents,
@@ -101,6 +102,7 @@ SUBJECTS: dict[str, tuple[Query, ...]] = {
         districts.district_yearly_means,
         map_grid.map_grid_documents,
         suspects.neighbour_check,
+        storms.regional_rain_events,
         homogenise.homogenise_series,
         homogenise.instrument_moves,
     ),

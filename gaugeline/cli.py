@@ -1,8 +1,11 @@
 """Batch and streaming jobs for daily weather observations. Paths may be on any Hadoop file system."""
 
 import inspect
-from argparse import ArgumentParser, Namespace
+import shlex
+import subprocess
+from argparse import ArgumentParser, ArgumentTypeError, Namespace
 from collections.abc import Callable, Sequence
+from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
 
@@ -12,20 +15,22 @@ from gaugeline.plans.means import publish as means
 from gaugeline.plans.text.scan import partition_by_year, summarise_years
 from gaugeline.plans.topics.contents import count_messages, export_topic
 from gaugeline.plans.topics.publish import location_key, publish_lines
-from gaugeline.plans.upkeep.cells import OBSERVATIONS_FAMILY
+from gaugeline.plans.upkeep.cells import MEANS_FAMILY, OBSERVATIONS_FAMILY
 from gaugeline.plans.upkeep.documents import copy_to_index
+from gaugeline.plans.upkeep.refresh import refresh_stores
 from gaugeline.session import job_session
 from gaugeline.sources.datasets import read_archive, read_dataset, stream_dataset
 from gaugeline.sources.relational import read_jdbc_table
 from gaugeline.sources.text_folder import external_table, read_numbered_lines
 from gaugeline.sources.topics import FolderTopic, KafkaTopic, Topic
-from gaugeline.stores.connector import HBaseTable, elasticsearch_index
+from gaugeline.stores.connector import CannotReset, HBaseTable, OutsideTable, Sink, elasticsearch_index, with_row_key
 from gaugeline.stores.table import Table
 from gaugeline.streaming.archive import TextArchive
 from gaugeline.streaming.conditions import CurrentConditions, RecordAlerts
 from gaugeline.streaming.ingest import BY_DATE, BY_DATE_AND_LOCATION, Ingest
 from gaugeline.streaming.means import CorrectedMonthlyMeans, YearlyMeans
 from gaugeline.streaming.monitoring import DailyHealth, ReportingSessions
+from gaugeline.streaming.progress import ProgressLog
 from gaugeline.streaming.rain_windows import DistrictRain
 from gaugeline.streaming.repeats import RepeatFilter
 from gaugeline.streaming.runner import EVERY_TWO_SECONDS, UNTIL_CAUGHT_UP, await_all
@@ -52,12 +57,12 @@ _ARGUMENTS = {
 
 def means_to_table(spark: SparkSession, args: Namespace) -> None:
     """Rebuild a keyed table with the yearly means of a text folder."""
-    means.rebuild_keyed_table(spark, args.input, args.table)
+    means.rebuild_keyed_table(spark, args.input, args.table, _hbase(args, args.hbase, MEANS_FAMILY))
 
 
 def means_to_index(spark: SparkSession, args: Namespace) -> None:
     """Append the yearly means of a text folder to a document index."""
-    index = Table(spark, args.index, means.MEAN_DOCUMENTS)
+    index = _elasticsearch(args) or Table(spark, args.index, means.MEAN_DOCUMENTS)
     means.append_documents(spark, args.input, index, means.rejected_groups(spark, args.index))
 
 
@@ -101,13 +106,24 @@ def export(spark: SparkSession, args: Namespace) -> None:
 def ingest(spark: SparkSession, args: Namespace) -> None:
     """Stream a topic's records into a keyed table of observations."""
     topic, layout = _topic(spark, args), ROW_KEYS[args.key]
-    mirror = HBaseTable(args.hbase, OBSERVATIONS_FAMILY) if args.hbase else None
+    mirror = _hbase(args, args.hbase, OBSERVATIONS_FAMILY)
     if args.policy == "strict":
-        StrictIngest(spark, args.folder, layout, mirror).run(topic, args.trigger)
+        StrictIngest(spark, args.folder, layout, mirror, args.progress).run(topic, args.trigger)
         return
-    job = Ingest(spark, args.folder, layout, mirror)
+    job = Ingest(spark, args.folder, layout, mirror, args.progress)
     start = job.resume if args.policy == "resume" else job.replay
-    start(topic.stream(), args.trigger).awaitTermination()
+    job.wait(start(topic.stream(), args.trigger))
+
+
+def progress(spark: SparkSession, args: Namespace) -> DataFrame:
+    """Show the batches of an ingest that runs with --progress, the latest first."""
+    return ProgressLog(spark, args.folder).report(_topic(spark, args)).orderBy("batch_id", ascending=False)
+
+
+def refresh(spark: SparkSession, args: Namespace) -> None:
+    """Run the ingest and both rollups straight into HBase and Elasticsearch."""
+    observations, stats = map(partial(_hbase, args), args.hbase, (OBSERVATIONS_FAMILY, MEANS_FAMILY))
+    refresh_stores(spark, args.input, _topic(spark, args), args.folder, observations, stats, _elasticsearch(args))
 
 
 def follow(spark: SparkSession, args: Namespace) -> None:
@@ -141,10 +157,14 @@ def archive(spark: SparkSession, args: Namespace) -> None:
 def copy_table(spark: SparkSession, args: Namespace) -> None:
     """Append every row of a relational table to a document index."""
     if args.jdbc:
-        source = read_jdbc_table(spark, args.jdbc, args.source, args.split_column, args.connections)
+        options = dict(args.jdbc_option)
+        source = read_jdbc_table(spark, args.jdbc, args.source, args.split_column, args.connections, options)
     else:
         source = spark.read.parquet(args.source) if "/" in args.source else spark.table(args.source)
-    copy_to_index(source, args.index)
+    if outside := _elasticsearch(args):
+        outside.append(source)
+    else:
+        copy_to_index(source, args.index)
 
 
 def show(spark: SparkSession, args: Namespace) -> DataFrame:
@@ -161,12 +181,14 @@ def compact(spark: SparkSession, args: Namespace) -> None:
 
 def to_hbase(spark: SparkSession, args: Namespace) -> None:
     """Put the rows of a keyed table into an existing HBase table."""
-    HBaseTable(args.name, args.family).append(Table.open(spark, args.table).read())
+    table = Table.open(spark, args.table)
+    HBaseTable(args.name, args.family, dict(args.hbase_option)).append(with_row_key(table.read(), table.layout.keys))
 
 
 def to_elasticsearch(spark: SparkSession, args: Namespace) -> None:
     """Send the rows of a table to an Elasticsearch index."""
-    elasticsearch_index(args.nodes, args.name, args.id_column).append(Table.open(spark, args.table).read())
+    index = elasticsearch_index(args.nodes, args.name, args.id_column, dict(args.elasticsearch_option))
+    index.append(Table.open(spark, args.table).read())
 
 
 def query(spark: SparkSession, args: Namespace) -> DataFrame:
@@ -179,6 +201,8 @@ def build_parser() -> ArgumentParser:
     parser = ArgumentParser(prog="gaugeline", description=__doc__)
     commands = parser.add_subparsers(dest="command", required=True, metavar="command")
     on_topic, streaming, reporting = _topic_options(), _stream_options(), _report_options()
+    resetting, elasticsearch = _reset_options(), _connector_options("elasticsearch")
+    outside_index = {"nargs": 2, "metavar": ("NODES", "INDEX"), "help": "send the documents to this index"}
 
     def add(run: Callable, *arguments: str, options: Sequence[ArgumentParser] = ()) -> ArgumentParser:
         name = run.__name__.replace("_", "-")
@@ -188,8 +212,9 @@ def build_parser() -> ArgumentParser:
             command.add_argument(argument, help=_ARGUMENTS[argument])
         return command
 
-    add(means_to_table, "input", "table")
-    add(means_to_index, "input", "index")
+    command = add(means_to_table, "input", "table", options=[resetting])
+    command.add_argument("--hbase", metavar="TABLE", help="also empty this HBase table and put the rows into it")
+    add(means_to_index, "input", "index", options=[elasticsearch]).add_argument("--elasticsearch", **outside_index)
     add(means_to_both, "input", "table", "index")
     add(means_incremental, "input", "folder", options=[reporting])
     add(sql, "input", options=[reporting]).add_argument("statement", help="Spark SQL that selects from weather")
@@ -197,10 +222,11 @@ def build_parser() -> ArgumentParser:
 
     command = add(publish, "input", "topic", options=[on_topic])
     command.add_argument("--partitions", type=int, default=1, help="with more than one, lines are keyed by location")
+    command.add_argument("--ordered", action="store_true", help="keep the order in Kafka, with one task per partition")
     add(count, "topic", options=[on_topic, reporting])
     add(export, "topic", options=[on_topic]).add_argument("output", help="new folder for the text")
 
-    command = add(ingest, "topic", "folder", options=[on_topic, streaming])
+    command = add(ingest, "topic", "folder", options=[on_topic, streaming, resetting])
     command.add_argument("--key", choices=ROW_KEYS, default="date", help="what identifies a row (default: date)")
     command.add_argument(
         "--policy",
@@ -209,26 +235,33 @@ def build_parser() -> ArgumentParser:
         help="reset the table and read from the beginning (default); keep it and go on; "
         "or replay and fail at the first malformed message",
     )
-    command.add_argument("--hbase", metavar="TABLE", help="also put each batch into this existing HBase table")
+    command.add_argument("--hbase", metavar="TABLE", help="keep this existing HBase table equal to the table")
+    command.add_argument("--progress", action="store_true", help="keep a record of each batch")
+    add(progress, "topic", "folder", options=[on_topic, reporting])
+    command = add(refresh, "input", "topic", "folder", options=[on_topic, resetting, elasticsearch])
+    command.add_argument("--hbase", nargs=2, metavar=("OBSERVATIONS", "MEANS"), required=True, help="the two tables")
+    command.add_argument("--elasticsearch", required=True, **outside_index)
     add(follow, "topic", "folder", options=[on_topic, streaming]).add_argument("job", choices=FOLLOWERS)
     add(follow_readings, "data_dir", "folder", options=[streaming]).add_argument("job", choices=READING_FOLLOWERS)
     add(follow_rain, "data_dir", "folder", options=[streaming])
     add(alert, "topic", "data_dir", "folder", options=[on_topic, streaming])
     add(archive, "topic", "folder", options=[on_topic, streaming])
 
-    command = add(copy_table)
+    command = add(copy_table, options=[elasticsearch, _connector_options("jdbc")])
     command.add_argument("source", help="name of a table in Spark's catalog or in the database, or a Parquet path")
-    command.add_argument("index", help=_ARGUMENTS["index"])
+    target = command.add_mutually_exclusive_group(required=True)
+    target.add_argument("index", nargs="?", help=_ARGUMENTS["index"])
+    target.add_argument("--elasticsearch", **outside_index)
     command.add_argument("--jdbc", metavar="URL", help="read the source from this database")
     command.add_argument("--split-column", help="number or date by which the database is read in parallel")
     command.add_argument("--connections", type=int, default=8, help="how many at once (default: 8)")
 
     add(show, "table", options=[reporting])
     add(compact, "table")
-    command = add(to_hbase, "table")
+    command = add(to_hbase, "table", options=[_connector_options("hbase")])
     command.add_argument("name", help="HBase table")
     command.add_argument("family", help="its column family")
-    command = add(to_elasticsearch, "table")
+    command = add(to_elasticsearch, "table", options=[elasticsearch])
     command.add_argument("nodes", help="host:port,...")
     command.add_argument("name", help="Elasticsearch index")
     command.add_argument("--id-column", help="use this column as the id, so that a rerun replaces documents")
@@ -250,6 +283,8 @@ def main(argv: Sequence[str] | None = None) -> None:
             result = args.run(spark, args)
         except MalformedMessage as bad:
             raise SystemExit(f"malformed message at {bad}") from None
+        except CannotReset as refusal:
+            raise SystemExit(f"{refusal}: see --truncate-with and --keep-old-rows") from None
         if result is None:
             return
         if args.output:
@@ -266,14 +301,55 @@ def _list_queries() -> None:
 
 
 def _topic(spark: SparkSession, args: Namespace) -> Topic:
-    return KafkaTopic(spark, args.kafka, args.topic) if args.kafka else FolderTopic(spark, args.log, args.topic)
+    options = dict(args.topic_option)
+    if args.kafka:
+        return KafkaTopic(spark, args.kafka, args.topic, args.batch_size, options, getattr(args, "ordered", False))
+    return FolderTopic(spark, args.log, args.topic, args.batch_size, options)
 
 
-def _topic_options() -> ArgumentParser:
+def _hbase(args: Namespace, name: str | None, family: str) -> OutsideTable | None:
+    if name is None:
+        return None
+    truncate = args.truncate_with and partial(subprocess.run, [*shlex.split(args.truncate_with), name], check=True)
+    return OutsideTable(HBaseTable(name, family, dict(args.hbase_option)), truncate or None, args.keep_old_rows)
+
+
+def _elasticsearch(args: Namespace) -> Sink | None:
+    return args.elasticsearch and elasticsearch_index(*args.elasticsearch, options=dict(args.elasticsearch_option))
+
+
+def _connector_options(system: str) -> ArgumentParser:
+    def key_and_value(text: str) -> tuple[str, str]:
+        key, equals, value = text.partition("=")
+        if not equals:
+            raise ArgumentTypeError("expected KEY=VALUE")
+        return key, value
+
     options = ArgumentParser(add_help=False)
+    options.add_argument(
+        f"--{system}-option",
+        action="append",
+        default=[],
+        type=key_and_value,
+        metavar="KEY=VALUE",
+        help="an option for the connector; may be repeated",
+    )
+    return options
+
+
+def _reset_options() -> ArgumentParser:
+    options = _connector_options("hbase")
+    options.add_argument("--truncate-with", metavar="COMMAND", help="empties the HBase table that is named after it")
+    options.add_argument("--keep-old-rows", action="store_true", help="go on if an HBase table cannot be emptied")
+    return options
+
+
+def _topic_options() -> ArgumentParser:
+    options = _connector_options("topic")
     place = options.add_mutually_exclusive_group(required=True)
     place.add_argument("--kafka", metavar="SERVERS", help="the topic is in this Kafka cluster")
     place.add_argument("--log", metavar="FOLDER", help="the topic is in this folder")
+    options.add_argument("--batch-size", type=int, help="the most in a batch: messages of Kafka, or bytes of a log")
     return options
 
 

@@ -86,3 +86,11 @@ def rejected_messages(messages: DataFrame) -> DataFrame:
     """The bad messages, unchanged, each with its `reason`. Those that are plainly records are not parsed."""
     parsed = parse_lines(messages.where(F.isnull("msg_value") | ~F.col("msg_value").rlike(_PLAIN_RECORD)))
     return parsed.select(*messages.columns, rejection_reason().alias("reason")).where("reason IS NOT NULL")
+
+
+def with_rejection_reason(messages: DataFrame) -> DataFrame:
+    """All messages, with the `reason` of `rejected_messages`, which is null for those that are not bad."""
+    marked = with_computed_once(messages, is_plain=F.col("msg_value").rlike(_PLAIN_RECORD))
+    parsed = parse_lines(marked.withColumn("doubtful", F.expr("if(is_plain, NULL, msg_value)")), "doubtful")
+    reason = F.when(F.col("is_plain"), None).otherwise(rejection_reason())
+    return parsed.select(*messages.columns, reason.alias("reason"))

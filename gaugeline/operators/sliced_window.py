@@ -8,8 +8,9 @@ The cuts come from a sample of fixed size. They decide only how evenly the work
 result. The sample is drawn by hash, so a task that runs again finds the same cuts.
 """
 
-from collections.abc import Callable, Sequence
+from collections.abc import Callable, Mapping, Sequence
 from dataclasses import dataclass
+from typing import NamedTuple
 
 from pyspark.sql import Column, DataFrame, SparkSession, Window, WindowSpec
 from pyspark.sql import functions as F
@@ -30,6 +31,14 @@ def slice_budget(spark: SparkSession) -> int:
     return min(tasks * _SLICES_PER_TASK, _MAX_SLICES)
 
 
+class _Carry(NamedTuple):
+    """The three steps to a window column. Each finds the value of the step before under the column's name."""
+
+    summary: Column
+    from_other_slices: Column
+    result: Column
+
+
 @dataclass(frozen=True)
 class SlicedWindow:
     """Groups by `keys`, each in ascending `order`. Neither may be null, and `order` must not tie.
@@ -52,18 +61,19 @@ class SlicedWindow:
 
     def row_number(self, sliced: DataFrame, name: str) -> DataFrame:
         """Add each row's place in its group, counted from 1."""
-        earlier = self._across_slices().rowsBetween(Window.unboundedPreceding, -1)
-        carried = self._carry(sliced, F.count("*"), F.sum("summary").over(earlier))
-        place = F.zeroifnull("carried") + F.row_number().over(self._within_slice())
-        return carried.withColumn(name, place).drop("carried")
+        return self._add(sliced, {name: self._place(name)})
 
     def lag(self, sliced: DataFrame, columns: Sequence[str], name: str) -> DataFrame:
         """Add a struct of the previous row's `columns`; null for a group's first row."""
-        return self._adjacent(sliced, columns, name, F.lag, F.max_by)
+        return self._add(sliced, {name: self._adjacent(columns, name, F.lag, F.max_by)})
 
     def lead(self, sliced: DataFrame, columns: Sequence[str], name: str) -> DataFrame:
         """Add a struct of the next row's `columns`; null for a group's last row."""
-        return self._adjacent(sliced, columns, name, F.lead, F.min_by)
+        return self._add(sliced, {name: self._adjacent(columns, name, F.lead, F.min_by)})
+
+    def row_number_and_lead(self, sliced: DataFrame, number: str, columns: Sequence[str], lead: str) -> DataFrame:
+        """Both at the cost of one."""
+        return self._add(sliced, {number: self._place(number), lead: self._adjacent(columns, lead, F.lead, F.min_by)})
 
     def _cuts(self, rows: DataFrame, budget: int) -> DataFrame:
         """The sorted cuts of each heavy group: at most `budget` in all, whatever the input."""
@@ -91,28 +101,30 @@ class SlicedWindow:
             found = f"below_{bit}"
         return with_cuts.selectExpr("*", *steps, f"{found} AS cuts_below")
 
-    def _adjacent(
-        self, sliced: DataFrame, columns: Sequence[str], name: str, shift: Callable, edge: Callable
-    ) -> DataFrame:
+    def _place(self, name: str) -> _Carry:
+        earlier = self._across_slices().rowsBetween(Window.unboundedPreceding, -1)
+        place = F.zeroifnull(name) + F.row_number().over(self._within_slice())
+        return _Carry(F.count("*"), F.sum(name).over(earlier), place)
+
+    def _adjacent(self, columns: Sequence[str], name: str, shift: Callable, edge: Callable) -> _Carry:
         """`shift` within a slice; at its end, the row that `edge` picks from the slice next to it."""
         value = F.struct(*columns)
-        at_edge = edge(value, F.struct(*self.order))
-        carried = self._carry(sliced, at_edge, shift("summary").over(self._across_slices()))
-        adjacent = F.coalesce(shift(value).over(self._within_slice()), "carried")
-        return carried.withColumn(name, adjacent).drop("carried")
+        adjacent = F.coalesce(shift(value).over(self._within_slice()), name)
+        return _Carry(edge(value, F.struct(*self.order)), shift(name).over(self._across_slices()), adjacent)
 
-    def _carry(self, sliced: DataFrame, summary: Column, from_other_slices: Column) -> DataFrame:
-        """Give each row what the other slices pass to its own.
+    def _add(self, sliced: DataFrame, columns: Mapping[str, _Carry]) -> DataFrame:
+        """Give each row what the other slices pass to its own, and finish the columns within the slices.
 
         Heavy groups have at most two slices per cut, so `slice_budget` bounds the broadcast.
         """
         slices = (
             sliced.where(F.col(SLICE) != WHOLE_GROUP)
             .groupBy(SLICE, *self.keys)
-            .agg(summary.alias("summary"))
-            .select(*self.keys, SLICE, from_other_slices.alias("carried"))
+            .agg(*(carry.summary.alias(name) for name, carry in columns.items()))
+            .withColumns({name: carry.from_other_slices for name, carry in columns.items()})
         )
-        return sliced.join(F.broadcast(slices), [*self.keys, SLICE], "left")
+        carried = sliced.join(F.broadcast(slices), [*self.keys, SLICE], "left")
+        return carried.withColumns({name: carry.result for name, carry in columns.items()})
 
     def _within_slice(self) -> WindowSpec:
         return Window.partitionBy(*self.keys, SLICE).orderBy(*self.order)

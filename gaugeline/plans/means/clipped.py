@@ -10,7 +10,7 @@ from gaugeline.operators.lookup import Lookup
 from gaugeline.operators.series import dated_readings
 from gaugeline.schemas import TEMPERATURES
 from gaugeline.sources.datasets import read_archive
-from gaugeline.workspace import checkpoint, materialize
+from gaugeline.workspace import Scratch, checkpoint
 
 DEVIATIONS = 3
 MAX_CLIPS = 5
@@ -28,13 +28,14 @@ def clip_and_average(readings: DataFrame, deviations: float = DEVIATIONS, max_cl
     """
     values = _finite_temperatures(readings)
     passes = [_measure(values, deviations)]
-    for _ in range(max_clips):
-        unsettled = Lookup(passes[-1].where("farthest > reach").select(*_GROUP, "mean", "reach"), _GROUP)
-        if unsettled.is_empty:
-            break
-        within_reach = unsettled.join(values).where("abs(value - mean) <= reach")
-        values = materialize(within_reach.select(*_GROUP, "value"), "temperatures")
-        passes.append(_measure(values, deviations))
+    with Scratch(readings.sparkSession) as scratch:
+        for _ in range(max_clips):
+            unsettled = Lookup(passes[-1].where("farthest > reach").select(*_GROUP, "mean", "reach"), _GROUP)
+            if unsettled.is_empty:
+                break
+            within_reach = unsettled.join(values).where("abs(value - mean) <= reach")
+            values = scratch.materialize(within_reach.select(*_GROUP, "value"), replacing=values)
+            passes.append(_measure(values, deviations))
 
     return (
         reduce(DataFrame.union, passes)

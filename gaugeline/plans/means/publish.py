@@ -7,7 +7,7 @@ from gaugeline.operators.means import mean_by_year_and_location
 from gaugeline.schemas import MEAN_COLUMNS, MEANS
 from gaugeline.sources.datasets import read_dataset
 from gaugeline.sources.text_folder import as_text_folder, external_table
-from gaugeline.stores.connector import Sink
+from gaugeline.stores.connector import OutsideTable, Sink
 from gaugeline.stores.table import Layout, Table
 from gaugeline.workspace import checkpoint, new_folder
 
@@ -27,12 +27,21 @@ class StoresDisagree(RuntimeError):
     """The keyed table holds a row that the document index does not."""
 
 
-def rebuild_keyed_table(spark: SparkSession, input_folder: str, target: str) -> Table:
-    """Make the keyed table `target` hold a folder's yearly means, and nothing of earlier runs.
+def rebuild_keyed_table(
+    spark: SparkSession, input_folder: str, target: str, outside: OutsideTable | None = None
+) -> Table:
+    """Make the keyed table `target`, and an `outside` one, hold a folder's yearly means and nothing of earlier runs.
 
-    Groups that have no key of their own go to `<target>_rejected` with the reason.
+    Groups that have no key of their own go to `<target>_rejected` with the reason. The outside table is emptied
+    only once the new rows are ready.
     """
-    return _store_rows(_keyed_groups(spark, input_folder), target)
+    if outside:
+        outside.check_reset()
+    groups = _keyed_groups(spark, input_folder)
+    if outside:
+        outside.reset()
+        outside.append(groups.where("reason IS NULL").select("row_key", *DOCUMENT_FIELDS))
+    return _store_rows(groups, target)
 
 
 def append_documents(spark: SparkSession, input_folder: str, index: Sink, rejected: Sink) -> None:

@@ -6,6 +6,7 @@ from pyspark.sql import functions as F
 from gaugeline.operators.sliced_window import SlicedWindow
 from gaugeline.schemas import METRICS, READING_ORDER
 from gaugeline.sources.datasets import read_archive
+from gaugeline.workspace import materialize
 
 _AS_RECEIVED = SlicedWindow(keys=["d", "location"], order=READING_ORDER)
 
@@ -18,8 +19,8 @@ def version_history(readings: DataFrame) -> DataFrame:
     """
     distinct = _AS_RECEIVED.slice(readings.where("d IS NOT NULL AND location IS NOT NULL")).distinct()
     compared = _AS_RECEIVED.lag(distinct, METRICS, "previous")
-    changes = compared.where(~F.col("previous").eqNullSafe(F.struct(*METRICS))).drop("previous")
-    versions = _AS_RECEIVED.lead(_AS_RECEIVED.row_number(changes, "version"), ["received_at"], "next")
+    changes = materialize(compared.where(~F.col("previous").eqNullSafe(F.struct(*METRICS))).drop("previous"), "changes")
+    versions = _AS_RECEIVED.row_number_and_lead(changes, "version", ["received_at"], "next")
     return versions.selectExpr(
         "d", "location", "version", "reading_id", *METRICS, "received_at AS valid_from", "next.received_at AS valid_to"
     )

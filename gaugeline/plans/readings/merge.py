@@ -7,11 +7,10 @@ from pyspark.sql import functions as F
 
 from gaugeline.functions.metrics import is_complete
 from gaugeline.operators.latest import latest_per_key
-from gaugeline.operators.lookup import Lookup
 from gaugeline.schemas import METRIC_COLUMNS, METRICS, READING_ORDER
 from gaugeline.sources.datasets import read_archive
 from gaugeline.stores.table import Batch, Layout, Table
-from gaugeline.workspace import checkpoint, new_folder
+from gaugeline.workspace import new_folder
 
 _KEY = ["d", "location"]
 _MERGES = "merges"
@@ -33,10 +32,13 @@ class ObservationTable:
         self.table = Table(spark, path, OBSERVATIONS)
 
     def merge(self, readings: DataFrame) -> None:
-        """Let the latest complete reading of each key replace the stored one, in one commit."""
+        """Let the latest complete reading of each key replace the stored one, in one commit.
+
+        Only the stored days that the readings touch are read.
+        """
         number = self._merges() + 1
         usable = readings.where("d IS NOT NULL AND location IS NOT NULL").where(is_complete())
-        stored = self._stored_on_days_of(usable).select(*_KEY, F.struct(*METRICS).alias("stored"))
+        stored = self.table.read(among=usable.select("d")).select(*_KEY, F.struct(*METRICS).alias("stored"))
         action = (
             F.when(F.isnull("stored"), "inserted")
             .when(F.col("stored") == F.struct(*METRICS), "confirmed")
@@ -50,11 +52,6 @@ class ObservationTable:
         action = F.when(F.col("merge") == self._merges(), F.col("action")).otherwise("kept")
         return self.table.read().withColumn("action", action).drop("merge")
 
-    def _stored_on_days_of(self, readings: DataFrame) -> DataFrame:
-        """The stored rows that a batch may touch, so that a small batch does not shuffle the whole table."""
-        days = Lookup(checkpoint(readings.select("d").distinct()), ["d"]) if self._merges() else None
-        return self.table.read(among=days)
-
     def _merges(self) -> int:
         return self.table.last_batch(_MERGES) or 0
 

@@ -7,7 +7,7 @@ from gaugeline.operators.sliced_window import SlicedWindow
 from gaugeline.schemas import MESSAGE_ID
 from gaugeline.sources.datasets import read_dataset
 from gaugeline.sources.topics import RAW_FEED, Topic, logged_topic
-from gaugeline.workspace import new_folder
+from gaugeline.workspace import checkpoint, new_folder
 
 # How a message without a value is shown as text.
 NULL_VALUE_TEXT = "null"
@@ -16,14 +16,19 @@ NULL_VALUE_TEXT = "null"
 def export_topic(topic: Topic, folder: str) -> DataFrame:
     """Write a topic as text to a new folder, and return its lines with their places in their partitions.
 
-    Each partition gets a sub-folder, whose files in the order of their names are in offset order.
+    Each partition gets a sub-folder, whose files in the order of their names are in offset order. The lines are
+    shuffled once, into ranges, and each range is numbered on from the count of those before it.
     """
     lines = topic.read().select(*MESSAGE_ID, F.coalesce("msg_value", F.lit(NULL_VALUE_TEXT)).alias("line"))
     in_order = lines.repartitionByRange(*MESSAGE_ID).sortWithinPartitions(*MESSAGE_ID)
-    in_order.drop("msg_offset").write.partitionBy("msg_partition").text(folder)
-
-    by_offset = SlicedWindow(keys=["msg_partition"], order=["msg_offset"])
-    return by_offset.row_number(by_offset.slice(lines), "position").select(*MESSAGE_ID, "position", "line")
+    counted = checkpoint(in_order.withColumns({"part": F.spark_partition_id(), "id": F.monotonically_increasing_id()}))
+    counted.select("msg_partition", "line").write.partitionBy("msg_partition").text(folder)
+
+    # A range begins only where a task or a partition does, so their numbers bound the broadcast.
+    so_far = F.sum(F.count("*")).over(Window.partitionBy("msg_partition").orderBy("part"))
+    ranges = counted.groupBy("msg_partition", "part").agg((so_far - F.max("id")).alias("to_position"))
+    numbered = counted.join(F.broadcast(ranges), ["msg_partition", "part"])
+    return numbered.selectExpr(*MESSAGE_ID, "id + to_position AS position", "line")
 
 
 def count_messages(messages: DataFrame) -> DataFrame:

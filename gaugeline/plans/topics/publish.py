@@ -4,13 +4,14 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from gaugeline.functions.text import split_fields, trim_blanks
+from gaugeline.operators.lookup import Lookup
 from gaugeline.operators.sliced_window import SlicedWindow
 from gaugeline.schemas import LINE_ORDER, MESSAGE_ID, RECORD_FIELDS
 from gaugeline.sources.datasets import read_dataset
 from gaugeline.sources.topics import RAW_FEED, FolderTopic, Topic
 from gaugeline.streaming.ingest import Ingest
 from gaugeline.streaming.runner import UNTIL_CAUGHT_UP
-from gaugeline.workspace import new_folder, temporary_folder
+from gaugeline.workspace import checkpoint, new_folder, temporary_folder
 
 KEYED_PARTITIONS = 16
 
@@ -26,11 +27,11 @@ def publish_lines(lines: DataFrame, topic: Topic, partitions: int = 1, key: Colu
 
     Lines with equal `key` share a partition, and so keep their order. Those without are spread evenly.
     """
+    headers = Lookup(checkpoint(lines.groupBy("file_id").agg(F.min("line_no").alias("header_no"))), ["file_id"])
     keyed = lines.withColumn("msg_key", F.lit(None).cast("string") if key is None else key)
     spread = F.when(F.isnull("msg_key"), F.xxhash64(*LINE_ORDER)).otherwise(F.xxhash64("msg_key"))
     placed = _PARTITION_LINES.slice(keyed.withColumn("msg_partition", F.pmod(spread, F.lit(partitions))))
-    headers = lines.groupBy("file_id").agg(F.min("line_no").alias("line_no"))
-    numbered = _PARTITION_LINES.row_number(placed.join(headers, list(LINE_ORDER), "anti"), "place")
+    numbered = _PARTITION_LINES.row_number(headers.join(placed).where("line_no > header_no"), "place")
     messages = numbered.withColumns({"msg_offset": F.col("place") - 1, "msg_value": F.col("line_text")})
     topic.send(messages.select(*MESSAGE_ID, "msg_key", "msg_value", *LINE_ORDER))
 

@@ -1,5 +1,7 @@
 """The named Parquet datasets of a data folder, each at `<data_dir>/<name>.parquet`."""
 
+from collections.abc import Mapping
+
 from pyspark.sql import DataFrame, SparkSession
 
 from gaugeline import schemas
@@ -27,7 +29,7 @@ def dataset_path(data_dir: str, name: str) -> str:
 
 def read_dataset(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
     """A dataset under its declared schema, which saves a job to infer one."""
-    return spark.read.schema(SCHEMAS[name]).parquet(dataset_path(data_dir, name))
+    return read_parquet(spark, dataset_path(data_dir, name), SCHEMAS[name])
 
 
 def read_archive(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -45,13 +47,30 @@ def default_batch_bytes(spark: SparkSession) -> int:
     return spark.sparkContext.defaultParallelism * _BATCH_BYTES_PER_CORE
 
 
-def stream_parquet(spark: SparkSession, path: str, schema: str, batch_bytes: int | None) -> DataFrame:
-    """Stream a Parquet folder or file, oldest file first. Without a limit a batch takes all new files."""
-    reader = spark.readStream.schema(schema).options(recursiveFileLookup=True, maxFileAge=_ANY_AGE)
-    if batch_bytes:
-        reader = reader.option("maxBytesPerTrigger", batch_bytes)
+def read_parquet(spark: SparkSession, path: str, schema: str, options: Mapping[str, str] | None = None) -> DataFrame:
+    """A Parquet file, a folder of files at any depth, or a folder that is partitioned by some columns."""
+    reader = spark.read.schema(schema).options(**_layout_options(spark, path), **(options or {}))
+    return _declared_columns(reader.parquet(path), schema)
+
+
+def stream_parquet(
+    spark: SparkSession, path: str, schema: str, batch_bytes: int, options: Mapping[str, str] | None = None
+) -> DataFrame:
+    """Stream what `read_parquet` reads, oldest file first. A batch takes one file, and more up to `batch_bytes`."""
+    reader = spark.readStream.schema(schema).options(maxFileAge=_ANY_AGE, maxBytesPerTrigger=batch_bytes)
+    reader = reader.options(**_layout_options(spark, path), **(options or {}))
     if FileSystem(spark, path).is_file(path):
         # The file source takes a folder or a pattern, so a single file is named as a pattern.
         parent, slash, name = path.rpartition("/")
         path = f"{parent}{slash}{{{name}}}"
-    return reader.parquet(path)
+    return _declared_columns(reader.parquet(path), schema)
+
+
+def _layout_options(spark: SparkSession, path: str) -> dict[str, bool]:
+    """Spark either takes columns from folders named `column=value` or looks into other folders, but never both."""
+    return {"recursiveFileLookup": FileSystem(spark, path).last_name(f"{path}/*=*") is None}
+
+
+def _declared_columns(rows: DataFrame, schema: str) -> DataFrame:
+    """Spark moves partition columns to the end, and adds those that were not declared."""
+    return rows.selectExpr(*(column.split()[0] for column in schema.split(",")))

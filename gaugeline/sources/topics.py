@@ -3,24 +3,28 @@
 Both kinds give their messages under `schemas.MESSAGE`, so no job knows which it reads.
 """
 
+import math
 import uuid
-from collections.abc import Iterator
-from dataclasses import dataclass
+from collections.abc import Iterator, Mapping
+from contextlib import contextmanager
+from dataclasses import dataclass, field, replace
 from typing import ClassVar, Protocol
 
-from pyspark.sql import Column, DataFrame, DataFrameReader, SparkSession
+from pyspark.sql import DataFrame, DataFrameReader, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamReader
 
 from gaugeline.files import FileSystem
 from gaugeline.operators.lookup import Lookup
 from gaugeline.schemas import MESSAGE, MESSAGE_ID
-from gaugeline.sources.datasets import dataset_path, default_batch_bytes, stream_parquet
-from gaugeline.workspace import checkpoint
+from gaugeline.sources.datasets import dataset_path, default_batch_bytes, read_parquet, stream_parquet
+from gaugeline.workspace import checkpoint, temporary_folder
 
 # The topic that stations send to.
 RAW_FEED = "test2"
 
+_BATCH_MESSAGES_PER_CORE = 2_000_000
+
 
 class Topic(Protocol):
     """What the jobs need of a topic."""
@@ -30,8 +34,14 @@ class Topic(Protocol):
     def read(self) -> DataFrame:
         """All messages that the topic holds now. No read position is saved."""
 
-    def stream(self, paced: bool = True) -> DataFrame:
-        """All messages from the earliest on. Unless `paced`, each batch takes the whole backlog."""
+    def stream(self) -> DataFrame:
+        """All messages from the earliest on, in batches of limited size."""
+
+    def deliveries(self) -> DataFrame | None:
+        """How the topic grew: `msg_partition`, `arrived_at`, `messages` and `end_offset`.
+
+        None if Spark reports the topic's end with every batch.
+        """
 
     def send(self, messages: DataFrame) -> None:
         """Add messages, numbered from 0 by `msg_offset`, at the end of their `msg_partition`."""
@@ -39,22 +49,54 @@ class Topic(Protocol):
 
 @dataclass(frozen=True)
 class FolderTopic:
-    """One topic of a message log: Parquet files below `path`, which several topics may share."""
+    """One topic of a message log: Parquet files below `path`, which several topics may share.
+
+    A log that is only read may be partitioned by any columns. `options` go to Spark's reader and writer.
+    """
 
     spark: SparkSession
     path: str
     name: str
     batch_bytes: int | None = None
+    options: Mapping[str, str] = field(default_factory=dict)
 
     def read(self, extra_columns: str | None = None) -> DataFrame:
         """All messages, with any further columns that their sender attached."""
         schema = f"{MESSAGE}, {extra_columns}" if extra_columns else MESSAGE
-        log = self.spark.read.schema(schema).parquet(self.path, recursiveFileLookup=True)
-        return log.where(F.col("topic") == self.name)
+        return read_parquet(self.spark, self.path, schema, self.options).where(F.col("topic") == self.name)
+
+    def stream(self) -> DataFrame:
+        # A stream fixes its columns when it starts, and the first segment may come later.
+        limit, schema = self.batch_bytes or default_batch_bytes(self.spark), f"{MESSAGE}, segment string"
+        log = stream_parquet(self.spark, self.path, schema, limit, self.options).drop("segment")
+        unreadable = F.raise_error(f"{self.path} has a message without a topic; restart if it was partitioned since")
+        own = log.where((F.col("topic") == self.name) | F.isnull("topic"))
+        return own.where(F.when(F.isnull("topic"), unreadable).otherwise(True))
+
+    def deliveries(self) -> DataFrame:
+        arrived_at = F.col("_metadata.file_modification_time").alias("arrived_at")
+        return (
+            self.read()
+            .groupBy("msg_partition", arrived_at)
+            .agg(F.count("*").alias("messages"), (F.max("msg_offset") + 1).alias("end_offset"))
+        )
+
+    @contextmanager
+    def in_batches(self, batches: int) -> Iterator["FolderTopic"]:
+        """The topic with batches so small that its backlog takes about that many or more, for the length of the block.
 
-    def stream(self, paced: bool = True) -> DataFrame:
-        limit = (self.batch_bytes or default_batch_bytes(self.spark)) if paced else None
-        return stream_parquet(self.spark, self.path, MESSAGE, limit).where(F.col("topic") == self.name)
+        A folder is read in place. A stream cannot split a file, so a log that is a single file is first cut up.
+        """
+        files = FileSystem(self.spark, self.path)
+        if not files.is_file(self.path):
+            share = max(math.ceil(files.size(self.path) / batches), 1)
+            yield replace(self, batch_bytes=min(share, self.batch_bytes or default_batch_bytes(self.spark)))
+            return
+        with temporary_folder(self.spark) as folder:
+            messages = self.read()
+            messages.write.option("maxRecordsPerFile", math.ceil(messages.count() / batches)).parquet(f"{folder}/log")
+            with replace(self, path=f"{folder}/log").in_batches(batches) as cut_up:
+                yield cut_up
 
     def send(self, messages: DataFrame) -> None:
         if FileSystem(self.spark, self.path).exists(self.path):
@@ -65,66 +107,62 @@ class FolderTopic:
 
     def add_segment(self, messages: DataFrame, segment: str | None = None) -> None:
         """Add messages that keep their offsets and times, all at once."""
-        self._reveal(self._write_draft(messages), segment)
-
-    def add_in_steps(self, messages: DataFrame, step: Column) -> Iterator[int]:
-        """Write messages in one pass, and add a segment for each whole `step` in turn. Yields their bytes."""
         files = FileSystem(self.spark, self.path)
-        draft = self._write_draft(messages.withColumn("step", step), partition_by="step")
-        for number in sorted(int(name.removeprefix("step=")) for name in files.names(f"{draft}/step=*")):
-            yield files.size(self._reveal(f"{draft}/step={number}"))
+        entries = (name for name in files.names(f"{self.path}/*") if not name.startswith(("_", ".")))
+        if not all(name.startswith("segment=") for name in entries):
+            raise ValueError(f"{self.path} was laid out by another writer, whose files a segment would hide")
+        # Readers skip the draft for its leading underscore.
+        draft = f"{self.path}/_draft-{uuid.uuid4().hex}"
+        messages.withColumn("topic", F.lit(self.name)).write.options(**self.options).parquet(draft)
+        files.rename(draft, self._segment_path(segment or str(uuid.uuid4())))
 
     def has_segment(self, segment: str) -> bool:
         """Whether a segment of that name was added, by which a retried batch knows that it is done."""
         return FileSystem(self.spark, self.path).exists(self._segment_path(segment))
 
-    def _write_draft(self, messages: DataFrame, partition_by: str | None = None) -> str:
-        """Write to a new folder that readers skip for its leading underscore."""
-        draft = f"{self.path}/_draft-{uuid.uuid4().hex}"
-        messages.withColumn("topic", F.lit(self.name)).write.parquet(draft, partitionBy=partition_by)
-        return draft
-
-    def _reveal(self, draft: str, segment: str | None = None) -> str:
-        target = self._segment_path(segment or uuid.uuid4().hex)
-        FileSystem(self.spark, self.path).rename(draft, target)
-        return target
-
     def _segment_path(self, segment: str) -> str:
-        return f"{self.path}/segment-{segment}"
+        return f"{self.path}/segment={segment}"
 
 
 @dataclass(frozen=True)
 class KafkaTopic:
     """A Kafka topic. Spark's Kafka connector must be on the cluster's class path.
 
-    That connector sends at least once: a task that is retried repeats its messages, which a count reveals.
+    `options` go to that connector, for example `kafka.security.protocol`. It sends at least once: a task that is
+    retried repeats its messages, which a count reveals. All tasks send at once, so a broker interleaves their
+    messages. If the topic is `ordered`, one task sends each partition, which keeps the order but not the pace.
     """
 
     spark: SparkSession
     servers: str
     name: str
     batch_messages: int | None = None
+    options: Mapping[str, str] = field(default_factory=dict)
+    ordered: bool = False
 
     data_source: ClassVar[str] = "kafka"
 
     def read(self) -> DataFrame:
         return self._load(self.spark.read.option("endingOffsets", "latest"))
 
-    def stream(self, paced: bool = True) -> DataFrame:
-        reader = self.spark.readStream
-        if paced and self.batch_messages:
-            reader = reader.option("maxOffsetsPerTrigger", self.batch_messages)
-        return self._load(reader)
+    def stream(self) -> DataFrame:
+        limit = self.batch_messages or self.spark.sparkContext.defaultParallelism * _BATCH_MESSAGES_PER_CORE
+        return self._load(self.spark.readStream.option("maxOffsetsPerTrigger", limit))
+
+    def deliveries(self) -> None:
+        return None
 
     def send(self, messages: DataFrame) -> None:
-        # A broker numbers messages as they arrive, so only one task may write to each partition.
-        in_order = messages.repartition("msg_partition").sortWithinPartitions(*MESSAGE_ID)
-        outgoing = in_order.selectExpr("int(msg_partition) AS partition", "msg_key AS key", "msg_value AS value")
-        writer = outgoing.write.format(self.data_source).option("kafka.bootstrap.servers", self.servers)
-        writer.option("topic", self.name).mode("append").save()
+        if self.ordered:
+            messages = messages.repartition("msg_partition").sortWithinPartitions(*MESSAGE_ID)
+        outgoing = messages.selectExpr("int(msg_partition) AS partition", "msg_key AS key", "msg_value AS value")
+        outgoing.write.format(self.data_source).options(**self._connection(), topic=self.name).mode("append").save()
+
+    def _connection(self) -> dict[str, str]:
+        return {**self.options, "kafka.bootstrap.servers": self.servers}
 
     def _load(self, reader: DataFrameReader | DataStreamReader) -> DataFrame:
-        reader = reader.format(self.data_source).option("kafka.bootstrap.servers", self.servers)
+        reader = reader.format(self.data_source).options(**self._connection())
         return reader.load(subscribe=self.name, startingOffsets="earliest").selectExpr(
             "topic",
             "bigint(partition) AS msg_partition",
@@ -135,17 +173,6 @@ class KafkaTopic:
         )
 
 
-def backfill(source: Topic, target: FolderTopic, steps: int) -> Iterator[int]:
-    """Copy a topic in about equal ranges of offsets, lowest first, pausing to yield each range's bytes.
-
-    A consumer can then commit its progress range by range, however few files the source is kept in.
-    """
-    messages = source.read()
-    cuts = messages.approxQuantile("msg_offset", [step / steps for step in range(1, steps)], 0.01)
-    cuts_passed = sum(((F.col("msg_offset") >= int(cut)).cast("int") for cut in cuts), F.lit(0))
-    return target.add_in_steps(messages, cuts_passed)
-
-
 def logged_topic(spark: SparkSession, data_dir: str, name: str = RAW_FEED) -> FolderTopic:
     """A topic of a data folder's message log."""
     return FolderTopic(spark, dataset_path(data_dir, "weather_messages"), name)

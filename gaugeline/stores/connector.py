@@ -1,10 +1,14 @@
 """Outside stores, reached through whichever Spark connector the cluster has installed."""
 
-from collections.abc import Mapping
-from dataclasses import dataclass
+import logging
+from collections.abc import Callable, Mapping, Sequence
+from dataclasses import dataclass, field
 from typing import Protocol
 
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
+
+log = logging.getLogger(__name__)
 
 
 class Sink(Protocol):
@@ -13,6 +17,50 @@ class Sink(Protocol):
     def append(self, rows: DataFrame) -> None: ...
 
 
+class CannotReset(RuntimeError):
+    """An outside table would keep the rows of earlier runs."""
+
+
+@dataclass(frozen=True)
+class OutsideTable:
+    """A keyed table of another system, into which `sink` puts rows by their `row_key`.
+
+    Connectors cannot empty a table, so the caller supplies a function that does: `truncate`. If there is none,
+    or it fails, a job that starts afresh stops before it writes, unless it is told to `keep_old_rows`.
+    """
+
+    sink: Sink
+    truncate: Callable[[], object] | None = None
+    keep_old_rows: bool = False
+
+    def append(self, rows: DataFrame) -> None:
+        self.sink.append(rows)
+
+    def check_reset(self) -> None:
+        """Fail now if `reset` is bound to."""
+        if self.truncate is None and not self.keep_old_rows:
+            raise CannotReset("name a way to empty the outside table, or allow its old rows to stay")
+
+    def reset(self) -> None:
+        self.check_reset()
+        if self.truncate is None:
+            return
+        try:
+            self.truncate()
+        except Exception as error:
+            if not self.keep_old_rows:
+                raise CannotReset(f"the outside table was not emptied: {error}") from error
+            log.warning("the outside table keeps its old rows: %s", error)
+
+
+def with_row_key(rows: DataFrame, keys: Sequence[str]) -> DataFrame:
+    """Rows with a `row_key`: their own, or else their keys joined by commas, with commas and backslashes escaped."""
+    if "row_key" in rows.columns or not keys:
+        return rows
+    parts = [F.regexp_replace(F.col(key).cast("string"), r"[,\\]", r"\\$0") for key in keys]
+    return rows.select(F.array_join(F.array(*parts), ",", r"\N").alias("row_key"), "*")
+
+
 @dataclass(frozen=True)
 class Connector:
     """A Spark data source and its options."""
@@ -24,23 +72,28 @@ class Connector:
         rows.write.format(self.data_source).options(**self.options).mode("append").save()
 
 
-def elasticsearch_index(nodes: str, index: str, id_column: str | None = None) -> Connector:
-    """An Elasticsearch index, created on first use. With an `id_column`, a rerun replaces documents."""
-    options = {"es.nodes": nodes, "es.resource": index, "es.nodes.wan.only": "true", "es.index.auto.create": "true"}
-    if id_column:
-        options["es.mapping.id"] = id_column
-    return Connector("org.elasticsearch.spark.sql", options)
+def elasticsearch_index(
+    nodes: str, index: str, id_column: str | None = None, options: Mapping[str, str] | None = None
+) -> Connector:
+    """An Elasticsearch index, created on first use. With an `id_column`, a rerun replaces documents.
+
+    `options` go to the connector: credentials, say, or `es.nodes.wan.only` for a cluster behind a gateway.
+    """
+    by_id = {"es.mapping.id": id_column} if id_column else {}
+    own = {"es.nodes": nodes, "es.resource": index, "es.index.auto.create": "true", **by_id}
+    return Connector("org.elasticsearch.spark.sql", {**own, **(options or {})})
 
 
 @dataclass(frozen=True)
 class HBaseTable:
     """An existing HBase table that takes `row_key` as its row key and the other columns into `family`.
 
-    Rows are put by key, so writing them again is harmless.
+    Rows are put by key, so writing them again is harmless. `options` go to the connector.
     """
 
     name: str
     family: str
+    options: Mapping[str, str] = field(default_factory=dict)
 
     def append(self, rows: DataFrame) -> None:
         self.connector(dict(rows.dtypes)).append(rows)
@@ -51,5 +104,5 @@ class HBaseTable:
             raise ValueError(f"rows for the HBase table {self.name} need a column row_key")
         cells = {name: ":key" if name == "row_key" else f"{self.family}:{name}" for name in column_types}
         mapping = ", ".join(f"{name} {column_types[name].upper()} {cell}" for name, cell in cells.items())
-        options = {"hbase.table": self.name, "hbase.columns.mapping": mapping, "hbase.spark.use.hbasecontext": "false"}
-        return Connector("org.apache.hadoop.hbase.spark", options)
+        own = {"hbase.table": self.name, "hbase.columns.mapping": mapping, "hbase.spark.use.hbasecontext": "false"}
+        return Connector("org.apache.hadoop.hbase.spark", {**own, **self.options})

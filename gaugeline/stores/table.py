@@ -10,7 +10,7 @@ import uuid
 from collections.abc import Mapping, Sequence
 from dataclasses import asdict, dataclass, field
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
@@ -19,7 +19,12 @@ from gaugeline.operators.latest import merge_per_key
 from gaugeline.operators.lookup import Lookup
 from gaugeline.stores.commit_log import Commit, CommitLog
 
-MAX_PARTS = 24
+# The key in the names of the part folders. Spark reads it as a column, so no layout may have one of that name.
+PART = "gaugeline_part"
+
+# Keys are looked up by a filter on the files if their leading column has at most so many values, all short.
+_FILTER_VALUES = 4096
+_FILTER_VALUE_CHARS = 64
 
 # A document keeps its null fields and its microseconds, and one that cannot be read is an error.
 _WRITE_OPTIONS = {
@@ -66,6 +71,8 @@ class Table:
         self.path = path.rstrip("/")
         self.layout = layout
         self._schema = StructType.fromDDL(layout.columns)
+        if PART in map(str.lower, self._schema.names):
+            raise ValueError(f"the column name {PART} is reserved")
         self._files = FileSystem(spark, path)
         self._log = CommitLog(self._files, self.path)
 
@@ -77,10 +84,10 @@ class Table:
             raise FileNotFoundError(f"no table at {path}")
         return cls(spark, path, Layout(**layout))
 
-    def read(self, among: Lookup | None = None) -> DataFrame:
+    def read(self, among: DataFrame | None = None) -> DataFrame:
         """The rows as of now. Filters on keys and on the partition column reach the files.
 
-        With `among`, a lookup by some of the key columns, all other rows are dropped before the parts are merged.
+        `among` holds values of some key columns. All other rows are dropped before the parts are merged.
         """
         rows = self._read(self._log.latest().parts, among)
         return rows.where(f"NOT ({self.layout.deleted_when})") if self.layout.deleted_when else rows
@@ -103,8 +110,6 @@ class Table:
             return
         base = self._base_for_adding()
         self._commit(base, [*base.parts, *self._write(rows, base)], batch)
-        if len(base.parts) >= MAX_PARTS and not self.layout.partition_by:
-            self._fold_small_parts()
 
     def upsert(self, rows: DataFrame, batch: Batch | None = None) -> None:
         """Merge rows into a keyed table."""
@@ -131,35 +136,37 @@ class Table:
         """Empty the table, and forget which batches it has seen."""
         self._commit(_emptied(self._log.latest()), [])
 
-    def compact(self) -> None:
-        """Rewrite the table as one part, after which reading it needs no shuffle."""
-        self._fold(self._log.latest(), start=0)
+    def compact(self, above_parts: int = 0) -> None:
+        """Rewrite the table as one part, after which reading it needs no shuffle, if it has more than so many."""
+        base = self._log.latest()
+        if len(base.parts) > above_parts:
+            self._commit(base, self._write(self._read(base.parts), base))
 
     def superseded_paths(self) -> list[str]:
         """What the table no longer uses, for a retention job to remove once readers have moved on."""
         latest = self._log.latest()
-        pattern = f"{self.path}/part=*"
+        pattern = f"{self.path}/{PART}=*"
         written = [name for name in self._files.names(pattern) if name < _part_prefix(latest.number + 1)]
         unused = {part for name in written for part in self._parts_in(name)} - set(latest.parts)
         return [f"{self.path}/{part}" for part in sorted(unused)] + self._log.manifests_before(latest)
 
-    def _read(self, parts: Sequence[str], among: Lookup | None = None) -> DataFrame:
+    def _read(self, parts: Sequence[str], among: DataFrame | None = None) -> DataFrame:
         layout = self.layout
         if not parts:
             nulls = [F.lit(None).cast(column.dataType).alias(column.name) for column in self._schema]
             return self.spark.range(1).select(*nulls).limit(0)
         reader = self.spark.read.format(layout.file_format).options(**_READ_OPTIONS.get(layout.file_format, {}))
-        rows = reader.schema(f"{layout.columns}, part string").load(
+        rows = reader.schema(f"{layout.columns}, {PART} string").load(
             [f"{self.path}/{part}" for part in parts], basePath=self.path
         )
-        if among:
-            rows = among.join(rows, how="semi")
+        if among is not None:
+            rows = _matching(rows, among)
         if layout.keys and len(parts) > 1:
             if layout.order or {*layout.keys, *layout.combine} == set(self._schema.names):
                 rows = self.merge(rows)
             else:
-                numbered = rows.withColumn("part", F.substring_index("part", "-", 1).cast("long"))
-                rows = merge_per_key(numbered, layout.keys, layout.combine, order=["part"])
+                numbered = rows.withColumn(PART, F.substring_index(PART, "-", 1).cast("long"))
+                rows = merge_per_key(numbered, layout.keys, layout.combine, order=[PART])
         return rows.to(self._schema)
 
     def _write(self, rows: DataFrame, base: Commit) -> list[str]:
@@ -190,21 +197,29 @@ class Table:
         batches = base.last_batches | ({batch.writer: batch.number} if batch else {})
         self._log.add(Commit(base.number + 1, parts, batches, asdict(self.layout), base.generation))
 
-    def _fold_small_parts(self) -> None:
-        """Fold the newest parts into one, sparing the old parts that outweigh all after them."""
-        base = self._log.latest()
-        sizes = [self._files.size(f"{self.path}/{part}") for part in base.parts]
-        start = 0
-        while start < MAX_PARTS // 2 and sizes[start] > sum(sizes[start + 1 :]):
-            start += 1
-        self._fold(base, start)
 
-    def _fold(self, base: Commit, start: int) -> None:
-        self._commit(base, [*base.parts[:start], *self._write(self._read(base.parts[start:]), base)])
+def _matching(rows: DataFrame, keys: DataFrame) -> DataFrame:
+    """The rows that have one of the keys. Parts are sorted by key, so a filter lets Parquet skip most of them."""
+    leading, *others = keys.columns
+    short = F.when(F.length(leading) <= _FILTER_VALUE_CHARS, F.col(leading))
+    values = [value for (value,) in keys.select(short).distinct().limit(_FILTER_VALUES + 1).collect()]
+    if len(values) <= _FILTER_VALUES and None not in values:
+        rows = rows.where(_is_one_of(leading, values, rows.schema[leading].dataType.simpleString()))
+        if not others:
+            return rows
+    return Lookup(keys.distinct(), keys.columns).join(rows, how="semi")
+
+
+def _is_one_of(column: str, values: list, kind: str) -> Column:
+    """As `isin`, but texts go to Spark in one call instead of one each; in hexadecimal they need no escaping."""
+    if kind != "string" or not values:
+        return F.col(column).isin(values)
+    literals = ", ".join(f"string(X'{value.encode().hex()}')" for value in values)
+    return F.expr(f"{column} IN ({literals})")
 
 
 def _part_prefix(commit_number: int) -> str:
-    return f"part={commit_number:012d}"
+    return f"{PART}={commit_number:012d}"
 
 
 def _emptied(commit: Commit) -> Commit:

@@ -11,9 +11,9 @@ from gaugeline.operators.series import dated_readings
 from gaugeline.schemas import MESSAGE_ID, MESSAGE_ID_COLUMNS, MESSAGE_ORDER, METRIC_COLUMNS, METRICS, TEMPERATURES
 from gaugeline.sources.datasets import read_archive
 from gaugeline.sources.topics import logged_topic
-from gaugeline.stores.table import Layout
+from gaugeline.stores.table import Batch, Layout
 from gaugeline.streaming.runner import TableJob
-from gaugeline.workspace import materialize, new_folder
+from gaugeline.workspace import Scratch, materialize, new_folder
 
 
 class CurrentConditions(TableJob):
@@ -56,20 +56,25 @@ class RecordAlerts(TableJob):
         self.extremes = Lookup(materialize(extremes, "extremes"), ["location", "month"])
 
     def changes(self, stream: DataFrame) -> DataFrame:
-        return dated_records(stream).select(*MESSAGE_ID, "location", "day", *TEMPERATURES)
-
-    def table_rows(self, changes: DataFrame) -> DataFrame:
-        # Spark orders NaN above every number, so it has to be kept from passing for a high.
-        return (
-            self.extremes.join(changes.withColumn("month", F.month("day")))
-            .selectExpr(
-                *MESSAGE_ID,
-                "location",
-                "day",
-                "stack(2, 'high', max_temp, highest, 'low', min_temp, lowest) AS (kind, value, archive_value)",
-            )
-            .where("NOT isnan(value) AND if(kind = 'high', value > archive_value, value < archive_value)")
-        )
+        return dated_records(stream).selectExpr(*MESSAGE_ID, "location", "day", "month(day) AS month", *TEMPERATURES)
+
+    def store(self, changes: DataFrame, batch: Batch) -> None:
+        """Extremes that are too many to broadcast are thinned to the batch's keys first, and so are not shuffled."""
+        if self.extremes.fits_broadcast:
+            self.table.append(_alerts(changes, self.extremes), batch)
+            return
+        keys = self.extremes.keys
+        with Scratch(changes.sparkSession) as scratch:
+            parsed = scratch.materialize(changes)
+            wanted = Lookup(parsed.select(*keys).distinct(), keys).join(self.extremes.table, "semi")
+            self.table.append(_alerts(parsed, Lookup(scratch.materialize(wanted), keys)), batch)
+
+
+def _alerts(observed: DataFrame, extremes: Lookup) -> DataFrame:
+    kinds = "stack(2, 'high', max_temp, highest, 'low', min_temp, lowest) AS (kind, value, archive_value)"
+    # Spark orders NaN above every number, so it has to be kept from passing for a high.
+    beats_record = "NOT isnan(value) AND if(kind = 'high', value > archive_value, value < archive_value)"
+    return extremes.join(observed).selectExpr(*MESSAGE_ID, "location", "day", kinds).where(beats_record)
 
 
 def stream_current_conditions(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -1,21 +1,21 @@
 """Dropping repeats from a stream in which one row may repeat without end."""
 
-from collections.abc import Sequence
+from collections.abc import Iterator
 
-from pyspark.sql import Column, DataFrame
-from pyspark.sql import functions as F
+import pyarrow as pa
+import pyarrow.compute as pc
+from pyspark.sql import DataFrame
 
 
-def first_seen(stream: DataFrame, keys: Sequence[str], *aggregates: Column) -> DataFrame:
-    """One row per key, in the batch in which the key first occurs. For the `update` output mode.
+def first_seen(stream: DataFrame, key: str) -> DataFrame:
+    """One row per key, in the batch in which the key first occurs. The stream's state holds only the keys.
 
-    `dropDuplicates` would shuffle every copy to the key's one task. An aggregation folds the copies in
-    each task first; it reports a key again whenever it recurs, but then with two different batch times.
+    `dropDuplicates` alone would shuffle every copy to the key's one task, so each task drops its own first.
     """
-    return (
-        stream.withColumn("batch_time", F.current_timestamp())
-        .groupBy(*keys)
-        .agg(F.expr("min(batch_time) = max(batch_time)").alias("is_new"), *aggregates)
-        .where("is_new")
-        .drop("is_new")
-    )
+
+    # As a local function this needs no install on the executors.
+    def drop_copies(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            yield batch.take(pc.index_in(pc.unique(batch[key]), batch[key]))
+
+    return stream.mapInArrow(drop_copies, stream.schema).dropDuplicates([key])

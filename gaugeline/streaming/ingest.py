@@ -1,16 +1,17 @@
 """The ingest: parse a topic's lines and upsert them into a keyed table of observations."""
 
+from pyspark.errors import StreamingQueryException
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from gaugeline.operators.parsing import records, rejected_messages
 from gaugeline.schemas import MESSAGE, MESSAGE_ID, MESSAGE_ID_COLUMNS, MESSAGE_ORDER, RECORD_COLUMNS, RECORD_FIELDS
-from gaugeline.sources.topics import RAW_FEED, FolderTopic, backfill, logged_topic
-from gaugeline.stores.connector import Sink
+from gaugeline.sources.topics import RAW_FEED, logged_topic
+from gaugeline.stores.connector import OutsideTable, with_row_key
 from gaugeline.stores.table import Batch, Layout, Table
-from gaugeline.streaming.runner import EVERY_TWO_SECONDS, UNTIL_CAUGHT_UP, Trigger, start_batches
-from gaugeline.workspace import new_folder, temporary_folder
+from gaugeline.streaming.progress import ProgressLog, summarise_batch
+from gaugeline.streaming.runner import COMPACT_ABOVE_PARTS, EVERY_TWO_SECONDS, UNTIL_CAUGHT_UP, Trigger, start_batches
+from gaugeline.workspace import Scratch, new_folder
 
 _STORED_COLUMNS = f"{RECORD_COLUMNS}, {MESSAGE_ID_COLUMNS}, writes bigint"
 _COUNTED = {"writes": "sum"}
@@ -21,53 +22,106 @@ BY_DATE_AND_LOCATION = Layout(_STORED_COLUMNS, keys=["date", "location"], order=
 QUARANTINE = Layout(f"{MESSAGE}, reason string")
 
 
+class Paused(Exception):
+    """Ends a run between two batches."""
+
+
 class Ingest:
     """Keeps `<folder>/weather`, and `<folder>/quarantine` for the messages that are malformed.
 
     Of a key's records the one with the greatest offset wins, not the one processed last, so the table
     does not depend on how the stream is cut into batches. Messages that lack a metric are dropped.
 
-    An outside store may `mirror` the table. It is sent each batch's last record per `row_key`, again if
-    the batch is retried, and it is never reset.
+    An outside table may `mirror` the table. After each batch, a retried one too, it is sent the table's rows for
+    the keys that the batch touched. A `monitored` ingest also keeps a `progress` log.
     """
 
-    def __init__(self, spark: SparkSession, folder: str, layout: Layout = BY_DATE, mirror: Sink | None = None):
+    def __init__(
+        self,
+        spark: SparkSession,
+        folder: str,
+        layout: Layout = BY_DATE,
+        mirror: OutsideTable | None = None,
+        monitored: bool = False,
+    ):
         self.folder = folder
         self.table = Table(spark, f"{folder}/weather", layout)
         self.quarantine = Table(spark, f"{folder}/quarantine", QUARANTINE)
         self.mirror = mirror
+        self.progress = ProgressLog(spark, folder) if monitored else None
 
     def resume(self, messages: DataFrame, trigger: Trigger = EVERY_TWO_SECONDS) -> StreamingQuery:
         """Go on from the saved position, keeping the tables."""
-        checkpoint = f"{self.folder}/checkpoint-{self.table.generation()}"
-        return start_batches(messages, self.store_batch, checkpoint, trigger)
+        return start_batches(messages, self.store_batch, self._checkpoint(), trigger)
 
     def replay(self, messages: DataFrame, trigger: Trigger = EVERY_TWO_SECONDS) -> StreamingQuery:
         """Reset the tables, which also sets the position aside, and read the topic from its beginning."""
         self.reset()
         return self.resume(messages, trigger)
 
+    def wait(self, query: StreamingQuery) -> None:
+        """Wait for a run to end, logging meanwhile what Spark reports of its batches if the ingest is monitored."""
+        if self.progress:
+            self.progress.watch(query)
+        else:
+            query.awaitTermination()
+
+    def advance(self, messages: DataFrame, batches: int) -> None:
+        """Go on from the saved position for at most that many batches, and stop."""
+        begun = 0
+
+        def store_or_pause(rows: DataFrame, batch: Batch) -> None:
+            nonlocal begun
+            begun += 1
+            if begun > batches:
+                raise Paused(f"stopped as asked, before batch {batch.number}")
+            self.store_batch(rows, batch)
+
+        try:
+            self.wait(start_batches(messages, store_or_pause, self._checkpoint(), UNTIL_CAUGHT_UP))
+        except StreamingQueryException:
+            if begun <= batches:
+                raise
+
     def reset(self) -> None:
-        """Empty the tables. The next start begins a new checkpoint."""
-        self.quarantine.reset()
-        self.table.reset()
+        """Empty the tables, the mirror first. The next start begins a new checkpoint."""
+        for store in (self.mirror, self.progress, self.quarantine, self.table):
+            if store:
+                store.reset()
 
     def store_batch(self, messages: DataFrame, batch: Batch) -> None:
         """Store one batch. Each table skips a batch that it already has, so a retry finishes the rest.
 
         The batch is read for each table, which costs less than caching it.
         """
-        self.quarantine.append(rejected_messages(messages), batch)
+        rejected = rejected_messages(messages)
+        if not rejected.isEmpty():
+            self.quarantine.append(rejected, batch)
+            self.quarantine.compact(COMPACT_ABOVE_PARTS)
         self.store_records(messages, batch)
 
     def store_records(self, messages: DataFrame, batch: Batch) -> None:
-        """Upsert the records among some messages. Each counts as one of its key's `writes`."""
-        rows = self.table.merge(records(messages).selectExpr("*", "date AS row_key", "1 AS writes"))
-        if self.mirror:
-            # No field can hold a comma, so different keys never read the same.
-            row_key = F.concat_ws(",", *self.table.layout.keys).alias("row_key")
-            self.mirror.append(rows.select(row_key, *RECORD_FIELDS))
-        self.table.append(rows, batch)
+        """Upsert the records among some messages, which are read once. Each counts as one of its key's `writes`."""
+        with Scratch(messages.sparkSession) as scratch:
+            if self.progress:
+                summary = scratch.materialize(summarise_batch(messages, self.table.layout.keys))
+                rows = self.table.merge(summary.where("writes > 0").select("latest.*", "writes"))
+            else:
+                rows = self.table.merge(records(messages).selectExpr("*", "date AS row_key", "1 AS writes"))
+            if self.mirror:
+                rows = scratch.materialize(rows)
+
+            self.table.append(rows, batch)
+            if self.mirror:
+                keys = self.table.layout.keys
+                touched = self.table.read(among=rows.select(*keys))
+                self.mirror.append(with_row_key(touched, keys).select("row_key", *RECORD_FIELDS))
+            if self.progress:
+                self.progress.add_counts(summary, rows, batch)
+        self.table.compact(COMPACT_ABOVE_PARTS)
+
+    def _checkpoint(self) -> str:
+        return f"{self.folder}/checkpoint-{self.table.generation()}"
 
 
 def stream_ingest_by_date(spark: SparkSession, data_dir: str, topic: str = RAW_FEED) -> DataFrame:
@@ -81,15 +135,27 @@ def stream_ingest_by_date(spark: SparkSession, data_dir: str, topic: str = RAW_F
     return ingest.table.read().select("row_key", *RECORD_FIELDS)
 
 
-def stream_ingest_resumable(spark: SparkSession, data_dir: str, topic: str = RAW_FEED, runs: int = 3) -> DataFrame:
-    """Ingest by date and location while the topic fills, stopping and resuming between deliveries.
+def stream_ingest_resumable(spark: SparkSession, data_dir: str, topic: str = RAW_FEED, batches: int = 3) -> DataFrame:
+    """Ingest by date and location in several batches, stopping after the first and resuming from there.
 
     No location overwrites another, and no restart reads a message twice: `writes` counts each key's
     records exactly once.
     """
-    ingest = Ingest(spark, new_folder(spark, "ingest"), BY_DATE_AND_LOCATION)
-    with temporary_folder(spark) as log:
-        live = FolderTopic(spark, log, topic)
-        for _ in backfill(logged_topic(spark, data_dir, topic), live, runs):
-            ingest.resume(live.stream(), UNTIL_CAUGHT_UP).awaitTermination()
-    return ingest.table.read().select(*RECORD_FIELDS, *MESSAGE_ID, "writes")
+    folder = new_folder(spark, "ingest")
+    with logged_topic(spark, data_dir, topic).in_batches(batches) as paced:
+        Ingest(spark, folder, BY_DATE_AND_LOCATION).advance(paced.stream(), batches=1)
+        resumed = Ingest(spark, folder, BY_DATE_AND_LOCATION)
+        resumed.resume(paced.stream(), UNTIL_CAUGHT_UP).awaitTermination()
+    return resumed.table.read().select(*RECORD_FIELDS, *MESSAGE_ID, "writes")
+
+
+def stream_ingest_progress(spark: SparkSession, data_dir: str, topic: str = RAW_FEED, batches: int = 3) -> DataFrame:
+    """Work off a topic's backlog in a few batches, recording offsets, rows, duration and lag for each.
+
+    There is one row per batch and partition. A `lag_messages` that does not fall means that the ingest
+    cannot keep up with that partition.
+    """
+    source, ingest = logged_topic(spark, data_dir, topic), Ingest(spark, new_folder(spark, "ingest"), monitored=True)
+    with source.in_batches(batches) as paced:
+        ingest.wait(ingest.resume(paced.stream(), UNTIL_CAUGHT_UP))
+    return ingest.progress.report(source)

@@ -1,93 +1,135 @@
-"""An ingest that keeps a record of each of its batches."""
+"""A record of an ingest's batches: what each read and wrote, how long it took, and how far behind it left off.
 
-import dataclasses
-import time
-from urllib.parse import unquote
+The counts come from the aggregation that reduces a batch to its rows. Durations, and a broker's offsets, come
+from Spark's own progress reports. So no batch is read again, and the topic is not looked at while the ingest runs.
+"""
+
+import json
+from collections.abc import Sequence
+from datetime import datetime, timedelta
 
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
+from pyspark.sql.streaming import StreamingQuery
 
 from gaugeline.operators.parsing import is_record, parse_lines, rejection_reason
-from gaugeline.schemas import MESSAGE
-from gaugeline.sources.topics import RAW_FEED, FolderTopic, backfill, logged_topic
+from gaugeline.schemas import MESSAGE_ORDER, RECORD_FIELDS
+from gaugeline.sources.topics import Topic
 from gaugeline.stores.table import Batch, Layout, Table
-from gaugeline.streaming.ingest import BY_DATE, Ingest
-from gaugeline.streaming.runner import UNTIL_CAUGHT_UP
-from gaugeline.workspace import new_folder, small_table, temporary_folder
+from gaugeline.streaming.runner import COMPACT_ABOVE_PARTS
+from gaugeline.workspace import small_table
 
-_COUNTS = ("messages", "rows_written", "quarantined")
+_COUNTS = ("messages", "records", "rows_written", "quarantined")
+_PLACE = ["batch_id", "msg_partition"]
 
-PROGRESS = Layout(
-    "batch_id bigint, msg_partition bigint, first_offset bigint, last_offset bigint, messages bigint, "
-    "rows_written bigint, quarantined bigint, duration_ms bigint, end_offset bigint, held_messages bigint"
+COUNTS = Layout(", ".join(f"{name} bigint" for name in (*_PLACE, "first_offset", "last_offset", *_COUNTS)))
+REPORTS = Layout(
+    "batch_id bigint, finished_at timestamp, duration_ms bigint, "
+    "ends array<struct<msg_partition: bigint, end_offset: bigint, lag_messages: bigint>>"
 )
 
+# Spark keeps a query's last hundred reports, so at a batch every two seconds this misses none.
+_POLL_SECONDS = 10
 
-class MonitoredIngest(Ingest):
-    """Also keeps `<folder>/progress`, with one row per batch and partition of the topic."""
-
-    def __init__(self, topic: FolderTopic, folder: str, layout: Layout = BY_DATE):
-        super().__init__(topic.spark, folder, layout)
-        self.progress = Table(topic.spark, f"{folder}/progress", PROGRESS)
-        self._topic_end = _TopicEnd(topic)
 
-    def reset(self) -> None:
-        self.progress.reset()
-        super().reset()
-
-    def store_batch(self, messages: DataFrame, batch: Batch) -> None:
-        started = time.monotonic()
-        super().store_batch(messages, batch)
-        facts = {"batch_id": F.lit(batch.number), "duration_ms": F.lit(round(1000 * (time.monotonic() - started)))}
-        read = parse_lines(messages).groupBy("msg_partition").agg(
-            F.min("msg_offset").alias("first_offset"),
-            F.max("msg_offset").alias("last_offset"),
+def summarise_batch(messages: DataFrame, keys: Sequence[str]) -> DataFrame:
+    """Per partition and key: the `latest` record and the counts. Messages that are no records have a null key."""
+    record = F.when(is_record(), F.struct(*MESSAGE_ORDER, "row_key", *RECORD_FIELDS))
+    return (
+        parse_lines(messages)
+        .withColumn("row_key", F.col("date"))
+        .groupBy("msg_partition", F.when(is_record(), F.struct(*keys)).alias("key"))
+        .agg(
+            F.max(record).alias("latest"),
+            F.count(record).alias("writes"),
             F.count("*").alias("messages"),
-            F.count_if(is_record()).alias("rows_written"),
             F.count(rejection_reason()).alias("quarantined"),
+            F.min("msg_offset").alias("first_offset"),
+            F.max("msg_offset").alias("last_offset"),
         )
-        partitions = read.join(self._topic_end.now(), "msg_partition", "right").fillna(0, _COUNTS)
-        self.progress.append(partitions.withColumns(facts), batch)
-
-    def report(self) -> DataFrame:
-        """The record so far. `lag_messages` is how many of a partition's messages were unread after a batch."""
-        so_far = F.sum("messages").over(Window.partitionBy("msg_partition").orderBy("batch_id"))
-        return self.progress.read().withColumn("lag_messages", F.col("held_messages") - so_far).drop("held_messages")
-
-
-class _TopicEnd:
-    """Follows the end offset and message count of each partition, reading each file of the topic once."""
-
-    def __init__(self, topic: FolderTopic):
-        self._topic = topic
-        self._counted: set[str] = set()
-        self._ends: dict[int, tuple[int, int]] = {}
-
-    def now(self) -> DataFrame:
-        """One row per partition, with its `end_offset` and `held_messages`."""
-        spark = self._topic.spark
-        new_files = set(map(unquote, self._topic.read().inputFiles())) - self._counted
-        if new_files:
-            messages = spark.read.schema(MESSAGE).parquet(*new_files).where(F.col("topic") == self._topic.name)
-            partitions = messages.groupBy("msg_partition").agg(F.max("msg_offset"), F.count("*"))
-            for partition, last, count in partitions.collect():
-                end, held = self._ends.get(partition, (last, 0))
-                self._ends[partition] = (max(end, last + 1), held + count)
-            self._counted |= new_files
-        rows = [(partition, *end) for partition, end in self._ends.items()]
-        return small_table(spark, rows, "msg_partition bigint, end_offset bigint, held_messages bigint")
-
-
-def stream_ingest_progress(spark: SparkSession, data_dir: str, topic: str = RAW_FEED, batches: int = 3) -> DataFrame:
-    """Work off a topic's backlog in a few batches, recording offsets, rows, duration and lag for each.
-
-    There is one row per batch and partition. A `lag_messages` that does not fall means that the ingest
-    cannot keep up with that partition.
-    """
-    with temporary_folder(spark) as log:
-        backlog = FolderTopic(spark, log, topic)
-        part_bytes = max(backfill(logged_topic(spark, data_dir, topic), backlog, batches), default=None)
-        paced = dataclasses.replace(backlog, batch_bytes=part_bytes)
-        ingest = MonitoredIngest(paced, new_folder(spark, "ingest"))
-        ingest.resume(paced.stream(), UNTIL_CAUGHT_UP).awaitTermination()
-    return ingest.report()
+    )
+
+
+def describe_report(report: dict) -> tuple:
+    """A row of `REPORTS`. A broker's offsets come by topic and partition; a folder has no `latestOffset`."""
+    source, duration = report["sources"][0], report["durationMs"]["triggerExecution"]
+    ends = [
+        (int(partition), end, end - source["endOffset"][topic].get(partition, 0))
+        for topic, partitions in (source.get("latestOffset") or {}).items()
+        for partition, end in partitions.items()
+    ]
+    finished_at = datetime.fromisoformat(report["timestamp"]) + timedelta(milliseconds=duration)
+    return report["batchId"], finished_at, duration, ends
+
+
+class ProgressLog:
+    """The tables in `<folder>/progress`. The stream writes the one, and the thread that waits for it the other."""
+
+    def __init__(self, spark: SparkSession, folder: str):
+        self.counts = Table(spark, f"{folder}/progress/counts", COUNTS)
+        self.reports = Table(spark, f"{folder}/progress/reports", REPORTS)
+
+    def reset(self) -> None:
+        self.counts.reset()
+        self.reports.reset()
+
+    def add_counts(self, summary: DataFrame, rows: DataFrame, batch: Batch) -> None:
+        """Log a batch from its summary and its upserted rows. A row counts for the partition of its winning record."""
+        both = summary.unionByName(rows.selectExpr("msg_partition", "true AS written"), allowMissingColumns=True)
+        partitions = both.groupBy("msg_partition").agg(
+            F.min("first_offset").alias("first_offset"),
+            F.max("last_offset").alias("last_offset"),
+            F.sum("messages").alias("messages"),
+            F.sum("writes").alias("records"),
+            F.count("written").alias("rows_written"),
+            F.sum("quarantined").alias("quarantined"),
+        )
+        self.counts.append(partitions.withColumn("batch_id", F.lit(batch.number)), batch)
+        self.counts.compact(COMPACT_ABOVE_PARTS)
+
+    def watch(self, query: StreamingQuery) -> None:
+        """Log Spark's reports until the query ends, however it does."""
+        ended = False
+        while not ended:
+            try:
+                ended = query.awaitTermination(_POLL_SECONDS)
+            finally:
+                self._add_reports(query)
+
+    def report(self, topic: Topic) -> DataFrame:
+        """One row per batch and partition. `lag_messages` is how many of its messages were unread after the batch.
+
+        `records` are the messages that could be stored, and `rows_written` the rows that they came to. Durations
+        and lags are null for the last batches of a run that was killed.
+        """
+        counts, reports, deliveries = self.counts.read(), self.reports.read(), topic.deliveries()
+        if deliveries is None:
+            ends = reports.select("batch_id", F.inline("ends"))
+        else:
+            ends = _ends_as_of_batches(deliveries, counts, reports)
+        return (
+            counts.join(ends, _PLACE, "full")
+            .fillna(0, _COUNTS)
+            .join(reports.select("batch_id", "duration_ms"), "batch_id", "left")
+        )
+
+    def _add_reports(self, query: StreamingQuery) -> None:
+        reports = [json.loads(progress.json) for progress in query.recentProgress]
+        of_batches = [report for report in reports if "addBatch" in report["durationMs"]]
+        new = [report for report in of_batches if not self.reports.has(Batch(query.id, report["batchId"]))]
+        if new:
+            rows = small_table(self.reports.spark, list(map(describe_report, new)), REPORTS.columns)
+            self.reports.append(rows.coalesce(1), Batch(query.id, new[-1]["batchId"]))
+            self.reports.compact(COMPACT_ABOVE_PARTS)
+
+
+def _ends_as_of_batches(deliveries: DataFrame, counts: DataFrame, reports: DataFrame) -> DataFrame:
+    """Each partition's end and lag when each batch finished, from running totals of deliveries and reads."""
+    partitions = deliveries.agg(F.collect_set("msg_partition")).scalar()
+    batches = reports.select("batch_id", "finished_at", F.explode(partitions).alias("msg_partition"))
+    reads = batches.join(counts, _PLACE, "left").selectExpr(*_PLACE, "finished_at AS at", "-messages AS messages")
+    events = reads.unionByName(deliveries.withColumnRenamed("arrived_at", "at"), allowMissingColumns=True)
+    so_far = Window.partitionBy("msg_partition").orderBy("at", "batch_id")
+    end, lag = F.max("end_offset").over(so_far), F.sum("messages").over(so_far)
+    totals = events.select(*_PLACE, end.alias("end_offset"), lag.alias("lag_messages"))
+    return totals.where("batch_id IS NOT NULL AND end_offset IS NOT NULL")

@@ -36,7 +36,7 @@ class DistrictRain(TableJob):
 
     def changes(self, stream: DataFrame) -> DataFrame:
         gauged = dated_readings(stream.where(is_plausible("rainfall"))).withColumn("week", F.trunc("day", "week"))
-        return first_seen(gauged, ["reading_id", "location", "week", "rainfall"])
+        return first_seen(gauged.select("reading_id", "location", "week", "rainfall"), "reading_id")
 
     def table_rows(self, changes: DataFrame) -> DataFrame:
         singles = changes.selectExpr("*", "1 AS readings", "rainfall AS sum_rainfall", "rainfall AS max_rainfall")

@@ -19,7 +19,8 @@ DISTINCT_FEED = "distinct"
 class RepeatFilter:
     """Forwards trimmed, non-empty lines that it has never seen to the topic in `<folder>/log`.
 
-    A forwarded message keeps its partition, offset and time, so the new topic's offsets have gaps.
+    A forwarded message keeps its partition, offset, key and time, so the new topic's offsets have gaps. Of the
+    lines that it has seen, the stream remembers only their SHA-256.
     """
 
     def __init__(self, spark: SparkSession, folder: str, topic: str = DISTINCT_FEED):
@@ -29,8 +30,8 @@ class RepeatFilter:
     def start(self, messages: DataFrame, trigger: Trigger = EVERY_TWO_SECONDS) -> StreamingQuery:
         """Start the filter, or resume it with all the lines that it has seen."""
         lines = with_computed_once(messages, line=trim_blanks("msg_value")).where("line != ''")
-        of_first = [F.min_by(column, "msg_offset").alias(column) for column in (*MESSAGE_ID, "msg_time")]
-        new_lines = first_seen(lines, ["line"], *of_first)
+        digested = lines.selectExpr("unhex(sha2(line, 256)) AS digest", "line", *MESSAGE_ID, "msg_key", "msg_time")
+        new_lines = first_seen(digested, "digest").drop("digest")
         return start_batches(new_lines, self._forward, f"{self.folder}/checkpoint", trigger)
 
     def catch_up(self, messages: DataFrame) -> DataFrame:

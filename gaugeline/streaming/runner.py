@@ -14,6 +14,9 @@ Trigger = Mapping[str, str | bool]
 EVERY_TWO_SECONDS: Trigger = {"processingTime": "2 seconds"}
 UNTIL_CAUGHT_UP: Trigger = {"availableNow": True}
 
+# Every batch adds a part to its table, and the stream is the table's only writer, so it compacts it above this many.
+COMPACT_ABOVE_PARTS = 500
+
 # No streamed row is ever too late, so state only grows and belongs on disk rather than on the heap.
 STATE_ON_DISK = {
     "spark.sql.streaming.stateStore.providerClass": (
@@ -72,21 +75,26 @@ class TableJob:
         """Turn one batch of `changes` into rows of the table, one per key."""
         return changes
 
+    def store(self, changes: DataFrame, batch: Batch) -> None:
+        """Add a batch that the table does not have yet."""
+        self.table.append(self.table_rows(changes), batch)
+
     def read(self) -> DataFrame:
         """The result as of the last batch."""
         return self.table.read()
 
     def start(self, stream: DataFrame, trigger: Trigger = EVERY_TWO_SECONDS) -> StreamingQuery:
         """Start the job, or resume it where it stopped."""
-        return start_batches(self.changes(stream), self._store, f"{self.folder}/checkpoint", trigger)
+        return start_batches(self.changes(stream), self._store_once, f"{self.folder}/checkpoint", trigger)
 
     def catch_up(self, stream: DataFrame) -> DataFrame:
         """Process all that the stream holds now, and return the result."""
         self.start(stream, UNTIL_CAUGHT_UP).awaitTermination()
         return self.read()
 
-    def _store(self, changes: DataFrame, batch: Batch) -> None:
+    def _store_once(self, changes: DataFrame, batch: Batch) -> None:
         if self.table.has(batch):
             discard(changes)
         else:
-            self.table.append(self.table_rows(changes), batch)
+            self.store(changes, batch)
+            self.table.compact(COMPACT_ABOVE_PARTS)

@@ -1,12 +1,13 @@
 """The ingest under the strictest policy: the first malformed message ends the run."""
 
+from collections.abc import Mapping
 from concurrent.futures import ThreadPoolExecutor
 
 from pyspark.errors import StreamingQueryException
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from gaugeline.operators.parsing import rejected_messages
+from gaugeline.operators.parsing import with_rejection_reason
 from gaugeline.schemas import MESSAGE_ORDER
 from gaugeline.sources.datasets import read_dataset
 from gaugeline.sources.topics import Topic, logged_topic
@@ -18,53 +19,82 @@ from gaugeline.workspace import new_folder, small_table
 OUTCOMES = "topic string, outcome string, bad_partition bigint, bad_offset bigint, records bigint, stored_rows bigint"
 
 _TOPICS_AT_ONCE = 4
+_BAD_BATCH = "the batch holds a malformed message"
 
 
 class MalformedMessage(RuntimeError):
-    """The message at which a strict ingest stopped."""
+    """The message at which a strict ingest stops."""
 
     def __init__(self, topic: str, partition: int, offset: int, reason: str):
         super().__init__(f"topic {topic}, partition {partition}, offset {offset}: {reason}")
         self.partition, self.offset = partition, offset
 
+    def follows(self) -> Column:
+        """Whether this message comes after the row's."""
+        offset, partition = map(F.col, MESSAGE_ORDER)
+        return (offset < self.offset) | ((offset == self.offset) & (partition < self.partition))
+
+
+def first_bad_messages(messages: DataFrame) -> dict[str, MalformedMessage | None]:
+    """Each topic's first bad message, by offset and then partition, from one aggregation."""
+    bad = F.when(F.isnotnull("reason"), F.struct(*MESSAGE_ORDER, "reason"))
+    return {
+        topic: first and MalformedMessage(topic, first.msg_partition, first.msg_offset, first.reason)
+        for topic, first in with_rejection_reason(messages).groupBy("topic").agg(F.min(bad)).collect()
+    }
+
 
 class StrictIngest(Ingest):
-    """Stores every record before the first bad message, by offset and then partition, and none after it."""
+    """Stores every record before the first bad message, by offset and then partition, and none after it.
+
+    A batch of limited size could run ahead of a bad message with a lower offset. So the backlog is validated
+    first, and is then stored batch by batch up to that message. Later messages are validated as they are stored.
+    """
 
-    _stopped_at: MalformedMessage | None = None
+    _stops_at: MalformedMessage | None = None
 
     def run(self, topic: Topic, trigger: Trigger = EVERY_TWO_SECONDS) -> None:
-        """Replay a topic into the reset table until the trigger ends, or `MalformedMessage` is raised.
-
-        The stream is not paced, since a batch of limited size could run ahead of a lower offset.
-        """
-        self._stopped_at = None
+        """Replay a topic into the reset table until the trigger ends, or `MalformedMessage` is raised."""
+        self.run_up_to(first_bad_messages(topic.read()).get(topic.name), topic, trigger)
+
+    def run_up_to(self, first_bad: MalformedMessage | None, topic: Topic, trigger: Trigger) -> None:
+        """As `run`, for a topic whose backlog has been validated."""
+        self._stops_at = None
+        if first_bad:
+            query = self.replay(topic.stream().where(first_bad.follows()), UNTIL_CAUGHT_UP)
+        else:
+            query = self.replay(topic.stream(), trigger)
         try:
-            self.replay(topic.stream(paced=False), trigger).awaitTermination()
+            self.wait(query)
         except StreamingQueryException:
-            if self._stopped_at is None:
+            if self._stops_at is None:
                 raise
-            raise self._stopped_at from None
+        if self._stops_at or first_bad:
+            raise self._stops_at or first_bad
 
     def store_batch(self, messages: DataFrame, batch: Batch) -> None:
-        first_bad = rejected_messages(messages).select(*MESSAGE_ORDER, "topic", "reason").sort(*MESSAGE_ORDER).first()
-        if first_bad is None:
-            self.store_records(messages, batch)
-            return
-        offset, partition, topic, reason = first_bad
-        earlier = f"msg_offset < {offset} OR (msg_offset = {offset} AND msg_partition < {partition})"
-        self.store_records(messages.where(earlier), batch)
-        self._stopped_at = MalformedMessage(topic, partition, offset, reason)
-        raise self._stopped_at
+        """A sound batch is read once. A bad message fails its write, and only then is it looked for."""
+        is_sound = F.when(F.isnull("reason"), True).otherwise(F.raise_error(_BAD_BATCH))
+        try:
+            self.store_records(with_rejection_reason(messages).where(is_sound), batch)
+        except Exception as error:
+            if _BAD_BATCH not in str(error):
+                raise
+            (first_bad,) = first_bad_messages(messages).values()
+            self.store_records(messages.where(first_bad.follows()), batch)
+            self._stops_at = first_bad
+            raise first_bad from None
 
 
-def report_strict_runs(spark: SparkSession, topics: list[Topic], folder: str) -> DataFrame:
-    """Ingest each topic into a table of its own and say how far it got. One failure stops no other run."""
+def report_strict_runs(
+    spark: SparkSession, topics: list[Topic], first_bad: Mapping[str, MalformedMessage | None], folder: str
+) -> DataFrame:
+    """Ingest each validated topic into a table of its own and say how far it got. One failure stops no other run."""
 
     def run(number: int, topic: Topic) -> tuple:
         ingest = StrictIngest(spark, f"{folder}/{number}")
         try:
-            ingest.run(topic, UNTIL_CAUGHT_UP)
+            ingest.run_up_to(first_bad[topic.name], topic, UNTIL_CAUGHT_UP)
             outcome = ("finished", None, None)
         except MalformedMessage as bad:
             outcome = ("failed", bad.partition, bad.offset)
@@ -81,6 +111,6 @@ def stream_ingest_strict(spark: SparkSession, data_dir: str) -> DataFrame:
     This suits a feed that is meant to be clean, in which a malformed message calls for a person. A message
     that only lacks a metric is skipped.
     """
-    names = read_dataset(spark, data_dir, "weather_messages").select("topic").distinct().collect()
-    topics = [logged_topic(spark, data_dir, name) for (name,) in sorted(names)]
-    return report_strict_runs(spark, topics, new_folder(spark, "strict"))
+    first_bad = first_bad_messages(read_dataset(spark, data_dir, "weather_messages"))
+    topics = [logged_topic(spark, data_dir, name) for name in sorted(first_bad)]
+    return report_strict_runs(spark, topics, first_bad, new_folder(spark, "strict"))

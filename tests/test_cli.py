@@ -6,8 +6,9 @@ import pytest
 
 from gaugeline.catalogue import QUERIES
 from gaugeline.cli import main
+from gaugeline.stores.connector import Connector
 from gaugeline.stores.table import Table
-from tests.support.compare import assert_same_rows
+from tests.support.compare import assert_same_rows, rows_of
 from tests.support.made_up import instant, write_data_folder, write_text_files
 
 HEADER = "day,site,tmin_c,tmax_c,rain_mm"
@@ -27,6 +28,52 @@ def stored(spark, tmp_path):
     return lambda name: Table.open(spark, str(tmp_path / name)).read()
 
 
+@pytest.fixture
+def sent(monkeypatch):
+    """By HBase table or Elasticsearch index: the options and rows of the last write, which reaches neither."""
+    writes = {}
+
+    def record(connector: Connector, rows) -> None:
+        options = connector.options
+        writes[options.get("hbase.table") or options["es.resource"]] = (options, sorted(rows_of(rows)))
+
+    monkeypatch.setattr(Connector, "append", record)
+    return writes
+
+
+def test_jobs_write_straight_to_outside_stores(spark, run, sent, tmp_path):
+    with pytest.raises(SystemExit, match="--truncate-with"):
+        run("means-to-table @input @stats --hbase stats")
+    with pytest.raises(SystemExit, match="not emptied"):
+        run("means-to-table @input @stats --hbase stats --truncate-with false")
+    assert sent == {}
+
+    run("publish @input feed --log @log")
+    run(
+        "refresh @input feed @jobs --log @log --batch-size 1 --hbase @weather @means --truncate-with touch "
+        "--hbase-option zone=a=b --elasticsearch host:9200 index --elasticsearch-option es.net.ssl=true"
+    )
+    weather, means = (sent[str(tmp_path / name)] for name in ("weather", "means"))
+    assert (tmp_path / "weather").exists() and (tmp_path / "means").exists()
+    assert [(row[0], row[2]) for row in weather[1]] == [("2020-01-01", "Mill"), ("2020-01-02", "Dock")]
+    assert [row[1:] for row in means[1]] == sent["index"][1] == MEANS
+    assert (weather[0]["zone"], means[0]["zone"], sent["index"][0]["es.net.ssl"]) == ("a=b", "a=b", "true")
+
+    run("means-to-index @input @index --elasticsearch host:9200 alone")
+    spark.range(2).createOrReplaceTempView("orders")
+    run("copy-table orders --elasticsearch host:9200 orders")
+    assert (sent["alone"][1], sent["orders"][1]) == (MEANS, [(0,), (1,)])
+
+
+def test_a_monitored_ingest_by_location_can_be_shown_and_copied(run, sent, capsys):
+    run("publish @input feed --log @log")
+    run("ingest feed @job --log @log --until-caught-up --key date-location --progress")
+    run("progress feed @job --log @log")
+    assert "|0|0|0|4|5|3|3|1|5|0|" in capsys.readouterr().out.replace(" ", "")
+    run("to-hbase @job/weather weather info")
+    assert [row[0] for row in sent["weather"][1]] == ["2020-01-01,Dock", "2020-01-01,Mill", "2020-01-02,Dock"]
+
+
 def test_batch_jobs(spark, run, stored, tmp_path, capsys):
     run("means-to-table @input @stats")
     assert_same_rows(stored("stats").drop("row_key"), MEANS)

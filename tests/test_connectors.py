@@ -12,7 +12,14 @@ from gaugeline.plans.topics.publish import publish_lines
 from gaugeline.schemas import LINE, MESSAGE
 from gaugeline.sources.relational import read_jdbc_table
 from gaugeline.sources.topics import KafkaTopic
-from gaugeline.stores.connector import Connector, HBaseTable, elasticsearch_index
+from gaugeline.stores.connector import (
+    CannotReset,
+    Connector,
+    HBaseTable,
+    OutsideTable,
+    elasticsearch_index,
+    with_row_key,
+)
 from gaugeline.workspace import small_table
 from tests.support.compare import assert_same_rows
 
@@ -23,7 +30,7 @@ def kafka_topic(spark, tmp_path, monkeypatch):
 
     class Reader(DataSourceReader):
         def __init__(self, options):
-            assert options["startingOffsets"] == "earliest"
+            assert (options["startingOffsets"], options["kafka.security.protocol"]) == ("earliest", "SSL")
             self.folder, self.topic = Path(options["kafka.bootstrap.servers"]), options["subscribe"]
 
         def read(self, _):
@@ -34,6 +41,7 @@ def kafka_topic(spark, tmp_path, monkeypatch):
 
     class Writer(DataSourceWriter):
         def __init__(self, options):
+            assert options["kafka.security.protocol"] == "SSL"
             self.folder, self.topic = Path(options["kafka.bootstrap.servers"]), options["topic"]
 
         def write(self, rows):
@@ -54,7 +62,7 @@ def kafka_topic(spark, tmp_path, monkeypatch):
 
     spark.dataSource.register(Broker)
     monkeypatch.setattr(KafkaTopic, "data_source", "Broker")
-    return KafkaTopic(spark, str(tmp_path), "feed")
+    return KafkaTopic(spark, str(tmp_path), "feed", options={"kafka.security.protocol": "SSL"}, ordered=True)
 
 
 def test_lines_reach_a_broker_in_order_and_read_back_as_messages(spark, kafka_topic):
@@ -68,6 +76,28 @@ def test_lines_reach_a_broker_in_order_and_read_back_as_messages(spark, kafka_to
     assert_same_rows(messages.drop("msg_time"), expected)
 
 
+def test_an_unordered_topic_is_sent_from_all_tasks_and_a_stream_is_always_paced():
+    session, messages = mock.Mock(**{"sparkContext.defaultParallelism": 2}), mock.Mock()
+    topic = KafkaTopic(session, "broker:9092", "feed")
+    topic.send(messages)
+    messages.repartition.assert_not_called()
+    topic.stream()
+    session.readStream.option.assert_called_with("maxOffsetsPerTrigger", 4_000_000)
+
+
+def test_an_outside_table_that_cannot_be_emptied_stops_the_job_unless_old_rows_may_stay():
+    for truncate in (None, mock.Mock(side_effect=OSError("no connection"))):
+        with pytest.raises(CannotReset):
+            OutsideTable(mock.Mock(), truncate).reset()
+        OutsideTable(mock.Mock(), truncate, keep_old_rows=True).reset()
+
+
+def test_different_keys_never_make_the_same_row_key(spark):
+    rows = small_table(spark, [("a,b", "c"), ("a", "b,c"), ("a\\", None), ("a\\", "\\N")], "x string, y string")
+    keys = [row.row_key for row in with_row_key(rows, ["x", "y"]).collect()]
+    assert keys == [r"a\,b,c", r"a,b\,c", r"a\\,\N", r"a\\,\\N"]
+
+
 def test_a_connector_appends_through_its_data_source(spark, tmp_path):
     sink = Connector("json", {"path": str(tmp_path)})
     sink.append(spark.range(2))
@@ -80,7 +110,7 @@ def test_connector_options():
     assert table.options["hbase.columns.mapping"] == "row_key STRING :key, avg_rainfall DOUBLE data:avg_rainfall"
     with pytest.raises(ValueError, match="need a column row_key"):
         HBaseTable("stats", "data").connector({"year": "string"})
-    assert "es.mapping.id" not in elasticsearch_index("host:9200", "means").options
+    assert not {"es.mapping.id", "es.nodes.wan.only"} & set(elasticsearch_index("host:9200", "means").options)
     assert elasticsearch_index("host:9200", "means", "doc_id").options["es.mapping.id"] == "doc_id"
 
 

@@ -5,15 +5,19 @@ from pathlib import Path
 from unittest import mock
 
 import pytest
+from pyspark.sql import DataFrameWriter
 
 from gaugeline.catalogue import QUERIES
-from gaugeline.operators.lookup import Lookup
+from gaugeline.files import FileSystem
 from gaugeline.operators.parsing import records
 from gaugeline.operators.series import daily_series
 from gaugeline.sources.datasets import read_archive
 from gaugeline.sources.topics import logged_topic
-from gaugeline.stores.table import Layout, Table
-from gaugeline.workspace import shared_folder, temporary_folder
+from gaugeline.stores.table import Batch, Layout, Table
+from gaugeline.streaming.conditions import RecordAlerts
+from gaugeline.workspace import Scratch, shared_folder, temporary_folder
+from tests.support.compare import assert_matches_sql
+from tests.support.faults import counting_rows
 
 DAILY_REPORTS = ["dry_spells", "gap_interpolation", "heatwaves", "reporting_gaps", "rolling_means", "yearly_extremes"]
 
@@ -29,6 +33,19 @@ def plan_of(capsys, settings):
     return explain
 
 
+@pytest.fixture
+def written_plans(plan_of, monkeypatch):
+    """The plan of each DataFrame that is written during the test."""
+    plans, create = [], DataFrameWriter.__init__
+
+    def record(writer, rows) -> None:
+        plans.append(plan_of(rows))
+        create(writer, rows)
+
+    monkeypatch.setattr(DataFrameWriter, "__init__", record)
+    return plans
+
+
 def test_the_rollup_reads_five_columns_and_shuffles_partial_sums_once(spark, sample_data, plan_of):
     plan = plan_of(QUERIES["yearly_means"](spark, sample_data))
     assert "ReadSchema: struct<d:string,location:string,min_temp:double,max_temp:double,rainfall:double>" in plan
@@ -70,16 +87,68 @@ def test_a_key_filter_reaches_the_files_of_a_table(spark, tmp_path, plan_of):
     assert "Exchange" not in plan_of(table.read())
 
 
-def test_a_lookup_thins_a_table_before_its_parts_are_shuffled(spark, tmp_path, plan_of):
+def test_a_lookup_thins_a_table_before_its_parts_are_shuffled(spark, tmp_path, plan_of, monkeypatch):
     table = Table(spark, str(tmp_path), Layout("id bigint, value int", keys=["id"]))
     for value in (1, 2):
         table.append(spark.range(5).selectExpr("id", f"{value} AS value"))
-    wanted = table.read(among=Lookup(spark.range(4, 9), ["id"]))
+    wanted = table.read(among=spark.range(4, 9))
+    assert wanted.collect() == [(4, 2)]
+    assert re.search(r"PushedFilters: \[In\(id", plan_of(wanted))
+
+    monkeypatch.setattr("gaugeline.stores.table._FILTER_VALUES", 2)
+    wanted = table.read(among=spark.range(4, 9))
     assert wanted.collect() == [(4, 2)]
     plan = plan_of(wanted)
     assert plan.index("Exchange hashpartitioning") < plan.index("LeftSemi")
 
 
+def test_a_large_table_of_extremes_is_not_shuffled_for_a_batch_that_is_parsed_once(
+    spark, settings, sample_data, tmp_path, written_plans
+):
+    settings({"spark.sql.autoBroadcastJoinThreshold": "-1"})
+    job = RecordAlerts(spark, str(tmp_path), read_archive(spark, sample_data))
+    job.extremes.fits_broadcast = False
+    messages, reads = counting_rows(logged_topic(spark, sample_data).read())
+    written_plans.clear()
+    job.store(job.changes(messages), Batch("stream", 0))
+
+    assert reads.value == logged_topic(spark, sample_data).read().count()
+    assert not any("SortMergeJoin" in plan or "ShuffledHashJoin" in plan for plan in written_plans)
+    assert_matches_sql(job.read(), QUERIES["stream_record_alerts"], sample_data)
+
+
+def test_published_lines_are_shuffled_once(spark, settings, sample_data, written_plans):
+    settings({"spark.sql.autoBroadcastJoinThreshold": "-1"})
+    QUERIES["publish_files_to_topic"](spark, sample_data)
+    (plan,) = written_plans
+    assert "SortMergeJoin" not in plan
+    assert len(re.findall("ReadSchema: .*line_text", plan)) == 1
+
+
+def test_an_export_numbers_the_lines_that_it_has_sorted(spark, sample_data, plan_of, written_plans):
+    plan = plan_of(QUERIES["topic_read_from_beginning"](spark, sample_data))
+    assert "Exchange" not in written_plans[0]
+    assert "FileScan" not in plan and "SortMergeJoin" not in plan
+
+
+def test_versions_are_numbered_and_ended_in_one_window(spark, sample_data, plan_of):
+    plan = plan_of(QUERIES["reading_version_history"](spark, sample_data))
+    assert (plan.count("FileScan"), plan.count("Window [")) == (2, 2)
+
+
+def test_scratch_copies_go_when_they_are_replaced_and_no_other_folder_can(spark, tmp_path):
+    def exists(copy) -> bool:
+        return Path(copy.inputFiles()[0].removeprefix("file://")).exists()
+
+    with Scratch(spark) as scratch:
+        first = scratch.materialize(spark.range(3), replacing=spark.range(1))
+        second = scratch.materialize(first.where("id > 0"), replacing=first)
+        assert (exists(first), exists(second), second.count()) == (False, True, 2)
+    assert not exists(second)
+    with pytest.raises(KeyError):
+        FileSystem(spark, str(tmp_path)).remove_own_folder(str(tmp_path))
+
+
 def test_working_space_lies_in_the_shared_folder_and_is_cleared(spark):
     with temporary_folder(spark) as folder:
         assert folder.startswith(spark.conf.get("spark.checkpoint.dir"))

@@ -10,10 +10,11 @@ import pytest
 
 from gaugeline.functions.text import BLANKS, BYTE_ORDER_MARK
 from gaugeline.operators.parsing import rejected_messages
-from gaugeline.schemas import MESSAGE, MESSAGE_ID, READING, RECORD_FIELDS
+from gaugeline.schemas import MESSAGE, MESSAGE_ID, READING, RECORD_COLUMNS, RECORD_FIELDS
 from gaugeline.sources.datasets import read_archive, read_dataset, stream_parquet
 from gaugeline.sources.topics import RAW_FEED, FolderTopic, logged_topic
-from gaugeline.stores.connector import Connector
+from gaugeline.stores.connector import CannotReset, Connector, OutsideTable
+from gaugeline.stores.table import Layout, Table
 from gaugeline.streaming.archive import TextArchive, stream_archive_to_folder
 from gaugeline.streaming.conditions import (
     CurrentConditions,
@@ -21,7 +22,13 @@ from gaugeline.streaming.conditions import (
     stream_current_conditions,
     stream_record_alerts,
 )
-from gaugeline.streaming.ingest import BY_DATE_AND_LOCATION, Ingest, stream_ingest_by_date, stream_ingest_resumable
+from gaugeline.streaming.ingest import (
+    BY_DATE_AND_LOCATION,
+    Ingest,
+    stream_ingest_by_date,
+    stream_ingest_progress,
+    stream_ingest_resumable,
+)
 from gaugeline.streaming.means import (
     CorrectedMonthlyMeans,
     YearlyMeans,
@@ -34,7 +41,7 @@ from gaugeline.streaming.monitoring import (
     stream_daily_health,
     stream_reporting_sessions,
 )
-from gaugeline.streaming.progress import MonitoredIngest, stream_ingest_progress
+from gaugeline.streaming.progress import describe_report
 from gaugeline.streaming.rain_windows import DistrictRain, stream_district_rain_windows
 from gaugeline.streaming.repeats import RepeatFilter
 from gaugeline.streaming.runner import UNTIL_CAUGHT_UP
@@ -224,7 +231,8 @@ def test_a_batch_that_the_mirror_refused_is_sent_again(spark, folder, messages):
         ingest = Ingest(spark, folder, BY_DATE_AND_LOCATION, unreachable)
         ingest.resume(messages.stream(), UNTIL_CAUGHT_UP).awaitTermination()
 
-    ingest = Ingest(spark, folder, BY_DATE_AND_LOCATION, Connector("parquet", {"path": f"{folder}/mirror"}))
+    mirror = OutsideTable(Connector("parquet", {"path": f"{folder}/mirror"}))
+    ingest = Ingest(spark, folder, BY_DATE_AND_LOCATION, mirror)
     ingest.resume(messages.stream(), UNTIL_CAUGHT_UP).awaitTermination()
     expected = [("d,Dock", "d", "Dock", 4.0, 5.0, 6.0), ("d,Mill", "d", "Mill", 1.0, 2.0, 3.0)]
     assert_same_rows(spark.read.parquet(f"{folder}/mirror"), expected)
@@ -232,6 +240,48 @@ def test_a_batch_that_the_mirror_refused_is_sent_again(spark, folder, messages):
     assert ingest.quarantine.read().count() == 1
 
 
+def test_the_mirror_equals_the_table_however_batches_are_cut_and_after_a_replay(spark, folder, messages):
+    copy = Table(spark, f"{folder}/copy", Layout(f"row_key string, {RECORD_COLUMNS}", keys=["row_key"]))
+    copy.append(spark.sql("SELECT 'stale' AS row_key"))
+    messages.deliver([("feed", 0, 9, None, "d,Dock,1,2,3", instant(2024))])
+    messages.deliver([("feed", 1, 2, None, "d,Mill,4,5,6", instant(2024))])
+
+    with pytest.raises(CannotReset):
+        Ingest(spark, folder, mirror=OutsideTable(copy)).replay(messages.stream(), UNTIL_CAUGHT_UP)
+    ingest = Ingest(spark, folder, mirror=OutsideTable(copy, truncate=copy.reset))
+    ingest.replay(messages.stream(), UNTIL_CAUGHT_UP).awaitTermination()
+    assert_same_rows(copy.read(), [("d", "d", "Dock", 1.0, 2.0, 3.0)])
+
+
+def test_an_ingest_stops_between_batches_and_commits_no_empty_quarantine(spark, folder, messages, monkeypatch):
+    monkeypatch.setattr("gaugeline.streaming.ingest.COMPACT_ABOVE_PARTS", 2)
+    for offset in range(3):
+        messages.deliver(numbered_messages(["d,Dock,1,2,3"], offset))
+    ingest = Ingest(spark, folder)
+    for batches, writes in [(1, 1), (5, 3)]:
+        ingest.advance(messages.stream(), batches)
+        assert_same_rows(ingest.table.read().select("writes"), [(writes,)])
+    assert len(ingest.table.read().inputFiles()) == 1
+    assert not Path(ingest.quarantine.path).exists()
+
+
+def test_a_forwarded_message_keeps_its_key(spark, folder, messages):
+    messages.deliver([("feed", 0, offset, "Dock", " line ", instant(2024)) for offset in range(3)])
+    job = RepeatFilter(spark, folder)
+    job.catch_up(messages.stream())
+    assert_same_rows(job.topic.read().select("msg_key", "msg_value"), [("Dock", "line")])
+
+
+def test_strict_ingest_commits_batch_by_batch_and_stops_at_a_message_that_comes_later(spark, folder, messages):
+    for offset, values in [(0, ["a,Dock,1,2,3"]), (1, ["b,Dock,1,2,3"]), (2, ["c,Dock,1,2,3", None, "d,Dock,1,2,3"])]:
+        os.utime(messages.deliver(numbered_messages(values, offset)), (0, offset))
+    ingest, topic = StrictIngest(spark, folder), FolderTopic(spark, str(messages.folder), "feed", batch_bytes=1)
+    with pytest.raises(MalformedMessage, match="offset 3: null_value"):
+        ingest.run_up_to(None, topic, UNTIL_CAUGHT_UP)
+    assert_same_rows(ingest.table.read().select("row_key"), [("a",), ("b",), ("c",)])
+    assert len(ingest.table.read().inputFiles()) == 3
+
+
 def test_ingest_runs_until_it_is_stopped(spark, folder, messages):
     ingest = Ingest(spark, folder)
     query = ingest.replay(messages.stream())
@@ -258,12 +308,19 @@ def test_strict_ingest_names_the_bad_message_and_stores_only_what_came_before(sp
 def test_progress_follows_a_growing_topic_in_a_folder_with_a_space(spark, folder, tmp_path):
     feed = Feed(spark, tmp_path / "raw feed", MESSAGE)
     topic = FolderTopic(spark, str(feed.folder), "feed")
-    ingest = MonitoredIngest(topic, folder)
+    ingest = Ingest(spark, folder, monitored=True)
     for first_offset in (0, 10):
-        feed.deliver(numbered_messages(["d,Dock,1,2,3", "d,Dock,NA", "malformed"], first_offset))
-        ingest.resume(topic.stream(), UNTIL_CAUGHT_UP).awaitTermination()
-    report = ingest.report().select("batch_id", "messages", "rows_written", "quarantined", "end_offset", "lag_messages")
-    assert_same_rows(report, [(0, 3, 1, 1, 3, 0), (1, 3, 1, 1, 13, 0)])
+        feed.deliver(numbered_messages(["d,Dock,1,2,3", "d,Mill,1,2,3", "d,Dock,NA", "malformed"], first_offset))
+        ingest.wait(ingest.resume(topic.stream(), UNTIL_CAUGHT_UP))
+    columns = ["batch_id", "messages", "records", "rows_written", "quarantined", "end_offset", "lag_messages"]
+    assert_same_rows(ingest.progress.report(topic).select(columns), [(0, 4, 2, 1, 1, 4, 0), (1, 4, 2, 1, 1, 14, 0)])
+
+
+def test_a_brokers_lag_comes_from_sparks_report():
+    source = {"endOffset": {"feed": {"0": 70}}, "latestOffset": {"feed": {"0": 100, "1": 5}}}
+    report = {"batchId": 4, "timestamp": "2024-01-01T00:00:00.000Z", "durationMs": {"triggerExecution": 2000}}
+    ends = [(0, 100, 30), (1, 5, 5)]
+    assert describe_report({**report, "sources": [source]}) == (4, instant(2024, seconds=2), 2000, ends)
 
 
 def test_progress_accounts_for_every_message(spark, sample_data):
@@ -278,7 +335,7 @@ def test_progress_accounts_for_every_message(spark, sample_data):
         batches = [row for row in report if row.msg_partition == partition]
         read = Counter()
         for row in batches:
-            read.update(messages=row.messages, rows_written=row.rows_written)
+            read.update(messages=row.messages, records=row.records)
             assert (row.end_offset, row.lag_messages) == (end_offset, held - read["messages"])
-            assert row.duration_ms > 0
-        assert read == {"messages": held, "rows_written": records}
+            assert row.duration_ms > 0 and row.rows_written <= row.records
+        assert read == {"messages": held, "records": records}

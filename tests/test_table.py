@@ -6,8 +6,9 @@ from pathlib import Path
 import pytest
 
 from gaugeline.files import FileSystem
+from gaugeline.plans.upkeep.documents import copy_to_index
 from gaugeline.stores.commit_log import Commit, CommitLog
-from gaugeline.stores.table import Batch, Layout, Table
+from gaugeline.stores.table import PART, Batch, Layout, Table
 from gaugeline.workspace import small_table
 from tests.support.compare import assert_same_rows
 from tests.support.faults import dying_at_commit, failing_once
@@ -99,18 +100,36 @@ def test_a_deleted_key_stays_deleted_through_compaction_and_can_return(table_of,
     assert_same_rows(table.read(), [("a", 2, 1), ("b", 1, 1)])
 
 
-def test_many_small_writes_are_folded_and_spare_a_large_old_part(spark, table_of, rows, monkeypatch):
-    monkeypatch.setattr("gaugeline.stores.table.MAX_PARTS", 4)
+def test_a_table_is_compacted_only_on_request_and_above_the_given_number_of_parts(table_of, rows):
     table = table_of(LAST_WRITTEN)
-    table.append(spark.range(5000).selectExpr("sha1(string(id)) AS key", "0 AS version", "1L AS writes"))
-    large_part = set(table.read().inputFiles())
-    for version in range(9):
+    parts = []
+    for version in range(5):
         table.append(rows(("a", version)))
+        table.compact(above_parts=3)
+        parts.append(len({Path(file).parent for file in table.read().inputFiles()}))
+    assert parts == [1, 2, 3, 1, 2]
+    assert_same_rows(table.read(), [("a", 4, 5)])
 
-    files = table.read().inputFiles()
-    assert len({Path(file).parent for file in files}) <= 4
-    assert large_part <= set(files)
-    assert_same_rows(table.read().where("key = 'a'"), [("a", 8, 9)])
+
+@pytest.mark.parametrize("column", ["part", "PART"])
+def test_a_copied_table_keeps_a_column_named_part(spark, tmp_path, column):
+    source = small_table(spark, [(1, "bolt")], f"id int, {column} string")
+    copied = copy_to_index(source, str(tmp_path)).read()
+    assert (copied.columns, copied.collect()) == (["id", column], [(1, "bolt")])
+
+
+def test_the_name_of_the_part_folders_is_reserved(table_of):
+    with pytest.raises(ValueError, match="reserved"):
+        table_of(Layout(f"{PART.upper()} string"))
+
+
+@pytest.mark.parametrize("wanted", [[], ["it's \\ ${x}", "😀"], ["😀", "long" * 50]])
+def test_reading_among_some_keys(spark, table_of, rows, wanted):
+    table = table_of(BY_VERSION)
+    for version in (1, 2):
+        table.append(rows(*((key, version) for key in ["other", None, *wanted])))
+    among = small_table(spark, list(zip(wanted * 2)), "key string")
+    assert_same_rows(table.read(among), [(key, 2, 2) for key in wanted])
 
 
 def test_superseded_paths_can_be_removed(spark, table_of, rows):

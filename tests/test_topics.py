@@ -5,17 +5,19 @@ from pathlib import Path
 
 import pytest
 
+from gaugeline.catalogue import QUERIES
 from gaugeline.functions.text import BLANKS
 from gaugeline.operators.parsing import rejected_messages
 from gaugeline.plans.topics.contents import export_topic
 from gaugeline.plans.topics.publish import MessagesLost, publish_and_ingest, publish_keyed_by_location, publish_lines
 from gaugeline.plans.topics.repair import repair_quarantine
-from gaugeline.schemas import LINE, MESSAGE, RECORD_FIELDS
-from gaugeline.sources.topics import FolderTopic, backfill, logged_topic
+from gaugeline.schemas import LINE, MESSAGE, READING, RECORD_FIELDS
+from gaugeline.sources.datasets import dataset_path, read_dataset
+from gaugeline.sources.topics import FolderTopic, logged_topic
 from gaugeline.workspace import small_table
-from tests.support.compare import assert_same_rows, rows_of
+from tests.support.compare import assert_matches_sql, assert_same_rows, rows_of
 from tests.support.faults import failing_once
-from tests.support.made_up import numbered_messages, write_data_folder
+from tests.support.made_up import numbered_messages, numbered_readings, write_data_folder
 
 
 @pytest.fixture
@@ -79,14 +81,35 @@ def test_export_writes_each_partition_in_offset_order_every_time(spark, settings
             assert b"".join(file.read_bytes() for file in files).decode() == text
 
 
-def test_backfill_copies_every_message_once_and_low_offsets_first(spark, awkward_data, topic):
+def test_a_single_file_is_cut_into_batches_and_a_folder_is_read_in_place(spark, awkward_data):
     source = logged_topic(spark, awkward_data)
-    steps = backfill(source, topic, 3)
-    next(steps)
-    first_range = sorted(rows_of(topic.read().select("msg_offset")))
-    assert first_range == sorted(rows_of(source.read().select("msg_offset")))[: len(first_range)]
-    assert len(list(steps)) == 2
-    assert_same_rows(topic.read().drop("topic"), source.read().drop("topic"))
+    with source.in_batches(3) as cut_up, cut_up.in_batches(6) as paced:
+        assert len(cut_up.read().inputFiles()) == 3
+        assert_same_rows(cut_up.read(), source.read())
+        assert paced.path == cut_up.path and paced.batch_bytes < cut_up.batch_bytes
+
+
+@pytest.mark.parametrize("partition_by", [[], ["topic"], ["hour", "topic", "msg_partition"]])
+def test_a_log_gives_the_same_results_however_it_is_partitioned(spark, settings, sample_data, tmp_path, partition_by):
+    settings({"spark.sql.shuffle.partitions": "2"})
+    log = read_dataset(spark, sample_data, "weather_messages").selectExpr("*", "hour(msg_time) % 2 AS hour")
+    log.repartition(2).write.parquet(dataset_path(str(tmp_path), "weather_messages"), partitionBy=partition_by)
+    for name in ("stream_ingest_resumable", "stream_ingest_strict", "date_key_overwrite_loss", "topic_message_counts"):
+        assert_matches_sql(QUERIES[name](spark, str(tmp_path)), QUERIES[name], sample_data)
+
+
+def test_a_streamed_dataset_keeps_its_partition_column(spark, settings, tmp_path):
+    settings({"spark.sql.shuffle.partitions": "2"})
+    readings = small_table(spark, numbered_readings([("2020-01-05", "Dock", 1.0, 2.0, 3.0)]), READING)
+    readings.write.parquet(dataset_path(str(tmp_path), "weather_readings"), partitionBy="location")
+    means = QUERIES["stream_corrected_monthly_means"](spark, str(tmp_path))
+    assert_same_rows(means.select("location", "days"), [("Dock", 1)])
+
+
+def test_no_segment_is_added_to_a_log_whose_files_it_would_hide(spark, topic):
+    small_table(spark, numbered_messages(["a"]), MESSAGE).write.parquet(topic.path)
+    with pytest.raises(ValueError, match="another writer"):
+        publish_lines(one_file(spark, "header", "b"), topic)
 
 
 def test_repaired_records_and_hopeless_messages_are_stored_apart(spark, tmp_path):
