@@ -18,7 +18,7 @@ def connected_components(links: DataFrame) -> DataFrame:
 
     Links may repeat and point either way. Those with a null end are ignored.
     """
-    with Scratch(links.sparkSession) as scratch:
+    with Scratch() as scratch:
         edges = scratch.materialize(links.select("a", "b").where("a != b"))
         turns: list[tuple[DataFrame, HeavyKeys]] = []
         while size := edges.count():

@@ -28,7 +28,7 @@ def clip_and_average(readings: DataFrame, deviations: float = DEVIATIONS, max_cl
     """
     values = _finite_temperatures(readings)
     passes = [_measure(values, deviations)]
-    with Scratch(readings.sparkSession) as scratch:
+    with Scratch() as scratch:
         for _ in range(max_clips):
             unsettled = Lookup(passes[-1].where("farthest > reach").select(*_GROUP, "mean", "reach"), _GROUP)
             if unsettled.is_empty:

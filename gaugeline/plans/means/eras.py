@@ -28,7 +28,7 @@ def join_eras(documents: DataFrame, cells: DataFrame, readings: DataFrame) -> Da
 
     A published mean counts as a full year. The sources are stacked, not joined.
     """
-    with Scratch(readings.sparkSession) as scratch:
+    with Scratch() as scratch:
         indexed, stored = map(scratch.materialize, (_usable_documents(documents), _past_writes(cells)))
         archived = past_readings(readings)
         names = indexed.select("location").union(stored.select("location")).union(archived.select("location"))

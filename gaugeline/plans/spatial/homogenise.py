@@ -32,7 +32,7 @@ from gaugeline.plans.spatial.steps import Months, StepSearch
 from gaugeline.schemas import TEMPERATURES
 from gaugeline.shipping import ship_library
 from gaugeline.sources.datasets import read_archive, read_dataset
-from gaugeline.workspace import Scratch, materialize
+from gaugeline.workspace import Scratch, materialize, release
 
 DEFAULT_SEARCH = StepSearch()
 
@@ -54,7 +54,7 @@ def daily_temperatures(readings: DataFrame) -> DataFrame:
 
 def review_stations(days: DataFrame, stations: DataFrame, search: StepSearch = DEFAULT_SEARCH) -> DataFrame:
     """Each placed `location`'s `moves`, and whether its adjusted series was `tested` and passed."""
-    with Scratch(days.sparkSession) as scratch:
+    with Scratch() as scratch:
         regions = _Regions(stations, search, scratch)
         placed = regions.cubes.join(days).withColumn("month", F.unix_date(F.trunc("day", "month")))
         series = scratch.materialize(_monthly_series(placed, search))
@@ -75,7 +75,7 @@ def review_stations(days: DataFrame, stations: DataFrame, search: StepSearch = D
             )
             kept = revised.selectExpr("location", "cube", "months", "revised AS moves", "now_tried AS tried")
             series = scratch.materialize(kept)
-            scratch.release(tested, believed.table)
+            release(tested, believed.table)
 
 
 def find_steps(days: DataFrame, stations: DataFrame, search: StepSearch = DEFAULT_SEARCH) -> DataFrame:
@@ -237,6 +237,6 @@ def instrument_moves(spark: SparkSession, data_dir: str) -> DataFrame:
 
     `day` is the first at the new level. A shift is by how many degrees a metric rose, and 0 if it took no part.
     """
-    with Scratch(spark) as scratch:
+    with Scratch() as scratch:
         days = scratch.materialize(daily_temperatures(read_archive(spark, data_dir)))
         return find_steps(days, read_dataset(spark, data_dir, "stations"))

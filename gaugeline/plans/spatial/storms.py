@@ -24,11 +24,11 @@ def find_rain_events(
     """
     around = Neighbourhoods(stations, radius_km)
     days = daily_series(readings, ["rainfall", "reading_id"]).where(is_plausible("rainfall"))
-    with Scratch(readings.sparkSession) as scratch:
+    with Scratch() as scratch:
         heavy = scratch.materialize(around.place(days.where(F.col("rainfall") >= heavy_mm)))
         nodes = heavy.withColumn("node", _node("cell", "day"))
         events = (
-            nodes.join(connected_components(_links(heavy, around)), "node", "left")
+            nodes.join(scratch.hold(connected_components(_links(heavy, around))), "node", "left")
             .groupBy(F.coalesce("component", "node").alias("event"))
             .agg(
                 F.min("reading_id").alias("event_id"),

@@ -29,7 +29,7 @@ def find_suspect_changes(
     """Days on which a location's change of maximum is far from the lower median of its neighbours' changes."""
     around = Neighbourhoods(stations, radius_km)
     days = plausible_days(readings, ["max_temp"]).withColumn("change", F.col("max_temp") - days_later("max_temp", -1))
-    with Scratch(readings.sparkSession) as scratch:
+    with Scratch() as scratch:
         changes = scratch.materialize(around.place(days.where("change IS NOT NULL").drop("max_temp")))
         bounds = _median_bounds(changes.withColumn("block", cube_of("point", _RADII_PER_BLOCK * radius_km)), around)
         widest = F.expr("greatest(change - lowest, highest - change)")

@@ -19,7 +19,7 @@ def split_points(rows: DataFrame, regions: int = REGIONS) -> DataFrame:
     A region runs from `start_key` up to but not including `end_key`. The first starts at the empty key and the
     last has no end, so that every key to come has its region. No task ranks more than a slice of the keys.
     """
-    with Scratch(rows.sparkSession) as scratch:
+    with Scratch() as scratch:
         keys = scratch.materialize(rows.selectExpr("0 AS table", "row_key").where("row_key IS NOT NULL").distinct())
         total = max(keys.count(), 1)
         ranked = _IN_KEY_ORDER.row_number(_IN_KEY_ORDER.slice(keys), "place")

@@ -64,7 +64,7 @@ class RecordAlerts(TableJob):
             self.table.append(_alerts(changes, self.extremes), batch)
             return
         keys = self.extremes.keys
-        with Scratch(changes.sparkSession) as scratch:
+        with Scratch() as scratch:
             parsed = scratch.materialize(changes)
             wanted = Lookup(parsed.select(*keys).distinct(), keys).join(self.extremes.table, "semi")
             self.table.append(_alerts(parsed, Lookup(scratch.materialize(wanted), keys)), batch)

@@ -102,7 +102,7 @@ class Ingest:
 
     def store_records(self, messages: DataFrame, batch: Batch) -> None:
         """Upsert the records among some messages, which are read once. Each counts as one of its key's `writes`."""
-        with Scratch(messages.sparkSession) as scratch:
+        with Scratch() as scratch:
             if self.progress:
                 summary = scratch.materialize(summarise_batch(messages, self.table.layout.keys))
                 rows = self.table.merge(summary.where("writes > 0").select("latest.*", "writes"))

@@ -6,6 +6,7 @@ from collections.abc import Iterator, Sequence
 from contextlib import contextmanager
 from functools import cache
 from typing import Self
+from weakref import WeakKeyDictionary
 
 import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
@@ -18,6 +19,9 @@ CHECKPOINT_SETTING = "spark.checkpoint.dir"
 
 _NARROW_ROWS_PER_FILE = 250_000
 
+# For each copy that is still in use, what made its folder and may therefore remove it.
+_owners: WeakKeyDictionary[DataFrame, FileSystem] = WeakKeyDictionary()
+
 
 def shared_folder(spark: SparkSession) -> str:
     """The session's checkpoint folder. Only a single-machine session may leave it unset."""
@@ -66,7 +70,20 @@ def materialize(rows: DataFrame, label: str) -> DataFrame:
     Loops need this form. A checkpoint keeps Spark's estimate of its size, which every turn's joins multiply
     until the number is too long to plan with.
     """
-    return _write_and_read(rows, new_folder(rows.sparkSession, label))
+    parent = f"{shared_folder(rows.sparkSession)}/gaugeline"
+    files = FileSystem(rows.sparkSession, parent)
+    folder = f"{files.make_own_folder(parent)}/{label}"
+    rows.write.parquet(folder)
+    copy = rows.sparkSession.read.schema(rows.schema).parquet(folder)
+    _owners[copy] = files
+    return copy
+
+
+def release(*copies: DataFrame) -> None:
+    """Remove copies that `materialize` returned. Any other DataFrame has nothing to release."""
+    for copy in copies:
+        if copy in _owners:
+            _owners.pop(copy).remove_own_folders()
 
 
 def in_few_files(rows: DataFrame, about: int) -> DataFrame:
@@ -84,35 +101,25 @@ class Scratch:
     Whatever is read after the block must not depend on them, so the block ends by materialising its result.
     """
 
-    def __init__(self, spark: SparkSession):
-        self._parent = f"{shared_folder(spark)}/gaugeline"
-        self._files = FileSystem(spark, self._parent)
-        self._folders: dict[DataFrame, str] = {}
+    def __init__(self) -> None:
+        self._copies: list[DataFrame] = []
 
     def __enter__(self) -> Self:
         return self
 
     def __exit__(self, *error: object) -> None:
-        self._files.remove_own_folders()
+        release(*self._copies)
 
-    def materialize(self, rows: DataFrame, replacing: DataFrame | None = None) -> DataFrame:
-        """Write `rows` and read them back. The copy that they are `replacing` is then released."""
-        folder = self._files.make_own_folder(self._parent)
-        copy = _write_and_read(rows, f"{folder}/rows")
-        self._folders[copy] = folder
-        self.release(replacing)
+    def hold(self, copy: DataFrame) -> DataFrame:
+        """Take over the result that another step has materialised."""
+        self._copies.append(copy)
         return copy
 
-    def release(self, *copies: DataFrame | None) -> None:
-        """Remove copies that `materialize` returned. Any other DataFrame has nothing to release."""
-        for copy in copies:
-            if copy in self._folders:
-                self._files.remove_own_folder(self._folders.pop(copy))
-
-
-def _write_and_read(rows: DataFrame, folder: str) -> DataFrame:
-    rows.write.parquet(folder)
-    return rows.sparkSession.read.schema(rows.schema).parquet(folder)
+    def materialize(self, rows: DataFrame, replacing: DataFrame | None = None) -> DataFrame:
+        """Write `rows` and read them back. The copy that they are `replacing` is then released, if it is held here."""
+        copy = self.hold(materialize(rows, "scratch"))
+        release(*(held for held in self._copies if held is replacing))
+        return copy
 
 
 def small_table(spark: SparkSession, rows: Sequence[tuple], columns: str) -> DataFrame:

@@ -8,14 +8,13 @@ import pytest
 from pyspark.sql import DataFrameWriter
 
 from gaugeline.catalogue import QUERIES
-from gaugeline.files import FileSystem
 from gaugeline.operators.parsing import records
 from gaugeline.operators.series import daily_series
 from gaugeline.sources.datasets import read_archive
 from gaugeline.sources.topics import logged_topic
 from gaugeline.stores.table import Batch, Layout, Table
 from gaugeline.streaming.conditions import RecordAlerts
-from gaugeline.workspace import Scratch, shared_folder, temporary_folder
+from gaugeline.workspace import Scratch, release, shared_folder, temporary_folder
 from tests.support.compare import assert_matches_sql
 from tests.support.faults import counting_rows
 
@@ -140,13 +139,15 @@ def test_scratch_copies_go_when_they_are_replaced_and_no_other_folder_can(spark,
     def exists(copy) -> bool:
         return Path(copy.inputFiles()[0].removeprefix("file://")).exists()
 
-    with Scratch(spark) as scratch:
-        first = scratch.materialize(spark.range(3), replacing=spark.range(1))
+    spark.range(3).write.parquet(str(tmp_path / "input"))
+    callers = spark.read.parquet(str(tmp_path / "input"))
+    with Scratch() as scratch:
+        first = scratch.materialize(callers, replacing=callers)
         second = scratch.materialize(first.where("id > 0"), replacing=first)
         assert (exists(first), exists(second), second.count()) == (False, True, 2)
     assert not exists(second)
-    with pytest.raises(KeyError):
-        FileSystem(spark, str(tmp_path)).remove_own_folder(str(tmp_path))
+    release(callers)
+    assert exists(callers)
 
 
 def test_working_space_lies_in_the_shared_folder_and_is_cleared(spark):
