@@ -6,6 +6,8 @@ the second view it learns to find an article by its blocks and their neighbours
 Anand and Khosla, 2020).
 """
 
+import math
+import zlib
 from collections.abc import Iterator, Sequence
 from dataclasses import dataclass
 from itertools import compress
@@ -22,9 +24,11 @@ from gaugeline.llm.html.lstm import Batch, BiLstm, train
 from gaugeline.llm.html.markup import weak_labels, zones_of
 from gaugeline.llm.tasks import map_texts
 
-# Gradients flow through this many blocks at most. A longer page is trained on as several such windows.
+# Gradients flow through this many blocks at most. A longer page gives windows at its start, middle and end.
 _WINDOW_BLOCKS = 64
+_WINDOWS_PER_VIEW = 3
 _WINDOWS_PER_BATCH = 16
+_SAMPLE_TASKS = 4
 
 
 @dataclass(frozen=True)
@@ -51,12 +55,11 @@ class BlockLabeller:
 class LabellerTrainer:
     """How the network is fitted.
 
-    It learns from at most `max_pages` pages, drawn by hash, and of those from at most `max_windows` windows of
-    64 blocks. That bounds what is collected for training at about 32 kB a window.
+    It learns from at most `max_pages` pages, drawn by hash. A page gives at most six windows of 64 blocks, which
+    bounds what is collected for training at 200 kB a page.
     """
 
-    max_pages: int = 600
-    max_windows: int = 1500
+    max_pages: int = 500
     hidden: int = 16
     updates: int = 400
     learning_rate: float = 0.02
@@ -70,9 +73,8 @@ class LabellerTrainer:
             lambda htmls: [list(_training_windows(html)) for html in htmls],
             "array<struct<vectors: binary, labels: binary>>",
         )
-        windows = sample.repartition("page_id").select(F.inline(described))
-        drawn = windows.orderBy(F.xxhash64("vectors", "labels")).limit(self.max_windows).toArrow()
-        network = train(list(_batches(drawn)), WIDTH, self.hidden, self.updates, self.learning_rate, self.seed)
+        windows = sample.repartition(_SAMPLE_TASKS).select(F.inline(described)).toArrow()
+        network = train(list(_batches(windows)), WIDTH, self.hidden, self.updates, self.learning_rate, self.seed)
         return BlockLabeller(network)
 
 
@@ -82,14 +84,15 @@ def _training_windows(html: str) -> Iterator[tuple[bytes, bytes]]:
     zones = zones_of(page)
     labels = bytes(weak_labels(page, zones))
     both_views = block_vectors([outline(page, zones), outline(page, None)]).astype("<f2")
+    count = min(math.ceil(len(labels) / _WINDOW_BLOCKS), _WINDOWS_PER_VIEW)
     for vectors in np.split(both_views, 2):
-        for first in range(0, len(labels), _WINDOW_BLOCKS):
+        for first in np.linspace(0, len(labels) - _WINDOW_BLOCKS, count, dtype=int):
             yield vectors[first : first + _WINDOW_BLOCKS].tobytes(), labels[first : first + _WINDOW_BLOCKS]
 
 
 def _batches(windows: pa.Table) -> Iterator[Batch]:
     """Batches of windows of similar length, which take the fewest time steps."""
-    rows = sorted(windows.to_pylist(), key=lambda row: len(row["labels"]))
+    rows = sorted(windows.to_pylist(), key=lambda row: (len(row["labels"]), zlib.crc32(row["vectors"])))
     for first in range(0, len(rows), _WINDOWS_PER_BATCH):
         own = rows[first : first + _WINDOWS_PER_BATCH]
         inputs = np.frombuffer(b"".join(row["vectors"] for row in own), "<f2").reshape(-1, WIDTH)

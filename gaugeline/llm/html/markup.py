@@ -39,14 +39,10 @@ def zones_of(page: Page) -> dict[Element, Zone]:
     for element in page.elements[1:]:
         zone = zones[element.parent]
         if zone is not Zone.FURNITURE:
-            if element.tag in FURNITURE_TAGS or not FURNITURE_NAMES.isdisjoint(element.names):
-                share = _WRAPPER_SHARE_WITH_HEADLINE if element.has_headline else _WRAPPER_SHARE
-                wraps_page = element.tag in ("html", "body") or (
-                    element.tag not in FURNITURE_TAGS - {"form"} and element.prose_chars > share * root.prose_chars
-                )
-                if not wraps_page and not (zone is Zone.ARTICLE and element.has_headline):
-                    zone = Zone.FURNITURE
-            if zone is Zone.UNMARKED and _marks_article(element):
+            heads_article = element.has_headline and (zone is Zone.ARTICLE or element.tag in ARTICLE_TAGS)
+            if _marks_furniture(element) and not heads_article and not _wraps_page(element, root):
+                zone = Zone.FURNITURE
+            elif _marks_article(element):
                 zone = Zone.ARTICLE
         zones[element] = zone
     return zones
@@ -81,6 +77,16 @@ def _article_of(page: Page, zones: dict[Element, Zone]) -> Element | None:
     return next((element for element in marked if element.tag == "article"), marked[0] if marked else core)
 
 
+def _wraps_page(element: Element, root: Element) -> bool:
+    share = _WRAPPER_SHARE_WITH_HEADLINE if element.has_headline else _WRAPPER_SHARE
+    could_wrap = element.tag == "form" or element.tag not in FURNITURE_TAGS
+    return element.tag in ("html", "body") or (could_wrap and element.prose_chars > share * root.prose_chars)
+
+
+def _marks_furniture(element: Element) -> bool:
+    return element.tag in FURNITURE_TAGS or not FURNITURE_NAMES.isdisjoint(element.names)
+
+
 def _marks_article(element: Element) -> bool:
     named = element.tag not in ("html", "body") and not ARTICLE_NAMES.isdisjoint(element.names)
     return named or element.tag in ARTICLE_TAGS
