@@ -5,6 +5,8 @@ return the columns that they were given. Null and empty texts go at the first st
 second; given to a later stage on its own, they pass through it. An empty table stays empty.
 """
 
+from argparse import ArgumentParser
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -15,6 +17,7 @@ from gaugeline.llm.mixing import fit_mixture
 from gaugeline.llm.pii.extraction import redact_personal_data
 from gaugeline.llm.quality import drop_low_quality
 from gaugeline.llm.simhash import drop_near_duplicates
+from gaugeline.session import job_session
 from gaugeline.workspace import Scratch, materialize
 
 
@@ -58,7 +61,20 @@ def run(spark: SparkSession, data_dir: str) -> DataFrame:
     """Apply the stages to the folder's documents. Each is written as Parquet, and removed once the next one is."""
     docs = read_table(spark, data_dir, "documents")
     *earlier, (_, last) = STAGES
-    with Scratch(spark) as scratch:
+    with Scratch() as scratch:
         for _, stage in earlier:
             docs = scratch.materialize(stage(spark, docs, data_dir), replacing=docs)
         return materialize(last(spark, docs, data_dir), "training-mixture")
+
+
+def main() -> None:
+    parser = ArgumentParser(description=__doc__.splitlines()[0])
+    parser.add_argument("data_dir", help="folder with documents.parquet and benchmark.parquet")
+    parser.add_argument("output", help="new folder for the mixture")
+    args = parser.parse_args()
+    with job_session("corpus pipeline") as spark:
+        run(spark, args.data_dir).write.parquet(args.output)
+
+
+if __name__ == "__main__":
+    main()

@@ -21,8 +21,10 @@ from gaugeline.workspace import Scratch
 
 MAX_RATE = 4.0
 
-# The descent has settled when a step moves no domain by more than this share of the budget.
+# The descent ends when every domain is within the first share of the budget from its target, or when the bounds
+# hold it so fast that a step closes less than the second share of the gap.
 _TOLERANCE = 1e-5
+_MIN_PROGRESS = 0.005
 
 # The share of each domain's tokens that is added to the Gram matrix's diagonal, for domains that look alike.
 _RIDGE = 1e-3
@@ -72,14 +74,14 @@ def fit_mixture(
 
     `weights` are the domains' relative targets; a domain that is not named gets none. By default they are the
     square roots of the domains' sizes, which lifts the small ones. `budget` is the number of tokens wanted,
-    by default as many as there are. Targets that no rates can reach are approached as closely as possible, and
+    by default as many as there are. Targets that no rates can reach are approached while that pays, and
     `expected` tells how closely. Every row counts, repeated ones too, and null counts as no tokens. Without
     domains or tokens, all rates are 1.
     """
     if max_rate <= 0 or (budget is not None and budget <= 0):
         raise ValueError("max_rate and budget must be positive")
     nothing = (0.0,) * len(domains)
-    with Scratch(members.sparkSession) as scratch:
+    with Scratch() as scratch:
         rows = scratch.materialize(members.select(F.col(tokens).alias("tokens"), "posterior").where("tokens > 0"))
         gram = _domain_sums(rows, [F.col("posterior")[at] for at in range(len(domains))], len(domains))
         available = gram.sum(axis=1)
@@ -92,7 +94,7 @@ def fit_mixture(
         metric = np.linalg.pinv(gram + _RIDGE * np.diag(available), hermitian=True)
         mixture = Mixture(tuple(domains), tuple(targets.tolist()), nothing, first_rate, float(max_rate))
         expected, movement = first_rate * available, np.inf
-        while min(movement, np.abs(targets - expected).max()) > _TOLERANCE * budget:
+        while _TOLERANCE * budget < np.abs(targets - expected).max() < movement / _MIN_PROGRESS:
             # Rounding keeps the order of Spark's sums out of the rates.
             direction = (metric @ (targets - expected)).round(9)
             mixture = replace(mixture, directions=(*mixture.directions, tuple(direction.tolist())))

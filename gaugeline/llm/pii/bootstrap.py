@@ -21,13 +21,15 @@ class Bootstrap:
     """How much evidence is enough.
 
     A pattern's precision for a kind is the mean confidence of its instances in that kind, unknown ones counting
-    as 0. It is trusted if that is at least `min_precision` with `margin` standard errors to spare. An instance
-    is accepted if at least `min_trusted_share` of its patterns are trusted, which keeps out the dates and
-    version numbers that turn up everywhere. It takes its kind and its confidence from the best of them.
+    as 0. It is trusted if that is at least `min_precision`, and `margin` standard errors above the
+    `chance_precision` of words that say nothing. An instance is accepted if at least `min_trusted_share` of its
+    patterns are trusted, which keeps out the dates and version numbers that turn up everywhere. It takes its
+    kind and its confidence from the best of them.
     """
 
     min_precision: float = 0.5
-    margin: float = 2.0
+    chance_precision: float = 0.25
+    margin: float = 3.0
     min_trusted_share: float = 0.1
 
     def run(self, mentions: DataFrame, seeds: DataFrame) -> DataFrame:
@@ -38,7 +40,7 @@ class Bootstrap:
         """
         filled = mentions.select("instance", F.explode("patterns").alias("pattern"))
         size = mentions.selectExpr("zeroifnull(sum(1 + size(patterns)))").first()[0]
-        with Scratch(mentions.sparkSession) as scratch:
+        with Scratch() as scratch:
             edges = scratch.materialize(in_few_files(filled.distinct(), size))
             patterns = scratch.materialize(in_few_files(self._patterns(edges), size))
             instances = scratch.materialize(in_few_files(_instances(mentions, edges, seeds), size))
@@ -73,9 +75,8 @@ class Bootstrap:
         return convincing.groupBy("pattern").agg(F.max(F.struct("precision", "kind")).alias("best"))
 
     def _is_convincing(self, precision: Column) -> Column:
-        """The score test: whether the Wilson interval of a precision lies above `min_precision`."""
-        error = F.sqrt(self.min_precision * (1 - self.min_precision) / F.col("instances"))
-        return precision >= self.min_precision + self.margin * error
+        error = F.sqrt(self.chance_precision * (1 - self.chance_precision) / F.col("instances"))
+        return (precision >= self.min_precision) & (precision >= self.chance_precision + self.margin * error)
 
     def _accepted(self, votes: DataFrame, unknown: DataFrame, turn: int) -> DataFrame:
         tallies = votes.groupBy("instance").agg(F.max("best").alias("best"), F.count("*").alias("trusted"))

@@ -23,13 +23,13 @@ def find_personal_data(
     mention of a seed or of a learned identifier is a span too, with the `confidence` of its instance. Spans
     may overlap. Seeds with a null are ignored.
     """
-    with Scratch(docs.sparkSession) as scratch:
+    with Scratch() as scratch:
         mentions = scratch.materialize(find_mentions(docs))
         validated = mentions.withColumn("kind", F.explode("forms")).withColumn("confidence", F.lit(1.0))
         all_seeds = validated.select("instance", "kind")
         if seeds is not None:
             all_seeds = all_seeds.union(seeds.select(instance_of(F.col("value")), "kind"))
-        known = bootstrap.run(mentions, all_seeds)
+        known = scratch.hold(bootstrap.run(mentions, all_seeds))
         learned = HeavyKeys.of(known, "instance", "mentions").join(
             mentions.where("size(forms) = 0"), known.select("instance", "kind", "confidence"), ["instance"]
         )

@@ -46,12 +46,12 @@ def find_groups(docs: DataFrame, shingle_words: int = SHINGLE_WORDS, max_distanc
     """
     spark = docs.sparkSession
     fingerprint = map_texts(spark, lambda texts: [simhash(text, shingle_words) for text in texts], "bigint")
-    with Scratch(spark) as scratch:
+    with Scratch() as scratch:
         rows = scratch.materialize(docs.select(document_key().alias(KEY), fingerprint.alias("fingerprint")))
         size = rows.count()
         copies = rows.groupBy("fingerprint").agg(F.min(KEY).alias("first"), F.count("*").alias("size"))
         prints = scratch.materialize(in_few_files(copies, size))
-        components = connected_components(near_pairs(prints, max_distance))
+        components = scratch.hold(connected_components(scratch.hold(near_pairs(prints, max_distance))))
         in_company = (
             prints.join(components.toDF("fingerprint", "component"), "fingerprint", "left")
             .where("size > 1 OR component IS NOT NULL")
@@ -87,6 +87,7 @@ def drop_near_duplicates(
     docs: DataFrame, shingle_words: int = SHINGLE_WORDS, max_distance: int = MAX_DISTANCE
 ) -> DataFrame:
     """Exactly one row of each group: that with the lowest id, ties going by a hash of the text and then the row."""
-    rows = find_groups(docs, shingle_words, max_distance)
-    decisions = rows.groupBy(KEY, (F.col(KEY) == F.col("first")).alias("stays")).agg(F.count("*").alias("rows"))
-    return keep_once(docs, materialize(in_few_files(decisions, rows.count()), "keepers"))
+    with Scratch() as scratch:
+        rows = scratch.hold(find_groups(docs, shingle_words, max_distance))
+        decisions = rows.groupBy(KEY, (F.col(KEY) == F.col("first")).alias("stays")).agg(F.count("*").alias("rows"))
+        return keep_once(docs, materialize(in_few_files(decisions, rows.count()), "keepers"))
