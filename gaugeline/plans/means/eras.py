@@ -64,8 +64,8 @@ def _usable_documents(documents: DataFrame) -> DataFrame:
 
 def _past_writes(cells: DataFrame) -> DataFrame:
     """The whole writes of a real `day` that had begun when they were made."""
-    writes = whole_writes(group_into_writes(cells)).withColumn("day", real_day(F.col("date")))
-    return writes.where(F.col("day") <= utc_day("written_at"))
+    writes = whole_writes(group_into_writes(cells, F.max("written_at").alias("written_at")), "written_at")
+    return writes.withColumn("day", real_day(F.col("date"))).where(F.col("day") <= utc_day("written_at"))
 
 
 def _means_of_days(days: DataFrame, source: str) -> DataFrame:

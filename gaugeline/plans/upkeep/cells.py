@@ -83,20 +83,19 @@ def rekey_by_date_and_location(cells: DataFrame, target: str) -> Table:
     return table
 
 
-def group_into_writes(cells: DataFrame) -> DataFrame:
-    """One row per write to a row key, with its cells side by side, and whether it is `whole`."""
+def group_into_writes(cells: DataFrame, *aggregates: Column) -> DataFrame:
+    """One row per write to a row key, with its cells side by side, any `aggregates`, and whether it is `whole`."""
     whole = decode_text(F.col("location")).isNotNull()
     for metric in METRICS:
         whole &= F.length(metric).eqNullSafe(8)
     of_family = cells.where(F.col("cell_family") == OBSERVATIONS_FAMILY)
-    columns = *map(_cell_of, _ESSENTIAL), F.max("written_at").alias("written_at")
-    return of_family.groupBy("put_id", "row_key").agg(*columns).withColumn("whole", whole)
+    writes = of_family.groupBy("put_id", "row_key").agg(*map(_cell_of, _ESSENTIAL), *aggregates)
+    return writes.withColumn("whole", whole)
 
 
-def whole_writes(writes: DataFrame) -> DataFrame:
-    """The record, `put_id` and `written_at` of each whole row of `group_into_writes`."""
-    record = F.col("row_key").alias("date"), *map(_decoded, _ESSENTIAL)
-    return writes.where("whole").select(*record, "put_id", "written_at")
+def whole_writes(writes: DataFrame, *columns: str) -> DataFrame:
+    """The record, `put_id` and any further `columns` of each whole row of `group_into_writes`."""
+    return writes.where("whole").select(F.col("row_key").alias("date"), *map(_decoded, _ESSENTIAL), "put_id", *columns)
 
 
 def _cell_of(field: str) -> Column:
