@@ -49,8 +49,8 @@ def zones_of(page: Page) -> dict[Element, Zone]:
 
 
 def weak_labels(page: Page, zones: dict[Element, Zone]) -> list[bool]:
-    """Whether each block is main text: in the article's element, and neither furniture nor a menu entry."""
-    inside = {_article_of(page, zones)}
+    """Whether each block is main text: in the article's elements, and neither furniture nor a menu entry."""
+    inside = _article_parts(page, zones)
     for element in page.elements[1:]:
         if element.parent in inside and zones[element] is not Zone.FURNITURE:
             inside.add(element)
@@ -63,18 +63,24 @@ def weak_labels(page: Page, zones: dict[Element, Zone]) -> list[bool]:
     return labels
 
 
-def _article_of(page: Page, zones: dict[Element, Zone]) -> Element | None:
-    """The element with the most prose right below it, widened to the `article` or marked element around it."""
+def _article_parts(page: Page, zones: dict[Element, Zone]) -> set[Element]:
+    """The element with the most prose right below it, widened to the `article` or marked element around it.
+
+    An advert may cut an article in two, so a named element's siblings of the same name belong to it.
+    """
     prose: Counter[Element] = Counter()
     for block in page.blocks:
         if zones[block.element] is not Zone.FURNITURE:
             for element, weight in zip(_lineage(block.element), (0.9, 1.0, 0.5), strict=False):
                 prose[element] += weight * block.prose_chars * (_HEADLINE_BONUS if element.has_headline else 1)
     if not +prose:
-        return None
+        return set()
     core = max(+prose, key=lambda element: (zones[element] is Zone.ARTICLE, prose[element]))
     marked = [element for element in _lineage(core) if _marks_article(element)]
-    return next((element for element in marked if element.tag == "article"), marked[0] if marked else core)
+    article = next((element for element in marked if element.tag == "article"), marked[0] if marked else core)
+    if article.tag == "article" or not (marked and article.names):
+        return {article}
+    return {element for element in page.elements if element.parent is article.parent and element.names == article.names}
 
 
 def _wraps_page(element: Element, root: Element) -> bool:

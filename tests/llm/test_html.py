@@ -4,6 +4,7 @@ import html
 import os
 import random
 import re
+from itertools import compress
 
 import numpy as np
 import pyarrow.parquet as pq
@@ -75,6 +76,20 @@ def test_blocks(markup, blocks):
     assert len(weak_labels(page, zones_of(page))) == len(blocks)
 
 
+@pytest.mark.parametrize(
+    "markup",
+    [
+        "<div class=story><p>one</div><div class=ad>no</div><div class=story><p>two</div><div>no</div>",
+        "<article class='post tag-social'><h1>one</h1><p>two</article><aside>a sidebar that is far longer</aside>",
+        "<form><nav><a>no</a></nav><main><p>one<ul><li><a>no</a></ul><p style='display: none'><a>no</a><p>two</form>",
+        "<header><h1>no</h1></header><h1>one</h1><article>two</article><div id=comments><article>no, no</article>",
+    ],
+)
+def test_weak_labels(markup):
+    page = parse_page(markup)
+    assert [block.text for block in compress(page.blocks, weak_labels(page, zones_of(page)))] == ["one", "two"]
+
+
 def test_gradients_equal_finite_differences():
     rng = np.random.default_rng(1)
     network = BiLstm.initial(3, 2, rng, np.float64)
