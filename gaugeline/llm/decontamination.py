@@ -3,9 +3,10 @@
 A seed is a window of `min_match` words. Documents and items that share one are tiled with their longest common
 runs, and a document is contaminated if its tiles cover enough of an item.
 
-The corpus is read once and no text is shuffled. A Bloom filter of bounded size cuts each document down to an
-excerpt: the words in windows that the benchmark may have, which are all that a tile could use. A benchmark that
-overfills the filter makes the excerpts longer, and changes no result.
+The corpus is read once and no text is shuffled. A Bloom filter of bounded size picks out the windows that the
+benchmark may have, which are all that a tile could use. A benchmark that overfills the filter lets more windows
+through, and changes no result. Each pair is tiled on only the windows that it shares, so a document that holds
+the whole benchmark costs no more than its items would one by one.
 """
 
 from functools import partial
@@ -22,7 +23,7 @@ from gaugeline.llm.tasks import map_texts
 from gaugeline.llm.tiling import greedy_tiles
 from gaugeline.llm.words import SpanHashes, Words
 from gaugeline.operators.skew import HeavyKeys, salted_join
-from gaugeline.workspace import Scratch, materialize
+from gaugeline.workspace import Scratch, in_few_files, materialize
 
 MIN_MATCH = 4
 MIN_COVERAGE = 0.5
@@ -40,27 +41,26 @@ def find_overlaps(
     """One row per `document` and benchmark item (`item_id`, `text`) of which it covers at least `min_coverage`.
 
     `coverage` is the share of the item's words in tiles, and `tiles` are their `start` and `end` in the
-    document, in code points. Case, punctuation and spacing are ignored. An item with fewer than `min_match`
-    words, such as a null one, has no tile. Repeated rows of either table count once.
+    document, in code points, and their numbers of `words`. Case, punctuation and spacing are ignored. An item
+    with fewer than `min_match` words, such as a null one, has no tile. Repeated rows of either table count once.
     """
     if min_match < 1 or not 0 < min_coverage <= 1:
         raise ValueError("min_match must be positive, and min_coverage above 0 and at most 1")
     with Scratch() as scratch:
         items = scratch.materialize(_items(benchmark, min_match, min_coverage))
-        excerpts = scratch.materialize(_excerpts(docs, _seed_filter(items), min_match))
-        found_seeds = excerpts.select(KEY, F.size("words").alias("available"), F.explode("seeds").alias("seed"))
-        shared = salted_join(found_seeds, _probes(items, min_match), ["seed"], spread=[KEY])
-        candidates = scratch.materialize(shared.where("available >= needed").select(KEY, "item").distinct())
-
-        item_words = items.select("item", "item_id", "needed", F.col("words").alias("item_words"))
-        pairs = salted_join(candidates, item_words, ["item"], spread=[KEY]).join(excerpts, KEY)
-        tiled = with_fields(pairs, F.struct(_tiles(min_match).alias("tiles")))
-        covered = F.expr("aggregate(tiles, 0, (total, tile) -> total + tile.length)")
-        spans = "transform(tiles, t -> struct(starts[t.text_at] AS start, ends[t.text_at + t.length - 1] AS end))"
-        overlaps = tiled.where(covered >= F.col("needed")).select(
-            KEY, "item_id", (covered / F.size("item_words")).alias("coverage"), F.expr(f"sort_array({spans}) AS tiles")
+        windows = scratch.materialize(_likely_windows(docs, _seed_filter(items), min_match))
+        size = windows.count()
+        probed = salted_join(windows.select(KEY, "seed"), _probes(items, min_match), ["seed"], spread=[KEY])
+        candidates = scratch.materialize(in_few_files(probed.select(KEY, "item").distinct(), size))
+
+        pairs = _shared_windows(candidates, items, windows).where(F.size("windows") * min_match >= F.col("needed"))
+        covered = F.expr("aggregate(tiles.words, 0, (total, words) -> total + words)")
+        overlaps = (
+            with_fields(pairs, F.struct(_tiles(min_match).alias("tiles")))
+            .where(covered >= F.col("needed"))
+            .select(KEY, "item_id", (covered / F.size("item_words")).alias("coverage"), "tiles")
         )
-        return materialize(overlaps, "overlaps")
+        return materialize(in_few_files(overlaps, size), "overlaps")
 
 
 def with_contamination(
@@ -139,45 +139,71 @@ def _seed_filter(items: DataFrame) -> np.ndarray:
     return blocks.view(np.uint64)
 
 
-def _excerpts(docs: DataFrame, seed_filter: np.ndarray, min_match: int) -> DataFrame:
-    """Each distinct document that may share a seed: those `seeds`, and their `words` with `starts` and `ends`."""
-    excerpt = map_texts(
+def _likely_windows(docs: DataFrame, seed_filter: np.ndarray, min_match: int) -> DataFrame:
+    """The windows that pass the filter: their `seed`, the word that they are `at`, and their `start` and `end`."""
+    windows = map_texts(
         docs.sparkSession,
-        partial(_cut_excerpts, seed_filter=seed_filter, min_match=min_match),
-        "seeds array<bigint>, words array<bigint>, starts array<bigint>, ends array<bigint>",
+        partial(_filter_windows, seed_filter=seed_filter, min_match=min_match),
+        "array<struct<seed: bigint, at: int, start: int, end: int>>",
     )
-    keyed = docs.select(document_key().alias(KEY), "text")
-    return with_fields(keyed, excerpt).where("seeds IS NOT NULL").drop("text").distinct()
+    return docs.select(document_key().alias(KEY), "text").select(KEY, F.inline(windows))
 
 
-def _cut_excerpts(texts: list[str], seed_filter: np.ndarray, min_match: int) -> list[tuple | None]:
+def _filter_windows(texts: list[str], seed_filter: np.ndarray, min_match: int) -> list[list[tuple]]:
     words = Words(texts)
-    hashes = words.hashes()
-    seeds = SpanHashes(hashes).windows(min_match)
+    seeds = SpanHashes(words.hashes()).windows(min_match)
     blocks = seed_filter[seeds & np.uint64(len(seed_filter) - 1)]
     hits = np.flatnonzero((blocks != 0) & words.begins_window(min_match))
     for offset in _BIT_OFFSETS:
         hits = hits[(blocks[hits] >> ((seeds[hits] >> offset) & 63)) & 1 == 1]
 
-    excerpts: list[tuple | None] = [None] * len(texts)
-    rows, firsts = np.unique(words.rows[hits], return_index=True)
-    for row, own in zip(rows, np.split(hits, firsts)[1:], strict=True):
-        kept = np.unique(own[:, None] + np.arange(min_match))
-        origin = words.characters.starts[row]
-        columns = hashes[kept].view(np.int64), words.starts[kept] - origin, words.ends[kept] - origin
-        # A word that matches none stands for each stretch that is left out, so that no tile bridges it.
-        gaps = np.flatnonzero(np.diff(kept) > 1) + 1
-        excerpts[row] = np.unique(seeds[own]).view(np.int64), *(np.insert(column, gaps, 0) for column in columns)
-    return excerpts
+    rows = words.rows[hits]
+    origins = words.characters.starts[rows]
+    starts, ends = words.starts[hits] - origins, words.ends[hits + min_match - 1] - origins
+    table = np.column_stack([rows, seeds[hits].view(np.int64), hits - words.offsets[rows], starts, ends])
+    windows = [[] for _ in texts]
+    for row, *window in table.tolist():
+        windows[row].append(tuple(window))
+    return windows
+
+
+def _shared_windows(candidates: DataFrame, items: DataFrame, windows: DataFrame) -> DataFrame:
+    """For each pair: the `item_words`, and the document's `windows` that the item has, with a place `in_item`."""
+    # Only one seed of an item carries its words through the joins.
+    seeds = (
+        items.select("*", F.posexplode("seeds").alias("in_item", "seed"))
+        .withColumn("words", F.expr("if(in_item = 0, words, NULL)"))
+        .groupBy("item", "item_id", "needed", "seed")
+        .agg(F.min("in_item").alias("in_item"), F.max("words").alias("item_words"))
+    )
+    window = F.when(F.isnotnull("at"), F.struct("at", "in_item", "start", "end"))
+    return (
+        salted_join(candidates, seeds, ["item"], spread=[KEY])
+        .join(windows, [KEY, "seed"], "left")
+        .groupBy(KEY, "item", "item_id", "needed")
+        .agg(F.max("item_words").alias("item_words"), F.collect_list(window).alias("windows"))
+    )
 
 
 def _tiles(min_match: int) -> Column:
-    result_type = DataType.fromDDL("array<struct<item_at: int, text_at: int, length: int>>")
+    result_type = DataType.fromDDL("array<struct<start: int, end: int, words: int>>")
     arrow_type = to_arrow_type(result_type)
 
-    def tile(items: pa.Array, excerpts: pa.Array) -> pa.Array:
-        pairs = zip(items, excerpts, strict=True)
-        tiles = [greedy_tiles(item.values.to_numpy(), excerpt.values.to_numpy(), min_match) for item, excerpt in pairs]
-        return pa.array(tiles, arrow_type)
+    def tile_pairs(items: pa.Array, windows: pa.Array) -> pa.Array:
+        pairs = zip(items, windows, strict=True)
+        return pa.array([_tile_pair(item.values.to_numpy(), own.values, min_match) for item, own in pairs], arrow_type)
+
+    return F.arrow_udf(tile_pairs, result_type)("item_words", "windows")
+
 
-    return F.arrow_udf(tile, result_type)("item_words", "words")
+def _tile_pair(item: np.ndarray, windows: pa.StructArray, min_match: int) -> list[tuple]:
+    """Put the document's words back together as far as the windows show them, and tile the item with those."""
+    columns = np.column_stack([column.to_numpy() for column in windows.flatten()])
+    at, in_item, starts, ends = np.unique(columns, axis=0).T
+    # A single word that matches none stands for each stretch between windows, so that no tile bridges it.
+    at = np.cumsum(np.diff(at, prepend=at[0]).clip(max=min_match + 1))
+    text = np.zeros(at[-1] + min_match, np.int64)
+    text[at[:, None] + np.arange(min_match)] = item[in_item[:, None] + np.arange(min_match)]
+    tiles = greedy_tiles(item, text, min_match)
+    bounds = (np.searchsorted(at, [tile.text_at, tile.text_at + tile.length - min_match]) for tile in tiles)
+    return sorted((starts[first], ends[last], tile.length) for (first, last), tile in zip(bounds, tiles, strict=True))

@@ -78,5 +78,12 @@ def test_reordered_and_edited_passages_are_caught_and_phrases_are_not(spark):
     assert set(by_id(drop_contaminated(docs, benchmark), "text")) == {3, 4}
 
 
+def test_a_document_that_holds_the_whole_benchmark(spark):
+    rng = random.Random(3)
+    items = [f"which of the following is {prose(rng, 20)}" for _ in range(1500)]
+    docs = numbered(spark, ["\n".join(items), "which of the following is " * 1000])
+    assert by_id(with_contamination(docs, numbered(spark, items, "item_id")), "n_items") == {0: 1500, 1: 0}
+
+
 def test_an_empty_benchmark_contaminates_nothing(spark):
     assert drop_contaminated(numbered(spark, ["a b c d e"]), numbered(spark, [], "item_id")).count() == 1
