@@ -1,6 +1,6 @@
 """How all operators read a table of documents, and how their results get back onto it.
 
-A table of documents has `doc_id` and `text`, and any other columns. These rules hold for every operator:
+A table of documents has an integer `doc_id` and a `text`, and any other columns. These rules hold for every operator:
 
 - A null text is an empty text, and bytes that are not UTF-8 read as U+FFFD.
 - A document is its id and its text together. So the id may be null or be used twice, and repeated rows are one

@@ -128,27 +128,32 @@ class TokenCountCache:
 
     def count(self, docs: DataFrame) -> DataFrame:
         """Add `n_tokens`, which is 0 for a null or empty text. Texts that the cache lacks are encoded and stored."""
-        content = F.unhex(F.sha2(self.tokenizer.normalise(whole_text()), 256))
         with Scratch() as scratch:
-            digests = scratch.materialize(docs.select(document_key().alias(KEY), content.alias("content")))
-            size = digests.count()
-            documents = digests.groupBy(KEY, "content").agg(F.count("*").alias("rows"))
-            copies = documents.groupBy("content").agg(F.min(KEY).alias("first"), F.count("*").alias("copies"))
-            contents = scratch.materialize(in_few_files(copies.join(self._stored_counts(), "content", "left"), size))
-            much_copied = HeavyKeys.of(contents, "content", "copies")
-
-            is_encoded = f"{KEY} = first AND n_tokens IS NULL AS stays"
-            chosen = much_copied.join(documents, contents, ["content"]).selectExpr(KEY, "content", "rows", is_encoded)
-            chosen = scratch.materialize(in_few_files(chosen, size))
+            documents, much_copied = self._look_up(docs, scratch)
+            size = documents.count()
             n_tokens = map_texts(self.spark, self.tokenizer.count, "bigint")
-            misses = keep_once(docs.select("doc_id", "text"), chosen)
+            misses = keep_once(docs.select("doc_id", "text"), documents)
             encoded = scratch.materialize(misses.select(document_key().alias(KEY), n_tokens.alias("n_tokens")))
-            self._append(in_few_files(encoded.join(chosen, KEY), size))
+            self._append(in_few_files(encoded.join(documents, KEY), size))
 
-            counts = much_copied.join(chosen, self._stored_counts(), ["content"]).select(KEY, "n_tokens")
-            counts = materialize(in_few_files(counts, size), "token-counts")
+            counted = much_copied.join(documents, self._stored_counts(), ["content"]).select(KEY, "n_tokens")
+            counts = materialize(in_few_files(counted, size), "token-counts")
         return with_results(docs, counts, lambda found: {"n_tokens": found["n_tokens"]}, for_all=True)
 
+    def _look_up(self, docs: DataFrame, scratch: Scratch) -> tuple[DataFrame, HeavyKeys]:
+        """Each document's `content` digest, and the heaviest digests. The first to miss the cache with one `stays`."""
+        content = F.unhex(F.sha2(self.tokenizer.normalise(whole_text()), 256))
+        digests = scratch.materialize(docs.select(document_key().alias(KEY), content.alias("content")))
+        size = digests.count()
+        documents = digests.groupBy(KEY, "content").agg(F.count("*").alias("rows"))
+        copies = documents.groupBy("content").agg(F.min(KEY).alias("first"), F.count("*").alias("copies"))
+        contents = scratch.materialize(in_few_files(copies.join(self._stored_counts(), "content", "left"), size))
+
+        much_copied = HeavyKeys.of(contents, "content", "copies")
+        stays = f"{KEY} = first AND n_tokens IS NULL AS stays"
+        marked = much_copied.join(documents, contents, ["content"]).selectExpr(KEY, "content", "rows", stays)
+        return scratch.materialize(in_few_files(marked, size)), much_copied
+
     def _stored_counts(self) -> DataFrame:
         return self.entries().groupBy("content").agg(F.min("n_tokens").alias("n_tokens"))
 

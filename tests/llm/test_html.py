@@ -65,7 +65,7 @@ def pages_of(spark, pages: list[tuple[str, str]]):
         ("</div><ul><li>a<li>b</ul></b>c", ["a", "b", "c"]),
         ("<![bogus[ x ]]>a < b <p", ["a < b"]),
         ("<P title='a>b' CLASS=x>c<svg/>d</P><SCRIPT>never closed <p>e", ["cd"]),
-        pytest.param("&#" + "9" * 5000 + ";", ["\N{REPLACEMENT CHARACTER}"], id="reference"),
+        pytest.param("&#" + "9" * 5000 + ";", ["\N{REPLACEMENT CHARACTER}"], id="overlong"),
         pytest.param("a" + "<b c='" * 100_000 + "<!--" * 100_000, ["a"], id="unclosed"),
         pytest.param("<div>" * 30_000 + "deep" + "</span>" * 30_000, ["deep"], id="deep"),
     ],
