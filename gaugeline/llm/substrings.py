@@ -17,8 +17,7 @@ from pyspark.sql import functions as F
 
 from gaugeline.llm.chunking import Chunks, cut_chunks
 from gaugeline.llm.corpus import KEY, document_key, key_of, whole_text, with_results
-from gaugeline.llm.tasks import slices
-from gaugeline.shipping import ship_library
+from gaugeline.llm.tasks import prepare_tasks, slices
 from gaugeline.workspace import materialize
 
 MAX_CHUNK_WORDS = 11
@@ -33,7 +32,7 @@ def find_repeats(docs: DataFrame, min_words: int = MIN_WORDS, max_chunk_words: i
     A passage has a `start` and an `end` in code points, and its number of `words`. Repeated rows are one
     document, and do not count as copies of each other. Only digests and positions are shuffled.
     """
-    ship_library(docs.sparkSession)
+    prepare_tasks(docs.sparkSession)
     texts = docs.select(*(document_key()[part].alias(part) for part in ("id", "hash")), whole_text().alias("text"))
     chunks = texts.mapInArrow(lambda batches: _chunk_batches(batches, max_chunk_words), _CHUNK_COLUMNS)
 

@@ -17,6 +17,17 @@ from gaugeline.shipping import ship_library
 _SLICE_BYTES = 1 << 20
 _SLICE_ROWS = 1024
 
+# Spark's own limit suits narrow rows. A batch of texts that large is held several times over, off the heap.
+_BATCH_SETTING = "spark.sql.execution.arrow.maxBytesPerBatch"
+_BATCH_BYTES = 8 << 20
+
+
+def prepare_tasks(spark: SparkSession) -> None:
+    """Send the library to the executors, and keep their Arrow batches small unless the session has chosen a size."""
+    ship_library(spark)
+    if spark.conf.get(_BATCH_SETTING, None) is None:
+        spark.conf.set(_BATCH_SETTING, _BATCH_BYTES)
+
 
 def slices(texts: pa.Array) -> Iterator[tuple[int, list[str]]]:
     """Consecutive slices of texts without nulls, each with the number of its first row."""
@@ -33,7 +44,7 @@ def map_texts(
     spark: SparkSession, compute: Callable[[list[str]], Sequence], returns: str, text: Column | None = None
 ) -> Column:
     """A column of type `returns` that holds what `compute` makes of each text; it gets them a slice at a time."""
-    ship_library(spark)
+    prepare_tasks(spark)
     result_type = DataType.fromDDL(returns)
     arrow_type = to_arrow_type(result_type)
 
@@ -46,7 +57,7 @@ def map_texts(
 
 def count_terms(labelled: DataFrame, label: str, terms_of: Callable[[list[str]], np.ndarray]) -> DataFrame:
     """How often (`n`) each `term` occurs under each non-null `label`. `terms_of` lists the 64-bit terms of texts."""
-    ship_library(labelled.sparkSession)
+    prepare_tasks(labelled.sparkSession)
     rows = labelled.select(F.col(label).cast("string").alias("label"), whole_text().alias("text"))
 
     def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
