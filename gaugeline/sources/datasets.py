@@ -49,7 +49,7 @@ def default_batch_bytes(spark: SparkSession) -> int:
 
 def read_parquet(spark: SparkSession, path: str, schema: str, options: Mapping[str, str] | None = None) -> DataFrame:
     """A Parquet file, a folder of files at any depth, or a folder that is partitioned by some columns."""
-    reader = spark.read.schema(schema).options(**_layout_options(spark, path), **(options or {}))
+    reader = spark.read.schema(schema).options(recursiveFileLookup=not is_partitioned(spark, path), **(options or {}))
     return _declared_columns(reader.parquet(path), schema)
 
 
@@ -58,7 +58,7 @@ def stream_parquet(
 ) -> DataFrame:
     """Stream what `read_parquet` reads, oldest file first. A batch takes one file, and more up to `batch_bytes`."""
     reader = spark.readStream.schema(schema).options(maxFileAge=_ANY_AGE, maxBytesPerTrigger=batch_bytes)
-    reader = reader.options(**_layout_options(spark, path), **(options or {}))
+    reader = reader.options(recursiveFileLookup=not is_partitioned(spark, path), **(options or {}))
     if FileSystem(spark, path).is_file(path):
         # The file source takes a folder or a pattern, so a single file is named as a pattern.
         parent, slash, name = path.rpartition("/")
@@ -66,9 +66,9 @@ def stream_parquet(
     return _declared_columns(reader.parquet(path), schema)
 
 
-def _layout_options(spark: SparkSession, path: str) -> dict[str, bool]:
-    """Spark either takes columns from folders named `column=value` or looks into other folders, but never both."""
-    return {"recursiveFileLookup": FileSystem(spark, path).last_name(f"{path}/*=*") is None}
+def is_partitioned(spark: SparkSession, path: str) -> bool:
+    """Whether a folder has sub-folders named `column=value`. Spark reads either those or others, but never both."""
+    return FileSystem(spark, path).last_name(f"{path}/*=*") is not None
 
 
 def _declared_columns(rows: DataFrame, schema: str) -> DataFrame:

@@ -17,7 +17,7 @@ from pyspark.sql.streaming import DataStreamReader
 from gaugeline.files import FileSystem
 from gaugeline.operators.lookup import Lookup
 from gaugeline.schemas import MESSAGE, MESSAGE_ID
-from gaugeline.sources.datasets import dataset_path, default_batch_bytes, read_parquet, stream_parquet
+from gaugeline.sources.datasets import dataset_path, default_batch_bytes, is_partitioned, read_parquet, stream_parquet
 from gaugeline.workspace import checkpoint, temporary_folder
 
 # The topic that stations send to.
@@ -63,15 +63,11 @@ class FolderTopic:
     def read(self, extra_columns: str | None = None) -> DataFrame:
         """All messages, with any further columns that their sender attached."""
         schema = f"{MESSAGE}, {extra_columns}" if extra_columns else MESSAGE
-        return read_parquet(self.spark, self.path, schema, self.options).where(F.col("topic") == self.name)
+        return self._own(read_parquet(self.spark, self.path, schema, self.options))
 
     def stream(self) -> DataFrame:
-        # A stream fixes its columns when it starts, and the first segment may come later.
-        limit, schema = self.batch_bytes or default_batch_bytes(self.spark), f"{MESSAGE}, segment string"
-        log = stream_parquet(self.spark, self.path, schema, limit, self.options).drop("segment")
-        unreadable = F.raise_error(f"{self.path} has a message without a topic; restart if it was partitioned since")
-        own = log.where((F.col("topic") == self.name) | F.isnull("topic"))
-        return own.where(F.when(F.isnull("topic"), unreadable).otherwise(True))
+        limit = self.batch_bytes or default_batch_bytes(self.spark)
+        return self._own(stream_parquet(self.spark, self.path, MESSAGE, limit, self.options))
 
     def deliveries(self) -> DataFrame:
         arrived_at = F.col("_metadata.file_modification_time").alias("arrived_at")
@@ -107,21 +103,25 @@ class FolderTopic:
 
     def add_segment(self, messages: DataFrame, segment: str | None = None) -> None:
         """Add messages that keep their offsets and times, all at once."""
-        files = FileSystem(self.spark, self.path)
-        entries = (name for name in files.names(f"{self.path}/*") if not name.startswith(("_", ".")))
-        if not all(name.startswith("segment=") for name in entries):
-            raise ValueError(f"{self.path} was laid out by another writer, whose files a segment would hide")
+        if is_partitioned(self.spark, self.path):
+            raise ValueError(f"{self.path} was partitioned by another writer, and readers would not see a segment")
         # Readers skip the draft for its leading underscore.
         draft = f"{self.path}/_draft-{uuid.uuid4().hex}"
         messages.withColumn("topic", F.lit(self.name)).write.options(**self.options).parquet(draft)
-        files.rename(draft, self._segment_path(segment or str(uuid.uuid4())))
+        FileSystem(self.spark, self.path).rename(draft, self._segment_path(segment or uuid.uuid4().hex))
 
     def has_segment(self, segment: str) -> bool:
         """Whether a segment of that name was added, by which a retried batch knows that it is done."""
         return FileSystem(self.spark, self.path).exists(self._segment_path(segment))
 
     def _segment_path(self, segment: str) -> str:
-        return f"{self.path}/segment={segment}"
+        return f"{self.path}/segment-{segment}"
+
+    def _own(self, log: DataFrame) -> DataFrame:
+        """This topic's messages. One without a topic means that the layout was misread, which must not pass."""
+        misread = F.raise_error(f"{self.path} has messages without a topic; are its partition folders at the top?")
+        own = log.where((F.col("topic") == self.name) | F.isnull("topic"))
+        return own.where(F.when(F.isnull("topic"), misread).otherwise(True))
 
 
 @dataclass(frozen=True)

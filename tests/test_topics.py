@@ -106,10 +106,12 @@ def test_a_streamed_dataset_keeps_its_partition_column(spark, settings, tmp_path
     assert_same_rows(means.select("location", "days"), [("Dock", 1)])
 
 
-def test_no_segment_is_added_to_a_log_whose_files_it_would_hide(spark, topic):
-    small_table(spark, numbered_messages(["a"]), MESSAGE).write.parquet(topic.path)
+def test_a_layout_that_would_hide_messages_is_an_error(spark, topic, tmp_path):
+    small_table(spark, numbered_messages(["a"]), MESSAGE).write.parquet(topic.path, partitionBy="topic")
     with pytest.raises(ValueError, match="another writer"):
         publish_lines(one_file(spark, "header", "b"), topic)
+    with pytest.raises(Exception, match="without a topic"):
+        FolderTopic(spark, str(tmp_path), "feed").read().count()
 
 
 def test_repaired_records_and_hopeless_messages_are_stored_apart(spark, tmp_path):
