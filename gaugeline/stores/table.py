@@ -155,6 +155,8 @@ class Table:
         if not parts:
             nulls = [F.lit(None).cast(column.dataType).alias(column.name) for column in self._schema]
             return self.spark.range(1).select(*nulls).limit(0)
+        if not parts[0].startswith(PART):
+            raise ValueError(f"{self.path} was written by an earlier version and must be rebuilt")
         reader = self.spark.read.format(layout.file_format).options(**_READ_OPTIONS.get(layout.file_format, {}))
         rows = reader.schema(f"{layout.columns}, {PART} string").load(
             [f"{self.path}/{part}" for part in parts], basePath=self.path
