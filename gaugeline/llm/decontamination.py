@@ -6,7 +6,7 @@ runs, and a document is contaminated if its tiles cover enough of an item.
 The corpus is read once and no text is shuffled. A Bloom filter of bounded size picks out the windows that the
 benchmark may have, which are all that a tile could use. A benchmark that overfills the filter lets more windows
 through, and changes no result. Each pair is tiled on only the windows that it shares, so a document that holds
-the whole benchmark costs no more than its items would one by one.
+the whole benchmark is not tiled in full for every item.
 """
 
 from functools import partial
