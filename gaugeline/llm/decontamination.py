@@ -5,22 +5,22 @@ runs, and a document is contaminated if its tiles cover enough of an item.
 
 The corpus is read once and no text is shuffled. A Bloom filter of bounded size picks out the windows that the
 benchmark may have, which are all that a tile could use. A benchmark that overfills the filter lets more windows
-through, and changes no result. Each pair is tiled on only the windows that it shares, so a document that holds
-the whole benchmark is not tiled in full for every item.
+through, and changes no result. A pair goes on to be tiled only if its shared seeds could cover enough of the item,
+so the many pairs that share a phrase by chance cost one narrow row each.
 """
 
 from functools import partial
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import to_arrow_type
 from pyspark.sql.types import DataType
 
 from gaugeline.llm.corpus import KEY, document_key, select_documents, whole_text, with_fields, with_results
 from gaugeline.llm.tasks import map_texts
-from gaugeline.llm.tiling import greedy_tiles
+from gaugeline.llm.tiling import WindowIndex
 from gaugeline.llm.words import SpanHashes, Words
 from gaugeline.operators.skew import HeavyKeys, salted_join
 from gaugeline.workspace import Scratch, in_few_files, materialize
@@ -34,6 +34,9 @@ _BLOCKS_PER_SEED = 8
 _MAX_BLOCKS = 1 << 22
 _BIT_OFFSETS = (40, 46, 52, 58)
 
+# A document meets its candidate items in blocks of this many, which share one index of its windows.
+_ITEMS_AT_ONCE = 256
+
 
 def find_overlaps(
     docs: DataFrame, benchmark: DataFrame, min_match: int = MIN_MATCH, min_coverage: float = MIN_COVERAGE
@@ -49,16 +52,14 @@ def find_overlaps(
     with Scratch() as scratch:
         items = scratch.materialize(_items(benchmark, min_match, min_coverage))
         windows = scratch.materialize(_likely_windows(docs, _seed_filter(items), min_match))
-        size = windows.count()
-        probed = salted_join(windows.select(KEY, "seed"), _probes(items, min_match), ["seed"], spread=[KEY])
-        candidates = scratch.materialize(in_few_files(probed.select(KEY, "item").distinct(), size))
+        size = windows.selectExpr("zeroifnull(sum(size(windows.at)))").first()[0]
+        candidates = scratch.materialize(in_few_files(_candidates(windows, items, min_match), size))
 
-        pairs = _shared_windows(candidates, items, windows).where(F.size("windows") * min_match >= F.col("needed"))
         covered = F.expr("aggregate(tiles.words, 0, (total, words) -> total + words)")
         overlaps = (
-            with_fields(pairs, F.struct(_tiles(min_match).alias("tiles")))
+            _tiled_pairs(candidates, items, windows, min_match)
             .where(covered >= F.col("needed"))
-            .select(KEY, "item_id", (covered / F.size("item_words")).alias("coverage"), "tiles")
+            .select(KEY, "item_id", (covered / F.size("words")).alias("coverage"), "tiles")
         )
         return materialize(in_few_files(overlaps, size), "overlaps")
 
@@ -111,12 +112,20 @@ def _items(benchmark: DataFrame, min_match: int, min_coverage: float) -> DataFra
     )
 
 
+def _candidates(windows: DataFrame, items: DataFrame, min_match: int) -> DataFrame:
+    """The pairs of a `document` and an `item` whose shared seeds could cover enough of the item."""
+    seeds = windows.select(KEY, F.explode(F.array_distinct("windows.seed")).alias("seed"))
+    probed = salted_join(seeds, _probes(items, min_match), ["seed"], spread=[KEY])
+    bounds = probed.groupBy(KEY, "item", "lacking").agg(F.sum("covers").alias("covers"))
+    return bounds.where("covers >= lacking").select(KEY, "item")
+
+
 def _probes(items: DataFrame, min_match: int) -> DataFrame:
-    """The seeds by which each item is looked for: its rarer ones.
+    """The seeds by which each item is looked for, its rarer ones, with the most words that each `covers`.
 
     The seeds of a template that many items share would pair every document that has it with all of them. An
     item's most common seeds can be left out as long as they cover too little of it by themselves, since every
-    document that covers enough must then have one of the others.
+    document that covers enough must then make up the words that are `lacking` with the others.
     """
     seeds = items.select("item", "needed", F.posexplode("seeds").alias("at", "seed"))
     uses = seeds.groupBy("seed").agg(F.count("*").alias("uses"))
@@ -124,9 +133,15 @@ def _probes(items: DataFrame, min_match: int) -> DataFrame:
     windows = counted.groupBy("item", "needed").agg(F.expr("sort_array(collect_list(struct(at, seed, uses))) AS own"))
     over_word = f"slice(own, greatest(word - {min_match} + 1, 1), least(word, {min_match})).uses"
     commonness = f"transform(sequence(1, size(own) + {min_match} - 1), word -> array_max({over_word}))"
-    limited = windows.withColumn("most_uses", F.expr(f"element_at(sort_array({commonness}, false), needed)"))
-    exploded = limited.select("item", "needed", "most_uses", F.inline("own"))
-    return exploded.where("uses <= most_uses").select("seed", "item", "needed").distinct()
+    return (
+        windows.withColumn("commonness", F.expr(f"sort_array({commonness}, false)"))
+        .withColumn("most_uses", F.expr("element_at(commonness, needed)"))
+        .withColumn("lacking", F.expr("needed + 1 - array_position(commonness, most_uses)"))
+        .select("item", "lacking", "most_uses", F.inline("own"))
+        .where("uses <= most_uses")
+        .groupBy("seed", "item", "lacking")
+        .agg((F.count("*") * min_match).alias("covers"))
+    )
 
 
 def _seed_filter(items: DataFrame) -> np.ndarray:
@@ -140,13 +155,14 @@ def _seed_filter(items: DataFrame) -> np.ndarray:
 
 
 def _likely_windows(docs: DataFrame, seed_filter: np.ndarray, min_match: int) -> DataFrame:
-    """The windows that pass the filter: their `seed`, the word that they are `at`, and their `start` and `end`."""
+    """The documents with `windows` that pass the filter, each a `seed`, the word it is `at`, a `start` and an `end`."""
     windows = map_texts(
         docs.sparkSession,
         partial(_filter_windows, seed_filter=seed_filter, min_match=min_match),
         "array<struct<seed: bigint, at: int, start: int, end: int>>",
     )
-    return docs.select(document_key().alias(KEY), "text").select(KEY, F.inline(windows))
+    found = with_fields(docs.select(document_key().alias(KEY), "text"), F.struct(windows.alias("windows")))
+    return found.where("size(windows) > 0").drop("text")
 
 
 def _filter_windows(texts: list[str], seed_filter: np.ndarray, min_match: int) -> list[list[tuple]]:
@@ -167,43 +183,35 @@ def _filter_windows(texts: list[str], seed_filter: np.ndarray, min_match: int) -
     return windows
 
 
-def _shared_windows(candidates: DataFrame, items: DataFrame, windows: DataFrame) -> DataFrame:
-    """For each pair: the `item_words`, and the document's `windows` that the item has, with a place `in_item`."""
-    # Only one seed of an item carries its words through the joins.
-    seeds = (
-        items.select("*", F.posexplode("seeds").alias("in_item", "seed"))
-        .withColumn("words", F.expr("if(in_item = 0, words, NULL)"))
-        .groupBy("item", "item_id", "needed", "seed")
-        .agg(F.min("in_item").alias("in_item"), F.max("words").alias("item_words"))
-    )
-    window = F.when(F.isnotnull("at"), F.struct("at", "in_item", "start", "end"))
-    return (
-        salted_join(candidates, seeds, ["item"], spread=[KEY])
-        .join(windows, [KEY, "seed"], "left")
-        .groupBy(KEY, "item", "item_id", "needed")
-        .agg(F.max("item_words").alias("item_words"), F.collect_list(window).alias("windows"))
+def _tiled_pairs(candidates: DataFrame, items: DataFrame, windows: DataFrame, min_match: int) -> DataFrame:
+    """For each candidate: the `document`, the item's `item_id`, `needed` and `words`, and their `tiles`."""
+    number = F.row_number().over(Window.partitionBy(KEY).orderBy("item"))
+    blocks = (
+        salted_join(candidates, items.drop("seeds"), ["item"], spread=[KEY])
+        .withColumn("block", F.ceil(number / _ITEMS_AT_ONCE))
+        .groupBy(KEY, "block")
+        .agg(F.collect_list(F.struct("item_id", "needed", "words")).alias("items"))
     )
+    tiled = with_fields(blocks.join(windows.dropDuplicates([KEY]), KEY), F.struct(_tiles(min_match).alias("tiles")))
+    return tiled.select(KEY, F.inline(F.arrays_zip("items", "tiles"))).select(KEY, "items.*", "tiles")
 
 
 def _tiles(min_match: int) -> Column:
-    result_type = DataType.fromDDL("array<struct<start: int, end: int, words: int>>")
+    result_type = DataType.fromDDL("array<array<struct<start: int, end: int, words: int>>>")
     arrow_type = to_arrow_type(result_type)
 
-    def tile_pairs(items: pa.Array, windows: pa.Array) -> pa.Array:
-        pairs = zip(items, windows, strict=True)
-        return pa.array([_tile_pair(item.values.to_numpy(), own.values, min_match) for item, own in pairs], arrow_type)
+    def tile_blocks(items: pa.Array, windows: pa.Array) -> pa.Array:
+        blocks = zip(items, windows, strict=True)
+        return pa.array([_tile_block(block.values, own.values, min_match) for block, own in blocks], arrow_type)
 
-    return F.arrow_udf(tile_pairs, result_type)("item_words", "windows")
+    return F.arrow_udf(tile_blocks, result_type)("items.words", "windows")
 
 
-def _tile_pair(item: np.ndarray, windows: pa.StructArray, min_match: int) -> list[tuple]:
-    """Put the document's words back together as far as the windows show them, and tile the item with those."""
-    columns = np.column_stack([column.to_numpy() for column in windows.flatten()])
-    at, in_item, starts, ends = np.unique(columns, axis=0).T
-    # A single word that matches none stands for each stretch between windows, so that no tile bridges it.
-    at = np.cumsum(np.diff(at, prepend=at[0]).clip(max=min_match + 1))
-    text = np.zeros(at[-1] + min_match, np.int64)
-    text[at[:, None] + np.arange(min_match)] = item[in_item[:, None] + np.arange(min_match)]
-    tiles = greedy_tiles(item, text, min_match)
-    bounds = (np.searchsorted(at, [tile.text_at, tile.text_at + tile.length - min_match]) for tile in tiles)
-    return sorted((starts[first], ends[last], tile.length) for (first, last), tile in zip(bounds, tiles, strict=True))
+def _tile_block(items: pa.ListArray, windows: pa.StructArray, min_match: int) -> list[list[tuple]]:
+    """Each item's tiles in one document, in the order of the document."""
+    seeds, at, starts, ends = (column.to_numpy() for column in windows.flatten())
+    index = WindowIndex(seeds, at, min_match)
+    return [
+        sorted((starts[first], ends[first + length - min_match], length) for first, length in index.tiles(item))
+        for item in (words.values.to_numpy() for words in items)
+    ]

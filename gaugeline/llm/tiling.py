@@ -8,7 +8,7 @@ from typing import NamedTuple
 
 import numpy as np
 
-from gaugeline.llm.words import SpanHashes
+from gaugeline.llm.words import SpanHashes, mix
 
 
 class Tile(NamedTuple):
@@ -19,6 +19,55 @@ class Tile(NamedTuple):
     length: int
 
 
+class WindowIndex:
+    """Some windows of a text, in order: the hash of the `min_match` tokens of each, and the token that it is `at`.
+
+    A tile consists of windows that text and item share. So if those are among the given ones, the tiles are those
+    of the whole text, and finding them takes time for only the shared windows.
+    """
+
+    def __init__(self, hashes: np.ndarray, at: np.ndarray, min_match: int):
+        self._at, self._min_match = at, min_match
+        self._by_hash = np.argsort(hashes.view(np.uint64))
+        self._hashes = hashes.view(np.uint64)[self._by_hash]
+
+    def tiles(self, item: np.ndarray) -> list[tuple[int, int]]:
+        """For each of the `greedy_tiles` of the item's tokens: the number of its first window, and its length."""
+        windows, in_item = self._shared_with(item)
+        if not len(windows):
+            return []
+        # A single token that matches none stands for each gap between windows, so that no tile bridges it.
+        over_gap = self._min_match + 1
+        steps = np.diff(self._at[windows], prepend=-over_gap).clip(max=over_gap)
+        # Ties go to the first in the text, so no more of equal stretches are used than the item has room for tiles.
+        usable = _earlier_copies(in_item * over_gap + steps, steps == over_gap) < len(item) // self._min_match
+        windows, in_item, at = windows[usable], in_item[usable], np.cumsum(steps[usable])
+
+        text, reach = np.zeros(at[-1] + self._min_match, item.dtype), np.arange(self._min_match)
+        text[at[:, None] + reach] = item[in_item[:, None] + reach]
+        tiles = greedy_tiles(item, text, self._min_match)
+        return [(windows[np.searchsorted(at, tile.text_at)], tile.length) for tile in tiles]
+
+    def _shared_with(self, item: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+        """The numbers of the windows that the item has too, in order, and where it has each first."""
+        hashes, places = np.unique(SpanHashes(item.view(np.uint64)).windows(self._min_match), return_index=True)
+        firsts, stops = (np.searchsorted(self._hashes, hashes, side) for side in ("left", "right"))
+        counts = stops - firsts
+        windows = self._by_hash[np.repeat(stops - np.cumsum(counts), counts) + np.arange(counts.sum())]
+        order = np.argsort(windows)
+        return windows[order], np.repeat(places, counts)[order]
+
+
+def _earlier_copies(values: np.ndarray, begins_stretch: np.ndarray) -> np.ndarray:
+    """For each value: how many stretches before its own are equal to that one."""
+    bounds = np.append(np.flatnonzero(begins_stretch), len(values))
+    hashes = SpanHashes(mix(values)).of(bounds[:-1], bounds[1:])
+    order = np.argsort(hashes, kind="stable")
+    copies = np.empty_like(order)
+    copies[order] = np.arange(len(order)) - np.searchsorted(hashes[order], hashes[order])
+    return np.repeat(copies, np.diff(bounds))
+
+
 class _Side:
     """One of the two sequences, with the tokens that tiles have taken."""
 

@@ -8,9 +8,10 @@ import pytest
 from hypothesis import given, settings
 from hypothesis import strategies as st
 
-from gaugeline.llm import decontamination
+from gaugeline.llm import decontamination, tiling
 from gaugeline.llm.decontamination import drop_contaminated, find_overlaps, with_contamination
-from gaugeline.llm.tiling import greedy_tiles
+from gaugeline.llm.tiling import WindowIndex, greedy_tiles
+from gaugeline.llm.words import SpanHashes
 from tests.llm.made_up import by_id, numbered, prose, words
 from tests.support.compare import assert_same_rows
 
@@ -39,9 +40,55 @@ def test_tiles_equal_the_definition(item, text, min_match):
     assert tiles == plain_tiles(item, text, min_match)
 
 
-@pytest.mark.parametrize("filter_blocks", [1, 1 << 22])
-def test_the_search_equals_tiling_all_pairs(spark, no_broadcasts, monkeypatch, filter_blocks):
+def index_of(text: list[int], min_match: int) -> WindowIndex:
+    hashes = SpanHashes(np.array(text, np.uint64)).windows(min_match)
+    return WindowIndex(hashes, np.arange(len(hashes)), min_match)
+
+
+@settings(max_examples=500, deadline=None)
+@given(
+    st.lists(st.integers(1, 3), max_size=12),
+    st.lists(st.tuples(st.lists(st.integers(1, 4), max_size=7), st.integers(1, 8)), max_size=4),
+    st.integers(1, 4),
+)
+def test_tiles_of_shared_windows_equal_those_of_the_whole_text(item, refrains, min_match):
+    text = [token for refrain, times in refrains for token in refrain * times]
+    expected = [(text_at, length) for _, text_at, length in plain_tiles(item, text, min_match)]
+    assert index_of(text, min_match).tiles(np.array(item, np.int64)) == expected
+
+
+def test_a_phrase_that_a_text_keeps_repeating_is_tiled_only_as_often_as_it_could_be_used(monkeypatch):
+    lengths = []
+
+    def measured(item, text, min_match):
+        lengths.append(len(text))
+        return greedy_tiles(item, text, min_match)
+
+    monkeypatch.setattr(tiling, "greedy_tiles", measured)
+    index = index_of([1, 2, 3, 4, 9] * 10_000 + [1, 2, 3, 4, 5], 4)
+    assert index.tiles(np.array([1, 2, 3, 4, 5, 1, 2, 3, 4])) == [(50_000, 5), (0, 4)]
+    assert max(lengths) < 30
+
+
+def test_pairs_that_share_only_a_phrase_are_not_tiled(spark, monkeypatch):
+    tiled_pairs, counts = decontamination._tiled_pairs, []
+
+    def counted(candidates, *others):
+        counts.append(candidates.count())
+        return tiled_pairs(candidates, *others)
+
+    monkeypatch.setattr(decontamination, "_tiled_pairs", counted)
+    item = [f"word{at}" for at in range(40)]
+    docs = numbered(spark, [" ".join(item[10:30]), *(" ".join(item[at : at + 6]) for at in range(35))])
+    found = find_overlaps(docs, numbered(spark, [" ".join(item)], "item_id"))
+    assert_same_rows(found.select("document.id", "coverage"), [(0, 0.5)])
+    assert counts == [1]
+
+
+@pytest.mark.parametrize(("filter_blocks", "items_at_once"), [(1, 3), (1 << 22, 256)])
+def test_the_search_equals_tiling_all_pairs(spark, no_broadcasts, monkeypatch, filter_blocks, items_at_once):
     monkeypatch.setattr(decontamination, "_MAX_BLOCKS", filter_blocks)
+    monkeypatch.setattr(decontamination, "_ITEMS_AT_ONCE", items_at_once)
     rng = random.Random(1)
     phrases = [words(rng, rng.randint(1, 7)) for _ in range(14)]
     items, texts = ([sum(rng.choices(phrases, k=rng.randint(0, most)), []) for _ in range(40)] for most in (5, 8))
