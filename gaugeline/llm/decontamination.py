@@ -61,7 +61,7 @@ def find_overlaps(
             .where(covered >= F.col("needed"))
             .select(KEY, "item_id", (covered / F.size("words")).alias("coverage"), "tiles")
         )
-        return materialize(in_few_files(overlaps, size), "overlaps")
+        return materialize(overlaps.hint("rebalance"), "overlaps")
 
 
 def with_contamination(
