@@ -16,6 +16,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from gaugeline.operators.lookup import Lookup
+from gaugeline.operators.skew import HeavyKeys
 from gaugeline.sources.datasets import dataset_path
 
 # The column that holds `document_key` in tables of results.
@@ -65,17 +66,24 @@ def with_fields(rows: DataFrame, struct: Column) -> DataFrame:
 
 
 def with_results(
-    docs: DataFrame, results: DataFrame, columns: Callable[[Column], Mapping[str, Column]], for_all: bool = False
+    docs: DataFrame,
+    results: DataFrame,
+    columns: Callable[[Column], Mapping[str, Column]],
+    much_repeated: HeavyKeys | None = None,
 ) -> DataFrame:
     """Add the `columns` made from each document's row in `results`, which is null if it has none.
 
-    Results for some documents are broadcast if they measure small, so that no text moves. Otherwise, and if there
-    is one `for_all` documents, the columns that the caller goes on to use are shuffled once.
+    Results are broadcast if they measure small, so that no text moves. Otherwise the columns that the caller goes
+    on to use are shuffled once, except for the documents with very many rows. A caller that has a result for every
+    document names those as `much_repeated`, which saves measuring the results and counting the rows.
     """
     key, result = unused_name(docs, KEY), unused_name(docs, "result")
     packed = results.select(F.col(KEY).alias(key), F.struct(*results.drop(KEY).columns).alias(result))
     keyed = docs.withColumn(key, document_key())
-    joined = keyed.join(packed, key, "left") if for_all else Lookup(packed, [key]).join(keyed, "left")
+    if much_repeated is None:
+        joined = Lookup(packed, [key]).join(keyed, "left")
+    else:
+        joined = much_repeated.join(keyed, packed, [key], "left")
     return joined.withColumns(dict(columns(F.col(result)))).drop(key, result)
 
 

@@ -71,15 +71,16 @@ def find_groups(docs: DataFrame, shingle_words: int = SHINGLE_WORDS, max_distanc
 
 def with_groups(docs: DataFrame, shingle_words: int = SHINGLE_WORDS, max_distance: int = MAX_DISTANCE) -> DataFrame:
     """Add `fingerprint`, `component_id` (the lowest id in the group, null only if all are) and `group_size` in rows."""
+    rows = find_groups(docs, shingle_words, max_distance)
     return with_results(
         docs,
-        find_groups(docs, shingle_words, max_distance).distinct(),
+        rows.distinct(),
         lambda found: {
             "fingerprint": found["fingerprint"],
             "component_id": found["first"]["id"],
             "group_size": found["size"],
         },
-        for_all=True,
+        HeavyKeys.of(rows.groupBy(KEY).count(), KEY, "count"),
     )
 
 

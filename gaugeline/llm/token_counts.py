@@ -138,7 +138,8 @@ class TokenCountCache:
 
             counted = much_copied.join(documents, self._stored_counts(), ["content"]).select(KEY, "n_tokens")
             counts = materialize(in_few_files(counted, size), "token-counts")
-        return with_results(docs, counts, lambda found: {"n_tokens": found["n_tokens"]}, for_all=True)
+            much_repeated = HeavyKeys.of(documents, KEY, "rows")
+        return with_results(docs, counts, lambda found: {"n_tokens": found["n_tokens"]}, much_repeated)
 
     def _look_up(self, docs: DataFrame, scratch: Scratch) -> tuple[DataFrame, HeavyKeys]:
         """Each document's `content` digest, and the heaviest digests. The first to miss the cache with one `stays`."""

@@ -105,6 +105,18 @@ def test_an_operator_returns_every_row_once_with_its_columns(odd_docs, name):
     assert (again.dtypes, again.count()) == (result.dtypes, 0)
 
 
+@pytest.mark.parametrize(("operator", "result", "value"), [(tokens, "n_tokens", 0), (with_groups, "group_size", 4000)])
+def test_a_row_that_fills_most_of_the_table_stays_spread(spark, settings, no_broadcasts, operator, result, value):
+    settings({"spark.sql.adaptive.coalescePartitions.enabled": "false"})
+    named = spark.range(5000, numPartitions=4).selectExpr("if(id % 5 = 0, id, NULL) AS doc_id")
+    docs = named.withColumn("text", F.concat(F.lit("text "), "doc_id"))
+    rows = operator(docs).select("doc_id", result, F.spark_partition_id().alias("task")).collect()
+    repeated = [row for row in rows if row.doc_id is None]
+    assert len(rows) == 5000 and all(row[result] is not None for row in rows)
+    assert {row[result] for row in repeated} == {value}
+    assert sorted(Counter(row.task for row in repeated).values()) == [1000] * 4
+
+
 @pytest.mark.parametrize(("stage", "kept"), list(zip(dict(corpus_pipeline.STAGES), [6, 6, 8, 9, None], strict=True)))
 def test_a_stage_keeps_the_columns(spark, odd_docs, benchmark_dir, stage, kept):
     run = dict(corpus_pipeline.STAGES)[stage]
