@@ -5,9 +5,12 @@ for having slipped through. But three failures in four documents say little. So
 shrunk towards a beta prior that is fitted to all hosts, and the verdict rests on the posterior.
 """
 
-from collections import Counter
+from collections.abc import Sequence
 from dataclasses import dataclass
 
+import numpy as np
+import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -62,27 +65,51 @@ class QualityRules:
 DEFAULT_RULES = QualityRules()
 
 
-def measure(text: str) -> tuple[int, ...]:
-    """The `SIGNALS` of a text, whose words are separated by ASCII white space.
+def measure(texts: Sequence[str]) -> list[tuple[int, ...]]:
+    """The `SIGNALS` of each text, whose words are separated by ASCII white space.
 
     Lines count only if they have a word, and as duplicates if they equal an earlier line. `n_repeat_words` are
     the words in any window of three that the text has more than once.
     """
-    content = text.encode()
-    words = content.split()
-    lines = [line for line in content.split(b"\n") if line.strip()]
-    windows = list(zip(words, words[1:], words[2:], strict=False))
-    occurrences = Counter(windows)
-    repeated = {at + step for at, window in enumerate(windows) if occurrences[window] > 1 for step in range(3)}
-    n_blanks, n_symbols = (len(content) - len(content.translate(None, wanted)) for wanted in (_BLANKS, _SYMBOLS))
-    n_dup_lines, n_upper_words = len(lines) - len(set(lines)), sum(map(bytes.isupper, words))
-    return len(words), len(text) - n_blanks, n_symbols, n_dup_lines, len(repeated), len(lines), n_upper_words
+    signals = []
+    for text, n_words, n_repeat_words, n_upper_words in zip(texts, *_count_words(texts), strict=True):
+        content = text.encode()
+        lines = [line for line in content.split(b"\n") if line.strip()]
+        n_blanks, n_symbols = (len(content) - len(content.translate(None, wanted)) for wanted in (_BLANKS, _SYMBOLS))
+        word_chars, n_dup_lines = len(text) - n_blanks, len(lines) - len(set(lines))
+        signals.append((n_words, word_chars, n_symbols, n_dup_lines, n_repeat_words, len(lines), n_upper_words))
+    return signals
+
+
+def _count_words(texts: Sequence[str]) -> list[list[int]]:
+    """By text: the number of words, of those in repeated windows, and of those in capitals."""
+    pieces = pc.ascii_split_whitespace(pa.array(texts, pa.large_string()))
+    is_word = pc.not_equal(pieces.flatten(), "")
+    rows = pc.list_parent_indices(pieces).filter(is_word).to_numpy()
+    coded = pc.dictionary_encode(pieces.flatten().filter(is_word))
+    words = coded.indices.to_numpy()
+    is_repeat = _in_repeated_window(rows, words, len(coded.dictionary))
+    is_upper = pc.ascii_is_upper(coded.dictionary).to_numpy(zero_copy_only=False)[words]
+    return [np.bincount(own, minlength=len(texts)).tolist() for own in (rows, rows[is_repeat], rows[is_upper])]
+
+
+def _in_repeated_window(rows: np.ndarray, words: np.ndarray, n_distinct: int) -> np.ndarray:
+    """Whether each word is in a window of three that recurs in its row. Windows are numbered, so none collide."""
+    starts = np.flatnonzero(rows[:-2] == rows[2:])
+    prefixes = rows[starts] * n_distinct + words[starts]
+    for step in (1, 2):
+        numbers = pc.dictionary_encode(prefixes * n_distinct + words[starts + step]).indices.to_numpy()
+        recurs = np.bincount(numbers)[numbers] > 1
+        starts, prefixes = starts[recurs], numbers[recurs].astype(np.int64)
+    inside = np.zeros(len(words), bool)
+    inside[starts[:, None] + np.arange(3)] = True
+    return inside
 
 
 def with_signals(docs: DataFrame) -> DataFrame:
     """Add the `SIGNALS` of each whole text. They are all zero for a null or empty one, which is thus too short."""
     returns = ", ".join(f"{signal} bigint" for signal in SIGNALS)
-    return with_fields(docs, map_texts(docs.sparkSession, lambda texts: list(map(measure, texts)), returns))
+    return with_fields(docs, map_texts(docs.sparkSession, measure, returns))
 
 
 def host_of(source: str) -> Column:

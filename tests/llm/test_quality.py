@@ -1,9 +1,12 @@
 """Quality signals by hand and against SQL, and host verdicts on made-up hosts."""
 
 import random
+import re
 
 import numpy as np
 import pytest
+from hypothesis import given, settings
+from hypothesis import strategies as st
 
 from gaugeline.llm.quality import SIGNALS, drop_low_quality, judge_documents, judge_hosts, measure, with_signals
 from gaugeline.llm.queries import quality_verdicts
@@ -25,7 +28,28 @@ from tests.support.compare import assert_matches_sql
     ],
 )
 def test_signals(text, signals):
-    assert measure(text) == signals
+    assert measure([text]) == [signals]
+
+
+def plain_signals(text: str) -> tuple[int, ...]:
+    word = re.compile(r"[^ \t-\r]+")
+    words, lines = word.findall(text), [line for line in text.split("\n") if word.search(line)]
+    windows = [words[at : at + 3] for at in range(len(words) - 2)]
+    return (
+        len(words),
+        len("".join(words)),
+        len(re.findall("[#*$%&|<>]", text)),
+        sum(line in lines[:at] for at, line in enumerate(lines)),
+        len({at + step for at, window in enumerate(windows) if windows.count(window) > 1 for step in range(3)}),
+        len(lines),
+        sum(own.encode().isupper() for own in words),
+    )
+
+
+@settings(max_examples=500, deadline=None)
+@given(st.lists(st.lists(st.sampled_from(["a b ", "a ", "A1 ", *"aBÉé#\0 \t\n\v\f\r\x1c\x85\xa0😀"])).map("".join)))
+def test_signals_equal_their_definition_whatever_texts_lie_beside(texts):
+    assert measure(texts * 2) == list(map(plain_signals, texts * 2))
 
 
 def test_the_query_equals_its_sql(spark, sample_data):
