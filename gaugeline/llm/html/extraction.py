@@ -1,9 +1,9 @@
 """Training the block labeller on a table of pages, and extracting their main text with it.
 
 Nobody has labelled the pages, but many label themselves with tags such as `article` and `nav`. The network learns
-from these weak labels and sees each page twice: as it is, and with its telling tags and names taken away. From
-the second view it learns to find an article by its blocks and their neighbours alone, as in BoilerNet (Leonhardt,
-Anand and Khosla, 2020).
+from these weak labels and sees each page three times: as it is, with its telling tags and names taken away, and
+in a layout drawn at random. From the second view it learns to find an article by its blocks and their neighbours
+alone, as in BoilerNet (Leonhardt, Anand and Khosla, 2020), and from the third to read layouts that the sample lacks.
 """
 
 import math
@@ -11,6 +11,7 @@ import zlib
 from collections.abc import Iterator, Sequence
 from dataclasses import dataclass
 from itertools import compress
+from random import Random
 
 import numpy as np
 import pyarrow as pa
@@ -22,6 +23,7 @@ from gaugeline.llm.html.blocks import parse_page
 from gaugeline.llm.html.features import WIDTH, block_vectors, outline
 from gaugeline.llm.html.lstm import Batch, BiLstm, train
 from gaugeline.llm.html.markup import weak_labels, zones_of
+from gaugeline.llm.html.restyling import restyle
 from gaugeline.llm.tasks import map_texts
 
 # Gradients flow through this many blocks at most. A longer page gives windows at its start, middle and end.
@@ -55,8 +57,8 @@ class BlockLabeller:
 class LabellerTrainer:
     """How the network is fitted.
 
-    It learns from at most `max_pages` pages, drawn by hash. A page gives at most six windows of 64 blocks, which
-    bounds what is collected for training at 200 kB a page.
+    It learns from at most `max_pages` pages, drawn by hash. A page gives at most nine windows of 64 blocks, which
+    bounds what is collected for training at 300 kB a page.
     """
 
     max_pages: int = 500
@@ -79,15 +81,22 @@ class LabellerTrainer:
 
 
 def _training_windows(html: str) -> Iterator[tuple[bytes, bytes]]:
-    """The vectors and weak labels of a page's blocks, with and without its telling markup."""
+    """The vectors and weak labels of a page's blocks: with and without its telling markup, and in another layout."""
     page = parse_page(html)
     zones = zones_of(page)
-    labels = bytes(weak_labels(page, zones))
-    both_views = block_vectors([outline(page, zones), outline(page, None)]).astype("<f2")
-    count = min(math.ceil(len(labels) / _WINDOW_BLOCKS), _WINDOWS_PER_VIEW)
-    for vectors in np.split(both_views, 2):
+    is_main = weak_labels(page, zones)
+    restyled = parse_page(restyle(page, is_main, Random(zlib.crc32(html.encode()))))
+    new_zones = zones_of(restyled)
+    views = (
+        (outline(page, zones), is_main),
+        (outline(page, None), is_main),
+        (outline(restyled, new_zones), weak_labels(restyled, new_zones)),
+    )
+    for view, labels in views:
+        vectors = block_vectors([view]).astype("<f2")
+        count = min(math.ceil(len(labels) / _WINDOW_BLOCKS), _WINDOWS_PER_VIEW)
         for first in np.linspace(0, len(labels) - _WINDOW_BLOCKS, count, dtype=int):
-            yield vectors[first : first + _WINDOW_BLOCKS].tobytes(), labels[first : first + _WINDOW_BLOCKS]
+            yield vectors[first : first + _WINDOW_BLOCKS].tobytes(), bytes(labels[first : first + _WINDOW_BLOCKS])
 
 
 def _batches(windows: pa.Table) -> Iterator[Batch]:

@@ -138,3 +138,15 @@ def test_unseen_pages_and_unseen_layouts(spark, trained_on, exact_share):
         pages = [made_up_page(rng, layout) for _ in range(50)]
         texts = by_id(labeller.extract(pages_of(spark, pages)), "text", "page_id")
         assert np.mean([texts[page_id] == article for page_id, (_, article) in enumerate(pages)]) >= exact_share
+
+
+def test_a_corpus_of_one_layout_also_teaches_the_furniture_that_it_lacks(spark, sample_data):
+    labeller = LabellerTrainer().fit(spark.read.parquet(os.path.join(sample_data, "pages.parquet")))
+    rng = random.Random(4)
+    pages = [made_up_page(rng, layout) for layout in ("tags", "names") * 50]
+    for furniture in ("<aside><p>{}</aside>", "<form><p>{}</form>", "<div class=comments><h2>Said</h2><p>{}</div>"):
+        lines = [prose(rng, 5), f"{prose(rng, 40)}.", prose(rng, 3), f"{prose(rng, 30)}."]
+        article = "<article><h1>{}</h1><p>{}<ul><li>{}</ul>{inside}<p>{}</article>"
+        pages.append((article.format(*lines, inside=furniture.format(f"{prose(rng, 30)}.")), "\n".join(lines)))
+    texts = by_id(labeller.extract(pages_of(spark, pages)), "text", "page_id")
+    assert texts == {page_id: article for page_id, (_, article) in enumerate(pages)}
