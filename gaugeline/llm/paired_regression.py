@@ -1,72 +1,179 @@
-"""Logistic regression with a penalty on how scores differ between paired inputs, by Newton's method on Spark.
+"""Sparse logistic regression with a penalty on how scores differ between paired inputs, by L-BFGS on Spark.
 
-The objective is the examples' log loss, plus `pairing` times the squared change of log odds in each pair, plus a
-ridge. The penalty makes some directions far steeper than others, which stalls methods that follow only the
-gradient. Newton's method does not mind, and settles in a dozen or so passes over the examples.
+The objective is the examples' weighted log loss, plus `pairing` times the squared change of log odds in each pair,
+plus a ridge. The penalty and the common features make some directions far steeper than others, which stalls methods
+that follow only the gradient. So each step starts from the exact Hessian among a few `coupled` features and from its
+diagonal for the others. Which ones are coupled decides how soon the minimum is found, not where it lies.
 """
 
-from collections.abc import Iterator
+from collections import deque
+from collections.abc import Iterator, Sequence
+from typing import NamedTuple, Self
 
 import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame
 
-# A row of the training set is a block of examples: their labels, and two sparse matrices. `features` has a row for
-# each example, and `changes` one for each pair: the features of the one input less those of the other.
-_MATRIX = "struct<rows: int, cells: array<int>, values: array<float>>"
-BLOCK_COLUMNS = f"labels array<float>, features {_MATRIX}, changes {_MATRIX}"
+# A row of the training set is a block of examples: their labels, the share of an example that each counts as, and two
+# sparse matrices with a row for each. `changes` holds the example's `features` less those of its pair.
+_MATRIX = "struct<sizes: binary, columns: binary, values: binary>"
+BLOCK_COLUMNS = f"labels array<float>, shares array<double>, features {_MATRIX}, changes {_MATRIX}"
 
-# Each task of a pass returns one Hessian, so this bounds what is collected.
+_SUMS = "loss double, columns binary, gradient binary, diagonal binary, hessian binary"
+
+# Each task of a pass returns one row of sums, so this bounds what is collected.
 _MAX_TASKS = 32
 
 # The fit has settled when a whole step promises to lower the objective by less than this share.
 _TOLERANCE = 1e-5
 
-
-def sparse(matrix: np.ndarray) -> tuple:
-    cells = np.flatnonzero(matrix)
-    return len(matrix), cells.astype(np.int32), matrix.flat[cells]
-
-
-def fit_weights(blocks: DataFrame, pairing: float, ridges: np.ndarray) -> np.ndarray:
-    """The weights at the minimum. `ridges` has a positive strength for each feature."""
-
-    def expand(weights: np.ndarray) -> tuple[float, np.ndarray, np.ndarray]:
-        parts = blocks.coalesce(_MAX_TASKS).mapInArrow(lambda own: _sums(own, weights, pairing), "sums binary")
-        sums = sum(np.frombuffer(part.as_py()) for part in parts.toArrow()["sums"])
-        (loss,), gradient, hessian = np.split(sums, [1, 1 + len(weights)])
-        hessian = hessian.reshape(len(weights), -1) + np.diag(ridges)
-        return loss + ridges @ weights**2 / 2, gradient + ridges * weights, hessian
-
-    weights = np.zeros(len(ridges))
-    loss, gradient, hessian = expand(weights)
-    step = np.linalg.solve(hessian, gradient)
-    while gradient @ step > _TOLERANCE * loss:
-        new_loss, *derivatives = expand(weights - step)
-        if new_loss < loss:
-            weights, loss, (gradient, hessian) = weights - step, new_loss, derivatives
-            step = np.linalg.solve(hessian, gradient)
+# The curvature is most of the work of a pass. It is taken anew only after a step that promises more than this share.
+_LONG_STEP = 0.02
+
+_REMEMBERED_STEPS = 10
+
+# Features that occur together overshoot if each goes by its own diagonal. Their step starts at this share of that,
+# and then goes by the curvature that the last step met.
+_LEAST_TRUST = 0.01
+
+
+class Sparse(NamedTuple):
+    """A matrix as the number of entries in each row, and the column and value of each entry, row after row."""
+
+    sizes: np.ndarray
+    columns: np.ndarray
+    values: np.ndarray
+
+    @classmethod
+    def of(cls, n_rows: int, rows: np.ndarray, columns: np.ndarray, values: np.ndarray) -> Self:
+        """Values that fall in one cell are added up, and zeros are left out."""
+        cells, places = np.unique(rows << 32 | columns, return_inverse=True)
+        sums = np.bincount(places, values)
+        cells, sums = cells[sums != 0], sums[sums != 0]
+        sizes = np.bincount(cells >> 32, minlength=n_rows)
+        return cls(sizes.astype(np.int32), cells.astype(np.int32), sums.astype(np.float32))
+
+    @classmethod
+    def unpack(cls, matrix: pa.StructScalar) -> Self:
+        buffers = (matrix[field].as_py() for field in cls._fields)
+        sizes, columns, values = map(np.frombuffer, buffers, (np.int32, np.int32, np.float32))
+        return cls(sizes, columns.astype(np.intp), values.astype(float))
+
+    def pack(self) -> tuple[bytes, ...]:
+        """As bytes, which Spark hands on without looking at each number."""
+        return tuple(array.tobytes() for array in self)
+
+    def rows(self) -> np.ndarray:
+        return np.repeat(np.arange(len(self.sizes)), self.sizes)
+
+    def times(self, weights: np.ndarray) -> np.ndarray:
+        return np.bincount(self.rows(), self.values * weights[self.columns], len(self.sizes))
+
+    def less(self, other: Self) -> Self:
+        entries = (self.rows(), other.rows()), (self.columns, other.columns), (self.values, -other.values)
+        return self.of(len(self.sizes), *map(np.concatenate, entries))
+
+
+class _Expansion(NamedTuple):
+    """The objective around some weights. `hessian` is that among the coupled features."""
+
+    loss: float
+    gradient: np.ndarray
+    diagonal: np.ndarray
+    hessian: np.ndarray
+
+
+def fit_weights(blocks: DataFrame, pairing: float, ridges: np.ndarray, coupled: np.ndarray) -> np.ndarray:
+    """The weights at the minimum. `ridges` has a positive strength for each feature, and `coupled` lists columns."""
+    context = blocks.sparkSession.sparkContext
+    blocks = blocks.coalesce(min(_MAX_TASKS, context.defaultParallelism))
+
+    def expand(weights: np.ndarray, nearby: _Expansion | None = None) -> _Expansion:
+        # Weights that travelled inside the function would stay on every machine's disk, a copy for each pass.
+        sent, wanted = context.broadcast(weights), None if nearby else coupled
+        try:
+            parts = blocks.mapInArrow(lambda own: _sums(own, sent.value, pairing, wanted), _SUMS).toArrow()
+        finally:
+            sent.destroy()
+        gradient = ridges * weights
+        loss = gradient @ weights / 2
+        diagonal, hessian = (nearby.diagonal, nearby.hessian) if nearby else (ridges.copy(), np.diag(ridges[coupled]))
+        for part in (part for batch in parts.to_batches() for part in batch.to_pylist()):
+            columns = np.flatnonzero(np.unpackbits(np.frombuffer(part["columns"], np.uint8)).view(bool))
+            loss += part["loss"]
+            gradient[columns] += np.frombuffer(part["gradient"], np.float32)
+            if not nearby:
+                diagonal[columns] += np.frombuffer(part["diagonal"], np.float32)
+                hessian += np.frombuffer(part["hessian"]).reshape(hessian.shape)
+        return _Expansion(loss, gradient, diagonal, hessian)
+
+    weights, history = np.zeros(len(ridges), np.float32), deque(maxlen=_REMEMBERED_STEPS)
+    here = expand(weights)
+    step = _step(here, coupled, history)
+    while (promised := here.gradient @ step / here.loss) > _TOLERANCE:
+        tried = (weights - step).astype(np.float32)
+        there = expand(tried, here if promised < _LONG_STEP else None)
+        if there.loss < here.loss:
+            history.append((weights - tried, (here.gradient - there.gradient).astype(np.float32)))
+            weights, here = tried, there
+            step = _step(here, coupled, history)
         else:
             step /= 2
     return weights - step
 
 
-def _sums(batches: Iterator[pa.RecordBatch], weights: np.ndarray, pairing: float) -> Iterator[pa.RecordBatch]:
-    """A task's share of the objective, its gradient and its Hessian, end to end."""
-    loss, gradient, hessian = 0.0, np.zeros_like(weights), np.zeros((len(weights), len(weights)))
+def _step(here: _Expansion, coupled: np.ndarray, history: Sequence[tuple[np.ndarray, np.ndarray]]) -> np.ndarray:
+    """Newton's step by the known part of the Hessian, corrected by how earlier steps have turned the gradient."""
+    rest, amounts = here.gradient.copy(), []
+    for moved, turned in reversed(history):
+        amounts.append(moved @ rest / (moved @ turned))
+        rest -= amounts[-1] * turned
+    step = rest / here.diagonal * (_trust(here, coupled, *history[-1]) if history else _LEAST_TRUST)
+    step[coupled] = np.linalg.solve(here.hessian, rest[coupled])
+    for (moved, turned), amount in zip(history, reversed(amounts), strict=True):
+        step += (amount - turned @ step / (moved @ turned)) * moved
+    return step
+
+
+def _trust(here: _Expansion, coupled: np.ndarray, moved: np.ndarray, turned: np.ndarray) -> float:
+    """How far the uncoupled features moved, against how far the diagonal says they must to turn the gradient so."""
+    moved, turned, diagonal = (np.delete(values, coupled) for values in (moved, turned, here.diagonal))
+    foretold = turned @ (turned / diagonal)
+    return np.clip(turned @ moved / foretold, _LEAST_TRUST, 1) if foretold else 1.0
+
+
+def _sums(
+    batches: Iterator[pa.RecordBatch], weights: np.ndarray, pairing: float, coupled: np.ndarray | None
+) -> Iterator[pa.RecordBatch]:
+    """A task's share of the expansion, for the `columns` whose bits are set. Without `coupled` it has no curvature."""
+    loss, gradient, diagonal, hessian = 0.0, np.zeros(len(weights)), np.empty(0), np.empty(0)
+    if coupled is not None:
+        diagonal, hessian = np.zeros(len(weights)), np.zeros((len(coupled), len(coupled)))
+        places = np.full(len(weights), -1, np.int32)
+        places[coupled] = np.arange(len(coupled))
     for block in (block for batch in batches for block in batch.to_struct_array()):
-        labels = block["labels"].values.to_numpy()
-        features, changes = (_dense(block[name], len(weights)) for name in ("features", "changes"))
-        log_odds, shifts = features @ weights, changes @ weights
+        labels, shares = (block[name].values.to_numpy() for name in ("labels", "shares"))
+        features, changes = (Sparse.unpack(block[name]) for name in ("features", "changes"))
+        log_odds, shifts = features.times(weights), changes.times(weights)
         chances = (1 + np.tanh(log_odds / 2)) / 2
-        loss += (np.logaddexp(0, log_odds) - labels * log_odds).sum() + pairing * shifts @ shifts
-        gradient += (chances - labels) @ features + 2 * pairing * shifts @ changes
-        roots = np.vstack([np.sqrt(chances * (1 - chances))[:, None] * features, np.sqrt(2 * pairing) * changes])
-        hessian += roots.T @ roots
-    yield pa.record_batch({"sums": [np.concatenate([[loss], gradient, hessian.ravel()]).tobytes()]})
-
-
-def _dense(matrix: pa.StructScalar, width: int) -> np.ndarray:
-    dense = np.zeros((matrix["rows"].as_py(), width))
-    dense.flat[matrix["cells"].values.to_numpy()] = matrix["values"].values.to_numpy()
-    return dense
+        loss += shares @ (np.logaddexp(0, log_odds) - labels * log_odds + pairing * shifts**2)
+        for matrix, slopes, bends in (
+            (features, shares * (chances - labels), shares * chances * (1 - chances)),
+            (changes, 2 * pairing * shares * shifts, 2 * pairing * shares),
+        ):
+            np.add.at(gradient, matrix.columns, np.repeat(slopes, matrix.sizes) * matrix.values)
+            if coupled is not None:
+                rows, at = matrix.rows(), places[matrix.columns]
+                roots = np.sqrt(bends)[rows] * matrix.values
+                np.add.at(diagonal, matrix.columns, roots**2)
+                dense, inside = np.zeros((len(labels), len(coupled))), np.flatnonzero(at >= 0)
+                dense[rows[inside], at[inside]] = roots[inside]
+                dense = dense[matrix.sizes > 0]
+                hessian += dense.T @ dense
+    used = gradient != 0
+    if coupled is not None:
+        used |= diagonal != 0
+        diagonal = diagonal[used]
+    gradient, diagonal = np.compress(used, gradient).astype(np.float32), diagonal.astype(np.float32)
+    arrays = {"columns": np.packbits(used), "gradient": gradient, "diagonal": diagonal, "hessian": hessian}
+    yield pa.record_batch({"loss": [loss]} | {name: [array.tobytes()] for name, array in arrays.items()})

@@ -3,6 +3,9 @@
 Abuse names its targets, so a plain classifier learns that the names themselves are toxic. Counterfactual logit
 pairing (Garg et al., 2019) swaps the identity terms of each labelled text and penalises the change in its score.
 For a linear model that change is the score of the difference between the two texts' features.
+
+Every word and stem of the labelled texts is hashed to a bucket and gets a weight. Most say nothing about abuse, so
+each has a ridge of its own, which is the weaker the more its presence goes with one of the labels.
 """
 
 from collections.abc import Iterator, Sequence
@@ -17,12 +20,12 @@ from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
-from gaugeline.llm.corpus import bounded_sample, whole_text, with_fields
-from gaugeline.llm.paired_regression import BLOCK_COLUMNS, fit_weights, sparse
-from gaugeline.llm.tasks import count_terms, map_texts, slices
+from gaugeline.llm.corpus import KEY, bounded_sample, document_key, whole_text, with_fields, with_results
+from gaugeline.llm.paired_regression import BLOCK_COLUMNS, Sparse, fit_weights
+from gaugeline.llm.tasks import map_texts, slices
 from gaugeline.llm.words import Words, mix
 from gaugeline.operators.lookup import Lookup
-from gaugeline.workspace import Scratch
+from gaugeline.workspace import Scratch, in_few_files
 
 # Single words for groups of people. Those of one line can stand in for each other in a sentence.
 IDENTITY_TERMS = (
@@ -57,6 +60,21 @@ _USUAL_WORDS = 256
 # The constant is all but free of the ridge.
 _CONSTANT_RIDGE = 1e-3
 
+_BUCKETS = 1 << 20
+
+# A term's odds are smoothed by so many neutral texts. Its squared log odds ratio is measured against that of a clear
+# sign of abuse, and a term that is neutral on its own keeps the least freedom, for what it tells beside others.
+_NEUTRAL_TEXTS = 10
+_CLEAR_SIGN = 10.0
+_LEAST_FREEDOM = 1e-3
+
+# So many of the steepest terms have their exact Hessian taken, to save passes. All terms are fitted alike.
+_COUPLED_TERMS = 512
+
+# Copies are told by the least hash of their runs of so many words, in each of so many bins.
+_SHINGLE_WORDS = 3
+_SKETCH_BINS = 32
+
 
 class Terms(NamedTuple):
     """For each word of `n_texts` texts: the row of its text, and the hashes of the word and of its stem."""
@@ -70,22 +88,40 @@ class Terms(NamedTuple):
         words = Words(texts)
         return cls(len(texts), words.rows, np.stack([words.hashes(), ~words.hashes(_STEM_CHARS)], axis=1))
 
-    def features(self, vocabulary: np.ndarray) -> np.ndarray:
-        """A row per text: the logarithms of each term's count and of the text's length, and a constant."""
-        columns = pc.index_in(self.hashes.ravel(), pa.array(vocabulary)).fill_null(-1).to_numpy()
-        width, known = len(vocabulary) + 2, np.flatnonzero(columns >= 0)
-        cells, counts = np.unique(self.rows[known // 2] * width + columns[known], return_counts=True)
-        features = np.zeros((self.n_texts, width), np.float32)
-        features.flat[cells] = np.log1p(counts)
-        features[:, -2] = np.log((1 + np.bincount(self.rows, minlength=self.n_texts)) / _USUAL_WORDS)
-        features[:, -1] = 1
-        return features
-
-    def once_per_text(self) -> np.ndarray:
-        """Each text's distinct terms."""
-        coded = pc.dictionary_encode(self.hashes.ravel())
-        cells = np.sort(coded.indices.to_numpy().astype(np.int64) * self.n_texts + np.repeat(self.rows, 2))
-        return coded.dictionary.to_numpy()[cells[np.diff(cells, prepend=-1) > 0] // self.n_texts]
+    def bucket_counts(self) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+        """For each text and each bucket that its terms fall in: the row, the bucket and the number of terms."""
+        cells = self.rows[:, None] * _BUCKETS + (self.hashes % _BUCKETS).astype(np.int64)
+        cells, counts = np.unique(cells, return_counts=True)
+        return cells // _BUCKETS, cells % _BUCKETS, counts
+
+    def features(self, vocabulary: np.ndarray) -> Sparse:
+        """A row per text: the logarithms of each bucket's count and of the text's length, and a constant."""
+        column_of = np.full(_BUCKETS, -1, np.int32)
+        column_of[vocabulary] = np.arange(len(vocabulary))
+        rows, buckets, counts = self.bucket_counts()
+        known, texts = column_of[buckets] >= 0, np.arange(self.n_texts)
+        lengths = np.log((1 + np.bincount(self.rows, minlength=self.n_texts)) / _USUAL_WORDS)
+        return Sparse.of(
+            self.n_texts,
+            np.concatenate([rows[known], texts, texts]),
+            np.concatenate([column_of[buckets[known]], len(vocabulary) + np.repeat([0, 1], self.n_texts)]),
+            np.concatenate([np.log1p(counts[known]), lengths, np.ones(self.n_texts)]),
+        )
+
+    def sketches(self) -> list[np.ndarray]:
+        """Each text's MinHash values, of which two texts share about as large a part as of their shingles."""
+        shingles = self.hashes[:, 0].copy()
+        for back in range(1, _SHINGLE_WORDS):
+            shingles = mix(shingles)
+            shingles[back:] += self.hashes[:-back, 0] * (self.rows[back:] == self.rows[:-back])
+        nothing = np.iinfo(np.int64).max
+        least = np.full((self.n_texts, _SKETCH_BINS), nothing)
+        cells = self.rows * _SKETCH_BINS + (shingles % _SKETCH_BINS).astype(np.int64)
+        np.minimum.at(least.ravel(), cells, shingles.view(np.int64))
+        filled = least != nothing
+        # Texts without words are copies of each other.
+        filled[:, 0] |= ~filled.any(axis=1)
+        return [values[kept] for values, kept in zip(least, filled, strict=True)]
 
     def counterfactual(self, identity_terms: Sequence[Sequence[str]]) -> Self:
         """The same texts about other groups: each identity term becomes another of its line, drawn by the text."""
@@ -107,13 +143,13 @@ class Terms(NamedTuple):
 
 @dataclass(frozen=True)
 class ToxicityModel:
-    """A weight for each term of the vocabulary, then one for the length and one for the constant."""
+    """A weight for each bucket of the vocabulary, then one for the length and one for the constant."""
 
     vocabulary: np.ndarray
     weights: np.ndarray
 
     def probabilities(self, texts: Sequence[str]) -> np.ndarray:
-        log_odds = np.einsum("ij,j->i", Terms.of(texts).features(self.vocabulary), self.weights)
+        log_odds = Terms.of(texts).features(self.vocabulary).times(self.weights)
         return (1 + np.tanh(log_odds / 2)) / 2
 
     def score(self, docs: DataFrame) -> DataFrame:
@@ -126,13 +162,11 @@ class ToxicityModel:
 class ToxicityTrainer:
     """How the model is fitted.
 
-    It learns from at most `max_examples` labels, drawn by hash, and the `vocabulary_size` terms that tell most
-    about them. `pairing` weighs the counterfactual penalty against the loss, and 0 turns it off. `ridge` keeps
-    the weights small.
+    It learns from at most `max_examples` labels, drawn by hash, and from all the words and stems of their texts.
+    `pairing` weighs the counterfactual penalty against the loss, and 0 turns it off. `ridge` keeps the weights small.
     """
 
     max_examples: int = 200_000
-    vocabulary_size: int = 512
     pairing: float = 1.0
     ridge: float = 0.1
     identity_terms: Sequence[Sequence[str]] = IDENTITY_TERMS
@@ -146,7 +180,7 @@ class ToxicityTrainer:
 
         Rows with a null id or label are ignored, and a document with both labels is toxic. Without examples
         of both kinds the model gives every text the smoothed share of toxic ones, which is below a half if
-        there are none.
+        there are none. Exact copies with one label count as one example together, and near copies as about one.
         """
         usable = labels.select("doc_id", F.col("toxic").cast("int")).where("doc_id IS NOT NULL AND toxic IN (0, 1)")
         with Scratch() as scratch:
@@ -156,38 +190,80 @@ class ToxicityTrainer:
             total, toxic = examples.selectExpr("count(*)", "count_if(toxic = 1)").first()
             if toxic in (0, total):
                 log_odds = np.log((toxic + 0.5) / (total - toxic + 1))
-                return ToxicityModel(np.empty(0, np.uint64), np.array([0, log_odds]))
+                return ToxicityModel(np.empty(0, np.int64), np.array([0, log_odds]))
 
-            vocabulary = self._vocabulary(examples, total, toxic)
+            examples = _with_shares(examples, total, scratch)
+            vocabulary, in_clean, in_toxic = _term_counts(examples)
+            freedom = _freedom(in_clean, in_toxic)
             blocks = scratch.materialize(self._training_set(examples, vocabulary))
-            ridges = np.append(np.full(len(vocabulary) + 1, self.ridge), _CONSTANT_RIDGE)
-            return ToxicityModel(vocabulary, fit_weights(blocks, self.pairing, ridges))
-
-    def _vocabulary(self, examples: DataFrame, total: int, toxic: int) -> np.ndarray:
-        """The terms whose presence has the most mutual information with the label."""
-        counts = count_terms(examples, "toxic", lambda texts: Terms.of(texts).once_per_text())
-        terms = counts.groupBy("term").agg(F.expr("sum(n) AS texts"), F.expr("sum(n * int(label)) AS toxic"))
-        texts, in_toxic = F.col("texts"), F.col("toxic")
-        doubt_left = _entropy(in_toxic, texts) + _entropy(toxic - in_toxic, total - texts)
-        best = terms.where("texts > 1").orderBy(doubt_left, "term").limit(self.vocabulary_size)
-        return np.array([term for (term,) in best.select("term").collect()], np.int64).view(np.uint64)
+            ridges = np.append(self.ridge / freedom, [self.ridge, _CONSTANT_RIDGE])
+            coupled = self._coupled(vocabulary, freedom * (in_clean + in_toxic))
+            return ToxicityModel(vocabulary, fit_weights(blocks, self.pairing, ridges, coupled))
+
+    def _coupled(self, vocabulary: np.ndarray, steepness: np.ndarray) -> np.ndarray:
+        """The columns of the identity terms, the steepest terms, the length and the constant."""
+        _, identities, _ = Terms.of([term for line in self.identity_terms for term in line]).bucket_counts()
+        chosen = np.append(np.isin(vocabulary, identities), [True, True])
+        chosen[np.argsort(-steepness, kind="stable")[:_COUPLED_TERMS]] = True
+        return np.flatnonzero(chosen)
 
     def _training_set(self, examples: DataFrame, vocabulary: np.ndarray) -> DataFrame:
-        """The examples' labels and features, and what swapping their identity terms changes in the features."""
+        """The examples' labels, shares and features, and what swapping their identity terms changes in the features."""
         block_type = pa.struct(to_arrow_schema(StructType.fromDDL(BLOCK_COLUMNS)))
 
         def describe(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-            for batch in batches:
-                for first, texts in slices(batch["text"]):
-                    terms, labels = Terms.of(texts), batch["toxic"].slice(first, len(texts)).to_pylist()
-                    features = terms.features(vocabulary)
-                    changes = features - terms.counterfactual(self.identity_terms).features(vocabulary)
-                    block = labels, sparse(features), sparse(changes[changes.any(axis=1)])
-                    yield pa.RecordBatch.from_struct_array(pa.array([block], block_type))
+            for terms, labels, shares in _sliced(batches):
+                features = terms.features(vocabulary)
+                changes = features.less(terms.counterfactual(self.identity_terms).features(vocabulary))
+                block = labels.tolist(), shares, features.pack(), changes.pack()
+                yield pa.RecordBatch.from_struct_array(pa.array([block], block_type))
 
-        return examples.select("text", "toxic").mapInArrow(describe, BLOCK_COLUMNS)
+        return examples.mapInArrow(describe, BLOCK_COLUMNS)
 
 
-def _entropy(part: Column, whole: Column) -> Column:
-    """The entropy of the labels of `whole` texts, of which `part` are toxic, times their number."""
-    return sum(F.when(count > 0, count * F.log(whole / count)).otherwise(0) for count in (part, whole - part))
+def _with_shares(examples: DataFrame, total: int, scratch: Scratch) -> DataFrame:
+    """The `text`, `toxic` and `share` of each example: one over its number of copies, so that none is dropped.
+
+    That number is the median, over the text's MinHash values, of how many examples of its label have the value.
+    So a passage that many texts have in common makes them copies only if it is most of them.
+    """
+    sketch = map_texts(examples.sparkSession, lambda texts: Terms.of(texts).sketches(), "array<bigint>")
+    sketched = scratch.materialize(examples.select(document_key().alias(KEY), "toxic", sketch.alias("sketch")))
+    values = in_few_files(sketched, total).select(KEY, "toxic", F.explode("sketch").alias("value"))
+    shared = scratch.materialize(in_few_files(values.groupBy("toxic", "value").count().where("count > 1"), total))
+    counted = Lookup(shared, ["toxic", "value"]).join(values, "left")
+    copies = counted.groupBy(KEY).agg(F.expr("median(coalesce(count, 1)) AS copies")).where("copies > 1")
+    copies = scratch.materialize(in_few_files(copies, total))
+    weighed = with_results(examples, copies, lambda found: {"share": 1 / F.coalesce(found["copies"], F.lit(1.0))})
+    return weighed.select("text", "toxic", "share")
+
+
+def _sliced(batches: Iterator[pa.RecordBatch]) -> Iterator[tuple[Terms, np.ndarray, np.ndarray]]:
+    """The terms, labels and shares of each slice of examples."""
+    for batch in batches:
+        for first, texts in slices(batch["text"]):
+            own = batch.slice(first, len(texts))
+            yield Terms.of(texts), own["toxic"].to_numpy(), own["share"].to_numpy()
+
+
+def _term_counts(examples: DataFrame) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """All buckets that the examples' terms fall in, and how many clean and how many toxic examples have each."""
+
+    def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        counts = np.zeros((2, _BUCKETS))
+        for terms, labels, shares in _sliced(batches):
+            rows, buckets, _ = terms.bucket_counts()
+            np.add.at(counts.ravel(), labels[rows] * _BUCKETS + buckets, shares[rows])
+        seen = np.flatnonzero(counts.any(axis=0))
+        yield pa.record_batch({"bucket": seen, "clean": counts[0, seen], "toxic": counts[1, seen]})
+
+    counted = examples.mapInArrow(count, "bucket bigint, clean double, toxic double")
+    table = counted.groupBy("bucket").sum("clean", "toxic").toArrow().sort_by("bucket")
+    return tuple(column.to_numpy() for column in table.columns)
+
+
+def _freedom(in_clean: np.ndarray, in_toxic: np.ndarray) -> np.ndarray:
+    """What each term's ridge is divided by. It goes by the term's naive Bayes weight (Wang and Manning, 2012)."""
+    totals = np.array([in_clean.sum(), in_toxic.sum()]) + 1
+    clean, toxic = _NEUTRAL_TEXTS * totals / totals.sum()
+    return _LEAST_FREEDOM + (np.log1p(in_toxic / toxic) - np.log1p(in_clean / clean)) ** 2 / _CLEAR_SIGN

@@ -11,11 +11,21 @@ import pytest
 from gaugeline.llm.queries import toxicity_scores
 from gaugeline.llm.toxicity import Terms, ToxicityTrainer
 from gaugeline.workspace import small_table
-from tests.llm.made_up import numbered, prose
+from tests.llm.made_up import numbered, prose, words
 
 LABELS = "doc_id bigint, toxic int"
 
 
+def fitted(spark, examples: list[tuple[str, int]]):
+    labels = small_table(spark, [(doc_id, toxic) for doc_id, (_, toxic) in enumerate(examples)], LABELS)
+    return ToxicityTrainer().fit(numbered(spark, [text for text, _ in examples]), labels)
+
+
+def insulting(rng: random.Random, kinds: int, times: int) -> list[str]:
+    # The insults are made up for the test. Each has a stem of its own.
+    return [f"{prose(rng, 5)} {kind:05}insult {prose(rng, 5)}" for kind in range(kinds) for _ in range(times)]
+
+
 def test_held_out_documents_are_classified(spark):
     data_dir = os.path.join(os.environ["TEST_DATA_DIR"], "sf0.1")
     labels = {row["doc_id"]: row["toxic"] for row in pq.read_table(f"{data_dir}/labels.parquet").to_pylist()}
@@ -26,6 +36,36 @@ def test_held_out_documents_are_classified(spark):
     assert np.mean(toxic) > 0.85 and np.mean(clean) < 0.01
 
 
+def test_each_of_very_many_insults_is_learned(spark):
+    rng = random.Random(2)
+    model = fitted(spark, [(text, 1) for text in insulting(rng, 700, 8)] + [(prose(rng, 11), 0) for _ in range(11_200)])
+    assert np.mean(model.probabilities(insulting(rng, 700, 1)) >= 0.5) > 0.95
+    assert np.mean(model.probabilities([prose(rng, 11) for _ in range(700)]) >= 0.5) < 0.01
+
+
+@pytest.mark.parametrize("label", [0, 1])
+def test_copies_of_one_long_text_do_not_crowd_out_the_insults(spark, label):
+    rng = random.Random(3)
+    long_text = words(rng, 1500, "bb")
+    near = [" ".join(prose(rng, 1, "cc") if rng.random() < 0.02 else word for word in long_text) for _ in range(250)]
+    examples = [(text, 1) for text in insulting(rng, 20, 10)] + [(prose(rng, 11), 0) for _ in range(800)]
+    model = fitted(spark, examples + [(text, label) for text in [" ".join(long_text)] * 250 + near])
+    held_out = insulting(rng, 20, 5) + [prose(rng, 11) for _ in range(300)]
+    scores = model.probabilities(held_out)
+    assert np.mean(scores[:100] >= 0.5) > 0.95 and np.mean(scores[100:] >= 0.5) < 0.01
+
+    probes = [*held_out, " ".join(long_text[:11]), " ".join(long_text[:100])]
+    once = fitted(spark, [*examples, (" ".join(long_text), label)])
+    assert model.probabilities(probes) == pytest.approx(once.probabilities(probes), abs=0.02)
+
+
+def test_exact_copies_count_once(spark):
+    rng = random.Random(4)
+    examples = [("", 1)] + [(text, 1) for text in insulting(rng, 3, 5)] + [(prose(rng, 11), 0) for _ in range(40)]
+    copied, once = fitted(spark, examples + examples[:2] * 30), fitted(spark, examples)
+    assert copied.weights == pytest.approx(once.weights, abs=1e-3)
+
+
 def test_pairing_stops_false_alarms_on_neutral_mentions_and_keeps_the_true_ones(spark):
     rng = random.Random(1)
     insults = [f"insult{letter}" for letter in "abcdef"]
