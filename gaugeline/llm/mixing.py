@@ -2,13 +2,14 @@
 
 A document with t tokens, domain posterior p and rate r is expected to give r * t * p tokens to the domains.
 Projected gradient descent minimises the squared gap between the summed tokens and their targets, over rates
-from 0 to `max_rate`. The gap is measured against the Gram matrix of the posteriors, so that a step of 1 is
+that are not negative. The gap is measured against the Gram matrix of the posteriors, so that a step of 1 is
 right however much the domains overlap. It starts from equal rates and moves them no more than it must.
 
 Each step is one aggregation that returns a number per domain. A document's gradient is its posterior times
 that step's direction, so its rate follows from the list of directions, and no table of rates is ever stored.
 """
 
+import warnings
 from collections.abc import Mapping, Sequence
 from dataclasses import dataclass, replace
 
@@ -19,11 +20,10 @@ from pyspark.sql import functions as F
 from gaugeline.llm.corpus import document_key
 from gaugeline.workspace import Scratch
 
-MAX_RATE = 4.0
-
-# The descent ends when every domain is within the first share of the budget from its target, or when the bounds
-# hold it so fast that a step closes less than the second share of the gap.
+# The descent ends when every domain is within the first share of the budget and the second share of its own target
+# from that target, or when the bounds hold it so fast that a step closes less than the third share of the gap.
 _TOLERANCE = 1e-5
+_OWN_TOLERANCE = 1e-3
 _MIN_PROGRESS = 0.005
 
 # The share of each domain's tokens that is added to the Gram matrix's diagonal, for domains that look alike.
@@ -38,15 +38,22 @@ class Mixture:
     targets: tuple[float, ...]
     expected: tuple[float, ...]
     first_rate: float
-    max_rate: float
+    max_rate: float | None
     directions: tuple[tuple[float, ...], ...] = ()
 
+    @property
+    def shortfall(self) -> dict[str, float]:
+        """The tokens that each domain lacks, for those that stay below their targets."""
+        gaps = _open_gaps(np.array(self.targets), np.array(self.expected))
+        return {domain: gap for domain, gap in zip(self.domains, gaps.tolist(), strict=True) if gap > 0}
+
     def rate(self) -> Column:
         """How often a row with a `posterior` is to be seen, on average."""
 
         def step(rate: Column, direction: Column) -> Column:
             moved = F.aggregate(F.zip_with("posterior", direction, lambda p, d: p * d), rate, lambda a, b: a + b)
-            return F.least(F.greatest(moved, F.lit(0.0)), F.lit(self.max_rate))
+            allowed = F.greatest(moved, F.lit(0.0))
+            return allowed if self.max_rate is None else F.least(allowed, F.lit(float(self.max_rate)))
 
         directions = F.array(*(F.lit(np.array(direction)) for direction in self.directions))
         return F.aggregate(directions.cast("array<array<double>>"), F.lit(self.first_rate), step)
@@ -68,17 +75,18 @@ def fit_mixture(
     weights: Mapping[str, float] | None = None,
     budget: float | None = None,
     tokens: str = "n_words",
-    max_rate: float = MAX_RATE,
+    max_rate: float | None = None,
 ) -> Mixture:
     """Fit rates to rows with a `posterior` over the `domains` and a count of `tokens`.
 
     `weights` are the domains' relative targets; a domain that is not named gets none. By default they are the
     square roots of the domains' sizes, which lifts the small ones. `budget` is the number of tokens wanted,
-    by default as many as there are. Targets that no rates can reach are approached while that pays, and
-    `expected` tells how closely. Every row counts, repeated ones too, and null counts as no tokens. Without
-    domains or tokens, all rates are 1.
+    by default as many as there are. Rates have no upper bound unless `max_rate` sets one. Targets that no rates
+    can reach are approached while that pays; a warning then names the `shortfall`. Every row counts, repeated
+    ones too, and null counts as no tokens. Without domains or tokens, all rates are 1.
     """
-    if max_rate <= 0 or (budget is not None and budget <= 0):
+    highest = np.inf if max_rate is None else float(max_rate)
+    if highest <= 0 or (budget is not None and budget <= 0):
         raise ValueError("max_rate and budget must be positive")
     nothing = (0.0,) * len(domains)
     with Scratch() as scratch:
@@ -86,21 +94,30 @@ def fit_mixture(
         gram = _domain_sums(rows, [F.col("posterior")[at] for at in range(len(domains))], len(domains))
         available = gram.sum(axis=1)
         if not available.any():
-            return Mixture(tuple(domains), nothing, nothing, min(1.0, max_rate), max_rate)
+            return Mixture(tuple(domains), nothing, nothing, min(1.0, highest), max_rate)
 
         budget = budget or available.sum()
         targets = budget * _shares(domains, weights, available)
-        first_rate = float(min(budget / available.sum(), max_rate))
+        first_rate = float(min(budget / available.sum(), highest))
         metric = np.linalg.pinv(gram + _RIDGE * np.diag(available), hermitian=True)
-        mixture = Mixture(tuple(domains), tuple(targets.tolist()), nothing, first_rate, float(max_rate))
+        mixture = Mixture(tuple(domains), tuple(targets.tolist()), nothing, first_rate, max_rate)
         expected, movement = first_rate * available, np.inf
-        while _TOLERANCE * budget < np.abs(targets - expected).max() < movement / _MIN_PROGRESS:
+        while 0 < np.abs(_open_gaps(targets, expected)).max() < movement / _MIN_PROGRESS:
             # Rounding keeps the order of Spark's sums out of the rates.
             direction = (metric @ (targets - expected)).round(9)
             mixture = replace(mixture, directions=(*mixture.directions, tuple(direction.tolist())))
             reached = _domain_sums(rows, [mixture.rate()], len(domains))[:, 0]
             expected, movement = reached, np.abs(reached - expected).max()
-        return replace(mixture, expected=tuple(expected.tolist()))
+    mixture = replace(mixture, expected=tuple(expected.tolist()))
+    if mixture.shortfall:
+        warnings.warn(f"these domains stay so many tokens below their targets: {mixture.shortfall}", stacklevel=2)
+    return mixture
+
+
+def _open_gaps(targets: np.ndarray, expected: np.ndarray) -> np.ndarray:
+    """Each domain's target less its expected tokens, or zero if it is near enough."""
+    near = np.minimum(_TOLERANCE * targets.sum(), np.where(targets > 0, _OWN_TOLERANCE * targets, np.inf))
+    return np.where(np.abs(targets - expected) > near, targets - expected, 0.0)
 
 
 def _shares(domains: Sequence[str], weights: Mapping[str, float] | None, available: np.ndarray) -> np.ndarray:

@@ -6,6 +6,7 @@ from collections import Counter
 import numpy as np
 import pytest
 
+import corpus_pipeline
 from gaugeline.llm.domains import learn_domains
 from gaugeline.llm.mixing import fit_mixture
 from gaugeline.llm.queries import mixture_rates
@@ -46,16 +47,32 @@ def test_rates_are_projected_into_their_bounds_and_still_meet_the_targets(soft):
     assert mixture.expected == pytest.approx((rates * tokens) @ posteriors)
 
 
-def test_unreachable_targets_are_approached_and_bad_ones_refused(spark):
+def test_a_chosen_cap_reports_its_shortfall_and_bad_targets_are_refused(spark):
     rows = [(0, "", 900, [1.0, 0.0]), (1, "", 100, [0.0, 1.0]), (2, "", None, [0.5, 0.5]), (3, "", 5, None)]
     table = small_table(spark, rows, "doc_id bigint, text string, n_words bigint, posterior array<double>")
-    mixture = fit_mixture(table, ["a", "b"], {"a": 1, "b": 1})
+    uncapped = fit_mixture(table, ["a", "b"], {"a": 1, "b": 1})
+    assert uncapped.expected == pytest.approx((500, 500), abs=0.1) and not uncapped.shortfall
+    with pytest.warns(UserWarning, match="below their targets: {'b'"):
+        mixture = fit_mixture(table, ["a", "b"], {"a": 1, "b": 1}, max_rate=4)
+    assert mixture.shortfall == pytest.approx({"b": 100})
     assert mixture.targets == (500, 500) and mixture.expected == pytest.approx((500, 400), abs=0.1)
     for weights in ({"c": 1}, {"a": -1, "b": 2}, {"a": 0}):
         with pytest.raises(ValueError, match="weights must"):
             fit_mixture(table, ["a", "b"], weights)
 
 
+def test_a_language_with_half_a_percent_of_the_tokens_meets_its_target(spark, tmp_path):
+    rng = random.Random(3)
+    languages = ["cc"] * 10 + ["aa"] * 1990
+    docs = documents(spark, [(at, prose(rng, 20, lang), lang, None) for at, lang in enumerate(languages)])
+    docs.write.parquet(str(tmp_path / "documents.parquet"))
+    target = 40_000 * 10**0.5 / (10**0.5 + 1990**0.5)
+    rates = mixture_rates(spark, str(tmp_path)).where("doc_id < 10").collect()
+    assert sum(row.rate * row.n_tokens for row in rates) == pytest.approx(target, rel=0.01)
+    mixed = corpus_pipeline.mix(spark, docs, str(tmp_path))
+    assert 20 * mixed.where("lang = 'cc'").count() == pytest.approx(target, rel=0.05)
+
+
 def test_sources_are_mixed_by_what_a_labelled_few_of_them_look_like(spark):
     rng = random.Random(2)
     styles = {"web": "aa", "books": "bb", "code": "cc"}
