@@ -9,10 +9,8 @@ from pyspark.sql import DataFrame
 from gaugeline.llm.corpus import with_fields
 from gaugeline.llm.tasks import count_terms, map_texts
 from gaugeline.llm.words import Words
-from gaugeline.workspace import Scratch
 
-# The model has a number per domain and bucket and goes to every task, so these bound it at 16 MB.
-MAX_DOMAINS = 64
+# The model goes to every task. It has 10 bytes for each bucket that a domain's words fall in: at most 320 KB a domain.
 _BUCKETS = 1 << 15
 
 # The share of each domain's word distribution that is taken from that of all domains.
@@ -21,7 +19,10 @@ _SMOOTHING = 0.1
 
 @dataclass(frozen=True)
 class DomainModel:
-    """The `domains` in order of their names, with their log priors and a row of log likelihoods for each.
+    """The `domains` in order of their names, with their log priors and, for each, the buckets `seen` in it.
+
+    `lifts` are the log likelihoods of those buckets, less what they would be in a domain that lacks them. That part
+    is the same for all domains and drops out of the posterior, so a small domain takes little room.
 
     Words are not independent, and counting them as if they were would make every long text certain of its
     domain. So a text weighs as much as `evidence_words` of its average words, and a mixed one stays mixed.
@@ -29,15 +30,16 @@ class DomainModel:
 
     domains: tuple[str, ...]
     log_priors: np.ndarray
-    log_likelihoods: np.ndarray
+    seen: tuple[np.ndarray, ...]
+    lifts: tuple[np.ndarray, ...]
     evidence_words: int
 
     def memberships(self, texts: Sequence[str]) -> list[tuple[int, np.ndarray]]:
         words = Words(texts)
         buckets = _buckets(words)
         evidence = np.zeros((len(texts), len(self.domains)))
-        for domain, likelihoods in enumerate(self.log_likelihoods):
-            evidence[:, domain] = np.bincount(words.rows, likelihoods[buckets], len(texts))
+        for domain, (seen, lifts) in enumerate(zip(self.seen, self.lifts, strict=True)):
+            evidence[:, domain] = np.bincount(words.rows, np.bincount(seen, lifts, _BUCKETS)[buckets], len(texts))
         damping = self.evidence_words / words.counts.clip(min=self.evidence_words)
         scores = self.log_priors + evidence * damping[:, None]
         odds = np.exp(scores - scores.max(axis=1, keepdims=True, initial=-np.inf))
@@ -51,20 +53,18 @@ class DomainModel:
 
 def learn_domains(labelled: DataFrame, domain: str, evidence_words: int = 8) -> DomainModel:
     """Learn from all rows of a table of `text` and a `domain` column. Null domains and empty texts teach nothing."""
-    with Scratch() as scratch:
-        counted = scratch.materialize(count_terms(labelled, domain, lambda texts: _buckets(Words(texts))))
-        domains = sorted(label for (label,) in counted.select("label").distinct().limit(MAX_DOMAINS + 1).collect())
-        if len(domains) > MAX_DOMAINS:
-            raise ValueError(f"{domain} has more than {MAX_DOMAINS} values")
-        table = counted.toArrow()
-
-    counts = np.zeros((len(domains), _BUCKETS))
-    rows = np.searchsorted(np.array(domains, object), table["label"].to_numpy())
-    counts[rows, table["term"].to_numpy()] = table["n"].to_numpy()
-    totals = counts.sum(axis=1)
-    background = (counts.sum(axis=0) + 1) / (totals.sum() + _BUCKETS)
-    likelihoods = (1 - _SMOOTHING) * counts / totals[:, None] + _SMOOTHING * background
-    return DomainModel(tuple(domains), np.log(totals / totals.sum()), np.log(likelihoods), evidence_words)
+    table = count_terms(labelled, domain, lambda texts: _buckets(Words(texts))).toArrow()
+    everywhere = np.bincount(table["term"].to_numpy(), table["n"].to_numpy(), _BUCKETS)
+    background = (everywhere + 1) / (everywhere.sum() + _BUCKETS)
+
+    table = table.group_by("label").aggregate([("term", "list"), ("n", "list"), ("n", "sum")]).sort_by("label")
+    totals, seen, lifts = table["n_sum"].to_numpy(), [], []
+    for buckets, counts, total in zip(table["term_list"], table["n_list"], totals, strict=True):
+        seen.append(buckets.values.to_numpy().astype(np.uint16))
+        own = (1 - _SMOOTHING) * counts.values.to_numpy() / total
+        lifts.append(np.log1p(own / (_SMOOTHING * background[seen[-1]])))
+    domains = tuple(table["label"].to_pylist())
+    return DomainModel(domains, np.log(totals / totals.sum()), tuple(seen), tuple(lifts), evidence_words)
 
 
 def _buckets(words: Words) -> np.ndarray:

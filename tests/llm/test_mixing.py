@@ -89,6 +89,18 @@ def test_sources_are_mixed_by_what_a_labelled_few_of_them_look_like(spark):
     assert Counter(row.source for row in mixed) == pytest.approx({"web": 1200, "books": 900, "code": 900}, rel=0.06)
 
 
+def test_a_hundred_sources_are_told_apart_and_mixed(spark):
+    sources = [f"host{at:02}" for at in range(100)]
+    sizes = 10 + np.arange(100)
+    docs = documents(spark, [(at, f"{source} " * (10 + at), None, source) for at, source in enumerate(sources)])
+    model = learn_domains(docs, "source")
+    assert [model.domains[posterior.argmax()] for _, posterior in model.memberships(sources)] == sources
+
+    members = model.predict(docs)
+    targets = sizes.sum() * np.sqrt(sizes) / np.sqrt(sizes).sum()
+    assert rates_of(fit_mixture(members, model.domains), members) * sizes == pytest.approx(targets, rel=0.01)
+
+
 def test_the_query_flattens_the_true_languages(spark, sample_data, sample_documents):
     had, gets = Counter(), Counter()
     for row in mixture_rates(spark, sample_data).collect():
