@@ -3,10 +3,18 @@
 A cell is a small cube, and geometry bounds the number of cells near it however many stations they hold. Two
 linked cells are either `whole`, every station of one being in reach of every station of the other, or on each
 other's rim, where only a look at the stations themselves can tell.
+
+Rows that are too many to send along every link go to blocks instead: large cubes, each with a margin of one radius.
 """
 
+import itertools
 import math
+from collections.abc import Iterator
+from functools import cached_property
 
+import numpy as np
+import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -17,6 +25,9 @@ from gaugeline.workspace import checkpoint
 # With this many cells to a radius, a cell has about 200 links at most.
 _CELLS_PER_RADIUS = 5
 
+# With this many radii to a block, a station is needed in two blocks on average, and in eight at most.
+_RADII_PER_BLOCK = 8
+
 # Rounding never makes a link whole or loses one: such a doubt goes to the stations.
 _SLACK_KM = 1e-6
 
@@ -32,9 +43,9 @@ class Neighbourhoods:
     def __init__(self, stations: DataFrame, radius_km: float):
         self._reach = chord_km(radius_km)
         self._side = radius_km / _CELLS_PER_RADIUS
+        self._block_side = radius_km * _RADII_PER_BLOCK
         members = placed_stations(stations).select("location", "point", cube_of("point", self._side).alias("cell"))
         self._members = Lookup(members, ["location"])
-        self._links = Lookup(checkpoint(self._link_cells(members)), ["cell"])
 
     def place(self, rows: DataFrame) -> DataFrame:
         """The rows whose `location` is on the globe, with its `point` and `cell`."""
@@ -44,9 +55,25 @@ class Neighbourhoods:
         """Each row once for every link of its `cell`, that to itself included, with `other_cell` and `whole`."""
         return self._links.join(rows).select(*rows.columns, F.inline("links"))
 
+    def spread_to_blocks(self, rows: DataFrame) -> DataFrame:
+        """Each placed row once for every `block` in which it can have neighbours, and whether it lies `inside`."""
+
+        def block_at(moves: tuple[float, ...]) -> Column:
+            corner = (f"point.{axis} + {move}D AS {axis}" for axis, move in zip(AXES, moves, strict=True))
+            return cube_of(f"struct({', '.join(corner)})", self._block_side)
+
+        margin = self._reach + _SLACK_KM
+        blocks = F.array(*map(block_at, itertools.product((-margin, margin), repeat=len(AXES))))
+        spread = rows.withColumn("block", F.explode(F.array_distinct(blocks)))
+        return spread.withColumn("inside", F.col("block") == cube_of("point", self._block_side))
+
     def in_reach(self, point: str, other: str) -> Column:
         return straight_km(point, other) <= self._reach
 
+    @cached_property
+    def _links(self) -> Lookup:
+        return Lookup(checkpoint(self._link_cells(self._members.table)), ["cell"])
+
     def _link_cells(self, members: DataFrame) -> DataFrame:
         """Each cell's `links`, judged by the smallest boxes around the stations of the two."""
 
@@ -69,3 +96,31 @@ class Neighbourhoods:
             .groupBy("cell")
             .agg(F.collect_list(link).alias("links"))
         )
+
+
+class Block:
+    """The rows that `spread_to_blocks` gave one block, as a task sees them. Stations go by their row numbers."""
+
+    def __init__(self, rows: pa.Table, radius_km: float):
+        self._reach = chord_km(radius_km)
+        self._points = np.stack([pc.struct_field(rows["point"], axis).to_numpy() for axis in AXES])
+        self._inside = np.flatnonzero(rows["inside"].to_numpy())
+        self._cells = rows["cell"].to_numpy()[self._inside]
+
+    def cells(self) -> Iterator[tuple[np.ndarray, np.ndarray, np.ndarray]]:
+        """For each cell inside: its stations, those in reach of them all, themselves included, and those on its rim."""
+        for cell in np.unique(self._cells):
+            own = self._inside[self._cells == cell]
+            box = self._points[:, own]
+            below, above = box.min(axis=1)[:, None] - self._points, self._points - box.max(axis=1)[:, None]
+            near = np.flatnonzero(_lengths(np.maximum(np.maximum(below, above), 0)) <= self._reach + _SLACK_KM)
+            whole = _lengths(np.minimum(below[:, near], above[:, near])) <= self._reach - _SLACK_KM
+            yield own, near[whole], near[~whole]
+
+    def in_reach(self, station: int, others: np.ndarray) -> np.ndarray:
+        """Those of the `others` that a station reaches."""
+        return others[_lengths(self._points[:, others] - self._points[:, station, None]) <= self._reach]
+
+
+def _lengths(vectors: np.ndarray) -> np.ndarray:
+    return np.sqrt((vectors**2).sum(axis=0))

@@ -1,16 +1,25 @@
 """Readings that jump while those of nearby stations do not.
 
-Nearly all readings are cleared without meeting a single neighbour. Each cell's changes are counted in bins of a
-degree, and the counts of the cells around it bound the median that any of its stations can have. That work grows
-with the cells, not with the stations in them. Only the days that the bounds leave in doubt get an exact median.
+A station's changes travel as one row for a period of days, to its own block of space and to those whose margin it
+lies in. So the shuffle grows with the readings, however many neighbours each has. Within a block, the changes around
+a cell bound the median that any of its stations can have. Only the days that the bounds leave in doubt get an exact
+median.
 """
 
-from pyspark.sql import DataFrame, SparkSession, Window
+from collections.abc import Iterator
+
+import numpy as np
+import pyarrow as pa
+import pyarrow.compute as pc
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.pandas.types import to_arrow_schema
+from pyspark.sql.types import StructType
 
-from gaugeline.functions.geo import cube_of
-from gaugeline.operators.neighbours import Neighbourhoods
+from gaugeline.operators.neighbours import Block, Neighbourhoods
+from gaugeline.operators.numbering import LocationNumbers
 from gaugeline.operators.series import days_later, plausible_days
+from gaugeline.shipping import ship_library
 from gaugeline.sources.datasets import read_archive, read_dataset
 from gaugeline.workspace import Scratch, materialize
 
@@ -19,8 +28,10 @@ MIN_NEIGHBOURS = 2
 # Halfway between two tenths of a degree, so that rounding never decides a case.
 TOLERANCE = 6.05
 
-# A day's cells within a cube of this many radii share a task, which adds up most of what they tell each other.
-_RADII_PER_BLOCK = 8
+# A task holds this many days of a block's stations at a time.
+_PERIOD_DAYS = 256
+
+_SUSPECT = "day date, change double, neighbours bigint, neighbour_change double"
 
 
 def find_suspect_changes(
@@ -28,60 +39,90 @@ def find_suspect_changes(
 ) -> DataFrame:
     """Days on which a location's change of maximum is far from the lower median of its neighbours' changes."""
     around = Neighbourhoods(stations, radius_km)
-    days = plausible_days(readings, ["max_temp"]).withColumn("change", F.col("max_temp") - days_later("max_temp", -1))
     with Scratch() as scratch:
-        changes = scratch.materialize(around.place(days.where("change IS NOT NULL").drop("max_temp")))
-        bounds = _median_bounds(changes.withColumn("block", cube_of("point", _RADII_PER_BLOCK * radius_km)), around)
-        widest = F.expr("greatest(change - lowest, highest - change)")
-        doubtful = changes.join(bounds, ["day", "cell"]).where(widest > tolerance)
-        medians = _exact_medians(doubtful, changes, around)
-        return materialize(medians.where(F.expr("abs(change - neighbour_change)") > tolerance), "suspects")
-
+        numbers = LocationNumbers(stations)
+        scratch.hold(numbers.table)
+        days = plausible_days(numbers.encode(readings), ["max_temp"])
+        changes = days.withColumn("change", F.col("max_temp") - days_later("max_temp", -1)).where("change IS NOT NULL")
+        periods = around.spread_to_blocks(around.place(numbers.decode(_in_periods(changes))))
+        return materialize(_suspects(periods, radius_km, tolerance), "suspects")
 
-def _median_bounds(changes: DataFrame, around: Neighbourhoods) -> DataFrame:
-    """Per cell and day with enough stations around: the `lowest` and `highest` that a station's median can be.
 
-    The median can lie at or below a bin only if the changes up to there, with all of the rim's, are as many as
-    those above it in the cells wholly in reach, less the station's own. Likewise from above.
-    """
-    binned = changes.select("block", "day", "cell", F.floor("change").alias("bin"))
-    counts = binned.repartition("block", "day").groupBy(*binned.columns).count()
-    heard = around.spread(counts).groupBy("day", F.col("other_cell").alias("cell"), "bin")
-    by_bin = Window.partitionBy("day", "cell").orderBy("bin")
-    everything = by_bin.rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing)
+def _in_periods(changes: DataFrame) -> DataFrame:
+    """One row per location and period, with its `changes` and their `offsets` in days from its `start`."""
+    offset = F.pmod(F.unix_date("day"), F.lit(_PERIOD_DAYS))
     return (
-        heard.agg(F.expr("sum(count) AS possible"), F.expr("sum(if(whole, count, 0)) AS certain"))
-        .withColumns({f"{name}_up_to": F.sum(name).over(by_bin) for name in ("possible", "certain")})
-        .withColumns({f"all_{name}": F.sum(name).over(everything) for name in ("possible", "certain")})
-        .where(F.col("all_possible") > MIN_NEIGHBOURS)
-        .groupBy("day", "cell")
-        .agg(
-            F.expr("min(bin) FILTER (WHERE possible_up_to >= all_certain - certain_up_to - 1) AS lowest"),
-            F.expr(
-                "max(bin + 1) FILTER (WHERE all_possible - possible_up_to + possible >= certain_up_to - certain - 1)"
-            ).alias("highest"),
-        )
+        changes.groupBy("location", (F.unix_date("day") - offset).alias("start"))
+        .agg(F.collect_list(F.struct(offset.cast("short").alias("offset"), "change")).alias("days"))
+        .selectExpr("location", "start", "days.offset AS offsets", "days.change AS changes")
     )
 
 
-def _exact_medians(doubtful: DataFrame, changes: DataFrame, around: Neighbourhoods) -> DataFrame:
-    """Add `neighbours` and `neighbour_change`. A whole cell answers with its counts, a rim with its stations."""
-    others = changes.selectExpr("day", "cell AS other_cell", "change AS other_change", "point AS other_point")
-    counted = others.groupBy("day", "other_cell", "other_change").count().withColumn("whole", F.lit(True))
-    answers = counted.unionByName(others.selectExpr("*", "false AS whole", "1L AS count"), allowMissingColumns=True)
-    by_change = Window.partitionBy("day", "location").orderBy("other_change")
-    everything = by_change.rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing)
-    return (
-        around.spread(doubtful.select("location", "day", "change", "point", "cell"))
-        .join(answers, ["day", "other_cell", "whole"])
-        .where(F.col("whole") | around.in_reach("point", "other_point"))
-        .groupBy("day", "location", "change", "other_change")
-        .agg(F.expr("sum(count) - int(other_change = change) AS others"))
-        .withColumns({"up_to": F.sum("others").over(by_change), "neighbours": F.sum("others").over(everything)})
-        .where(f"neighbours >= {MIN_NEIGHBOURS} AND 2 * up_to >= neighbours")
-        .groupBy("location", "day", "change", "neighbours")
-        .agg(F.min("other_change").alias("neighbour_change"))
-    )
+def _suspects(periods: DataFrame, radius_km: float, tolerance: float) -> DataFrame:
+    """The suspect days of each block and period."""
+    ship_library(periods.sparkSession)
+    schema = StructType([periods.schema["location"], *StructType.fromDDL(_SUSPECT)])
+    row_type = pa.struct(to_arrow_schema(schema))
+
+    def check(rows: pa.Table) -> pa.Table:
+        offsets, values = (pc.list_flatten(rows[name]).to_numpy() for name in ("offsets", "changes"))
+        changes = np.full((len(rows), _PERIOD_DAYS), np.nan)
+        # Adding zero turns -0.0 into 0.0.
+        changes[pc.list_parent_indices(rows["offsets"]).to_numpy(), offsets] = values + 0.0
+        locations, start = rows["location"].to_pylist(), rows["start"][0].as_py()
+        found = _far_from_median(changes, Block(rows, radius_km), tolerance)
+        suspects = [(locations[station], start + int(day), *figures) for station, day, *figures in found]
+        return pa.Table.from_struct_array(pa.array(suspects, row_type))
+
+    return periods.groupBy("block", "start").applyInArrow(check, schema)
+
+
+def _far_from_median(changes: np.ndarray, block: Block, tolerance: float) -> Iterator[tuple]:
+    """Each suspect's station, day, change, neighbours and median. `changes` is stations by days, NaN if unknown."""
+    for own, whole, rim in block.cells():
+        if len(whole) + len(rim) <= MIN_NEIGHBOURS:
+            continue
+        certain = np.sort(changes[whole], axis=0)
+        n_certain = _count(certain)
+        lowest, highest = _median_bounds(certain, n_certain, changes[rim])
+        doubtful = np.maximum(changes[own] - lowest, highest - changes[own]) > tolerance
+        for at in np.flatnonzero(doubtful.any(axis=1)):
+            station, days = own[at], np.flatnonzero(doubtful[at])
+            change, reached = changes[station, days], changes[block.in_reach(station, rim)[:, None], days]
+            neighbours = n_certain[days] + _count(reached) - 1
+            # The station's own change is among them. Unless it lies above the middle, the next one takes that place.
+            middle, following = _at_rank(certain, days, reached, (neighbours - 1) // 2)
+            median = np.where(change > middle, middle, following)
+            for far in np.flatnonzero((neighbours >= MIN_NEIGHBOURS) & (np.abs(change - median) > tolerance)):
+                yield station, days[far], change[far], neighbours[far], median[far]
+
+
+def _median_bounds(certain: np.ndarray, n_certain: np.ndarray, rim: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """Per day, the lowest and the highest that the median of a cell's station can be; NaN if too few are around.
+
+    A station's neighbours are at least the `certain` ones less itself, and half of them lie on either side.
+    """
+    possible = np.sort(np.concatenate([certain, rim]), axis=0) if len(rim) else certain
+    n_possible, days = n_certain + _count(rim), np.arange(len(n_certain))
+    fewest = np.maximum(n_certain - 1, MIN_NEIGHBOURS)
+    ranks = (fewest - 1) // 2, n_possible - 1 - fewest // 2
+    return tuple(np.where(n_possible > MIN_NEIGHBOURS, possible[rank, days], np.nan) for rank in ranks)
+
+
+def _at_rank(ordered: np.ndarray, days: np.ndarray, more: np.ndarray, ranks: np.ndarray) -> np.ndarray:
+    """On some `days`, the values at a rank from 0 and at the next, among the `ordered` ones and some `more`.
+
+    Only as many of the ordered values are read as the others can displace, so the work goes by a cell's rim.
+    """
+    skipped = np.maximum(ranks - len(more), 0)
+    rows = skipped + np.arange(len(more) + 2)[:, None]
+    close = np.where(rows < len(ordered), ordered[rows % len(ordered), days], np.nan)
+    merged = np.sort(np.concatenate([close, more]), axis=0)
+    return merged[ranks - skipped + np.arange(2)[:, None], np.arange(len(days))]
+
+
+def _count(changes: np.ndarray) -> np.ndarray:
+    return np.isfinite(changes).sum(axis=0)
 
 
 def neighbour_check(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -6,7 +6,7 @@ from unittest import mock
 
 import pytest
 from pyspark import Accumulator, TaskContext
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 
 from gaugeline.stores.table import Table
 
@@ -34,6 +34,13 @@ def counting_rows(rows: DataFrame) -> tuple[DataFrame, Accumulator]:
     return rows.mapInArrow(pass_on_and_count, rows.schema), reads
 
 
+def shuffled_bytes(spark: SparkSession) -> int:
+    """How many bytes the session's tasks have written to shuffles so far."""
+    context = spark.sparkContext._jsc.sc()
+    context.listenerBus().waitUntilEmpty()
+    return context.statusStore().executorSummary("driver").totalShuffleWrite()
+
+
 @contextmanager
 def dying_at_commit(path: str) -> Iterator[None]:
     """The block must fail when it is about to commit to the table at `path`, its data already written."""
