@@ -9,26 +9,29 @@ steps are dated to the day, all are measured again, and those that fall below th
 finds nothing to add or drop. It must come, because a station may propose each of its months only twice.
 
 The regional means come from sums per cube of space, so stations are never paired up. A sweep shuffles one row per
-station and month; the calendar bounds a station's list of them.
+station and month; the calendar bounds a station's list of them. The days are shuffled once, into their months, and
+are unpacked again only around the steps that are to be dated.
 """
 
-from collections import Counter
-from collections.abc import Callable, Iterator
+from collections.abc import Callable, Iterator, Sequence
 from functools import partial
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import Column, DataFrame, SparkSession, Window
+import pyarrow.compute as pc
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
 from gaugeline.functions.geo import adjoining_cubes, cube_of
 from gaugeline.functions.metrics import if_plausible
+from gaugeline.operators.batches import as_bytes, as_lists, as_matrix, from_bytes, in_whole_runs
 from gaugeline.operators.lookup import Lookup
 from gaugeline.operators.neighbours import placed_stations
+from gaugeline.operators.numbering import LocationNumbers
 from gaugeline.operators.series import daily_series
-from gaugeline.plans.spatial.steps import Months, StepSearch
+from gaugeline.plans.spatial.steps import NEVER, Months, Moves, StepSearch, last_up_to
 from gaugeline.schemas import TEMPERATURES
 from gaugeline.shipping import ship_library
 from gaugeline.sources.datasets import read_archive, read_dataset
@@ -36,7 +39,13 @@ from gaugeline.workspace import Scratch, materialize, release
 
 DEFAULT_SEARCH = StepSearch()
 
-_MOVES = "array<struct<day: int, shifts: array<double>>>"
+# A station's row. Its lists are flat, and those of values hold the minimum and the maximum in turn.
+_STATION = ("location", "cube", "months", "means", "days")
+_FOUND = ("move_days", "shifts", "tried")
+
+# The stations that a task works on together have about this many months.
+_SLICE_MONTHS = 1 << 14
+
 _TRIES_PER_MONTH = 2
 
 # A step's echo is its size divided by the number of neighbours. This allows for noise on top.
@@ -45,6 +54,8 @@ _ECHO_MARGIN = 1.5
 # A step is dated within this many days of the month in which it was found.
 _DATING_DAYS = 75
 
+_MONTH_DAYS = 31
+
 
 def daily_temperatures(readings: DataFrame) -> DataFrame:
     """The days with a plausible temperature; an implausible one beside it is null."""
@@ -56,26 +67,16 @@ def review_stations(days: DataFrame, stations: DataFrame, search: StepSearch = D
     """Each placed `location`'s `moves`, and whether its adjusted series was `tested` and passed."""
     with Scratch() as scratch:
         regions = _Regions(stations, search, scratch)
-        placed = regions.cubes.join(days).withColumn("month", F.unix_date(F.trunc("day", "month")))
-        series = scratch.materialize(_monthly_series(placed, search))
-        daily = None
+        months = scratch.materialize(_station_months(regions.cubes.join(days), search))
+        series = scratch.materialize(_monthly_series(months))
         while True:
-            tested = scratch.materialize(_test_series(series, regions, search), replacing=series)
+            tested = scratch.hold(_test_series(series, regions, search))
             if not tested.where("step IS NOT NULL OR has_weak_move").count():
-                return materialize(tested.select("location", "moves", "tested"), "moves")
-            if daily is None:
-                daily = scratch.materialize(_within_months(placed, regions))
-            believed = Lookup(scratch.materialize(_believed_steps(tested)), ["location"])
-            nearby = believed.join(daily).where(F.expr("abs(time - month)") <= _DATING_DAYS)
-            dated = nearby.groupBy("location").agg(F.expr("sort_array(collect_list(struct(time, values))) AS daily"))
-            revised = _per_station(
-                tested.join(dated, "location", "left"),
-                partial(_revise, search=search),
-                f"revised {_MOVES}, now_tried array<int>",
-            )
-            kept = revised.selectExpr("location", "cube", "months", "revised AS moves", "now_tried AS tried")
-            series = scratch.materialize(kept)
-            release(tested, believed.table)
+                moves = F.transform("move_days", _move).alias("moves")
+                return materialize(tested.select("location", moves, "tested"), "moves")
+            release(series)
+            series = scratch.hold(_revise_series(tested, months, regions, search))
+            release(tested)
 
 
 def find_steps(days: DataFrame, stations: DataFrame, search: StepSearch = DEFAULT_SEARCH) -> DataFrame:
@@ -98,7 +99,7 @@ def remove_steps(days: DataFrame, reviewed: DataFrame) -> DataFrame:
 
 
 class _Regions:
-    """The `cubes` of the stations, and the occupied cubes that make up each one's region."""
+    """The `cubes` of the stations, and the occupied cubes `around` each, which make up its region."""
 
     def __init__(self, stations: DataFrame, search: StepSearch, scratch: Scratch):
         cubes = placed_stations(stations).select("location", cube_of("point", search.cube_km).alias("cube"))
@@ -106,57 +107,86 @@ class _Regions:
         pairs = occupied.withColumn("other", F.explode(adjoining_cubes("cube"))).join(occupied.toDF("other"), "other")
         around = pairs.groupBy("cube").agg(F.collect_list("other").alias("around"))
         self.cubes = Lookup(cubes, ["location"])
-        self._around = Lookup(scratch.materialize(around), ["cube"])
-        self._min_neighbours = search.min_neighbours
-
-    def compare(self, rows: DataFrame) -> DataFrame:
-        """From both `values` of a `time`, take the mean of the region's `others`; null unless enough report."""
-        metrics = range(len(TEMPERATURES))
-        sums = [F.expr(f"{kind}(values[{at}]) AS {kind}_{at}") for at in metrics for kind in ("sum", "count")]
-        cubes = rows.groupBy("cube", "time").agg(*sums)
+        self.around = Lookup(scratch.materialize(around), ["cube"])
+
+    def sums(self, rows: DataFrame) -> DataFrame:
+        """Per cube: the `region_months`, and the `region_sums` and `region_counts` of both metrics in them."""
+        sums = [F.expr(f"{kind}({metric}) AS {kind}_{metric}") for metric in TEMPERATURES for kind in ("sum", "count")]
+        cubes = rows.groupBy("cube", "month").agg(*sums)
+        # The globe bounds the cubes of a month. They share a task, so what they tell each other is not shuffled.
         regions = (
-            self._around.join(cubes)
+            self.around.join(cubes.repartition("month"))
             .withColumn("cube", F.explode("around"))
-            .groupBy("cube", "time")
+            .groupBy("cube", "month")
             .agg(*(F.sum(name).alias(name) for name in cubes.columns[2:]))
+            .select(
+                "cube",
+                F.col("month").alias("region_months"),
+                F.array(*(f"sum_{metric}" for metric in TEMPERATURES)).alias("region_sums"),
+                F.array(*(F.col(f"count_{metric}").cast("int") for metric in TEMPERATURES)).alias("region_counts"),
+            )
         )
-        difference = "if(count_{0} > {1}, values[{0}] - (sum_{0} - values[{0}]) / (count_{0} - 1), NULL)"
-        differences = (difference.format(at, self._min_neighbours) for at in metrics)
-        return rows.join(regions, ["cube", "time"]).selectExpr(
-            "location", "time", f"array({', '.join(differences)}) AS values", "greatest(count_0, count_1) - 1 AS others"
-        )
+        return _in_order(regions, "cube")
 
 
-def _monthly_series(placed: DataFrame, search: StepSearch) -> DataFrame:
-    """One row per station with its `months`, and as yet no `moves` and no months `tried`."""
-    means = (f"if(count({metric}) >= {search.min_days_in_month}, avg({metric}), NULL)" for metric in TEMPERATURES)
-    masks = (f"bit_or(if({metric} IS NULL, 0, shiftleft(1, dayofmonth(day) - 1)))" for metric in TEMPERATURES)
-    return (
-        placed.groupBy("location", "cube", "month")
-        .agg(F.expr(f"array({', '.join(means)}) AS means"), F.expr(f"array({', '.join(masks)}) AS days"))
-        .groupBy("location", "cube")
-        .agg(F.expr("sort_array(collect_list(struct(month, means, days))) AS months"))
-        .withColumns({"moves": F.array().cast(_MOVES), "tried": F.array().cast("array<int>")})
-    )
+def _in_order(rows: DataFrame, *keys: str) -> DataFrame:
+    """One row per key. The first other column becomes a sorted list, and the lists after it are joined in its order."""
+    order, *lists = rows.drop(*keys).columns
+    collected = rows.groupBy(*keys).agg(F.sort_array(F.collect_list(F.struct(order, *lists))).alias("each"))
+    return collected.select(*keys, f"each.{order}", *(F.flatten(f"each.{name}").alias(name) for name in lists))
+
+
+def _move(day: Column, at: Column) -> Column:
+    return F.struct(day.alias("day"), F.slice("shifts", at * len(TEMPERATURES) + 1, len(TEMPERATURES)).alias("shifts"))
+
 
+def _station_months(placed: DataFrame, search: StepSearch) -> DataFrame:
+    """One row per station and month: both metrics' `means`, bit masks of their `days`, and the `daily` values."""
+    ship_library(placed.sparkSession)
+    added = StructType.fromDDL("month int, means array<double>, days array<int>, daily binary")
+    schema = StructType([placed.schema["location"], placed.schema["cube"], *added])
 
-def _within_months(placed: DataFrame, regions: _Regions) -> DataFrame:
-    """How much further each day lies from its month's mean than the region's does."""
-    month = Window.partitionBy("location", "month")
-    values = F.array(*(F.col(metric) - F.avg(metric).over(month) for metric in TEMPERATURES))
-    return regions.compare(placed.select("location", "cube", F.unix_date("day").alias("time"), values.alias("values")))
+    def pack(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for days in in_whole_runs(batches, "location"):
+            yield _pack_months(days, search)
+
+    # A cube's month stays together, so that the task which reads its days can add them up as well.
+    days = placed.select("location", "cube", "day", *TEMPERATURES).repartition("cube", F.trunc("day", "month"))
+    return days.sortWithinPartitions("location").mapInArrow(pack, schema).sortWithinPartitions("cube", "month")
+
+
+def _monthly_series(months: DataFrame) -> DataFrame:
+    """One row per station with its `months`, and as yet no moves and no months `tried`."""
+    series = _in_order(months.withColumnRenamed("month", "months").select(*_STATION), "location", "cube")
+    no_days = F.array().cast("array<int>")
+    return series.withColumns({"move_days": no_days, "shifts": F.array().cast("array<double>"), "tried": no_days})
 
 
 def _test_series(series: DataFrame, regions: _Regions, search: StepSearch) -> DataFrame:
-    """Add the adjusted series' monthly `differences` from its region, and what `_review` makes of them."""
-    returns = "anomalies array<struct<time: int, values: array<double>>>"
-    anomalies = _per_station(series, partial(_anomalies, search=search), returns)
-    compared = regions.compare(anomalies.select("location", "cube", F.inline("anomalies"))).groupBy("location")
-    differences = compared.agg(
-        F.expr("sort_array(collect_list(struct(time, values))).values AS differences"), F.expr("avg(others) AS others")
+    """A copy with the adjusted series' monthly `differences` from its region, and what `_review` makes of them."""
+    returns = "anomalies array<struct<month: int, min_temp: double, max_temp: double>>"
+    anomalies = _per_station(series, partial(_anomalies, search=search), ["cube"], returns)
+    sums = regions.sums(anomalies.select("cube", F.inline("anomalies")))
+    returns = (
+        "differences array<double>, others double, step struct<month: int, size: double>, "
+        "has_weak_move boolean, tested boolean"
     )
-    returns = "step struct<month: int, size: double>, has_weak_move boolean, tested boolean"
-    return _per_station(series.join(differences, "location"), partial(_review, search=search), returns)
+    with Scratch() as scratch:
+        compared = Lookup(scratch.materialize(sums), ["cube"]).join(series)
+        return materialize(_per_station(compared, partial(_review, search=search), _STATION + _FOUND, returns), "tests")
+
+
+def _revise_series(tested: DataFrame, months: DataFrame, regions: _Regions, search: StepSearch) -> DataFrame:
+    """A copy of the series with the believed steps among their moves, and without the moves that fell below the bar."""
+    has_news = F.expr("step IS NOT NULL OR size(move_days) > 0")
+    with Scratch() as scratch:
+        wanted = Lookup(scratch.materialize(_months_around(_believed_steps(tested), regions)), ["cube", "month"])
+        dated = tested.where(has_news).join(_daily_totals(wanted.join(months)), "location", "left")
+        returns = "move_days array<int>, shifts array<double>, tried array<int>"
+        revised = _per_station(dated, partial(_revise, search=search), _STATION, returns)
+        series = revised.union(tested.where(~has_news).select(revised.columns))
+        # Left as they are, the files would grow more uneven with every sweep.
+        return materialize(series.hint("rebalance", "cube"), "series")
 
 
 def _believed_steps(tested: DataFrame) -> DataFrame:
@@ -165,61 +195,174 @@ def _believed_steps(tested: DataFrame) -> DataFrame:
     heard = steps.withColumn("cube", F.explode(adjoining_cubes("cube")))
     nearby = heard.groupBy("cube").agg(F.max("size").alias("largest"), F.sum("size").alias("total"))
     is_no_echo = f"size = largest OR size * others > {_ECHO_MARGIN} * (total - size)"
-    return steps.join(nearby, "cube").where(is_no_echo).select("location", "month")
+    return steps.join(nearby, "cube").where(is_no_echo).select("location", "cube", "month")
+
+
+def _months_around(believed: DataFrame, regions: _Regions) -> DataFrame:
+    """Each `cube` and `month` whose days it takes to date a step, with the stations that are `asking` for them."""
+    first, last = (F.trunc(F.date_from_unix_date(F.col("month") + way * _DATING_DAYS), "month") for way in (-1, 1))
+    spanned = believed.withColumn("later", F.explode(F.sequence(F.lit(0), F.months_between(last, first).cast("int"))))
+    near = regions.around.join(spanned.withColumn("month", F.unix_date(F.add_months(first, "later"))))
+    wanted = near.withColumn("cube", F.explode("around"))
+    return wanted.groupBy("cube", "month").agg(F.collect_list("location").alias("asking"))
+
+
+def _daily_totals(wanted: DataFrame) -> DataFrame:
+    """For each station that is asking: the `parts` that `_total_days` makes of its own and of its region's months."""
+    schema = StructType([wanted.schema["asking"], *StructType.fromDDL("month int, is_own boolean, totals binary")])
+    months = wanted.selectExpr("location", "cube", "month", "daily", "asking", "array_contains(asking, location) asks")
+    parts = months.mapInArrow(lambda batches: (part for batch in batches for part in _total_days(batch)), schema)
+    addressed = parts.withColumn("location", F.explode("asking"))
+    return addressed.groupBy("location").agg(F.collect_list(F.struct("month", "is_own", "totals")).alias("parts"))
 
 
-def _per_station(series: DataFrame, compute: Callable[[dict], dict], returns: str) -> DataFrame:
-    """Add the columns that `compute` makes of each station's row."""
+def _per_station(
+    series: DataFrame, compute: Callable[[pa.RecordBatch], dict], kept: Sequence[str], returns: str
+) -> DataFrame:
+    """The `kept` columns, and those that `compute` makes of the stations' rows. It gets them a slice at a time."""
     ship_library(series.sparkSession)
     added = StructType.fromDDL(returns)
     added_schema = to_arrow_schema(added)
 
     def extend(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            rows = [compute(row.as_py()) for row in batch.to_struct_array()]
-            results = pa.RecordBatch.from_pylist(rows, added_schema)
-            yield pa.record_batch(batch.columns + results.columns, batch.column_names + results.column_names)
+            n_months, n_moves = (pc.list_value_length(batch[name]).to_numpy() for name in ("months", "move_days"))
+            # Stations with as many moves and months go together, so that their rows need little filling.
+            order, size = np.lexsort((n_months, n_moves)), 1 + _SLICE_MONTHS // n_months.max(initial=1)
+            for first in range(0, len(order), size):
+                stations = batch.take(order[first : first + size])
+                results = pa.record_batch(compute(stations)).cast(added_schema)
+                yield pa.record_batch(stations.select(kept).columns + results.columns, [*kept, *added.names])
 
-    return series.mapInArrow(extend, StructType(series.schema.fields + added.fields))
+    return series.mapInArrow(extend, StructType([*(series.schema[name] for name in kept), *added]))
 
 
-def _unpack(station: dict, search: StepSearch) -> tuple[Months, dict[int, list[float]]]:
-    return Months(station["months"], search), {move["day"]: move["shifts"] for move in station["moves"]}
+def _days(lists: pa.Array) -> np.ndarray:
+    return as_matrix(lists, NEVER)
 
 
-def _anomalies(station: dict, search: StepSearch) -> dict:
-    months, moves = _unpack(station, search)
-    anomalies = months.anomalies(moves).T
-    values = np.where(np.isfinite(anomalies), anomalies, None).tolist()
-    return {"anomalies": list(zip(months.firsts.tolist(), values, strict=True))}
+def _day_lists(days: np.ndarray) -> pa.Array:
+    return as_lists(pa.array(days[days != NEVER]), (days != NEVER).sum(axis=1))
 
 
-def _review(station: dict, search: StepSearch) -> dict:
+def _values(lists: pa.Array, filling: float = np.nan) -> np.ndarray:
+    matrix = as_matrix(lists, filling)
+    return np.stack([matrix[:, at :: len(TEMPERATURES)] for at in range(len(TEMPERATURES))], axis=1)
+
+
+def _value_lists(values: np.ndarray, days: np.ndarray) -> pa.Array:
+    entries = pa.array(values.swapaxes(1, 2)[days != NEVER].ravel(), from_pandas=True)
+    return as_lists(entries, (days != NEVER).sum(axis=1) * len(TEMPERATURES))
+
+
+def _pack_months(days: pa.RecordBatch, search: StepSearch) -> pa.RecordBatch:
+    dates = days["day"].to_numpy(zero_copy_only=False)
+    firsts = dates.astype("datetime64[M]").astype(dates.dtype).astype(np.int32)
+    stations = pc.dictionary_encode(days["location"]).indices.to_numpy().astype(np.int64)
+    _, leading, month_of = np.unique(stations * NEVER + firsts, return_index=True, return_inverse=True)
+    daily = np.full((len(leading), _MONTH_DAYS, len(TEMPERATURES)), np.nan)
+    daily[month_of, dates.astype(np.int32) - firsts] = np.stack([days[metric] for metric in TEMPERATURES], axis=1)
+    present, month = np.isfinite(daily), firsts[leading]
+    means = np.where(present.sum(axis=1) >= max(search.min_days_in_month, 1), _month_means(daily), np.nan)
+    masks = ((1 << np.arange(_MONTH_DAYS)) @ present).astype(np.int32)
+    lists = (_value_lists(values[..., None], month[:, None]) for values in (means, masks))
+    columns = [*days.select(["location", "cube"]).take(leading).columns, pa.array(month), *lists, as_bytes(daily)]
+    return pa.record_batch(columns, ["location", "cube", "month", "means", "days", "daily"])
+
+
+def _month_means(daily: np.ndarray) -> np.ndarray:
+    return np.nansum(daily, axis=1) / np.isfinite(daily).sum(axis=1).clip(min=1)
+
+
+def _total_days(months: pa.RecordBatch) -> Iterator[pa.RecordBatch]:
+    """Per day, the sum and count of how far values lie from their months' means: of each cube, and of each asker."""
+    daily = from_bytes(months["daily"], _MONTH_DAYS, len(TEMPERATURES))
+    totals = np.stack([np.nan_to_num(daily - _month_means(daily)[:, None]), np.isfinite(daily)], axis=3)
+    cube, month, asks = (months[name].to_numpy(zero_copy_only=False) for name in ("cube", "month", "asks"))
+    starts = np.flatnonzero(np.append(True, np.diff(cube) | np.diff(month)))
+    askers = as_lists(months["location"].filter(asks), np.ones(asks.sum(), int)).cast(months["asking"].type)
+    for asking, rows, is_own, summed in (
+        (months["asking"].take(starts), starts, False, np.add.reduceat(totals, starts)),
+        (askers, asks, True, totals[asks]),
+    ):
+        columns = [asking, pa.array(month[rows]), pa.repeat(is_own, len(asking)), as_bytes(summed)]
+        yield pa.record_batch(columns, ["asking", "month", "is_own", "totals"])
+
+
+def _within_months(parts: pa.Array, month: np.ndarray, search: StepSearch) -> tuple[np.ndarray, np.ndarray]:
+    """Each station's days near a `month`, and how much further each lies from its month's mean than the region's."""
+    stations = pc.list_parent_indices(parts).to_numpy()
+    firsts, is_own, totals = map(pc.list_flatten(parts).field, ("month", "is_own", "totals"))
+    days = month[:, None] + np.arange(-_DATING_DAYS, _DATING_DAYS + 1)
+    places = (firsts.to_numpy() - days[stations, 0])[:, None] + np.arange(_MONTH_DAYS)
+    part, day = np.nonzero((places >= 0) & (places < days.shape[1]))
+    summed = np.zeros((2, *days.shape, len(TEMPERATURES), 2))
+    targets = is_own.cast(pa.int8()).to_numpy()[part], stations[part], places[part, day]
+    np.add.at(summed, targets, from_bytes(totals, _MONTH_DAYS, len(TEMPERATURES), 2)[part, day])
+    (sums, counts), (own, present) = summed.transpose(0, 4, 1, 3, 2)
+    within = _less_others(np.where(present, own, np.nan), sums, counts - 1, search)
+    return np.where(present.any(axis=1), days, NEVER), within
+
+
+def _less_others(own: np.ndarray, sums: np.ndarray, others: np.ndarray, search: StepSearch) -> np.ndarray:
+    """Values less the mean of the region's `others`; NaN unless enough report."""
+    return np.where(others >= search.min_neighbours, own - (sums - own) / others.clip(min=1), np.nan)
+
+
+def _unpack(stations: pa.RecordBatch, search: StepSearch) -> tuple[Months, Moves]:
+    months = Months(_days(stations["months"]), _values(stations["means"]), _values(stations["days"], 0), search)
+    return months, Moves(_days(stations["move_days"]), _values(stations["shifts"], 0.0))
+
+
+def _anomalies(stations: pa.RecordBatch, search: StepSearch) -> dict:
+    months, moves = _unpack(stations, search)
+    real = months.firsts != NEVER
+    values = (pa.array(metric[real], from_pandas=True) for metric in months.anomalies(moves).swapaxes(0, 1))
+    entries = pa.StructArray.from_arrays([months.firsts[real], *values], ["month", *TEMPERATURES])
+    return {"anomalies": as_lists(entries, real.sum(axis=1))}
+
+
+def _compare(stations: pa.RecordBatch, months: Months, moves: Moves) -> tuple[np.ndarray, np.ndarray]:
+    """How the anomalies differ from those of the region's others, and how many of these report on average."""
+    places = last_up_to(_days(stations["region_months"]), months.firsts)[:, None]
+    sums = np.take_along_axis(_values(stations["region_sums"]), places, axis=2)
+    others = np.take_along_axis(_values(stations["region_counts"], 0), places, axis=2) - 1
+    differences = _less_others(months.anomalies(moves), sums, others, months.search)
+    return differences, others.max(axis=1).mean(axis=1, where=months.firsts != NEVER)
+
+
+def _review(stations: pa.RecordBatch, search: StepSearch) -> dict:
     """Look for a step beside the known moves, and failing that in the adjusted series as if it were new."""
-    months, moves = _unpack(station, search)
-    differences = np.array(station["differences"], float).T
-    barred = [month for month, tries in Counter(station["tried"]).items() if tries >= _TRIES_PER_MONTH]
-    step = months.clearest_step(differences, list(moves), barred)
-    if moves and not step:
-        step = months.clearest_step(differences, [], barred)
-    is_level = not step and not (barred and months.clearest_step(differences, [], []))
+    months, moves = _unpack(stations, search)
+    differences, others = _compare(stations, months, moves)
+    barred = (months.firsts[..., None] == _days(stations["tried"])[:, None]).sum(axis=2) >= _TRIES_PER_MONTH
+    scores, sizes = months.test_steps(differences, moves.days[:, :0])
+    month, size = months.clearest_step(scores, sizes, barred)
+    if moves.days.size:
+        beside, its_size = months.clearest_step(*months.test_steps(differences, moves.days), barred)
+        month, size = np.where(beside == NEVER, month, beside), np.where(beside == NEVER, size, its_size)
+    is_level = (month == NEVER) & (scores.max(axis=1) < search.min_score)
     return {
-        "step": step,
-        "has_weak_move": len(months.measure(differences, moves, list(moves))) < len(moves),
-        "tested": bool(months.is_testable(differences).any()) and is_level,
+        "differences": _value_lists(differences, months.firsts),
+        "others": others,
+        "step": pa.StructArray.from_arrays([month, size], ["month", "size"], mask=pa.array(month == NEVER)),
+        "has_weak_move": months.measure(differences, moves, moves.days).counts() < moves.counts(),
+        "tested": months.is_testable(differences).any(axis=1) & is_level,
     }
 
 
-def _revise(station: dict, search: StepSearch) -> dict:
-    """Date the station's step if it was believed, and measure all its moves again."""
-    months, moves = _unpack(station, search)
-    differences = np.array(station["differences"], float).T
-    days, tried = list(moves), station["tried"]
-    if daily := station["daily"]:
-        within_month = np.array([day["values"] for day in daily], float).T
-        days.append(months.date_step(differences, np.array([day["time"] for day in daily]), within_month))
-        tried.append(station["step"]["month"])
-    return {"revised": list(months.measure(differences, moves, days).items()), "now_tried": tried}
+def _revise(stations: pa.RecordBatch, search: StepSearch) -> dict:
+    """Date each station's step if it was believed, and measure all its moves again."""
+    months, moves = _unpack(stations, search)
+    differences = _values(stations["differences"])
+    month = pc.struct_field(stations["step"], "month").fill_null(NEVER).to_numpy()
+    day = months.date_step(differences, *_within_months(stations["parts"], month, search))
+    revised = months.measure(differences, moves, np.column_stack([moves.days, day]))
+    return {
+        "move_days": _day_lists(revised.days),
+        "shifts": _value_lists(revised.shifts, revised.days),
+        "tried": _day_lists(np.column_stack([_days(stations["tried"]), np.where(day == NEVER, NEVER, month)])),
+    }
 
 
 def homogenise_series(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -228,8 +371,10 @@ def homogenise_series(spark: SparkSession, data_dir: str) -> DataFrame:
     The past is moved to the level of today's instrument, so new readings need no adjustment. A station is not
     `tested` if it has too few months or neighbours, in which case it keeps its values, or if no move explains it.
     """
-    days = materialize(daily_temperatures(read_archive(spark, data_dir)), "temperatures")
-    return remove_steps(days, review_stations(days, read_dataset(spark, data_dir, "stations")))
+    readings, stations = read_archive(spark, data_dir), read_dataset(spark, data_dir, "stations")
+    numbers = LocationNumbers(readings)
+    days = materialize(daily_temperatures(numbers.encode(readings)), "temperatures")
+    return numbers.decode(remove_steps(days, review_stations(days, numbers.encode(stations))))
 
 
 def instrument_moves(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -1,14 +1,18 @@
-"""The statistics of one station's months: its seasonal cycle, and steps in how it differs from its region.
+"""The statistics of stations' months: their seasonal cycles, and steps in how they differ from their regions.
 
-Every array has the minimum and the maximum on its first axis, and NaN where a month is missing. Days are
-counted from 1970, and a month goes by its first day.
+Stations are worked on a slice at a time, each on its own. Every array has the stations on its first axis, and one of
+values has the minimum and the maximum on its second. Rows are filled up to one length, values with NaN, which also
+marks a missing month, and days with `NEVER`. Days are counted from 1970, and a month goes by its first day.
 """
 
-from collections.abc import Sequence
 from dataclasses import dataclass
+from typing import NamedTuple
 
 import numpy as np
 
+# A day after the end of the calendar.
+NEVER = 1 << 30
+
 _DAYS_PER_YEAR = 365.2425
 
 # A metric takes part in a move if its own shift is this many standard errors.
@@ -17,6 +21,9 @@ _MIN_METRIC_SCORE = 2.5
 # A move is dropped below this share of the score that it took to be found, so that none comes and goes by a hair.
 _KEEP_SHARE = 0.8
 
+# Scores that differ by less than this share are equal but for rounding.
+_ROUNDING = 1e-9
+
 
 @dataclass(frozen=True)
 class StepSearch:
@@ -33,93 +40,141 @@ class StepSearch:
     min_degrees: float = 0.5
 
 
-class Months:
-    """A station's months, each with the `means` of both metrics and bit masks of the `days` that they cover."""
+class Moves(NamedTuple):
+    """Each station's first `days` at a new level, and the `shifts` of both metrics on them."""
+
+    days: np.ndarray
+    shifts: np.ndarray
+
+    def counts(self) -> np.ndarray:
+        return (self.days != NEVER).sum(axis=1)
 
-    def __init__(self, months: Sequence[dict], search: StepSearch):
-        self.search = search
-        self.firsts = np.array([month["month"] for month in months])
-        self.means = np.array([month["means"] for month in months], float).T
-        self._days = self.firsts[:, None] + np.arange(31)
-        covered = np.array([month["days"] for month in months]).T[..., None] >> np.arange(31) & 1
-        self._weights = covered / covered.sum(axis=2, keepdims=True).clip(min=1)
 
-    def anomalies(self, moves: dict[int, Sequence[float]]) -> np.ndarray:
+class Months:
+    """Stations' months, each with the `means` of both metrics and bit masks of the `days` that they cover."""
+
+    def __init__(self, firsts: np.ndarray, means: np.ndarray, days: np.ndarray, search: StepSearch):
+        self.firsts, self.means, self.search = firsts, means, search
+        masks, mask_of = np.unique(days, return_inverse=True)
+        self._mask_of = mask_of.reshape(days.shape)
+        covered = masks[:, None] >> np.arange(32) & 1
+        counts = covered.sum(axis=1).clip(min=1)
+        self._share_from = _sums_from(covered) / counts[:, None]
+        turn = 2j * np.pi / _DAYS_PER_YEAR
+        wave = (covered @ np.exp(turn * np.arange(32)) / counts)[self._mask_of] * np.exp(turn * firsts)[:, None]
+        self._seasons = np.stack([days != 0, wave.imag, wave.real], axis=3)
+
+    def anomalies(self, moves: Moves) -> np.ndarray:
         """The means at the level of today's instrument, less a seasonal cycle that is fitted to them afresh."""
-        adjusted = self.means.copy()
-        for day, shifts in moves.items():
-            adjusted += np.array(shifts)[:, None] * self._monthly(self._days < day)
-        left = _residuals(self._design([]), adjusted, adjusted[..., None])[..., 0]
-        return np.where(np.isfinite(adjusted) & self.is_testable(adjusted)[:, None], left, np.nan)
+        adjusted = self.means + moves.shifts.sum(axis=2, keepdims=True) - self._shifted(moves)
+        left = _Fit(adjusted, self._seasons).left
+        return np.where(np.isfinite(adjusted) & self.is_testable(adjusted)[..., None], left, np.nan)
 
     def is_testable(self, values: np.ndarray) -> np.ndarray:
-        return np.isfinite(values).sum(axis=1) >= 2 * self.search.min_months_each_side
-
-    def clearest_step(self, differences: np.ndarray, known: Sequence[int], barred: Sequence[int]) -> dict | None:
-        """The `month` and the `size` of the step that best explains what steps on the `known` days do not."""
-        earlier = np.cumsum(np.isfinite(differences), axis=1) - np.isfinite(differences)
-        later = np.isfinite(differences).sum(axis=1, keepdims=True) - earlier
-        has_room = np.minimum(earlier, later) >= self.search.min_months_each_side
-        is_open = np.isfinite(differences).any(axis=0) & ~np.isin(self.firsts, barred)
-        steps = np.tri(len(self.firsts)) * (has_room & is_open)[:, None, :]
-        scores, shifts = _test(differences, self._design(known), steps)
-        sizes = np.abs(shifts).max(axis=0)
-        scores[sizes < self.search.min_degrees] = 0
-        best = scores.argmax()
-        return {"month": self.firsts[best], "size": sizes[best]} if scores[best] >= self.search.min_score else None
-
-    def date_step(self, differences: np.ndarray, days: np.ndarray, within_month: np.ndarray) -> int:
+        return np.isfinite(values).sum(axis=2) >= 2 * self.search.min_months_each_side
+
+    def test_steps(self, differences: np.ndarray, known: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+        """The score and the size of a step at each month, in explaining what steps on the `known` days do not."""
+        present = np.isfinite(differences)
+        later = _sums_from(present)
+        has_room = np.minimum(later[..., :1] - later, later) >= self.search.min_months_each_side
+        scores, shifts = _Fit(differences, self._design(known)).scan(has_room & present.any(axis=1, keepdims=True))
+        sizes = np.abs(shifts).max(axis=1)
+        return scores * (sizes >= self.search.min_degrees), sizes
+
+    def clearest_step(self, scores: np.ndarray, sizes: np.ndarray, barred: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+        """The month and the size of the best step in a month that is not `barred`; `NEVER` if none passes the bar."""
+        scores = np.where(barred, 0, scores)
+        best = _earliest_best(scores)
+        return np.where(scores[best] >= self.search.min_score, self.firsts[best], NEVER), sizes[best]
+
+    def date_step(self, differences: np.ndarray, days: np.ndarray, within_month: np.ndarray) -> np.ndarray:
         """The first day at the new level, among some days on which the difference strays from that of its month."""
-        daily = differences[:, np.searchsorted(self.firsts, days, side="right") - 1] + within_month
-        steps = np.broadcast_to(np.tri(len(days)), (2, len(days), len(days)))
-        return int(days[_test(daily, np.ones((2, len(days), 1)), steps)[0].argmax()])
+        daily = np.take_along_axis(differences, last_up_to(self.firsts, days)[:, None], axis=2) + within_month
+        scores, _ = _Fit(daily, np.ones((*daily.shape, 1))).scan(True)
+        return days[_earliest_best(np.where(days == NEVER, -np.inf, scores))]
 
-    def measure(self, differences: np.ndarray, moves: dict[int, Sequence[float]], days: Sequence[int]) -> dict:
+    def measure(self, differences: np.ndarray, moves: Moves, days: np.ndarray) -> Moves:
         """The shifts on those `days` that pass the bar, from differences that were adjusted for `moves`."""
-        for day, shifts in moves.items():
-            differences = differences + np.array(shifts)[:, None] * self._monthly(self._days >= day)
-        kept = sorted(set(days))
-        while kept:
-            scores, shifts = {}, {}
-            for day in kept:
-                others = self._design([other for other in kept if other != day])
-                score, shift = _test(differences, others, self._monthly(self._days >= day)[..., None])
-                shifts[day] = shift[:, 0].tolist()
-                scores[day] = score[0] * (np.abs(shift).max() >= self.search.min_degrees), score[0]
-            weakest = min(kept, key=scores.get)
-            if scores[weakest][0] >= _KEEP_SHARE * self.search.min_score:
-                return shifts
-            kept.remove(weakest)
-        return {}
-
-    def _design(self, steps: Sequence[int]) -> np.ndarray:
+        differences = differences + self._shifted(moves)
+        kept = np.sort(days, axis=1)
+        kept[:, 1:][kept[:, 1:] == kept[:, :-1]] = NEVER
+        scores, shifts = np.zeros(kept.shape), np.zeros((*differences.shape[:2], kept.shape[1]))
+        while kept.size:
+            for at in range(kept.shape[1]):
+                others = _Fit(differences, self._design(np.delete(kept, at, axis=1)))
+                scores[:, [at]], shifts[..., [at]] = others.test(self._steps(kept[:, [at]]))
+            counted = np.where(kept == NEVER, np.inf, scores * (np.abs(shifts).max(axis=1) >= self.search.min_degrees))
+            failing = counted.min(axis=1) < _KEEP_SHARE * self.search.min_score
+            if not failing.any():
+                break
+            kept[failing, np.lexsort((scores, counted))[failing, 0]] = NEVER
+        return Moves(kept, shifts)
+
+    def _design(self, steps: np.ndarray) -> np.ndarray:
         """The monthly means of a constant, of a yearly wave, and of a step on each of some days."""
-        angles = 2 * np.pi * self._days / _DAYS_PER_YEAR
-        daily = [np.ones_like(angles), np.sin(angles), np.cos(angles), *(self._days >= day for day in steps)]
-        return np.stack([self._monthly(values) for values in daily], axis=2)
-
-    def _monthly(self, daily: np.ndarray) -> np.ndarray:
-        return (self._weights * daily).sum(axis=2)
+        return np.concatenate([self._seasons, self._steps(steps)], axis=3)
 
+    def _steps(self, days: np.ndarray) -> np.ndarray:
+        """The monthly means of a step from 0 to 1 on each of some days."""
+        into_month = (days[:, None, None, :] - self.firsts[:, None, :, None]).clip(0, 31)
+        return self._share_from[self._mask_of[..., None], into_month]
 
-def _residuals(design: np.ndarray, values: np.ndarray, columns: np.ndarray) -> np.ndarray:
-    """What least squares on the design leaves of some columns, in the months that have values; else zero."""
-    present = np.isfinite(values)[..., None]
-    design, columns = np.where(present, design, 0), np.where(present, columns, 0)
-    return columns - design @ (np.linalg.pinv(design, rcond=1e-9) @ columns)
+    def _shifted(self, moves: Moves) -> np.ndarray:
+        """How far the moves have shifted each month's means."""
+        return (self._steps(moves.days) * moves.shifts[:, :, None]).sum(axis=3)
 
 
-def _test(values: np.ndarray, design: np.ndarray, steps: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-    """For each candidate step: its score for both metrics together, and its shift in those that take part.
+class _Fit:
+    """What least squares on a design has `left` of some values, zero where there are none, and tests of steps in it.
 
-    The score is that of the standard normal homogeneity test (Alexandersson, 1986) for two series, which allows
-    for the noise that they share.
+    A test gives each candidate step's score for both metrics together, and its shift in those that take part. The
+    score is that of the standard normal homogeneity test (Alexandersson, 1986) for two series, which allows for the
+    noise that they share.
     """
-    left, steps = _residuals(design, values, values[..., None]), _residuals(design, values, steps)
-    squares, weights = (left**2).sum(axis=1).clip(min=1e-9), (steps**2).sum(axis=1)
-    usable = weights > 1e-6
-    shifts = np.where(usable, (left * steps).sum(axis=1) / weights.clip(min=1e-6), 0)
-    low, high = standardised = shifts * np.sqrt(weights * np.isfinite(values).sum(axis=1, keepdims=True) / squares)
-    shared = (left.prod(axis=0).sum() / np.sqrt(squares.prod())).clip(-0.99, 0.99) * usable.all(axis=0)
-    scores = (low**2 + high**2 - 2 * shared * low * high) / (1 - shared**2)
-    return scores, np.where(np.abs(standardised) >= _MIN_METRIC_SCORE, shifts, 0.0)
+
+    def __init__(self, values: np.ndarray, design: np.ndarray):
+        self._present = np.isfinite(values)
+        basis, scales, _ = np.linalg.svd(design * self._present[..., None], full_matrices=False)
+        self._basis = basis * self._present[..., None] * (scales > 1e-9 * scales[..., :1])[:, :, None]
+        self.left = self._residuals(values[..., None])[..., 0]
+
+    def test(self, steps: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+        """Test the steps on the last axis."""
+        steps = self._residuals(steps)
+        return self._scores((self.left[..., None] * steps).sum(axis=2), (steps**2).sum(axis=2))
+
+    def scan(self, allowed: np.ndarray | bool) -> tuple[np.ndarray, np.ndarray]:
+        """Test a step at each `allowed` place. All that it takes are sums from there on, so the work is linear."""
+        explained = (_sums_from(self._basis.swapaxes(2, 3)) ** 2).sum(axis=2)
+        return self._scores(_sums_from(self.left), (_sums_from(self._present) - explained).clip(min=0) * allowed)
+
+    def _residuals(self, columns: np.ndarray) -> np.ndarray:
+        columns = np.where(self._present[..., None], columns, 0)
+        return columns - self._basis @ (self._basis.swapaxes(2, 3) @ columns)
+
+    def _scores(self, products: np.ndarray, weights: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+        squares = (self.left**2).sum(axis=2, keepdims=True).clip(min=1e-9)
+        usable = weights > 1e-6
+        shifts = np.where(usable, products / weights.clip(min=1e-6), 0)
+        standardised = shifts * np.sqrt(weights * self._present.sum(axis=2, keepdims=True) / squares)
+        low, high = standardised.swapaxes(0, 1)
+        together = self.left.prod(axis=1).sum(axis=1, keepdims=True)
+        shared = (together / np.sqrt(squares.prod(axis=1))).clip(-0.99, 0.99) * usable.all(axis=1)
+        scores = (low**2 + high**2 - 2 * shared * low * high) / (1 - shared**2)
+        return scores, np.where(np.abs(standardised) >= _MIN_METRIC_SCORE, shifts, 0.0)
+
+
+def last_up_to(ordered: np.ndarray, days: np.ndarray) -> np.ndarray:
+    """For each of a station's `days`, the place of the last of its `ordered` days that is not later."""
+    stations = np.arange(len(days))[:, None]
+    apart = stations * 2 * NEVER
+    return np.searchsorted((ordered + apart).ravel(), days + apart, side="right") - 1 - stations * ordered.shape[1]
+
+
+def _sums_from(values: np.ndarray) -> np.ndarray:
+    return np.cumsum(values[..., ::-1], axis=-1)[..., ::-1]
+
+
+def _earliest_best(scores: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    return np.arange(len(scores)), (scores >= (1 - _ROUNDING) * scores.max(axis=1, keepdims=True)).argmax(axis=1)

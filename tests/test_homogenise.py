@@ -11,6 +11,7 @@ from pyspark.sql import functions as F
 from gaugeline.plans.spatial.homogenise import find_steps, homogenise_series, instrument_moves
 from gaugeline.schemas import TEMPERATURES
 from gaugeline.sources.datasets import read_dataset
+from tests.support.faults import shuffled_bytes
 from tests.support.made_up import instant, write_data_folder
 
 TOWN = [(f"s{number}", None, -20 + number / 20, 179.9 - 359.8 * (number % 2), 0.0) for number in range(7)]
@@ -78,3 +79,18 @@ def test_no_shift_remains_in_the_sample_network(spark):
     adjusted = homogenise_series(spark, data_dir)
     assert not adjusted.where("adjusted_max_temp != max_temp").isEmpty()
     assert steps_left(spark, adjusted, data_dir) == []
+
+
+def test_days_are_not_shuffled_again_to_date_a_step(spark, tmp_path):
+    rng, rows, moved = random.Random(7), [], date(2019, 1, 10)
+    stations = [(f"s{number}", None, 40.0 + number // 5, 10 + 1.3 * (number % 5), 0.0) for number in range(25)]
+    for day in (date(2018, 1, 1) + timedelta(days=age) for age in range(730)):
+        for location, *_ in stations:
+            low, high = (rng.gauss(level, 0.3) + 5 * (location == "s12" and day >= moved) for level in (10, 20))
+            rows.append((len(rows), day.isoformat(), location, low, high, 0.0, instant(2024)))
+    data_dir = write_data_folder(tmp_path, weather_readings=rows, stations=stations)
+
+    before = shuffled_bytes(spark)
+    adjusted = homogenise_series(spark, data_dir).where("adjusted_max_temp != max_temp")
+    assert adjusted.groupBy("location").agg(F.max("day")).collect() == [("s12", moved - timedelta(days=1))]
+    assert shuffled_bytes(spark) - before < 100 * len(rows)
