@@ -382,6 +382,8 @@ def instrument_moves(spark: SparkSession, data_dir: str) -> DataFrame:
 
     `day` is the first at the new level. A shift is by how many degrees a metric rose, and 0 if it took no part.
     """
+    readings, stations = read_archive(spark, data_dir), read_dataset(spark, data_dir, "stations")
+    numbers = LocationNumbers(stations)
     with Scratch() as scratch:
-        days = scratch.materialize(daily_temperatures(read_archive(spark, data_dir)))
-        return find_steps(days, read_dataset(spark, data_dir, "stations"))
+        days = scratch.materialize(daily_temperatures(numbers.encode(readings)))
+        return numbers.decode(find_steps(days, numbers.encode(stations)))

@@ -94,3 +94,11 @@ def test_days_are_not_shuffled_again_to_date_a_step(spark, tmp_path):
     adjusted = homogenise_series(spark, data_dir).where("adjusted_max_temp != max_temp")
     assert adjusted.groupBy("location").agg(F.max("day")).collect() == [("s12", moved - timedelta(days=1))]
     assert shuffled_bytes(spark) - before < 100 * len(rows)
+
+
+def test_readings_without_a_station_are_not_shuffled_to_find_moves(spark, tmp_path):
+    rows = [(number, "2020-01-01", f"unlisted {number}", 1.0, 2.0, 0.0, instant(2024)) for number in range(20_000)]
+    data_dir = write_data_folder(tmp_path, weather_readings=rows, stations=STATIONS)
+    before = shuffled_bytes(spark)
+    assert instrument_moves(spark, data_dir).isEmpty()
+    assert shuffled_bytes(spark) - before < len(rows)
