@@ -4,16 +4,21 @@ The objective is the examples' weighted log loss, plus `pairing` times the squar
 plus a ridge. The penalty and the common features make some directions far steeper than others, which stalls methods
 that follow only the gradient. So each step starts from the exact Hessian among a few `coupled` features and from its
 diagonal for the others. Which ones are coupled decides how soon the minimum is found, not where it lies.
+
+Far from the minimum such a step can be hundreds of times too long. So the fit sets out from where Newton's method
+gets with the coupled features alone, and one light pass tries all the lengths of a long step at once.
 """
 
 from collections import deque
-from collections.abc import Iterator, Sequence
+from collections.abc import Callable, Iterable, Iterator, Sequence
 from typing import NamedTuple, Self
 
 import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame
 
+from gaugeline.workspace import Scratch
+
 # A row of the training set is a block of examples: their labels, the share of an example that each counts as, and two
 # sparse matrices with a row for each. `changes` holds the example's `features` less those of its pair.
 _MATRIX = "struct<sizes: binary, columns: binary, values: binary>"
@@ -32,6 +37,9 @@ _LONG_STEP = 0.02
 
 _REMEMBERED_STEPS = 10
 
+# The multiples of a step among which a search along it chooses.
+_LENGTHS = 2 ** np.arange(-14, 3, 0.25)
+
 # Features that occur together overshoot if each goes by its own diagonal. Their step starts at this share of that,
 # and then goes by the curvature that the last step met.
 _LEAST_TRUST = 0.01
@@ -55,9 +63,9 @@ class Sparse(NamedTuple):
 
     @classmethod
     def unpack(cls, matrix: pa.StructScalar) -> Self:
-        buffers = (matrix[field].as_py() for field in cls._fields)
+        buffers = (matrix[field].as_buffer() for field in cls._fields)
         sizes, columns, values = map(np.frombuffer, buffers, (np.int32, np.int32, np.float32))
-        return cls(sizes, columns.astype(np.intp), values.astype(float))
+        return cls(sizes, columns.astype(np.intp), values)
 
     def pack(self) -> tuple[bytes, ...]:
         """As bytes, which Spark hands on without looking at each number."""
@@ -67,7 +75,24 @@ class Sparse(NamedTuple):
         return np.repeat(np.arange(len(self.sizes)), self.sizes)
 
     def times(self, weights: np.ndarray) -> np.ndarray:
-        return np.bincount(self.rows(), self.values * weights[self.columns], len(self.sizes))
+        products = weights.take(self.columns, mode="clip").astype(float, copy=False)
+        products *= self.values
+        sums, filled = np.zeros(len(self.sizes)), self.sizes > 0
+        sums[filled] = np.add.reduceat(products, (np.cumsum(self.sizes) - self.sizes)[filled])
+        return sums
+
+    def scaled(self, factors: np.ndarray) -> np.ndarray:
+        """Each entry's value times its row's factor."""
+        products = np.repeat(factors, self.sizes)
+        products *= self.values
+        return products
+
+    def among(self, places: np.ndarray) -> Self:
+        """Only the columns that have `places`, numbered by them."""
+        at = places.take(self.columns, mode="clip")
+        inside = np.flatnonzero(at >= 0)
+        sizes = np.diff(np.searchsorted(inside, np.cumsum(self.sizes)), prepend=0)
+        return type(self)(sizes.astype(np.int32), at[inside], self.values[inside])
 
     def less(self, other: Self) -> Self:
         entries = (self.rows(), other.rows()), (self.columns, other.columns), (self.values, -other.values)
@@ -85,16 +110,35 @@ class _Expansion(NamedTuple):
 
 def fit_weights(blocks: DataFrame, pairing: float, ridges: np.ndarray, coupled: np.ndarray) -> np.ndarray:
     """The weights at the minimum. `ridges` has a positive strength for each feature, and `coupled` lists columns."""
+    n_columns, start = len(ridges), np.zeros(len(ridges), np.float32)
+    with Scratch() as scratch:
+        narrow = scratch.materialize(blocks.mapInArrow(lambda own: _narrowed(own, coupled, n_columns), BLOCK_COLUMNS))
+        start[coupled] = _descend(narrow, pairing, ridges[coupled], np.arange(len(coupled)), start[coupled], _LONG_STEP)
+    return _descend(blocks, pairing, ridges, coupled, start, _TOLERANCE)
+
+
+def _descend(
+    blocks: DataFrame, pairing: float, ridges: np.ndarray, coupled: np.ndarray, weights: np.ndarray, tolerance: float
+) -> np.ndarray:
+    """Go on from some `weights` until a step promises to lower the objective by less than the share `tolerance`."""
     context = blocks.sparkSession.sparkContext
     blocks = blocks.coalesce(min(_MAX_TASKS, context.defaultParallelism))
 
-    def expand(weights: np.ndarray, nearby: _Expansion | None = None) -> _Expansion:
+    def one_pass(add_up: Callable, returns: str, weights: np.ndarray, *more: object) -> pa.Table:
         # Weights that travelled inside the function would stay on every machine's disk, a copy for each pass.
-        sent, wanted = context.broadcast(weights), None if nearby else coupled
+        sent = context.broadcast(weights)
         try:
-            parts = blocks.mapInArrow(lambda own: _sums(own, sent.value, pairing, wanted), _SUMS).toArrow()
+            return blocks.mapInArrow(lambda own: add_up(own, sent.value, pairing, *more), returns).toArrow()
         finally:
             sent.destroy()
+
+    def best_length(weights: np.ndarray, step: np.ndarray) -> float:
+        parts = one_pass(_losses_along, "losses array<double>", np.stack([weights, step], dtype=np.float32))
+        penalties = _LENGTHS**2 * (ridges * step @ step) / 2 - _LENGTHS * (ridges * weights @ step)
+        return _LENGTHS[np.argmin(np.sum(parts["losses"].to_pylist(), axis=0) + penalties)]
+
+    def expand(weights: np.ndarray, nearby: _Expansion | None = None) -> _Expansion:
+        parts = one_pass(_sums, _SUMS, weights, None if nearby else coupled)
         gradient = ridges * weights
         loss = gradient @ weights / 2
         diagonal, hessian = (nearby.diagonal, nearby.hessian) if nearby else (ridges.copy(), np.diag(ridges[coupled]))
@@ -107,13 +151,18 @@ def fit_weights(blocks: DataFrame, pairing: float, ridges: np.ndarray, coupled:
                 hessian += np.frombuffer(part["hessian"]).reshape(hessian.shape)
         return _Expansion(loss, gradient, diagonal, hessian)
 
-    weights, history = np.zeros(len(ridges), np.float32), deque(maxlen=_REMEMBERED_STEPS)
+    # A Hessian that is exact throughout needs no correction.
+    history = deque(maxlen=_REMEMBERED_STEPS if len(coupled) < len(ridges) else 0)
     here = expand(weights)
-    step = _step(here, coupled, history)
-    while (promised := here.gradient @ step / here.loss) > _TOLERANCE:
+    step, overshot = _step(here, coupled, history), False
+    while (promised := here.gradient @ step / here.loss) > tolerance:
+        if overshot or promised >= _LONG_STEP:
+            step *= best_length(weights, step)
+            promised = here.gradient @ step / here.loss
         tried = (weights - step).astype(np.float32)
         there = expand(tried, here if promised < _LONG_STEP else None)
-        if there.loss < here.loss:
+        overshot = not there.loss < here.loss
+        if not overshot:
             history.append((weights - tried, (here.gradient - there.gradient).astype(np.float32)))
             weights, here = tried, there
             step = _step(here, coupled, history)
@@ -142,6 +191,41 @@ def _trust(here: _Expansion, coupled: np.ndarray, moved: np.ndarray, turned: np.
     return np.clip(turned @ moved / foretold, _LEAST_TRUST, 1) if foretold else 1.0
 
 
+def _unpacked(batches: Iterable[pa.RecordBatch]) -> Iterator[tuple[np.ndarray, np.ndarray, Sparse, Sparse]]:
+    for block in (block for batch in batches for block in batch.to_struct_array()):
+        labels, shares = (block[name].values.to_numpy() for name in ("labels", "shares"))
+        yield labels, shares, Sparse.unpack(block["features"]), Sparse.unpack(block["changes"])
+
+
+def _places(columns: np.ndarray, n_columns: int) -> np.ndarray:
+    """For every column, its place among some `columns`, or -1."""
+    places = np.full(n_columns, -1, np.int32)
+    places[columns] = np.arange(len(columns))
+    return places
+
+
+def _narrowed(batches: Iterator[pa.RecordBatch], columns: np.ndarray, n_columns: int) -> Iterator[pa.RecordBatch]:
+    """The same examples with only some `columns`."""
+    places = _places(columns, n_columns)
+    for batch in batches:
+        for labels, shares, *matrices in _unpacked([batch]):
+            block = labels, shares, *(matrix.among(places).pack() for matrix in matrices)
+            yield pa.RecordBatch.from_struct_array(pa.array([block], pa.struct(batch.schema)))
+
+
+def _losses(labels: np.ndarray, log_odds: np.ndarray, shifts: np.ndarray, pairing: float) -> np.ndarray:
+    return np.logaddexp(0, log_odds) - labels * log_odds + pairing * shifts**2
+
+
+def _losses_along(batches: Iterator[pa.RecordBatch], line: np.ndarray, pairing: float) -> Iterator[pa.RecordBatch]:
+    """A task's share of the loss at each of the `_LENGTHS`. `line` holds the weights and the step from them."""
+    losses, mixes = np.zeros(len(_LENGTHS)), np.column_stack([np.ones(len(_LENGTHS)), -_LENGTHS])
+    for labels, shares, *matrices in _unpacked(batches):
+        log_odds, shifts = (mixes @ [matrix.times(vector) for vector in line] for matrix in matrices)
+        losses += _losses(labels, log_odds, shifts, pairing) @ shares
+    yield pa.record_batch({"losses": [losses]})
+
+
 def _sums(
     batches: Iterator[pa.RecordBatch], weights: np.ndarray, pairing: float, coupled: np.ndarray | None
 ) -> Iterator[pa.RecordBatch]:
@@ -149,27 +233,18 @@ def _sums(
     loss, gradient, diagonal, hessian = 0.0, np.zeros(len(weights)), np.empty(0), np.empty(0)
     if coupled is not None:
         diagonal, hessian = np.zeros(len(weights)), np.zeros((len(coupled), len(coupled)))
-        places = np.full(len(weights), -1, np.int32)
-        places[coupled] = np.arange(len(coupled))
-    for block in (block for batch in batches for block in batch.to_struct_array()):
-        labels, shares = (block[name].values.to_numpy() for name in ("labels", "shares"))
-        features, changes = (Sparse.unpack(block[name]) for name in ("features", "changes"))
+        places = _places(coupled, len(weights))
+    for labels, shares, features, changes in _unpacked(batches):
         log_odds, shifts = features.times(weights), changes.times(weights)
         chances = (1 + np.tanh(log_odds / 2)) / 2
-        loss += shares @ (np.logaddexp(0, log_odds) - labels * log_odds + pairing * shifts**2)
+        loss += _losses(labels, log_odds, shifts, pairing) @ shares
         for matrix, slopes, bends in (
             (features, shares * (chances - labels), shares * chances * (1 - chances)),
             (changes, 2 * pairing * shares * shifts, 2 * pairing * shares),
         ):
-            np.add.at(gradient, matrix.columns, np.repeat(slopes, matrix.sizes) * matrix.values)
+            np.add.at(gradient, matrix.columns, matrix.scaled(slopes))
             if coupled is not None:
-                rows, at = matrix.rows(), places[matrix.columns]
-                roots = np.sqrt(bends)[rows] * matrix.values
-                np.add.at(diagonal, matrix.columns, roots**2)
-                dense, inside = np.zeros((len(labels), len(coupled))), np.flatnonzero(at >= 0)
-                dense[rows[inside], at[inside]] = roots[inside]
-                dense = dense[matrix.sizes > 0]
-                hessian += dense.T @ dense
+                _add_curvature(matrix, bends, places, diagonal, hessian)
     used = gradient != 0
     if coupled is not None:
         used |= diagonal != 0
@@ -177,3 +252,18 @@ def _sums(
     gradient, diagonal = np.compress(used, gradient).astype(np.float32), diagonal.astype(np.float32)
     arrays = {"columns": np.packbits(used), "gradient": gradient, "diagonal": diagonal, "hessian": hessian}
     yield pa.record_batch({"loss": [loss]} | {name: [array.tobytes()] for name, array in arrays.items()})
+
+
+def _add_curvature(
+    matrix: Sparse, bends: np.ndarray, places: np.ndarray, diagonal: np.ndarray, hessian: np.ndarray
+) -> None:
+    """Add what the rows give to the `diagonal`, and to the `hessian` among the columns that have `places` in it."""
+    roots = matrix.scaled(np.sqrt(bends))
+    inside = matrix._replace(values=roots).among(places)
+    # Pairs differ in very few columns, and then only those that occur are multiplied out.
+    occurs = np.bincount(inside.columns, minlength=len(hessian)) > 0
+    occurs |= occurs.mean() > 0.25
+    dense = np.zeros((len(bends), occurs.sum()))
+    dense[inside.rows(), (np.cumsum(occurs) - 1)[inside.columns]] = inside.values
+    hessian[... if occurs.all() else np.ix_(occurs, occurs)] += dense.T @ dense
+    np.add.at(diagonal, matrix.columns, np.square(roots, out=roots))

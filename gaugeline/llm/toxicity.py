@@ -99,13 +99,15 @@ class Terms(NamedTuple):
         column_of = np.full(_BUCKETS, -1, np.int32)
         column_of[vocabulary] = np.arange(len(vocabulary))
         rows, buckets, counts = self.bucket_counts()
-        known, texts = column_of[buckets] >= 0, np.arange(self.n_texts)
+        columns = column_of[buckets]
+        known = columns >= 0
+        sizes = np.bincount(rows[known], minlength=self.n_texts)
         lengths = np.log((1 + np.bincount(self.rows, minlength=self.n_texts)) / _USUAL_WORDS)
-        return Sparse.of(
-            self.n_texts,
-            np.concatenate([rows[known], texts, texts]),
-            np.concatenate([column_of[buckets[known]], len(vocabulary) + np.repeat([0, 1], self.n_texts)]),
-            np.concatenate([np.log1p(counts[known]), lengths, np.ones(self.n_texts)]),
+        ends, last_values = np.cumsum(sizes).repeat(2), np.column_stack([lengths, np.ones(self.n_texts)]).ravel()
+        return Sparse(
+            (sizes + 2).astype(np.int32),
+            np.insert(columns[known], ends, len(vocabulary) + np.tile([0, 1], self.n_texts)),
+            np.insert(np.log1p(counts[known]).astype(np.float32), ends, last_values),
         )
 
     def sketches(self) -> list[np.ndarray]:
@@ -247,7 +249,10 @@ def _sliced(batches: Iterator[pa.RecordBatch]) -> Iterator[tuple[Terms, np.ndarr
 
 
 def _term_counts(examples: DataFrame) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
-    """All buckets that the examples' terms fall in, and how many clean and how many toxic examples have each."""
+    """All buckets that the examples' terms fall in, and how many clean and how many toxic examples have each.
+
+    The commonest come first, so that the weights which nearly every text needs lie together in the processor's cache.
+    """
 
     def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         counts = np.zeros((2, _BUCKETS))
@@ -259,7 +264,9 @@ def _term_counts(examples: DataFrame) -> tuple[np.ndarray, np.ndarray, np.ndarra
 
     counted = examples.mapInArrow(count, "bucket bigint, clean double, toxic double")
     table = counted.groupBy("bucket").sum("clean", "toxic").toArrow().sort_by("bucket")
-    return tuple(column.to_numpy() for column in table.columns)
+    buckets, in_clean, in_toxic = (column.to_numpy() for column in table.columns)
+    order = np.argsort(-(in_clean + in_toxic).round(6), kind="stable")
+    return buckets[order], in_clean[order], in_toxic[order]
 
 
 def _freedom(in_clean: np.ndarray, in_toxic: np.ndarray) -> np.ndarray:
